@@ -4,8 +4,11 @@ Both algorithms repeat a few joins until nothing changes, with no depth limit. L
 by a constant factor per pass, and each pass is stored, so a lost executor costs at most one.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,22 +123,19 @@ def _follow_links(state: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
     """``node``, ``component`` (its lowest node) and ``size`` for each node that has a neighbour.
 
     This is randomised contraction (Bögeholz et al., "In-database connected component analysis",
-    ICDE 2020): every node merges into whichever of itself and its neighbours hashes lowest, until
-    no edge is left. The merges are then composed from the last, and smallest, back to the first.
+    ICDE 2020): every node merges into the lowest-hashing node that it is known to reach, until no
+    edge is left. The merges are then composed from the last, and smallest, back to the first.
+    A task holds about ``chunk_edges`` edges at a time; that changes the cost, never the result.
     """
     edges = materialize(_undirected(edges))
     merges = []
     for seed in count():
-        leader = F.min_by("candidate", F.xxhash64("candidate", F.lit(seed)))
-        merge = materialize(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-            .groupBy("node")
-            .agg(leader.alias("leader"))
-        )
+        leader = F.min_by("candidate", F.xxhash64("candidate", F.lit(seed))).alias("leader")
+        merge = materialize(_local_leaders(edges, seed, chunk_edges).groupBy("node").agg(leader))
         merges.append(merge)
         moved = lookup_join(edges, merge.toDF("a", "new_a"), "a", spread_by="b")
         moved = lookup_join(moved, merge.toDF("b", "new_b"), "b", spread_by="a")
@@ -157,6 +157,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(leaders, components, "leader", spread_by="node").drop("leader")
 
 
+def _local_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """Per chunk of edges and ``node``, the lowest-hashing ``candidate`` reachable in that chunk."""
+
+    def leaders_in(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+        nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.r_[hash_a, hash_b][first])
+        nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(root, higher := root[root]):
+                root = higher
+            ends = root[ends]
+        return pa.record_batch({"node": nodes, "candidate": nodes[root]})
+
+    def chunk_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield leaders_in(chunk)
+                chunk = []
+        if chunk:
+            yield leaders_in(chunk)
+
+    hashes = (F.xxhash64(end, F.lit(seed)).alias(f"hash_{end}") for end in ("a", "b"))
+    return edges.select("a", "b", *hashes).mapInArrow(chunk_by_chunk, "node long, candidate long")
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     """Each edge once, from its lower end ``a`` to its higher end ``b``, without loops."""
     ends = edges.columns

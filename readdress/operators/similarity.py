@@ -6,12 +6,13 @@ split by the pigeonhole rule of partition-based similarity joins (Li et al., "Pa
 2011): cut a text in three, and two edits leave one piece whole. Streets go to one smaller bucket
 per piece, the piece is cut out, and buckets that are still crowded are split again on the rest.
 
-Once fewer than three characters are left, all of them may be edited. Then any street of the bucket
-is as near as any other, so its oldest, which is always checked, stands for them all. No match is
-lost at any step.
+Once fewer than three characters are left, two edits may change them all. The streets of such a
+bucket differ in nothing else, so its oldest, which is always checked, is then as near as any of
+them. No match is lost at any step.
 """
 
-from functools import reduce
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def _nearest_older(spellings: DataFrame, bucket_size: int) -> DataFrame:
     """Match spellings (as probes) to older spellings (as members of buckets)."""
     members = probes = spellings.withColumn("rest", F.col("street"))
     matches = []
-    while True:
+    for depth in count():
         crowded = materialize(
             members.groupBy("bucket")
             .agg(F.min("entity_id").alias("oldest"), F.count("*").alias("size"))
@@ -67,8 +68,10 @@ def _nearest_older(spellings: DataFrame, bucket_size: int) -> DataFrame:
         checked = F.isnull("oldest") | (F.col("oldest") == F.col("entity_id"))
         matches.append(_compare(probes, members.where(checked)))
 
-        members = materialize(_cut(members.where(F.isnotnull("oldest")), slack=0))
-        probes = _cut(lookup_join(probes, crowded, "bucket", "left_semi"), slack=MAX_EDITS)
+        # The first cut also sorts streets by length, so there even an empty piece makes progress.
+        cut = partial(_cut, shortest_piece=min(depth, 1))
+        members = materialize(cut(members.where(F.isnotnull("oldest")), slack=0))
+        probes = cut(lookup_join(probes, crowded, "bucket", "left_semi"), slack=MAX_EDITS)
         occupied = members.groupBy("bucket").agg(F.min("entity_id").alias("oldest"))
         probes = materialize(
             lookup_join(probes, occupied, "bucket")
@@ -99,7 +102,7 @@ def _compare(probes: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _cut(streets: DataFrame, slack: int) -> DataFrame:
+def _cut(streets: DataFrame, slack: int, shortest_piece: int) -> DataFrame:
     """Send each street to the smaller buckets of its pieces, and take the piece out of ``rest``.
 
     A member is cut as it is. A probe is cut as a member up to ``slack`` edits away could be: for
@@ -120,7 +123,7 @@ def _cut(streets: DataFrame, slack: int) -> DataFrame:
             f"int(span * piece div {_PIECES}) + shift AS head",
             f"int(span * (piece + 1) div {_PIECES}) + shift AS tail",
         )
-        .where("head >= 0 AND head < tail AND tail <= length(rest)")
+        .where(f"head >= 0 AND tail - head >= {shortest_piece} AND tail <= length(rest)")
         .selectExpr(
             "entity_id",
             "parent_id",

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 
-# A hot key is cut into slices of a quarter of an average shuffle partition.
-_SLICES_PER_PARTITION = 4
+# In average shuffle partitions: the size from which a key is hot, and that of the slices it is cut
+# into. Slices land at random, so they must be small for the partitions to come out even.
+_HOT_SIZE = 1 / 4
+_SLICE_SIZE = 1 / 32
 
 # Size of the frequent-items sketch, and how many of its top keys may be salted.
 _TRACKED_KEYS = 10_000
@@ -66,6 +68,9 @@ def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
         .agg(F.count("*"), F.expr(f"approx_top_k(key, {_SALTED_KEYS}, {_TRACKED_KEYS})"))
         .first()
     )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(row_count / (partitions * _SLICES_PER_PARTITION), 1)
-    return {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
+    partition_rows = row_count / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        key: min(math.ceil(count / (partition_rows * _SLICE_SIZE)), count)
+        for key, count in frequent
+        if count > max(partition_rows * _HOT_SIZE, 1)
+    }

@@ -29,6 +29,7 @@ from readdress.operators.feed import (
 from readdress.operators.feed_reports import feed_summary
 from readdress.plans.backup import take_snapshots
 from readdress.plans.publishing import publish_if_valid
+from readdress.plans.verification import migration_checks, store_offenders
 from readdress.schema import (
     ADDRESSES,
     CUSTOMERS,
@@ -211,20 +212,32 @@ def _prepare(run: Run, feed: DataFrame | None, exported: DataFrame | None) -> No
 
 
 def _complete(run: Run) -> Run:
+    addresses, offenders = concurrently(
+        run.spark, partial(stage_addresses, run), partial(_stage_defaults, run)
+    )
+    verdicts = migration_checks(offenders, addresses, _kept_addresses(run), run.table(LEDGER))
+    if run.settings["replace"]:
+        verdicts["all_have_one_address"] = checks.all_have_one_address(addresses, run.table(SCOPE))
+    publish_if_valid(run, [CUSTOMERS, ADDRESSES], verdicts)
+    return run
+
+
+def _stage_defaults(run: Run) -> DataFrame:
+    """Store the next customer table, the ledger and the scopes; return who has wrong defaults."""
     new = run.table(NEW_ADDRESSES)
     if run.settings["from_export"]:
         found = run.table(EXPORTED).select("entity_id")
     else:
         found = found_customers(run.table(OUTCOMES))
-    outputs = {
-        CUSTOMERS: partial(changes.repoint_defaults, run.input(CUSTOMERS), new),
-        LEDGER: changes.ledger_of(new),
-        SCOPE: changes.owners_of(new),
-        FOUND: found,
-    }
-    concurrently(run.spark, partial(stage_addresses, run), partial(run.store_all, outputs))
-    publish_if_valid(run, [CUSTOMERS, ADDRESSES], _checks(run))
-    return run
+    customers, ledger, scope, _ = run.store_all(
+        {
+            CUSTOMERS: changes.repoint_defaults(run.input(CUSTOMERS), new),
+            LEDGER: changes.ledger_of(new),
+            SCOPE: changes.owners_of(new),
+            FOUND: found,
+        }
+    )
+    return store_offenders(run, customers, ledger, scope)
 
 
 def _kept_addresses(run: Run) -> DataFrame:
@@ -232,15 +245,3 @@ def _kept_addresses(run: Run) -> DataFrame:
     if run.settings["replace"]:
         return changes.delete_superseded(addresses, run.table(NEW_ADDRESSES))
     return addresses
-
-
-def _checks(run: Run) -> dict[str, DataFrame]:
-    customers, addresses, ledger, scope = map(run.table, (CUSTOMERS, ADDRESSES, LEDGER, SCOPE))
-    offenders = checks.customers_with_incorrect_default_addresses(customers, ledger, scope)
-    found = {
-        "default_addresses": checks.default_addresses(offenders),
-        "new_addresses_added": checks.new_addresses_added(addresses, _kept_addresses(run), ledger),
-    }
-    if run.settings["replace"]:
-        found["all_have_one_address"] = checks.all_have_one_address(addresses, scope)
-    return found

@@ -14,18 +14,21 @@ CHECKS = "checks"
 _log = logging.getLogger(__name__)
 
 
-def record_checks(run: Run, checks: Mapping[str, DataFrame], name: str = CHECKS) -> list[str]:
-    """Evaluate all ``checks``, store their verdicts and return the names of those that failed."""
-    report = run.store(name, check_report(checks)).collect()
-    failed = [row for row in report if row.strict_verdict != "True"]
-    for row in failed:
-        _log.warning("run %s: check %s failed: %s", run.run_id, row.check_name, row.figures)
-    return sorted(row.check_name for row in failed)
+def record_checks(run: Run, checks: Mapping[str, DataFrame], name: str = CHECKS) -> None:
+    """Evaluate all ``checks`` and store their verdicts. Failures are logged, not raised."""
+    run.store(name, check_report(checks))
+    _failed_checks(run, name)
 
 
 def require_checks(run: Run, checks: Mapping[str, DataFrame], name: str = CHECKS) -> None:
-    """Record ``checks`` and raise ``ChecksFailed`` unless all pass."""
-    if failed := record_checks(run, checks, name):
+    """Evaluate all ``checks``, store their verdicts and raise ``ChecksFailed`` unless all pass."""
+    run.store(name, check_report(checks))
+    raise_on_failed_checks(run, name)
+
+
+def raise_on_failed_checks(run: Run, name: str = CHECKS) -> None:
+    """Raise ``ChecksFailed`` if any of the run's stored checks failed."""
+    if failed := _failed_checks(run, name):
         raise ChecksFailed(failed)
 
 
@@ -37,7 +40,15 @@ def publish_if_valid(
     Build the checks on the stored tables, so that they judge what readers would get. Without
     ``enforce`` their verdicts are recorded and the tables go live regardless.
     """
-    failed = record_checks(run, checks)
-    if failed and enforce:
-        raise ChecksFailed(failed)
+    if enforce:
+        require_checks(run, checks)
+    else:
+        record_checks(run, checks)
     run.publish(*tables)
+
+
+def _failed_checks(run: Run, name: str) -> list[str]:
+    failed = [row for row in run.table(name).collect() if row.strict_verdict != "True"]
+    for row in failed:
+        _log.warning("run %s: check %s failed: %s", run.run_id, row.check_name, row.figures)
+    return sorted(row.check_name for row in failed)

@@ -4,8 +4,6 @@ Only what the undone run touched is put back; everything else that happened sinc
 against the snapshots therefore fail if the shop has moved on, so by default they are only recorded.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from readdress.errors import RunConflict
@@ -37,20 +35,21 @@ def rollback_migration(
     """
     run = Run.start(database, run_id, "migration_rollback")
     customers, addresses = run.inputs(CUSTOMERS, ADDRESSES)
-    verdicts = {}
     if restore_deleted:
         addresses = changes.restore_purged(addresses, saved_addresses, scope)
-        verdicts["addresses_restored"] = checks.addresses_restored(
-            addresses, saved_addresses, scope
-        )
     addresses, customers = run.store_all(
         {
             ADDRESSES: changes.delete_by_ids(addresses, ledger),
-            CUSTOMERS: partial(changes.restore_defaults, customers, saved_customers, scope),
+            CUSTOMERS: changes.restore_defaults(customers, saved_customers, scope),
         }
     )
-    verdicts["checksums_match"] = checks.checksums_match(customers, saved_customers)
-    verdicts["counts_match"] = checks.counts_match(addresses, saved_addresses)
+    verdicts = {
+        "checksums_match": checks.checksums_match(customers, saved_customers),
+        "counts_match": checks.counts_match(addresses, saved_addresses),
+    }
+    if restore_deleted:
+        restored = checks.addresses_restored(addresses, saved_addresses, scope)
+        verdicts["addresses_restored"] = restored
     publish_if_valid(run, [CUSTOMERS, ADDRESSES], verdicts, enforce=enforce)
     return run
 

@@ -1,4 +1,4 @@
-"""Check a migration after the fact, whoever ran it."""
+"""Check a migration: before it is published, or long after, whoever ran it."""
 
 from pyspark.sql import DataFrame
 
@@ -19,13 +19,25 @@ def verify_migration(
     """
     run = Run.start(database, run_id, "verification")
     customers, addresses = run.inputs(CUSTOMERS, ADDRESSES)
-    offenders = run.store(
-        OFFENDERS, checks.customers_with_incorrect_default_addresses(customers, ledger, scope)
-    )
-    verdicts = {
-        "default_addresses": checks.default_addresses(offenders),
-        "new_addresses_added": checks.new_addresses_added(addresses, saved_addresses, ledger),
-    }
-    record_checks(run, verdicts)
+    offenders = store_offenders(run, customers, ledger, scope)
+    record_checks(run, migration_checks(offenders, addresses, saved_addresses, ledger))
     run.finish()
     return run
+
+
+def store_offenders(
+    run: Run, customers: DataFrame, ledger: DataFrame, scope: DataFrame
+) -> DataFrame:
+    """Store the in-scope customers whose defaults are not in the ledger, for someone to look at."""
+    offenders = checks.customers_with_incorrect_default_addresses(customers, ledger, scope)
+    return run.store(OFFENDERS, offenders)
+
+
+def migration_checks(
+    offenders: DataFrame, addresses: DataFrame, old_addresses: DataFrame, ledger: DataFrame
+) -> dict[str, DataFrame]:
+    """What must hold after a migration: no offenders, and growth by exactly the ledger."""
+    return {
+        "default_addresses": checks.default_addresses(offenders),
+        "new_addresses_added": checks.new_addresses_added(addresses, old_addresses, ledger),
+    }

@@ -5,3 +5,34 @@ tables named in ``readdress.schema``. Jobs run in a sandbox database in the shar
 given tables never change. Where SQL can state a query's result, the constant ``<NAME>_SQL`` beside
 it does so for DuckDB, as an independent statement that the tests compare it with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Query(NamedTuple):
+    """A query's function and, if there is one, the DuckDB statement of its result."""
+
+    run: Callable[[SparkSession, str], DataFrame]
+    sql: str | None
+
+    @property
+    def summary(self) -> str:
+        return inspect.getdoc(self.run).splitlines()[0]
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of this package's modules, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            takes_a_folder = list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+            if takes_a_folder and not name.startswith("_"):
+                found[name] = Query(function, getattr(module, f"{name.upper()}_SQL", None))
+    return found

@@ -7,6 +7,6 @@ from readdress.sources.catalog import Database
 from readdress.sources.tables import table_path
 
 
-def sandbox(spark: SparkSession, sf_dir: str) -> Database:
+def sandbox(spark: SparkSession, folder: str) -> Database:
     """A new database whose first release is the folder's customer and address tables."""
-    return Database.sandbox(spark, {t: table_path(sf_dir, t) for t in (CUSTOMERS, ADDRESSES)})
+    return Database.sandbox(spark, {t: table_path(folder, t) for t in (CUSTOMERS, ADDRESSES)})

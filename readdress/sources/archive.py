@@ -1,14 +1,15 @@
 """Deliveries kept in a table, one row per file: ``file_name`` and its whole ``content``."""
 
-import os
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readdress.sources.delimited import Delivery, split_records
-from readdress.sources.scratch import new_folder
+from readdress.sources.delimited import MANIFEST, Delivery, split_records
+from readdress.sources.scratch import new_folder, qualified_uri
 
 _BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _LINES_PER_BLOCK = 50_000
@@ -17,36 +18,33 @@ _LINES_PER_BLOCK = 50_000
 def open_archive(archive: DataFrame, headers: Mapping[str, str], sep: str) -> Delivery:
     """Cut archived files into records where they are. ``files`` also tells ``has_bom``."""
     text = F.regexp_replace("content", rf"\A{_BOM}", "")
-    lines = archive.select(
-        "file_name", F.posexplode(F.split(text, "\n")).alias("position", "line")
-    ).withColumn("block", F.expr(f"position div {_LINES_PER_BLOCK}"))
-    files = archive.select("file_name", F.col("content").startswith(_BOM).alias("has_bom"))
-    return Delivery(files, split_records(lines, sep), headers)
+    file_id = F.col("file_name").alias("file_id")
+    lines = archive.select(file_id, F.posexplode(F.split(text, "\n")).alias("position", "line"))
+    blocks = lines.withColumn("block", F.expr(f"position div {_LINES_PER_BLOCK}"))
+    files = archive.select(file_id, "file_name", F.col("content").startswith(_BOM).alias("has_bom"))
+    return Delivery(files, split_records(blocks, sep), headers)
 
 
 def unpack_archive(archive: DataFrame) -> str:
     """Write the files byte for byte into a new shared folder, from the tasks; return its path.
 
-    Names are percent-escaped, so none can leave the folder or be hidden from Spark's listing.
+    An archived name can be any text, so it never becomes a path. Files are stored under a hash of
+    it, and the folder's manifest gives them their names back.
     """
     folder = new_folder(archive.sparkSession, "delivery")
-    uri = re.sub(r"^s3a:", "s3:", folder) if ":" in folder else os.path.abspath(folder)
-
-    def write_files(batches):
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
+    uri = re.sub(r"^s3a:", "s3:", qualified_uri(archive.sparkSession, folder))
 
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
         filesystem.create_dir(root)
         for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                safe = quote(name.as_py(), safe="")
-                safe = re.sub(r"^[._]", lambda lead: f"%{ord(lead[0]):X}", safe)
-                with filesystem.open_output_stream(f"{root}/{safe}", compression=None) as file:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+                with filesystem.open_output_stream(f"{root}/{file_id}") as file:
                     file.write(content.as_buffer())
-            yield batch.select(["file_name"])
+            yield batch.drop_columns("content")
 
-    written = archive.select("file_name", "content").mapInArrow(write_files, "file_name string")
-    written.write.parquet(f"{folder}/_manifest")
+    file_id = F.concat(F.sha2("file_name", 256), F.lit(".csv")).alias("file_id")
+    files = archive.select(file_id, "file_name", "content")
+    written = files.mapInArrow(write_files, files.drop("content").schema)
+    written.write.parquet(f"{folder}/{MANIFEST}")
     return folder

@@ -32,6 +32,9 @@ _NAME = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 # What a run keeps only so that it can be undone.
 _UNDO_TABLES = (LEDGER, *SNAPSHOT_OF.values())
 
+# How the journal's entries begin for a table that was stored, and for one that was dropped since.
+_TABLE, _DROPPED = "table.", "dropped."
+
 Stage = DataFrame | Callable[[], DataFrame]
 
 
@@ -71,6 +74,8 @@ class Database:
 
     def release(self) -> dict[str, str]:
         """Where each live table is stored right now."""
+        if not self._release.exists():
+            raise BadInput(f"database {self.name} has not been set up")
         return self._release.read()
 
     def read(self, table: str) -> DataFrame:
@@ -163,18 +168,25 @@ class Run:
         """Several inputs, listed side by side."""
         return concurrently(self.spark, *(partial(self.input, table) for table in tables))
 
+    def tables(self) -> dict[str, str]:
+        """The tables that the run has completely stored, with their catalog names."""
+        entries = self._entries.items()
+        return {key.removeprefix(_TABLE): table for key, table in entries if key.startswith(_TABLE)}
+
     def has(self, name: str) -> bool:
         """Whether the run has completely stored a table under ``name``."""
-        return f"table.{name}" in self._entries
+        return name in self.tables()
 
     def table_name(self, name: str) -> str:
         """The catalog name of a table that the run stored."""
         if not self.has(name):
             raise RunConflict(f"run {self.run_id} has not stored {name}")
-        return self._entries[f"table.{name}"]
+        return self.tables()[name]
 
     def table(self, name: str) -> DataFrame:
         """A table that the run stored."""
+        if _DROPPED + name in self._entries:
+            raise RunConflict(f"{name} of run {self.run_id} has been cleaned up")
         return self._scan(self.table_name(name))
 
     def store(self, name: str, stage: Stage) -> DataFrame:
@@ -188,7 +200,7 @@ class Run:
             target += "" if attempt == "1" else f"__{attempt}"
             df = stage if isinstance(stage, DataFrame) else stage()
             self._scans[target] = snapshot_table(df, target)
-            self._note(f"table.{name}", target)
+            self._note(_TABLE + name, target)
         return self.table(name)
 
     def store_all(self, stages: Mapping[str, Stage]) -> list[DataFrame]:
@@ -205,6 +217,16 @@ class Run:
         """Mark the run as done. It can no longer be resumed."""
         self._note("status", "finished")
 
+    def drop(self, name: str) -> bool:
+        """Drop a table that the run stored, unless it is live. Returns whether it was there."""
+        table = self.table_name(name)
+        if table in self.database.release().values():
+            raise ForeignTable(f"{table} is live")
+        present = self.spark.catalog.tableExists(table)
+        self._note(_DROPPED + name, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        return present
+
     def _scan(self, source: str) -> DataFrame:
         if source not in self._scans:
             self._scans[source] = scan_table(self.spark, source)
@@ -225,14 +247,11 @@ def drop_run_tables(run: Run, tables: Iterable[str] | None = None) -> list[str]:
     """
     if not run.finished:
         raise RunConflict(f"run {run.run_id} is unfinished and still needs its tables")
-    own = [run.table_name(name) for name in _UNDO_TABLES if run.has(name)]
-    wanted = set(own if tables is None else tables)
-    if foreign := sorted(wanted.difference(own)):
+    own = {run.table_name(name): name for name in _UNDO_TABLES if run.has(name)}
+    wanted = list(own if tables is None else tables)
+    if foreign := [table for table in wanted if table not in own]:
         raise ForeignTable(f"not a ledger or snapshot of run {run.run_id}: {', '.join(foreign)}")
-    present = [table for table in own if table in wanted and run.spark.catalog.tableExists(table)]
-    for table in present:
-        run.spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
-    return present
+    return [table for table in wanted if run.drop(own[table])]
 
 
 class _Record:

@@ -20,14 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from readdress.errors import BadInput
 from readdress.functions import parse_id
 from readdress.operators.feed import BAD_KEY, customer_lookup
 from readdress.operators.skew import lookup_join
 from readdress.schema import EXPORT_HEADERS, EXPORT_SEPARATOR, FEED_HEADERS, FEED_SEPARATOR
-from readdress.sources.scratch import materialize
+from readdress.sources.scratch import glob, materialize
 
 _log = logging.getLogger(__name__)
 
+# An optional Parquet table in a delivery's folder: the ``file_name`` to use for each ``file_id``.
+MANIFEST = "_manifest/files"
+
 _QUOTED_TEXT = '"(?:[^"]++|"")*+'
 
 # A block of lines may begin outside or inside a quoted field; both cases are followed.
@@ -39,10 +43,10 @@ class Delivery:
     """A set of CSV files, cut into records."""
 
     files: DataFrame
-    """One row per ``file_name``, empty files included."""
+    """``file_id`` and ``file_name`` of every file, empty ones included."""
 
     records: DataFrame
-    """``file_name``, ``record_no`` (0 for the header) and the array ``fields``."""
+    """``file_id``, ``record_no`` (0 for the header) and the array ``fields``."""
 
     headers: Mapping[str, str]
     """The header names that each file must have, with the columns they become."""
@@ -59,22 +63,22 @@ class Delivery:
             for index, column in enumerate(self.headers.values())
         )
         order = F.struct("file_name", "record_no").alias("src_order")
-        bound = lookup_join(data, usable, "file_name", spread_by="record_no")
+        bound = lookup_join(data, usable, "file_id", spread_by="record_no")
         return bound.select("file_name", "record_no", *values, order)
 
     def skipped_files(self) -> DataFrame:
         """The files that give no rows for lack of headers, and how many each lacks."""
-        lacking = self._file_layouts().where(F.col("missing_headers") > 0)
+        lacking = self._layouts().where(F.col("missing_headers") > 0)
         return lacking.select("file_name", "missing_headers")
 
     def file_report(self) -> DataFrame:
         """Per file its ``status`` and how many records are shorter or longer than the header."""
         widths = (
             self.records.where(F.col("record_no") > 0)
-            .groupBy("file_name", F.size("fields").alias("record_width"))
+            .groupBy("file_id", F.size("fields").alias("record_width"))
             .count()
         )
-        layouts = self._file_layouts()
+        layouts = self._layouts()
         usable = F.col("missing_headers") == 0
         width, record_width = F.col("width"), F.col("record_width")
         counts = {
@@ -93,46 +97,42 @@ class Delivery:
             .otherwise("ok")
         )
         return (
-            layouts.join(widths, "file_name", "left")
+            layouts.join(widths, "file_id", "left")
             .groupBy(layouts.drop("positions").columns)
             .agg(*sums)
             .select(*self.files.columns, "missing_headers", status.alias("status"), *counts)
+            .drop("file_id")
         )
 
     def _layouts(self) -> DataFrame:
-        """Per file with a header: its width, and where each wanted name stands (-1 if nowhere)."""
+        """Per file: its header's width, and where each wanted name stands (-1 if nowhere)."""
         positions = F.array(*(F.array_position("fields", name) - 1 for name in self.headers))
-        return (
-            self.records.where(F.col("record_no") == 0)
-            .select(
-                "file_name",
-                F.size("fields").alias("width"),
-                positions.cast("array<int>").alias("positions"),
-            )
-            .withColumn("missing_headers", F.expr("size(filter(positions, p -> p < 0))"))
+        headers = self.records.where(F.col("record_no") == 0).select(
+            "file_id",
+            F.size("fields").alias("width"),
+            positions.cast("array<int>").alias("positions"),
+            F.expr("size(filter(positions, p -> p < 0)) AS missing_headers"),
         )
-
-    def _file_layouts(self) -> DataFrame:
-        layouts = self.files.join(self._layouts(), "file_name", "left")
+        layouts = self.files.join(headers, "file_id", "left")
         return layouts.fillna({"missing_headers": len(self.headers)})
 
 
 def read_delivery(spark: SparkSession, path: str, headers: Mapping[str, str], sep: str) -> Delivery:
     """Cut one file, or the files of one folder, into records.
 
-    Percent escapes in file names are decoded, so any name can be delivered.
+    Files go by their own names, unless the folder has a manifest that gives them others.
     """
     text = spark.read.text(path, lineSep="\n")
     lines = text.select(
-        _unescaped(_unescaped(F.col("_metadata.file_name"))).alias("file_name"),
+        F.col("_metadata.file_name").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    # An empty file has no line, so only Spark's listing of the folder knows about it.
-    listing = pa.array([unquote(uri.rpartition("/")[2]) for uri in text.inputFiles()], pa.string())
-    files = spark.createDataFrame(pa.table({"file_name": listing}))
-    files = files.select(_unescaped(F.col("file_name")).alias("file_name"))
+    if glob(spark, path, MANIFEST):
+        files = spark.read.schema("file_id string, file_name string").parquet(f"{path}/{MANIFEST}")
+    else:
+        files = _listed_files(text)
     return Delivery(files, split_records(lines, sep), headers)
 
 
@@ -163,23 +163,33 @@ def warn_of_skipped(report: DataFrame, what: str, stored_at: str) -> None:
 
 
 def split_records(lines: DataFrame, sep: str) -> DataFrame:
-    """Join ``lines`` (``file_name``, ``block``, ``position``, ``line``) into numbered records."""
+    """Join ``lines`` (``file_id``, ``block``, ``position``, ``line``) into numbered records."""
     if len(sep) != 1 or sep in '"\r\n':
         raise ValueError(f"{sep!r} cannot separate fields")
     sep_pattern = f"\\x{{{ord(sep):x}}}"
     numbered = _number_lines(materialize(_scan_blocks(lines, sep_pattern)))
 
     alone = ~F.col("begins_inside") & ~F.col("ends_inside")
-    single = numbered.where(alone).select("file_name", "record_no", "line")
+    single = numbered.where(alone).select("file_id", "record_no", "line")
     pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
     joined = (
         numbered.where(~alone)
-        .groupBy("file_name", "record_no")
+        .groupBy("file_id", "record_no")
         .agg(F.array_join(pieces["line"], "\n").alias("line"))
     )
     records = single.union(joined).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     fields = _fields(F.col("line"), sep, sep_pattern)
-    return records.select("file_name", "record_no", fields.alias("fields"))
+    return materialize(records.select("file_id", "record_no", fields.alias("fields")))
+
+
+def _listed_files(text: DataFrame) -> DataFrame:
+    """The files behind a scan. An empty file has no line, so only the listing knows about it."""
+    ids = [uri.rpartition("/")[2] for uri in text.inputFiles()]
+    if len(set(ids)) < len(ids):
+        raise BadInput("files are put in order by name, so no two may have the same")
+    names = {"file_id": ids, "file_name": [unquote(file_id) for file_id in ids]}
+    schema = pa.schema(dict.fromkeys(names, pa.string()))
+    return text.sparkSession.createDataFrame(pa.table(names, schema))
 
 
 def _scan_blocks(lines: DataFrame, sep_pattern: str) -> DataFrame:
@@ -195,7 +205,7 @@ def _scan_blocks(lines: DataFrame, sep_pattern: str) -> DataFrame:
             "blank": line.isin("", "\r"),
         }
     )
-    in_block = Window.partitionBy("file_name", "block").orderBy("position")
+    in_block = Window.partitionBy("file_id", "block").orderBy("position")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     begun = {
         f"begun_from_{state}": F.count_if(~F.col(f"inside_from_{state}") & ~F.col("blank"))
@@ -206,7 +216,7 @@ def _scan_blocks(lines: DataFrame, sep_pattern: str) -> DataFrame:
 
 def _number_lines(scanned: DataFrame) -> DataFrame:
     """Settle how each block really begins, from one summary row per block, and number records."""
-    blocks = scanned.groupBy("file_name", "block").agg(
+    blocks = scanned.groupBy("file_id", "block").agg(
         *(
             F.max_by(_chosen_by(f"inside_from_{state}", "open"), "position").alias(
                 f"open_from_{state}"
@@ -215,15 +225,15 @@ def _number_lines(scanned: DataFrame) -> DataFrame:
         ),
         *(F.max(f"begun_from_{state}").alias(f"begun_from_{state}") for state in _STATES),
     )
-    in_file = Window.partitionBy("file_name").orderBy("block")
+    in_file = Window.partitionBy("file_id").orderBy("block")
     begun_earlier = F.sum(_chosen_by("block_inside", "begun")).over(_earlier(in_file))
     starts = (
         _carry_state(blocks, in_file)
         .withColumn("block_inside", F.col("inside_from_outside"))
-        .select("file_name", "block", "block_inside", F.zeroifnull(begun_earlier).alias("offset"))
+        .select("file_id", "block", "block_inside", F.zeroifnull(begun_earlier).alias("offset"))
     )
     return (
-        scanned.join(starts, ["file_name", "block"])
+        scanned.join(starts, ["file_id", "block"])
         .withColumn("begins_inside", _chosen_by("block_inside", "inside"))
         .where(F.col("begins_inside") | ~F.col("blank"))
         .withColumns(
@@ -268,16 +278,12 @@ def _chosen_by(inside: str, figure: str) -> Column:
 
 
 def _fields(record: Column, sep: str, sep_pattern: str) -> Column:
-    field = f'((?:{_QUOTED_TEXT}")?[^{sep_pattern}]*+){sep_pattern}'
-    raw = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(field))
+    """Split a record. A field is an optional quoted part, then anything up to the separator."""
+    field = F.lit(f'(?:({_QUOTED_TEXT})")?([^{sep_pattern}]*+){sep_pattern}')
+    parts = (F.regexp_extract_all(F.concat(record, F.lit(sep)), field, group) for group in (1, 2))
 
-    def unquoted(text: Column) -> Column:
-        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.like('"%"'), inner).otherwise(text)
+    def text(quoted: Column, rest: Column) -> Column:
+        return F.concat(F.replace(F.substr(quoted, F.lit(2)), F.lit('""'), F.lit('"')), rest)
 
     plain = F.split(record, sep_pattern)
-    return F.when(record.contains('"'), F.transform(raw, unquoted)).otherwise(plain)
-
-
-def _unescaped(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    return F.when(record.contains('"'), F.zip_with(*parts, text)).otherwise(plain)

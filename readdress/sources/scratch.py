@@ -46,6 +46,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The absolute URI that Spark takes ``location`` to mean."""
+    filesystem, path = _hadoop_path(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
