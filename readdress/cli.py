@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from readdress.errors import ReaddressError
@@ -31,7 +32,7 @@ from readdress.schema import (
     SCOPE,
 )
 from readdress.session import get_session
-from readdress.sources.catalog import Database, Run, drop_run_tables
+from readdress.sources.catalog import Database, Run, drop_run_tables, plain_name
 from readdress.sources.jdbc import JdbcDatabase
 from readdress.sources.scratch import new_folder
 from readdress.sources.tables import scan_table, write_table
@@ -48,7 +49,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or get_session(settings={"spark.sql.catalogImplementation": "hive"})
     try:
         args.handler(spark, args)
-    except ReaddressError as refusal:
+    except (ReaddressError, AnalysisException) as refusal:
         print(f"readdress: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -123,7 +124,7 @@ def _verify(spark: SparkSession, args: Arguments) -> None:
 
 
 def _undo(spark: SparkSession, args: Arguments) -> None:
-    """Take back a migration or a purge. Undo later runs first."""
+    """Take a run's changes back. Undo later runs first."""
     database = Database(spark, args.database)
     _describe(rollback.undo(database, args.run_id, args.of, enforce=args.enforce))
 
@@ -176,9 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     database = argparse.ArgumentParser(add_help=False)
-    database.add_argument("--database", required=True, help="the catalog database")
+    database.add_argument("--database", required=True, type=plain_name, help="the catalog database")
     run = argparse.ArgumentParser(add_help=False, parents=[database])
-    run.add_argument("--run-id", required=True, help="the run's name; a new run needs a new one")
+    run.add_argument("--run-id", required=True, type=plain_name, help="a new run needs a new one")
     feed = argparse.ArgumentParser(add_help=False)
     feed.add_argument("--feed", required=True, help="a feed file, or a folder of them")
     feed.add_argument("--feed-sep", default=FEED_SEPARATOR)

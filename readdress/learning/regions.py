@@ -22,7 +22,7 @@ _ANYWHERE = "anywhere"
 
 def train(labelled: DataFrame) -> DataFrame:
     """The model for addresses with a ``region_id``: ``clue``, ``region_id`` and ``confidence``."""
-    localities = labelled.groupBy(*_locality(), "region_id").count()
+    localities = labelled.groupBy("city", "postcode", "region_id").count()
     votes = (
         localities.select(F.explode(F.array_append(_clues(), _ANYWHERE)).alias("clue"), "*")
         .groupBy("clue", "region_id")
@@ -33,16 +33,16 @@ def train(labelled: DataFrame) -> DataFrame:
     return votes.groupBy("clue").agg(commonest.alias("region_id"), confidence.alias("confidence"))
 
 
-def predict(addresses: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_region_id``. Each distinct city and postcode is worked out once."""
-    keys = ["_city", "_postcode"]
-    located = addresses.select("*", *_locality())
-    localities = located.select(keys).distinct().withColumn("locality", F.struct(*keys))
-    clues = localities.select("*", F.posexplode(_clues()).alias("rank", "clue"))
+def predict(addresses: DataFrame, model: DataFrame, key: str = "entity_id") -> DataFrame:
+    """Add ``predicted_region_id`` to rows with a ``key``. Each locality is worked out once."""
+    located = addresses.withColumn("_locality", F.struct("city", "postcode"))
+    localities = located.select("_locality").distinct().select("_locality", "_locality.*")
+    clues = localities.select("_locality", F.posexplode(_clues()).alias("rank", "clue"))
     surest = F.min_by("region_id", F.struct(-F.col("confidence"), "rank")).alias("_region")
-    regions = lookup_join(clues, model, "clue", spread_by="locality").groupBy(keys).agg(surest)
+    weighed = lookup_join(clues, model, "clue", spread_by="_locality")
+    regions = weighed.groupBy("_locality").agg(surest)
     fallback = model.where(F.col("clue") == _ANYWHERE).select("region_id").scalar()
-    return lookup_join(located, regions, keys, "left").select(
+    return lookup_join(located, regions, "_locality", "left", spread_by=key).select(
         *addresses.columns, F.coalesce("_region", fallback).alias("predicted_region_id")
     )
 
@@ -65,16 +65,12 @@ def learn_regions(addresses: DataFrame, for_training: Column, folder: str) -> Da
     return predicted.select("entity_id", held_out, "predicted_region_id")
 
 
-def _locality() -> list[Column]:
-    return [folded(empty_if_missing(name)).alias(f"_{name}") for name in ("city", "postcode")]
-
-
 def _clues() -> Column:
-    """The clues of a locality, the most specific first."""
+    """The clues that a ``city`` and ``postcode`` offer, the most specific first."""
     values = {
-        "postcode": F.col("_postcode"),
-        "number": F.ltrim(ascii_digits("_postcode"), F.lit("0")),
-        "city": F.col("_city"),
+        "postcode": folded(empty_if_missing("postcode")),
+        "number": F.ltrim(ascii_digits("postcode"), F.lit("0")),
+        "city": folded(empty_if_missing("city")),
     }
     named = (F.when(v != "", F.concat(F.lit(f"{kind}="), v)) for kind, v in values.items())
     return F.array_compact(F.array(*named))

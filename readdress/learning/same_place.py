@@ -27,6 +27,9 @@ _ACCENTED, _UNACCENTED = "áéíóúüñ", "aeiouun"
 # From this many edits on, two names are simply different.
 _FAR = 4
 
+# The score from which a pair counts as one place.
+_LIKELY = 0.5
+
 
 def _edits(part: str) -> str:
     distance = f"levenshtein(new.{part}, old.{part}, {_FAR - 1})"
@@ -60,14 +63,14 @@ def describe_pairs(pairs: DataFrame, feed: DataFrame, addresses: DataFrame, key:
     old = addresses.select(F.col("entity_id").alias("address_entity_id"), place.alias("old"))
     joined = lookup_join(pairs, new, "src_order", spread_by=key)
     joined = lookup_join(joined, old, "address_entity_id", spread_by=key)
-    return joined.withColumns({side: _parts(side) for side in ("new", "old")}).selectExpr(
-        *pairs.columns, *(f"int({rule}) AS {name}" for name, rule in FEATURES.items())
-    )
+    return _described(joined)
 
 
 def train(labelled: DataFrame) -> DataFrame:
     """The model for described pairs with ``same_place`` 0 or 1: one row of weights."""
-    cases = materialize(labelled.groupBy("same_place", *FEATURES).count())
+    # At most a few thousand cases exist. One order for them gives one result, to the last bit.
+    counted = labelled.groupBy("same_place", *FEATURES).count()
+    cases = materialize(counted.coalesce(1).sortWithinPartitions(counted.columns))
     seen = dict(cases.groupBy("same_place").sum("count").collect())
     if len(seen) == 2:
         vectors = cases.withColumn("features", array_to_vector(F.array(*FEATURES)))
@@ -88,7 +91,7 @@ def score(described: DataFrame, model: DataFrame) -> DataFrame:
     weights = model.first()
     terms = " + ".join(f"{weights[name]!r}D * {name}" for name in FEATURES)
     chance = F.expr(f"1 / (1 + exp(-({weights.intercept!r}D + {terms})))")
-    return described.withColumns({"score": chance, "predicted_same": chance >= 0.5})
+    return described.withColumns({"score": chance, "predicted_same": chance >= _LIKELY})
 
 
 def learn_same_place(
@@ -116,6 +119,32 @@ def learn_same_place(
     return scored.select("review_id", "held_out", "score", "predicted_same")
 
 
+def known_places(accepted: DataFrame, addresses: DataFrame, model: DataFrame) -> DataFrame:
+    """For accepted feed rows, the customer's address that is most surely the same place, if any.
+
+    A customer has one accepted row, so each address is scored at most once. Ties go to the oldest.
+    """
+    place = F.struct(*PLACE)
+    new = accepted.select("customer_id", "src_order", place.alias("new"))
+    old = addresses.select("entity_id", F.col("parent_id").alias("customer_id"), place.alias("old"))
+    surest = F.min_by("entity_id", F.struct(-F.col("score"), "entity_id"))
+    return (
+        score(_described(lookup_join(old, new, "customer_id")), model)
+        .groupBy("customer_id", "src_order")
+        .agg(surest.alias("address_entity_id"), F.max("score").alias("score"))
+        .where(F.col("score") >= _LIKELY)
+    )
+
+
+def _described(pairs: DataFrame) -> DataFrame:
+    """Replace the places ``new`` and ``old`` by the ``FEATURES`` of the pair."""
+    return (
+        pairs.withColumns({side: _parts(side) for side in ("new", "old")})
+        .selectExpr("*", *(f"int({rule}) AS {name}" for name, rule in FEATURES.items()))
+        .drop("new", "old")
+    )
+
+
 def _parts(side: str) -> Column:
     """Break a place into what can be compared. The name is the word before the house number."""
     street = _plain(f"{side}.street")

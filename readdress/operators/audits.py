@@ -7,7 +7,7 @@ from readdress.functions import differs
 from readdress.operators.changes import delete_by_ids, ledger_keys, owners_of, restore_defaults
 from readdress.operators.counts import group_sizes
 from readdress.operators.dedupe import distinct_keys
-from readdress.operators.membership import filter_scope, flag_listed, not_in
+from readdress.operators.membership import filter_scope, flag_each_listed, flag_listed, not_in
 from readdress.operators.skew import lookup_join
 from readdress.schema import DEFAULTS
 
@@ -29,21 +29,21 @@ def default_pointer_audit(customers: DataFrame, addresses: DataFrame) -> DataFra
         .when(F.isnull("exists"), "dangling")
         .when(differs("owner_id", "entity_id"), "foreign")
     )
+    pointers, all_pointers = (_per_role(df, address_id="default") for df in (owners, customers))
     return (
-        lookup_join(_per_role(owners, address_id="default"), targets, "address_id", "left")
+        lookup_join(pointers, targets, "address_id", "left", drawn_from=all_pointers)
         .select("entity_id", "role", "address_id", problem.alias("problem"), "owner_id")
         .where(F.isnotnull("problem"))
     )
 
 
-def flag_existing_defaults(customers: DataFrame, addresses: DataFrame) -> DataFrame:
+def flag_existing_defaults(customers: DataFrame, addresses: DataFrame, **spreading) -> DataFrame:
     """Add ``billing_exists`` and ``shipping_exists``; each is null where the default is."""
-    keys = addresses.select("entity_id")
-    for role in _ROLES:
-        default, flag = f"default_{role}", f"{role}_exists"
-        flagged = flag_listed(customers, default, keys, flag)
-        customers = flagged.withColumn(flag, F.when(F.isnotnull(default), F.col(flag)))
-    return customers
+    flags = {f"default_{role}": f"{role}_exists" for role in _ROLES}
+    flagged = flag_each_listed(customers, flags, addresses.select("entity_id"), **spreading)
+    return flagged.withColumns(
+        {flag: F.when(F.isnotnull(default), F.col(flag)) for default, flag in flags.items()}
+    )
 
 
 def default_repairs(customers: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -137,6 +137,14 @@ def purge_preview(addresses: DataFrame, customers: DataFrame, scope: DataFrame)
     )
 
 
+def purge_collateral(customers: DataFrame, doomed: DataFrame) -> DataFrame:
+    """The defaults, anyone's, that name one of the ``doomed`` addresses, with its ``owner_id``."""
+    pointers = _per_role(customers.select("entity_id", *DEFAULTS), address_id="default")
+    targets = doomed.selectExpr("entity_id AS address_id", "parent_id AS owner_id")
+    broken = lookup_join(pointers.dropna(), targets, "address_id")
+    return broken.select("entity_id", "role", "address_id", "owner_id")
+
+
 def rollback_conflicts(
     customers: DataFrame,
     addresses: DataFrame,
@@ -152,8 +160,10 @@ def rollback_conflicts(
         restore_defaults(now, saved_customers, scope), value_now="now", value_after="default"
     )
     remaining = delete_by_ids(addresses.select("entity_id"), ledger)
-    flagged = flag_listed(defaults, "value_now", ledger_keys(ledger), "logged")
-    flagged = flag_listed(flagged, "value_after", remaining, "remains")
+    either = customers.select(*DEFAULTS).union(saved_customers.select(*DEFAULTS))
+    values = _per_role(either, value_now="default", value_after="default")
+    flagged = flag_listed(defaults, "value_now", ledger_keys(ledger), "logged", drawn_from=values)
+    flagged = flag_listed(flagged, "value_after", remaining, "remains", drawn_from=values)
     chosen_later = F.isnotnull("value_now") & ~F.col("logged")
     return flagged.select(
         *defaults.columns,

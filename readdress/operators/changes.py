@@ -27,6 +27,12 @@ def ledger_keys(ledger: DataFrame) -> DataFrame:
     return ledger.select(F.col("address_entity_id").alias("entity_id"))
 
 
+def keys_in_scope(addresses: DataFrame, scope: DataFrame) -> DataFrame:
+    """The ``entity_id`` of every address whose owner is in ``scope``."""
+    owned = addresses.select("entity_id", "parent_id")
+    return filter_scope(owned, "parent_id", scope).select("entity_id")
+
+
 def insert_addresses(addresses: DataFrame, new: DataFrame) -> DataFrame:
     """Add the key and the supplied columns of ``new``; its other columns become null."""
     return addresses.unionByName(new.select("entity_id", *SUPPLIED), allowMissingColumns=True)
@@ -110,14 +116,14 @@ def delete_by_ids(addresses: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def delete_superseded(addresses: DataFrame, new: DataFrame) -> DataFrame:
     """Remove all other addresses of the owners of ``new``, even ones that others still use."""
-    owned = filter_scope(addresses.select("entity_id", "parent_id"), "parent_id", owners_of(new))
-    return delete_rows(addresses, delete_rows(owned, new))
+    return delete_rows(addresses, delete_rows(keys_in_scope(addresses, owners_of(new)), new))
 
 
 def migrated_customers(customers: DataFrame, scope: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ids of in-scope customers whose billing default is an address that the run logged."""
     listed = filter_scope(customers.select("entity_id", "default_billing"), "entity_id", scope)
-    return filter_scope(listed, "default_billing", ledger_keys(ledger)).select("entity_id")
+    billed = filter_scope(listed, "default_billing", ledger_keys(ledger), drawn_from=customers)
+    return billed.select("entity_id")
 
 
 def own_billing_addresses(addresses: DataFrame, customers: DataFrame) -> DataFrame:
@@ -168,8 +174,11 @@ def purge_non_default(
     return delete_rows(addresses, doomed)
 
 
+def purged_addresses(addresses: DataFrame, backup: DataFrame, scope: DataFrame) -> DataFrame:
+    """The scope's saved addresses whose key is no longer live."""
+    return select_rows(backup, delete_rows(keys_in_scope(backup, scope), addresses))
+
+
 def restore_purged(addresses: DataFrame, backup: DataFrame, scope: DataFrame) -> DataFrame:
-    """Put back, under their old keys, the scope's saved addresses that are no longer live."""
-    saved = filter_scope(backup.select("entity_id", "parent_id"), "parent_id", scope)
-    missing = delete_rows(saved.select("entity_id"), addresses)
-    return addresses.unionByName(select_rows(backup, missing))
+    """Put the ``purged_addresses`` back under their old keys."""
+    return addresses.unionByName(purged_addresses(addresses, backup, scope))

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readdress.functions import any_of, differs, null_cells, row_hash, total, verdict
-from readdress.operators.changes import ledger_keys
+from readdress.operators.changes import ledger_keys, select_rows
 from readdress.operators.checksums import compare_buckets
 from readdress.operators.counts import left_join_backup, row_count, scope_holdings
-from readdress.operators.diff import pair_rows
-from readdress.operators.membership import filter_scope, flag_listed, not_in
+from readdress.operators.membership import filter_scope, flag_each_listed, not_in
 from readdress.schema import DEFAULTS
 
 VERDICTS = ("plain_verdict", "strict_verdict")
@@ -25,7 +24,7 @@ VERDICTS = ("plain_verdict", "strict_verdict")
 def counts_match(current: DataFrame, backup: DataFrame) -> DataFrame:
     """Plain: the row counts agree. Strict: so do the sums of the rows' hashes.
 
-    This scans both tables once and shuffles nothing; ``rows_match`` is the exact comparison.
+    This scans both tables once and shuffles nothing; ``rows_match`` compares key by key.
     """
     hashed = row_hash(current.columns).cast("decimal(20,0)").alias("hash")
     sides = current.select(hashed, F.lit(True).alias("live")).union(
@@ -41,21 +40,26 @@ def counts_match(current: DataFrame, backup: DataFrame) -> DataFrame:
     return _judged(figures, same_count, same_count & F.col("same_hash")).drop("same_hash")
 
 
-def rows_match(current: DataFrame, backup: DataFrame) -> DataFrame:
-    """Plain: the row counts agree. Strict: every row has an identical one on the other side."""
-    compared = pair_rows(current, backup).select(
-        "saved.*",
-        F.isnotnull("live").alias("_live"),
-        F.isnotnull("saved").alias("_saved"),
-        differs("live", "saved").alias("_differs"),
+def rows_match(current: DataFrame, backup: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Plain: the row counts agree. Strict: every key has the same row on both sides.
+
+    Rows are compared by a 64-bit hash of all their cells, so only keys and hashes are shuffled.
+    ``only`` lists the keys of ``current`` that the backup is meant to hold, if not all.
+    """
+    hashed = row_hash(current.columns)
+    live = current.select("entity_id", hashed.alias("live"))
+    saved = backup.select(
+        "entity_id", hashed.alias("saved"), null_cells(backup.columns).alias("null_cells")
     )
-    live, saved, unequal = F.col("_live"), F.col("_saved"), F.col("_differs")
-    figures = compared.agg(
-        F.count_if(live).alias("live_rows"),
-        F.count_if(saved).alias("backup_rows"),
-        F.max("entity_id").alias("backup_max_key"),
-        total(null_cells(current.columns), saved).alias("backup_null_values"),
-        (F.count_if(live & unequal) + F.count_if(saved & unequal)).alias("differing_rows"),
+    if only is not None:
+        live = select_rows(live, only)
+    unequal = differs("live", "saved")
+    figures = live.join(saved, "entity_id", "full").agg(
+        F.count("live").alias("live_rows"),
+        F.count("saved").alias("backup_rows"),
+        F.max(F.when(F.isnotnull("saved"), F.col("entity_id"))).alias("backup_max_key"),
+        total("null_cells").alias("backup_null_values"),
+        total(2 - null_cells(["live", "saved"]), unequal).alias("differing_rows"),
     )
     same_count = F.col("live_rows") == F.col("backup_rows")
     return _judged(figures, same_count, F.col("differing_rows") == 0)
@@ -82,12 +86,11 @@ def customers_with_incorrect_default_addresses(
 
     ``plain_flagged`` tells whether ``NOT IN`` finds the customer too; it overlooks null defaults.
     """
-    keys = ledger_keys(ledger)
-    flagged = filter_scope(customers.select("entity_id", *DEFAULTS), "entity_id", scope)
-    for default in DEFAULTS:
-        flagged = flag_listed(flagged, default, keys, f"{default}_logged")
-    plain = any_of(not_in(default, f"{default}_logged", keys) for default in DEFAULTS)
-    strict = any_of(~F.col(f"{default}_logged") for default in DEFAULTS)
+    keys, flags = ledger_keys(ledger), {default: f"{default}_logged" for default in DEFAULTS}
+    listed = filter_scope(customers.select("entity_id", *DEFAULTS), "entity_id", scope)
+    flagged = flag_each_listed(listed, flags, keys, drawn_from=customers)
+    plain = any_of(not_in(default, flag, keys) for default, flag in flags.items())
+    strict = any_of(~F.col(flag) for flag in flags.values())
     return flagged.where(strict).select("entity_id", *DEFAULTS, plain.alias("plain_flagged"))
 
 

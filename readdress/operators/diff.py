@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readdress.functions import changed_columns, differs, total, verdict
-from readdress.operators.changes import delete_rows, ledger_keys, select_rows
-from readdress.operators.membership import filter_scope, flag_listed
+from readdress.operators.changes import delete_rows, keys_in_scope, ledger_keys, select_rows
+from readdress.operators.membership import flag_listed
 
 
 def pair_rows(current: DataFrame, backup: DataFrame, key: str = "entity_id") -> DataFrame:
@@ -49,7 +49,7 @@ def address_diff(
 ) -> DataFrame:
     """The addresses that differ from the backup, and whether the migration or purge did it."""
     inserted = ledger_keys(ledger).distinct().withColumn("change", F.lit("added"))
-    purged = _keys_in_scope(backup, scope).withColumn("change", F.lit("removed"))
+    purged = keys_in_scope(backup, scope).withColumn("change", F.lit("removed"))
     expected = inserted.union(purged).withColumn("explained", F.lit(True))
     owner = F.coalesce("live", "saved")["parent_id"].alias("parent_id")
     return (
@@ -108,7 +108,7 @@ def plan_reset(addresses: DataFrame, backup: DataFrame, scope: DataFrame) -> Dat
     An address is covered if its live or its saved owner is in scope. The row is the saved one,
     except for a delete.
     """
-    covered = _keys_in_scope(addresses, scope).union(_keys_in_scope(backup, scope))
+    covered = keys_in_scope(addresses, scope).union(keys_in_scope(backup, scope))
     action = (
         F.when(F.isnull("live"), "insert").when(F.isnull("saved"), "delete").otherwise("update")
     )
@@ -124,8 +124,3 @@ def apply_reset(addresses: DataFrame, plan: DataFrame) -> DataFrame:
     """The address table after the inserts, updates and deletes of ``plan_reset``."""
     written = plan.where(F.col("action") != "delete").drop("action")
     return delete_rows(addresses, plan).unionByName(written)
-
-
-def _keys_in_scope(addresses: DataFrame, scope: DataFrame) -> DataFrame:
-    owned = addresses.select("entity_id", "parent_id")
-    return filter_scope(owned, "parent_id", scope).select("entity_id")

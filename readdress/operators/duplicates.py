@@ -8,6 +8,7 @@ from readdress.operators.counts import group_sizes
 from readdress.operators.dedupe import first_per_key
 from readdress.operators.skew import lookup_join
 from readdress.schema import DEFAULTS, PLACE
+from readdress.sources.scratch import materialize
 
 _OWNED_PLACE = ["parent_id", *PLACE]
 
@@ -51,16 +52,18 @@ def duplicate_addresses(addresses: DataFrame, customers: DataFrame) -> DataFrame
         F.posexplode(F.array(*DEFAULTS)).alias("claim", "entity_id"),
     ).where(F.isnotnull("entity_id"))
     claims = pointers.groupBy("entity_id", "parent_id").agg(F.min("claim").alias("claim"))
-    places = addresses.select(
-        "entity_id", "parent_id", *(folded(empty_if_missing(part)).alias(part) for part in PLACE)
-    ).where(F.isnotnull("parent_id") & (F.col("street") != ""))
+    spelling = (folded(empty_if_missing(part)).alias(part) for part in PLACE)
+    places = materialize(
+        addresses.where(F.isnotnull("parent_id"))
+        .join(claims, ["entity_id", "parent_id"], "left")
+        .select("entity_id", "parent_id", "claim", *spelling)
+    ).where(F.col("street") != "")
 
     claimed = (
         F.min(F.when(F.col("claim") == rank, F.col("entity_id"))) for rank in range(len(DEFAULTS))
     )
     survivors = (
-        places.join(claims, ["entity_id", "parent_id"], "left")
-        .groupBy(_OWNED_PLACE)
+        places.groupBy(_OWNED_PLACE)
         .agg(
             F.coalesce(*claimed, F.min("entity_id")).alias("survivor_id"),
             F.count("*").alias("copies"),
@@ -82,7 +85,7 @@ def move_defaults(customers: DataFrame, removed: DataFrame) -> DataFrame:
     for default in DEFAULTS:
         survivors = removed.select(F.col("entity_id").alias(default), "survivor_id")
         moved = (
-            lookup_join(moved, survivors, default, "left")
+            lookup_join(moved, survivors, default, "left", drawn_from=customers)
             .withColumn(default, F.coalesce("survivor_id", default))
             .select(customers.columns)
         )

@@ -27,6 +27,7 @@ from readdress.operators.feed import (
 )
 from readdress.operators.skew import lookup_join
 from readdress.schema import CONTACT, FEED_COLUMNS, NULL_TOKEN, PLACE
+from readdress.sources.scratch import materialize
 
 # A number with fewer digits is too short to tell customers apart.
 MIN_PHONE_DIGITS = 8
@@ -65,6 +66,7 @@ def migration_preview(feed: DataFrame, customers: DataFrame, addresses: DataFram
         "default_billing",
         "left",
         spread_by="customer_id",
+        drawn_from=customers,
     )
     effect = (
         F.when(F.isnull("old"), "no_current")
@@ -107,7 +109,7 @@ def feed_profile(feed: DataFrame) -> DataFrame:
 def feed_conflicts(feed: DataFrame) -> DataFrame:
     """The buyers whose rows give different addresses, so that taking the first loses something."""
     spelling = (folded(empty_if_missing(part)).alias(part) for part in PLACE)
-    variants = (
+    variants = materialize(
         readable_rows(feed)
         .groupBy("customer_id", *spelling)
         .agg(F.count("*").alias("rows"), F.min("src_order").alias("first_seen"))
@@ -177,15 +179,19 @@ def match_unknown_buyers(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """For rows with a bad or unknown id: how many customers have that phone, and who if one."""
     ids = customers.select(F.col("entity_id").alias("customer_id"))
     rows = with_customer_id(feed).select("src_order", "buyer_id", "buyer_phone", "customer_id")
+    phone = ascii_digits("buyer_phone").alias("phone")
     unknown = lookup_join(rows, ids, "customer_id", "left_anti", spread_by="src_order").select(
-        "src_order", "buyer_id", ascii_digits("buyer_phone").alias("phone")
+        "src_order", "buyer_id", phone
     )
     holders = (
         customers.groupBy(ascii_digits("phone_number").alias("phone"))
         .agg(F.count("*").alias("candidates"), F.min("entity_id").alias("holder"))
         .where(F.length("phone") >= MIN_PHONE_DIGITS)
     )
-    return lookup_join(unknown, holders, "phone", "left", spread_by="src_order").select(
+    matched = lookup_join(
+        unknown, holders, "phone", "left", spread_by="src_order", drawn_from=feed.select(phone)
+    )
+    return matched.select(
         "src_order",
         "buyer_id",
         F.zeroifnull("candidates").alias("candidates"),

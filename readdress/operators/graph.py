@@ -51,11 +51,11 @@ def linked_customer_groups(customers: DataFrame, addresses: DataFrame) -> DataFr
         customers.select("entity_id", "phone_number")
         .union(owned)
         .select("entity_id", ascii_digits("phone_number").alias("phone"))
-        .where(F.col("phone").rlike(f"^(?=.*[1-9]).{{{MIN_PHONE_DIGITS}}}"))
         .distinct()
     )
     shared = (
-        phones.groupBy("phone")
+        phones.where((F.length("phone") >= MIN_PHONE_DIGITS) & F.col("phone").rlike("[1-9]"))
+        .groupBy("phone")
         .agg(F.min("entity_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )

@@ -1,10 +1,10 @@
 """``IN`` and ``NOT IN`` against id lists of any size.
 
 A list is the first column of a DataFrame. It may hold repeats and nulls, and is never collected.
-``spread_by`` names a column that identifies the rows being tested; see ``lookup_join``.
+``spreading`` stands for the keyword arguments of ``lookup_join``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +14,29 @@ from readdress.operators.dedupe import distinct_keys
 from readdress.operators.skew import lookup_join
 
 
-def filter_scope(
-    df: DataFrame, col: str, scope: DataFrame, *, spread_by: str = "entity_id"
-) -> DataFrame:
+def filter_scope(df: DataFrame, col: str, scope: DataFrame, **spreading) -> DataFrame:
     """The rows whose ``col`` is an ``entity_id`` of ``scope``, each once."""
     ids = distinct_keys(scope, "entity_id", col)
-    return lookup_join(df, ids, col, "left_semi", spread_by=spread_by).select(df.columns)
+    return lookup_join(df, ids, col, "left_semi", **spreading).select(df.columns)
 
 
-def flag_listed(
-    df: DataFrame, col: str, keys: DataFrame, flag: str, *, spread_by: str = "entity_id"
-) -> DataFrame:
+def flag_listed(df: DataFrame, col: str, keys: DataFrame, flag: str, **spreading) -> DataFrame:
     """Add the column ``flag``: whether ``keys`` holds ``col``. Null is never listed."""
     listed = distinct_keys(keys, keys.columns[0], col).withColumn(flag, F.lit(True))
-    joined = lookup_join(df, listed, col, "left", spread_by=spread_by)
+    joined = lookup_join(df, listed, col, "left", **spreading)
     return joined.select(*df.columns, F.isnotnull(flag).alias(flag))
 
 
+def flag_each_listed(
+    df: DataFrame, flags: Mapping[str, str], keys: DataFrame, **spreading
+) -> DataFrame:
+    """``flag_listed`` for several columns; ``flags`` maps each to the name of its flag."""
+    spreading.setdefault("drawn_from", df)
+    for col, flag in flags.items():
+        df = flag_listed(df, col, keys, flag, **spreading)
+    return df
+
+
 def not_in(col: str, listed: str, keys: DataFrame) -> Column:
     """Whether SQL's ``col NOT IN (keys)`` is true, given the flag from ``flag_listed``.
 
@@ -42,19 +48,13 @@ def not_in(col: str, listed: str, keys: DataFrame) -> Column:
     return holds_null.isNull() | (~holds_null & F.isnotnull(col) & ~F.col(listed))
 
 
-def any_not_in(
-    df: DataFrame, cols: Sequence[str], keys: DataFrame, *, spread_by: str = "entity_id"
-) -> DataFrame:
+def any_not_in(df: DataFrame, cols: Sequence[str], keys: DataFrame, **spreading) -> DataFrame:
     """The rows where ``col NOT IN (keys)`` is true of at least one of ``cols``."""
-    flagged = df
-    for col in cols:
-        flagged = flag_listed(flagged, col, keys, f"_{col}_listed", spread_by=spread_by)
-    outside = any_of(not_in(col, f"_{col}_listed", keys) for col in cols)
-    return flagged.where(outside).select(df.columns)
+    flags = {col: f"_{col}_listed" for col in cols}
+    outside = any_of(not_in(col, flag, keys) for col, flag in flags.items())
+    return flag_each_listed(df, flags, keys, **spreading).where(outside).select(df.columns)
 
 
-def not_in_subquery(
-    df: DataFrame, col: str, keys: DataFrame, *, spread_by: str = "entity_id"
-) -> DataFrame:
+def not_in_subquery(df: DataFrame, col: str, keys: DataFrame, **spreading) -> DataFrame:
     """The rows where ``col NOT IN (keys)`` is true."""
-    return any_not_in(df, [col], keys, spread_by=spread_by)
+    return any_not_in(df, [col], keys, **spreading)

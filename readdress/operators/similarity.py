@@ -1,29 +1,30 @@
 """Find misspelled copies of an address without comparing all of a customer's addresses.
 
-Only streets with the same owner, postcode and digits can match, so each such block is a bucket,
-and equal spellings count once. A bucket of a few spellings is checked directly. A crowded one is
-split by the pigeonhole rule of partition-based similarity joins (Li et al., "Pass-Join", VLDB
-2011): cut a text in three, and two edits leave one piece whole. Streets go to one smaller bucket
-per piece, the piece is cut out, and buckets that are still crowded are split again on the rest.
-
-Once fewer than three characters are left, two edits may change them all. The streets of such a
-bucket differ in nothing else, so its oldest, which is always checked, is then as near as any of
-them. No match is lost at any step.
+Only streets with the same owner, postcode and digits can match. These form a block, in which equal
+spellings count once. A block of a few spellings is checked directly.
+
+A crowded block is split by the pigeonhole rule of partition-based similarity joins (Li et al.,
+"Pass-Join", VLDB 2011): cut a text into k + 1 pieces, and k edits leave one of them whole. Streets
+go to one smaller bucket per piece, and buckets that are still crowded are cut again on the rest of
+the text. What all streets of a bucket begin or end with cannot tell them apart, so it is trimmed
+before each cut. Cutting ends at the latest with k characters left, where the alphabet bounds the
+bucket. Every candidate is verified on the whole street, and no step loses a match.
 """
 
-from functools import partial, reduce
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readdress.functions import ascii_digits, folded, null_if_missing
+from readdress.operators.counts import group_sizes
 from readdress.operators.skew import lookup_join
 from readdress.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-_PIECES = MAX_EDITS + 1
+_BLOCK_KEY = ["parent_id", "postcode", "digits"]
+_SPELLING = ["entity_id", "parent_id", "block", "street"]
 
 
 def near_duplicate_addresses(addresses: DataFrame, bucket_size: int = 16) -> DataFrame:
@@ -33,18 +34,23 @@ def near_duplicate_addresses(addresses: DataFrame, bucket_size: int = 16) -> Dat
     setting changes the cost, never the result.
     """
     usable = null_if_missing("street").isNotNull() & null_if_missing("postcode").isNotNull()
-    block = F.concat_ws(
-        ":", "parent_id", ascii_digits("street"), F.length("postcode"), "postcode"
-    ).alias("bucket")
-    streets = addresses.where(F.isnotnull("parent_id") & usable).select(
-        "entity_id", "parent_id", block, folded("street").alias("street")
+    located = addresses.where(F.isnotnull("parent_id") & usable).select(
+        "entity_id", "parent_id", "postcode", ascii_digits("street").alias("digits"), "street"
     )
+    # A block goes by its lowest key. Most addresses are alone in theirs and drop out here.
+    blocks = (
+        located.groupBy(_BLOCK_KEY)
+        .agg(F.min("entity_id").alias("block"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+    )
+    in_blocks = lookup_join(located, blocks, _BLOCK_KEY)
+    streets = materialize(in_blocks.withColumn("street", folded("street")).select(_SPELLING))
     spellings = materialize(
-        streets.groupBy("bucket", "street", "parent_id").agg(F.min("entity_id").alias("entity_id"))
+        streets.groupBy("parent_id", "block", "street").agg(F.min("entity_id").alias("entity_id"))
     )
-    originals = spellings.select("bucket", "street", F.col("entity_id").alias("match_id"))
+    originals = spellings.select("block", "street", F.col("entity_id").alias("match_id"))
     exact = (
-        lookup_join(streets, originals, ["bucket", "street"])
+        lookup_join(streets, originals, ["block", "street"])
         .where(F.col("match_id") < F.col("entity_id"))
         .select("entity_id", "parent_id", "match_id", F.lit(0).alias("edits"))
     )
@@ -52,83 +58,120 @@ def near_duplicate_addresses(addresses: DataFrame, bucket_size: int = 16) -> Dat
 
 
 def _nearest_older(spellings: DataFrame, bucket_size: int) -> DataFrame:
-    """Match spellings (as probes) to older spellings (as members of buckets)."""
-    members = probes = spellings.withColumn("rest", F.col("street"))
+    """Match each spelling to the nearest older one.
+
+    Where streets lie close together, most have a match one edit away. Finding those first leaves
+    few for the much wider search at two edits.
+    """
+    members = spellings.withColumns({"bucket": F.col("block"), "rest": F.col("street")})
+    if group_sizes(members, "bucket").where(F.col("row_count") > bucket_size).isEmpty():
+        return _nearest(_compare(members, members, MAX_EDITS))
+    probes, found = members, []
+    for edits in range(1, MAX_EDITS + 1):
+        found.append(materialize(_nearest(_search(probes, members, edits, bucket_size))))
+        probes = probes.join(found[-1], "entity_id", "left_anti")
+    return reduce(DataFrame.union, found)
+
+
+def _search(probes: DataFrame, members: DataFrame, edits: int, bucket_size: int) -> DataFrame:
+    """For each of the ``probes``, all older ``members`` of its bucket within ``edits``."""
     matches = []
-    for depth in count():
-        crowded = materialize(
-            members.groupBy("bucket")
-            .agg(F.min("entity_id").alias("oldest"), F.count("*").alias("size"))
-            .where(F.col("size") > bucket_size)
-        )
-        if crowded.isEmpty():
-            matches.append(_compare(probes, members))
-            break
-        members = lookup_join(members, crowded, "bucket", "left")
-        checked = F.isnull("oldest") | (F.col("oldest") == F.col("entity_id"))
-        matches.append(_compare(probes, members.where(checked)))
-
-        # The first cut also sorts streets by length, so there even an empty piece makes progress.
-        cut = partial(_cut, shortest_piece=min(depth, 1))
-        members = materialize(cut(members.where(F.isnotnull("oldest")), slack=0))
-        probes = cut(lookup_join(probes, crowded, "bucket", "left_semi"), slack=MAX_EDITS)
+    while not (crowded := materialize(_crowded(probes, members, edits, bucket_size))).isEmpty():
+        settled = lookup_join(members, crowded, "bucket", "left_anti")
+        matches.append(_compare(probes, settled, edits))
+
+        members = materialize(_cut(_trim(members, crowded), edits, probing=False))
+        probes = _cut(_trim(probes, crowded), edits, probing=True)
         occupied = members.groupBy("bucket").agg(F.min("entity_id").alias("oldest"))
-        probes = materialize(
-            lookup_join(probes, occupied, "bucket")
-            .where(F.col("oldest") < F.col("entity_id"))
-            .drop("oldest")
-            .distinct()
-        )
+        hopeful = lookup_join(probes, occupied, "bucket").where("oldest < entity_id")
+        probes = materialize(hopeful.drop("oldest").distinct())
+    return reduce(DataFrame.union, matches, _compare(probes, members, edits))
 
-    nearest = F.min(F.struct("edits", "match_id")).alias("nearest")
-    return (
-        reduce(DataFrame.union, matches)
-        .groupBy("entity_id", "parent_id")
-        .agg(nearest)
-        .select("entity_id", "parent_id", "nearest.*")
-    )
 
+def _crowded(probes: DataFrame, members: DataFrame, edits: int, bucket_size: int) -> DataFrame:
+    """The probed buckets to cut, with the lengths of their texts' common ``lead`` and ``trail``."""
+
+    def shared_start(text: str) -> str:
+        """What the lowest and the highest text begin with, all between them do."""
+        ends = ", ".join(f"split({end}({text}), '')" for end in ("min", "max"))
+        same = f"array_append(zip_with({ends}, (low, high) -> low <=> high), false)"
+        return f"int(least(array_position({same}, false) - 1, min(length(rest))))"
 
-def _compare(probes: DataFrame, members: DataFrame) -> DataFrame:
-    older = members.select(
-        "bucket", F.col("entity_id").alias("match_id"), F.col("street").alias("older_street")
+    large = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.max(F.length("rest")).alias("longest"))
+        .where((F.col("size") > bucket_size) & (F.col("longest") > edits))
+    )
+    both = members.withColumn("probing", F.lit(False)).unionByName(
+        probes.withColumn("probing", F.lit(True))
     )
-    edits = F.levenshtein("street", "older_street", MAX_EDITS)
     return (
-        lookup_join(probes, older, "bucket")
-        .where(F.col("match_id") < F.col("entity_id"))
-        .select("entity_id", "parent_id", "match_id", edits.alias("edits"))
-        .where(F.col("edits") >= 0)
+        lookup_join(both, large.select("bucket"), "bucket", "left_semi")
+        .groupBy("bucket")
+        .agg(
+            F.expr(f"{shared_start('rest')} AS lead"),
+            F.expr(f"{shared_start('reverse(rest)')} AS trail"),
+            F.min(F.length("rest")).alias("shortest"),
+            F.bool_or("probing").alias("probed"),
+        )
+        .where("probed")
+        .selectExpr("bucket", "lead", "least(trail, shortest - lead) AS trail")
     )
 
 
-def _cut(streets: DataFrame, slack: int, shortest_piece: int) -> DataFrame:
+def _trim(streets: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The streets of the ``crowded`` buckets, without the ends that a whole bucket shares."""
+    middle = F.expr("substr(rest, lead + 1, length(rest) - lead - trail)")
+    return lookup_join(streets, crowded, "bucket").withColumn("rest", middle)
+
+
+def _cut(streets: DataFrame, edits: int, probing: bool) -> DataFrame:
     """Send each street to the smaller buckets of its pieces, and take the piece out of ``rest``.
 
-    A member is cut as it is. A probe is cut as a member up to ``slack`` edits away could be: for
-    every length that member could have, and every shift that those edits could give the piece.
+    A member is cut as it is. A probe is cut as its match would be: for each length that the match
+    can have, and each shift that the edits before and after a whole piece can give it.
     """
+    pieces, slack = edits + 1, range(-edits, edits + 1) if probing else [0]
     cuts = ", ".join(
         f"struct({piece} AS piece, {growth} AS growth, {shift} AS shift)"
-        for piece in range(_PIECES)
-        for growth in range(-slack, slack + 1)
-        for shift in range(-slack, slack + 1)
-        if abs(shift) + abs(growth - shift) <= slack
+        for piece in range(pieces)
+        for growth in slack
+        for shift in slack
+        if abs(shift) <= piece and abs(growth - shift) <= edits - piece
     )
     return (
         streets.selectExpr("*", f"inline(array({cuts}))")
         .selectExpr(
             "*",
             "length(rest) - growth AS span",
-            f"int(span * piece div {_PIECES}) + shift AS head",
-            f"int(span * (piece + 1) div {_PIECES}) + shift AS tail",
+            f"int(span * piece div {pieces}) + shift AS head",
+            f"int(span * (piece + 1) div {pieces}) + shift AS tail",
         )
-        .where(f"head >= 0 AND tail - head >= {shortest_piece} AND tail <= length(rest)")
+        .where("span >= 0 AND head >= 0 AND tail <= length(rest)")
         .selectExpr(
-            "entity_id",
-            "parent_id",
-            "street",
-            "concat_ws(':', bucket, span, piece, substr(rest, head + 1, tail - head)) AS bucket",
+            *_SPELLING,
+            "xxhash64(bucket, span, piece, substr(rest, head + 1, tail - head)) AS bucket",
             "left(rest, head) || substr(rest, tail + 1) AS rest",
         )
     )
+
+
+def _compare(probes: DataFrame, members: DataFrame, edits: int) -> DataFrame:
+    older = members.selectExpr("block", "bucket", "entity_id AS match_id", "street AS older_street")
+    distance = F.levenshtein("street", "older_street", edits)
+    return (
+        lookup_join(probes, older, ["block", "bucket"])
+        .where(F.col("match_id") < F.col("entity_id"))
+        .select("entity_id", "parent_id", "match_id", distance.alias("edits"))
+        .where(F.col("edits") >= 0)
+    )
+
+
+def _nearest(matches: DataFrame) -> DataFrame:
+    oldest_at = (
+        F.min(F.when(F.col("edits") == edits, F.col("match_id")))
+        for edits in range(1, MAX_EDITS + 1)
+    )
+    return matches.groupBy("entity_id", "parent_id").agg(
+        F.coalesce(*oldest_at).alias("match_id"), F.min("edits").alias("edits")
+    )

@@ -30,6 +30,7 @@ def lookup_join(
     how: str = "inner",
     *,
     spread_by: str = "entity_id",
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be very uneven, to a ``lookup`` with few rows per key.
 
@@ -37,6 +38,9 @@ def lookup_join(
     join. Otherwise one pass over the key finds the hot values; their rows are spread by a hash of
     the column ``spread_by``, and only their lookup rows are repeated. The result is the same
     either way, and a retried task draws the same salts.
+
+    Where ``rows`` come out of earlier joins, name the table they are ``drawn_from``. The pass then
+    reads that table instead of running those joins a second time.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -45,7 +49,7 @@ def lookup_join(
         return rows.join(lookup, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = _slices_of_hot_keys(rows, key_hash)
+    hot = _slices_of_hot_keys(rows if drawn_from is None else drawn_from, key_hash)
     if not hot:
         return rows.join(lookup, keys, how)
     pairs = ", ".join(f"{key}L, {count}" for key, count in hot.items())

@@ -1,13 +1,12 @@
 """Snapshots of the tables, verified against their sources before anything relies on them."""
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame
 
+from readdress.operators.changes import keys_in_scope
 from readdress.operators.checks import checksums_match, counts_match, rows_match
 from readdress.operators.membership import filter_scope
 from readdress.plans.publishing import require_checks
-from readdress.schema import ADDRESSES, CUSTOMERS, SAVED_CUSTOMERS, SNAPSHOT_OF
+from readdress.schema import ADDRESSES, CUSTOMERS, SAVED_ADDRESSES, SAVED_CUSTOMERS, SNAPSHOT_OF
 from readdress.sources.catalog import Database, Run
 
 SNAPSHOT_CHECKS = "snapshot_checks"
@@ -15,27 +14,28 @@ SNAPSHOT_CHECKS = "snapshot_checks"
 
 def take_snapshots(run: Run, *tables: str) -> None:
     """Snapshot the run's input ``tables``; fail unless counts and content hashes match."""
-    sources = dict(zip(tables, run.inputs(*tables)))
-    require_checks(run, _snapshot(run, sources, counts_match), SNAPSHOT_CHECKS)
+    copies = run.store_all({SNAPSHOT_OF[table]: run.input(table) for table in tables})
+    checks = {table: counts_match(run.input(table), copy) for table, copy in zip(tables, copies)}
+    require_checks(run, checks, SNAPSHOT_CHECKS)
 
 
 def back_up(database: Database, run_id: str, scope: DataFrame | None = None) -> Run:
     """Snapshot both tables, or only the rows of ``scope``, and compare them row for row."""
     run = Run.start(database, run_id, "backup")
     customers, addresses = run.inputs(CUSTOMERS, ADDRESSES)
+    wanted, wanted_keys = addresses, None
     if scope is not None:
         customers = filter_scope(customers, "entity_id", scope)
-        addresses = filter_scope(addresses, "parent_id", scope)
-    checks = _snapshot(run, {CUSTOMERS: customers, ADDRESSES: addresses}, rows_match)
-    checks["checksums_match"] = checksums_match(customers, run.table(SAVED_CUSTOMERS))
+        wanted = filter_scope(addresses, "parent_id", scope)
+        wanted_keys = keys_in_scope(addresses, scope)
+    saved_customers, saved_addresses = run.store_all(
+        {SAVED_CUSTOMERS: customers, SAVED_ADDRESSES: wanted}
+    )
+    checks = {
+        CUSTOMERS: rows_match(customers, saved_customers),
+        ADDRESSES: rows_match(addresses, saved_addresses, only=wanted_keys),
+        "checksums_match": checksums_match(customers, saved_customers),
+    }
     require_checks(run, checks, SNAPSHOT_CHECKS)
     run.finish()
     return run
-
-
-def _snapshot(
-    run: Run, sources: Mapping[str, DataFrame], check: Callable[[DataFrame, DataFrame], DataFrame]
-) -> dict[str, DataFrame]:
-    """Store a copy of each source; return per table the ``check`` of source against copy."""
-    copies = run.store_all({SNAPSHOT_OF[table]: df for table, df in sources.items()})
-    return {table: check(sources[table], copy) for table, copy in zip(sources, copies)}

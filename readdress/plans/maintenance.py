@@ -24,7 +24,7 @@ def apply_ledger(database: Database, run_id: str, ledger: DataFrame) -> Run:
     customers, addresses = run.inputs(CUSTOMERS, ADDRESSES)
     latest = run.store(CHANGES, changes.latest_logged_addresses(addresses, ledger))
     run.store(CUSTOMERS, changes.repoint_defaults(customers, latest))
-    run.publish(CUSTOMERS)
+    run.publish()
     return run
 
 
@@ -50,7 +50,7 @@ def upsert_feed(
             CHANGES: merged,
         }
     )
-    run.publish(CUSTOMERS, ADDRESSES)
+    run.publish()
     return run
 
 
@@ -65,7 +65,7 @@ def merge_duplicates(database: Database, run_id: str) -> Run:
             CUSTOMERS: partial(duplicates.move_defaults, customers, removed),
         }
     )
-    run.publish(CUSTOMERS, ADDRESSES)
+    run.publish()
     return run
 
 
@@ -75,7 +75,7 @@ def reset_scope(database: Database, run_id: str, saved: DataFrame, scope: DataFr
     addresses = run.input(ADDRESSES)
     plan = run.store(CHANGES, diff.plan_reset(addresses, saved, scope))
     run.store(ADDRESSES, diff.apply_reset(addresses, plan))
-    run.publish(ADDRESSES)
+    run.publish()
     return run
 
 
@@ -85,5 +85,5 @@ def repair_defaults(database: Database, run_id: str) -> Run:
     customers, addresses = run.inputs(CUSTOMERS, ADDRESSES)
     repairs = run.store(CHANGES, audits.default_repairs(customers, addresses))
     run.store(CUSTOMERS, changes.set_defaults(customers, repairs))
-    run.publish(CUSTOMERS)
+    run.publish()
     return run

@@ -218,7 +218,7 @@ def _complete(run: Run) -> Run:
     verdicts = migration_checks(offenders, addresses, _kept_addresses(run), run.table(LEDGER))
     if run.settings["replace"]:
         verdicts["all_have_one_address"] = checks.all_have_one_address(addresses, run.table(SCOPE))
-    publish_if_valid(run, [CUSTOMERS, ADDRESSES], verdicts)
+    publish_if_valid(run, verdicts)
     return run
 
 

@@ -1,7 +1,7 @@
 """Record checks with their run, and publish only what passed them."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -32,10 +32,8 @@ def raise_on_failed_checks(run: Run, name: str = CHECKS) -> None:
         raise ChecksFailed(failed)
 
 
-def publish_if_valid(
-    run: Run, tables: Sequence[str], checks: Mapping[str, DataFrame], enforce: bool = True
-) -> None:
-    """The commit decision: make the run's stored ``tables`` live only if all ``checks`` pass.
+def publish_if_valid(run: Run, checks: Mapping[str, DataFrame], enforce: bool = True) -> None:
+    """The commit decision: make the run's tables live only if all ``checks`` pass.
 
     Build the checks on the stored tables, so that they judge what readers would get. Without
     ``enforce`` their verdicts are recorded and the tables go live regardless.
@@ -44,7 +42,7 @@ def publish_if_valid(
         require_checks(run, checks)
     else:
         record_checks(run, checks)
-    run.publish(*tables)
+    run.publish()
 
 
 def _failed_checks(run: Run, name: str) -> list[str]:

@@ -14,6 +14,7 @@ from readdress.plans.publishing import publish_if_valid
 from readdress.schema import ADDRESSES, CUSTOMERS, LEDGER, SAVED_ADDRESSES, SAVED_CUSTOMERS, SCOPE
 from readdress.sources.catalog import Database, Run
 
+RESTORED = "restored_addresses"
 NEXT_KEY = "next_address_key"
 
 
@@ -50,7 +51,7 @@ def rollback_migration(
     if restore_deleted:
         restored = checks.addresses_restored(addresses, saved_addresses, scope)
         verdicts["addresses_restored"] = restored
-    publish_if_valid(run, [CUSTOMERS, ADDRESSES], verdicts, enforce=enforce)
+    publish_if_valid(run, verdicts, enforce=enforce)
     return run
 
 
@@ -64,19 +65,23 @@ def rollback_purge(
 ) -> Run:
     """Put the scope's missing addresses back under their old keys; record the next free key."""
     run = Run.start(database, run_id, "purge_rollback")
-    restored = run.store(
-        ADDRESSES, changes.restore_purged(run.input(ADDRESSES), saved_addresses, scope)
-    )
+    addresses = run.input(ADDRESSES)
+    missing = run.store(RESTORED, changes.purged_addresses(addresses, saved_addresses, scope))
+    restored = run.store(ADDRESSES, addresses.unionByName(missing))
     run.store(NEXT_KEY, next_id(restored))
     verdicts = {"addresses_restored": checks.addresses_restored(restored, saved_addresses, scope)}
-    publish_if_valid(run, [ADDRESSES], verdicts, enforce=enforce)
+    publish_if_valid(run, verdicts, enforce=enforce)
     return run
 
 
 def undo(database: Database, run_id: str, undone_id: str, *, enforce: bool = False) -> Run:
-    """Undo the finished migration or purge ``undone_id``. Undo later runs before earlier ones."""
+    """Undo the finished run ``undone_id``. Undo later runs before earlier ones.
+
+    A migration or purge is rolled back in the live tables. Any other job is undone by publishing
+    the tables that it started from again, which is refused once something else has changed them.
+    """
     undone = Run.open(database, undone_id)
-    if not undone.finished:
+    if not undone.finished or undone.new_release == undone.old_release:
         raise RunConflict(f"run {undone_id} published nothing, so there is nothing to undo")
     if undone.job == purge.JOB:
         saved, scope = undone.table(SAVED_ADDRESSES), undone.table(SCOPE)
@@ -87,4 +92,7 @@ def undo(database: Database, run_id: str, undone_id: str, *, enforce: bool = Fal
         return rollback_migration(
             database, run_id, *kept, restore_deleted=replaced, enforce=enforce
         )
-    raise RunConflict(f"run {undone_id} is a {undone.job}, which cannot be undone")
+    run = Run.start(database, run_id, "reversal", {"of": undone_id})
+    database.switch(undone.new_release, undone.old_release)
+    run.finish()
+    return run

@@ -1,14 +1,17 @@
 """Size a run, find related accounts and addresses, and learn what a feed leaves out."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readdress.concurrency import concurrently
 from readdress.functions import parse_id
-from readdress.learning.regions import learn_regions
-from readdress.learning.same_place import learn_same_place
+from readdress.learning import regions, same_place
 from readdress.operators import graph, similarity, sketches
+from readdress.operators.feed import accepted_rows
 from readdress.schema import ADDRESSES, CUSTOMERS, EXPORT, FEED, REVIEWS, SCOPE
-from readdress.sources.scratch import new_folder
+from readdress.sources.scratch import materialize, new_folder
 from readdress.sources.tables import read_table, read_tables, write_table
 
 _FOLDS = 5
@@ -65,14 +68,37 @@ def approx_customer_prefilter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predict_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn regions from four fifths of the labelled addresses. Predicts for all the others."""
-    addresses = read_table(spark, sf_dir, ADDRESSES)
-    return learn_regions(addresses, _training_folds("entity_id"), new_folder(spark, "regions"))
+    addresses, folder = read_table(spark, sf_dir, ADDRESSES), new_folder(spark, "regions")
+    return regions.learn_regions(addresses, _training_folds("entity_id"), folder)
 
 
 def learn_same_address(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the reviews of four fifths of the feed rows. Scores all the other reviews."""
     tables = read_tables(spark, sf_dir, REVIEWS, FEED, ADDRESSES)
-    return learn_same_place(*tables, _training_folds("src_order"), new_folder(spark, "same_place"))
+    folder = new_folder(spark, "same_place")
+    return same_place.learn_same_place(*tables, _training_folds("src_order"), folder)
+
+
+def predict_feed_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A region for each address about to be migrated, learned from all addresses that have one."""
+    feed, customers, addresses = read_tables(spark, sf_dir, FEED, CUSTOMERS, ADDRESSES)
+    model = regions.train(addresses.where(F.isnotnull("region_id")))
+    incoming = accepted_rows(feed, customers).select("customer_id", "src_order", "city", "postcode")
+    model, incoming = concurrently(
+        spark,
+        partial(write_table, model, new_folder(spark, "regions")),
+        partial(materialize, incoming),
+    )
+    return regions.predict(incoming, model, key="customer_id")
+
+
+def find_known_places(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Addresses about to be migrated that the customer already has, in whatever spelling."""
+    tables = read_tables(spark, sf_dir, REVIEWS, FEED, CUSTOMERS, ADDRESSES)
+    reviews, feed, customers, addresses = tables
+    labelled = reviews.where(F.col("same_place").isin(0, 1))
+    model = same_place.train(same_place.describe_pairs(labelled, feed, addresses, "review_id"))
+    return same_place.known_places(accepted_rows(feed, customers), addresses, model)
 
 
 def _training_folds(key: str) -> Column:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readdress.concurrency import concurrently
@@ -20,7 +20,6 @@ from readdress.operators.feed import (
     reserve_keys,
 )
 from readdress.operators.keys import next_id, next_unused_id
-from readdress.operators.membership import flag_listed
 from readdress.plans import backlog, maintenance, migration
 from readdress.plans.migration import NEW_ADDRESSES, SKIP_REJECTS, MigrationOptions
 from readdress.queries import sql
@@ -138,8 +137,8 @@ def migrate_and_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
     options = MigrationOptions(on_reject="skip", replace=True)
     feed = read_table(spark, sf_dir, FEED)
     run = migration.migrate(sandbox(spark, sf_dir), "migration", feed, options)
-    addresses = run.table(ADDRESSES).select("entity_id", "parent_id", "street", "telephone")
-    return flag_listed(addresses, "entity_id", changes.ledger_keys(run.table(LEDGER)), "is_new")
+    is_new = _is_new(run).alias("is_new")
+    return run.table(ADDRESSES).select("entity_id", "parent_id", "street", "telephone", is_new)
 
 
 MIGRATE_AND_REPLACE_SQL = f"""
@@ -325,10 +324,15 @@ FROM customer_entity c LEFT JOIN latest ON parent_id = entity_id
 """
 
 
+def _is_new(run: Run) -> Column:
+    """Whether an address's key lies above all that the run started with."""
+    return F.col("entity_id") >= next_id(run.input(ADDRESSES)).scalar()
+
+
 def _logged_addresses(run: Run) -> DataFrame:
     """The rows of a run's address table that its ledger names, with the entry's ``id``."""
     ledger = run.table(LEDGER).withColumnRenamed("address_entity_id", "entity_id")
-    return run.table(ADDRESSES).join(ledger, "entity_id")
+    return run.table(ADDRESSES).where(_is_new(run)).join(ledger, "entity_id")
 
 
 def _with_defaults(addresses: DataFrame, customers: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def purge_per_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = purge.purge(sandbox(spark, sf_dir), "purge", read_table(spark, sf_dir, SCOPE), options)
     deleted = changes.select_rows(run.table(SAVED_ADDRESSES), run.table(purge.DELETED))
     kept = run.input(CUSTOMERS).selectExpr("entity_id parent_id", "default_billing kept_billing")
-    return lookup_join(deleted, kept, "parent_id").select(
+    return lookup_join(deleted, kept, "parent_id", drawn_from=run.table(purge.DELETED)).select(
         "entity_id", "parent_id", "street", "kept_billing"
     )
 
@@ -154,6 +154,31 @@ WHERE {sql.in_scope("parent_id")}
 """
 
 
+def purge_collateral(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dry run: the defaults that purging the migrated customers would leave without an address.
+
+    These are their own separate shipping defaults, and defaults of customers outside the purge.
+    """
+    customers, addresses, scope, ledger = read_tables(
+        spark, sf_dir, CUSTOMERS, ADDRESSES, SCOPE, LEDGER
+    )
+    migrated = changes.migrated_customers(customers, scope, ledger)
+    doomed = changes.non_default_addresses(addresses, customers, migrated)
+    return audits.purge_collateral(customers, doomed)
+
+
+PURGE_COLLATERAL_SQL = f"""
+WITH {_PURGED},
+pointers AS (
+    SELECT entity_id, unnest(['billing', 'shipping']) AS role,
+           unnest([default_billing, default_shipping]) AS address_id
+    FROM customer_entity)
+SELECT p.*, parent_id AS owner_id
+FROM pointers p JOIN customer_address_entity a ON a.entity_id = address_id
+WHERE address_id NOT IN (SELECT entity_id FROM purged)
+"""
+
+
 def merge_duplicate_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Collapse each customer's equal addresses. Returns the removed ones and their survivors."""
     return maintenance.merge_duplicates(sandbox(spark, sf_dir), "merge").table(maintenance.CHANGES)

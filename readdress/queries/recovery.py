@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readdress.operators import audits
+from readdress.operators.checks import labelled
 from readdress.operators.counts import with_address_count
 from readdress.operators.membership import filter_scope, flag_listed
 from readdress.plans import backup, maintenance, rehearsal, rollback
@@ -82,12 +83,9 @@ def rollback_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Undo the earlier purge. Returns the address table, which rows came back and the next key."""
     saved, scope = read_tables(spark, sf_dir, SAVED_ADDRESSES, SCOPE)
     run = rollback.rollback_purge(sandbox(spark, sf_dir), "rollback", saved, scope)
-    old_keys = run.input(ADDRESSES).select("entity_id")
-    return (
-        flag_listed(run.table(ADDRESSES), "entity_id", old_keys, "kept")
-        .withColumns({"restored": ~F.col("kept"), "next_id": run.table(rollback.NEXT_KEY).scalar()})
-        .drop("kept")
-    )
+    parts = {False: run.input(ADDRESSES), True: run.table(rollback.RESTORED)}
+    next_id = run.table(rollback.NEXT_KEY).scalar().alias("next_id")
+    return labelled("restored", parts).select(*saved.columns, "restored", next_id)
 
 
 ROLLBACK_PURGE_SQL = f"""
@@ -105,7 +103,7 @@ def undo_purge_and_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
     state = filter_scope(run.table(CUSTOMERS).select("entity_id", *DEFAULTS), "entity_id", scope)
     state = with_address_count(state, addresses, "address_count")
     state = with_address_count(state, saved_addresses, "saved_count")
-    return audits.flag_existing_defaults(state, addresses)
+    return audits.flag_existing_defaults(state, addresses, drawn_from=run.table(CUSTOMERS))
 
 
 UNDO_PURGE_AND_MIGRATION_SQL = f"""

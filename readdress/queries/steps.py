@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from readdress import functions
 from readdress.operators import changes, checks, checksums, counts, dedupe, feed, keys, membership
+from readdress.plans.backup import SNAPSHOT_CHECKS, take_snapshots
 from readdress.queries import sql
 from readdress.queries.inputs import sandbox
 from readdress.schema import (
@@ -22,7 +23,7 @@ from readdress.schema import (
     SAVED_CUSTOMERS,
     SCOPE,
 )
-from readdress.sources import csv_export, tables
+from readdress.sources import catalog, csv_export, tables
 from readdress.sources.scratch import new_folder
 from readdress.sources.tables import read_table, read_tables
 
@@ -57,6 +58,21 @@ def create_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 CREATE_LEDGER_SQL = "SELECT * FROM new_address_ids"
 
 
+def drop_run_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Snapshot both tables, then drop only the address snapshot. Returns what is left of each."""
+    run = catalog.Run.start(sandbox(spark, sf_dir), "backup", "backup")
+    take_snapshots(run, CUSTOMERS, ADDRESSES)
+    run.finish()
+    catalog.drop_run_tables(run, [run.table_name(SAVED_ADDRESSES)])
+    return catalog.table_inventory(run).where(F.col("table_name") != SNAPSHOT_CHECKS)
+
+
+DROP_RUN_TABLES_SQL = f"""
+SELECT '{SAVED_CUSTOMERS}' AS table_name, true AS present, count(*) AS row_count FROM {CUSTOMERS}
+UNION ALL SELECT '{SAVED_ADDRESSES}', false, NULL
+"""
+
+
 def export_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the customer table as CSV. Returns the rows as they read back."""
     customers, folder = read_table(spark, sf_dir, CUSTOMERS), new_folder(spark, "export")

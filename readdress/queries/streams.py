@@ -25,7 +25,8 @@ def stream_migrate_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     feed, customers, addresses = read_tables(spark, sf_dir, FEED, CUSTOMERS, ADDRESSES)
     make_job = partial(ContinuousMigration, spark, customers=customers, addresses=addresses)
     job = replay(make_job, feed, order="src_order")
-    defaults = job.customers().select(F.col("entity_id").alias("parent_id"), *DEFAULTS)
+    updated = write_table(job.customers(), f"{job.folder}/{CUSTOMERS}")
+    defaults = updated.select(F.col("entity_id").alias("parent_id"), *DEFAULTS)
     migrated = job.new_addresses.read().join(defaults, "parent_id")
     return migrated.select("parent_id", "src_order", *PLACE, "telephone", "entity_id", *DEFAULTS)
 

@@ -20,7 +20,7 @@ def get_session(
 ) -> SparkSession:
     """The running session or a new one. Without ``master``, ``spark-submit`` chooses it.
 
-    The library works on any session; these settings only suit it well.
+    The library does not depend on these settings; they only suit it well.
     """
     builder = SparkSession.builder.appName("readdress").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

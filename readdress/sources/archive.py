@@ -12,7 +12,6 @@ from readdress.sources.delimited import MANIFEST, Delivery, split_records
 from readdress.sources.scratch import new_folder, qualified_uri
 
 _BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_LINES_PER_BLOCK = 50_000
 
 
 def open_archive(archive: DataFrame, headers: Mapping[str, str], sep: str) -> Delivery:
@@ -20,9 +19,8 @@ def open_archive(archive: DataFrame, headers: Mapping[str, str], sep: str) -> De
     text = F.regexp_replace("content", rf"\A{_BOM}", "")
     file_id = F.col("file_name").alias("file_id")
     lines = archive.select(file_id, F.posexplode(F.split(text, "\n")).alias("position", "line"))
-    blocks = lines.withColumn("block", F.expr(f"position div {_LINES_PER_BLOCK}"))
     files = archive.select(file_id, "file_name", F.col("content").startswith(_BOM).alias("has_bom"))
-    return Delivery(files, split_records(blocks, sep), headers)
+    return Delivery(files, split_records(lines.withColumn("split", F.lit(0)), sep), headers)
 
 
 def unpack_archive(archive: DataFrame) -> str:

@@ -43,7 +43,7 @@ class Database:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.name = _checked_name(name)
+        self.name = plain_name(name)
         self._release = _Record(spark, f"{name}.release")
 
     @classmethod
@@ -90,7 +90,7 @@ class Database:
     def switch(self, old: Mapping[str, str], new: Mapping[str, str]) -> None:
         """Replace the release ``old`` by ``new``, unless someone else has published since."""
         if self.release() not in (old, new):
-            raise RunConflict(f"the tables of {self.name} changed after this run started")
+            raise RunConflict(f"the tables of {self.name} have been changed by another run")
         self._release.replace(new)
 
 
@@ -100,7 +100,7 @@ class Run:
     def __init__(self, database: Database, run_id: str):
         self.database = database
         self.spark = database.spark
-        self.run_id = _checked_name(run_id)
+        self.run_id = plain_name(run_id)
         self._journal = _Record(self.spark, f"{database.name}.journal__{run_id}")
         self._entries: dict[str, str] = {}
         self._scans: dict[str, DataFrame] = {}
@@ -157,12 +157,21 @@ class Run:
     def settings(self) -> dict[str, Any]:
         return json.loads(self._entries["settings"])
 
+    @property
+    def old_release(self) -> dict[str, str]:
+        """The release that the run started from."""
+        return json.loads(self._entries["inputs"])
+
+    @property
+    def new_release(self) -> dict[str, str]:
+        """That release, with the run's own version of each live table that it has stored."""
+        return {name: self.tables().get(name, old) for name, old in self.old_release.items()}
+
     def input(self, table: str) -> DataFrame:
         """A live table as it was when the run started."""
-        inputs = json.loads(self._entries["inputs"])
-        if table not in inputs:
+        if table not in self.old_release:
             raise BadInput(f"{self.database.name} has no table {table}")
-        return self._scan(inputs[table])
+        return self._scan(self.old_release[table])
 
     def inputs(self, *tables: str) -> list[DataFrame]:
         """Several inputs, listed side by side."""
@@ -189,17 +198,17 @@ class Run:
             raise RunConflict(f"{name} of run {self.run_id} has been cleaned up")
         return self._scan(self.table_name(name))
 
-    def store(self, name: str, stage: Stage) -> DataFrame:
+    def store(self, name: str, stage: Stage, partition_by: str | None = None) -> DataFrame:
         """Store ``stage`` under ``name``, unless an earlier attempt did; return what is stored.
 
         Pass a function where merely building the DataFrame runs Spark jobs.
         """
         if not self.has(name):
             attempt = self._entries["attempt"]
-            target = f"{self.database.name}.{_checked_name(name)}__{self.run_id}"
+            target = f"{self.database.name}.{plain_name(name)}__{self.run_id}"
             target += "" if attempt == "1" else f"__{attempt}"
             df = stage if isinstance(stage, DataFrame) else stage()
-            self._scans[target] = snapshot_table(df, target)
+            self._scans[target] = snapshot_table(df, target, partition_by)
             self._note(_TABLE + name, target)
         return self.table(name)
 
@@ -207,10 +216,9 @@ class Run:
         """Store independent stages side by side."""
         return concurrently(self.spark, *(partial(self.store, *item) for item in stages.items()))
 
-    def publish(self, *names: str) -> None:
-        """Make the stored tables ``names`` live, all at once, and finish the run."""
-        inputs = json.loads(self._entries["inputs"])
-        self.database.switch(inputs, inputs | {name: self.table_name(name) for name in names})
+    def publish(self) -> None:
+        """Make the run's versions of the live tables live, all at once, and finish the run."""
+        self.database.switch(self.old_release, self.new_release)
         self.finish()
 
     def finish(self) -> None:
@@ -254,6 +262,18 @@ def drop_run_tables(run: Run, tables: Iterable[str] | None = None) -> list[str]:
     return [table for table in wanted if run.drop(own[table])]
 
 
+def table_inventory(run: Run) -> DataFrame:
+    """Per ``table_name`` that a run stored: whether it is ``present``, and its ``row_count``."""
+
+    def state(name: str, table: str) -> str:
+        if run.spark.catalog.tableExists(table):
+            return f"SELECT '{name}', true, count(*) FROM {table}"
+        return f"SELECT '{name}', false, bigint(NULL)"
+
+    states = " UNION ALL ".join(state(*entry) for entry in run.tables().items())
+    return run.spark.sql(states).toDF("table_name", "present", "row_count")
+
+
 class _Record:
     """A few named texts kept as a view, which the catalog replaces in one operation."""
 
@@ -278,7 +298,8 @@ class _Record:
         self._spark.sql(f"{verb} VIEW {self._view} AS VALUES {rows} AS entries(name, value)")
 
 
-def _checked_name(name: str) -> str:
+def plain_name(name: str) -> str:
+    """Return ``name`` if it can name a database, a run or a run's table."""
     if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r}: use lower-case letters, digits and single underscores")
     return name

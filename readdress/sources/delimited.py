@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from readdress.errors import BadInput
-from readdress.functions import parse_id
+from readdress.functions import bucket_of, parse_id
 from readdress.operators.feed import BAD_KEY, customer_lookup
 from readdress.operators.skew import lookup_join
 from readdress.schema import EXPORT_HEADERS, EXPORT_SEPARATOR, FEED_HEADERS, FEED_SEPARATOR
@@ -32,6 +32,8 @@ _log = logging.getLogger(__name__)
 # An optional Parquet table in a delivery's folder: the ``file_name`` to use for each ``file_id``.
 MANIFEST = "_manifest/files"
 
+_LINES_PER_BLOCK = 2**15
+
 _QUOTED_TEXT = '"(?:[^"]++|"")*+'
 
 # A block of lines may begin outside or inside a quoted field; both cases are followed.
@@ -125,7 +127,7 @@ def read_delivery(spark: SparkSession, path: str, headers: Mapping[str, str], se
     text = spark.read.text(path, lineSep="\n")
     lines = text.select(
         F.col("_metadata.file_name").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
@@ -163,11 +165,17 @@ def warn_of_skipped(report: DataFrame, what: str, stored_at: str) -> None:
 
 
 def split_records(lines: DataFrame, sep: str) -> DataFrame:
-    """Join ``lines`` (``file_id``, ``block``, ``position``, ``line``) into numbered records."""
+    """Join ``lines`` into numbered records.
+
+    A ``line`` belongs to a ``file_id``, and is placed by the ``split`` of the file that it was
+    read from and by a ``position`` that rises within that split.
+    """
     if len(sep) != 1 or sep in '"\r\n':
         raise ValueError(f"{sep!r} cannot separate fields")
-    sep_pattern = f"\\x{{{ord(sep):x}}}"
-    numbered = _number_lines(materialize(_scan_blocks(lines, sep_pattern)))
+    sep_pattern = sep if sep.isalnum() else f"\\{sep}"
+    block = F.struct("split", bucket_of("position", _LINES_PER_BLOCK).alias("part"))
+    blocks = lines.withColumn("block", block).drop("split")
+    numbered = _number_lines(materialize(_scan_blocks(blocks, sep_pattern)))
 
     alone = ~F.col("begins_inside") & ~F.col("ends_inside")
     single = numbered.where(alone).select("file_id", "record_no", "line")
@@ -177,7 +185,8 @@ def split_records(lines: DataFrame, sep: str) -> DataFrame:
         .groupBy("file_id", "record_no")
         .agg(F.array_join(pieces["line"], "\n").alias("line"))
     )
-    records = single.union(joined).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    without_cr = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    records = single.union(joined).withColumn("line", without_cr)
     fields = _fields(F.col("line"), sep, sep_pattern)
     return materialize(records.select("file_id", "record_no", fields.alias("fields")))
 

@@ -35,12 +35,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def snapshot_table(df: DataFrame, target: str) -> DataFrame:
+def snapshot_table(df: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:
     """Copy ``df`` into the new catalog table ``target`` and return what was stored."""
     spark = df.sparkSession
     if spark.catalog.tableExists(target):
         raise SnapshotExists(f"{target} exists and will not be overwritten")
-    df.write.format("parquet").mode("errorifexists").saveAsTable(target)
+    df.write.saveAsTable(target, "parquet", "errorifexists", partition_by)
     return spark.table(target)
 
 

@@ -59,7 +59,7 @@ def test_stray_quotes_end_records_where_a_sequential_reader_would(spark, lines_p
         for file_id, text in enumerate(texts)
         for position, line in enumerate(text.split("\n"))
     ]
-    df = frame(spark, "file_id int, block int, position int, line string", lines)
+    df = frame(spark, "file_id int, split int, position int, line string", lines)
     found = delimited.split_records(df, ";").orderBy("file_id", "record_no").collect()
     assert [tuple(row) for row in found] == [
         (file_id, record_no, record)

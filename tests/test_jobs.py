@@ -16,6 +16,7 @@ from readdress.schema import (
     DEFAULTS,
     FEED,
     LEDGER,
+    LEDGER_SCHEMA,
     SAVED_ADDRESSES,
     SAVED_CUSTOMERS,
     SCOPE,
@@ -24,7 +25,7 @@ from readdress.schema import (
 from readdress.sources import catalog
 from readdress.sources.catalog import Database, Run, drop_run_tables
 from readdress.sources.tables import read_table, read_tables, snapshot_table
-from tests.support import bag, ids, keys, rows
+from tests.support import bag, frame, ids, keys, rows
 
 NEW_ADDRESSES = [
     (16, 2, 'Calle "Sur"; 5', "Córdoba", "0500", "AR", "Bruno", "Núñez", "15-2"),
@@ -47,8 +48,8 @@ def assert_migrated(database):
 def tamper(monkeypatch, table, change):
     """Apply ``change`` to whatever a run stores under the name ``table``."""
 
-    def store(df, target):
-        return snapshot_table(change(df) if f".{table}__" in target else df, target)
+    def store(df, target, *layout):
+        return snapshot_table(change(df) if f".{table}__" in target else df, target, *layout)
 
     monkeypatch.setattr(catalog, "snapshot_table", store)
 
@@ -217,3 +218,14 @@ def test_no_default_dangles_after_a_repair(spark, awkward_tables):
     changed = diff.diff_rows(database.read(CUSTOMERS), run.input(CUSTOMERS))
     assert keys(changed) == keys(run.table(maintenance.CHANGES)) != []
     assert audits.default_repairs(*database.read_all(CUSTOMERS, ADDRESSES)).isEmpty()
+
+
+def test_other_jobs_can_be_undone_in_reverse_order_only(spark, database):
+    before = database.release()
+    maintenance.apply_ledger(database, "first", frame(spark, LEDGER_SCHEMA, [(1, 11)]))
+    maintenance.apply_ledger(database, "second", frame(spark, LEDGER_SCHEMA, [(1, 15)]))
+    with pytest.raises(RunConflict, match="changed by another run"):
+        rollback.undo(database, "too_early", "first")
+    rollback.undo(database, "undo_second", "second")
+    rollback.undo(database, "undo_first", "first")
+    assert database.release() == before

@@ -5,12 +5,14 @@ from statistics import mean
 
 from pyspark.sql import functions as F
 
+from readdress.learning import same_place
 from readdress.learning.regions import learn_regions
 from readdress.learning.same_place import learn_same_place
+from readdress.operators.feed import accepted_rows
 from readdress.queries import analysis
-from readdress.schema import ADDRESSES, FEED, REVIEWS
+from readdress.schema import ADDRESSES, CUSTOMERS, FEED, REVIEWS
 from readdress.sources.tables import read_table, read_tables
-from tests.support import frame, records, rows
+from tests.support import frame, keys, records, rows
 
 
 def test_regions_are_predicted_at_least_as_well_as_by_exact_lookup(spark, larger_tables):
@@ -85,3 +87,36 @@ def test_reviews_that_all_agree_still_give_a_model(spark, awkward_tables, tmp_pa
     assert set(rows(scored, "predicted_same")) == {(False,)}
     quality = spark.read.parquet(f"{tmp_path}/quality")
     assert rows(quality, "accuracy", "precision", "recall") == [(1.0, None, None)]
+
+
+def test_incoming_addresses_get_the_region_of_the_place_they_repeat(spark, larger_tables):
+    region_of = {row["entity_id"]: row["region_id"] for row in records(larger_tables, ADDRESSES)}
+    result = analysis.predict_feed_regions(spark, larger_tables)
+    predicted = dict(rows(result, "src_order", "predicted_region_id"))
+    accepted = accepted_rows(*read_tables(spark, larger_tables, FEED, CUSTOMERS))
+    assert keys(result, "src_order") == keys(accepted, "src_order")
+    hits = [
+        predicted[row["src_order"]] == region_of[row["address_entity_id"]]
+        for row in records(larger_tables, REVIEWS)
+        if row["same_place"] == 1
+        and row["src_order"] in predicted
+        and region_of.get(row["address_entity_id"]) is not None
+    ]
+    assert len(hits) >= 50 and mean(hits) >= 0.9
+
+
+def test_known_places_are_found_for_feed_rows_held_out_of_training(spark, larger_tables):
+    tables = read_tables(spark, larger_tables, REVIEWS, FEED, CUSTOMERS, ADDRESSES)
+    reviews, feed, customers, addresses = tables
+    training = reviews.where("same_place IN (0, 1) AND src_order % 2 = 0")
+    model = same_place.train(same_place.describe_pairs(training, feed, addresses, "review_id"))
+    accepted = accepted_rows(feed, customers)
+    found = same_place.known_places(accepted, addresses, model)
+    match = dict(rows(found, "src_order", "address_entity_id"))
+
+    held_out = reviews.where("src_order % 2 = 1").join(accepted, "src_order", "left_semi")
+    judged = rows(held_out, "same_place", "src_order", "address_entity_id")
+    recalled = [order in match for same, order, _ in judged if same == 1]
+    mistaken = [match.get(order) == key for same, order, key in judged if same == 0]
+    assert len(recalled) >= 50 and mean(recalled) >= 0.9
+    assert len(mistaken) >= 50 and mean(mistaken) <= 0.05

@@ -1,10 +1,15 @@
 """Plans that hold at scale, checked on a session that treats every table as large."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
+from readdress.operators.changes import purge_non_default
 from readdress.queries import all_queries
+from readdress.schema import ADDRESSES, CUSTOMERS, SCOPE
+from readdress.sources.tables import read_tables
 from tests.support import physical_plan
 
 QUERIES = all_queries()
@@ -42,3 +47,21 @@ def test_checks_read_only_key_columns(plan_of, name):
 
 def test_cleaning_the_feed_shuffles_nothing(plan_of):
     assert "Exchange" not in plan_of("clean_feed")
+
+
+def shuffled_columns(df):
+    """The names of the columns that enter each shuffle."""
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
+def test_a_purge_moves_wide_rows_once_and_a_bucketed_table_not_at_all(shuffling, generated_tables):
+    addresses, *rule = read_tables(shuffling, generated_tables, ADDRESSES, CUSTOMERS, SCOPE)
+    addresses.write.bucketBy(8, "entity_id").saveAsTable("bucketed_addresses")
+    wide_shuffles = [
+        sum("street" in columns for columns in shuffled_columns(purge_non_default(table, *rule)))
+        for table in (addresses, shuffling.table("bucketed_addresses"))
+    ]
+    assert wide_shuffles == [1, 0]

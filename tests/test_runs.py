@@ -24,7 +24,7 @@ def staged(database, run_id, *customer_ids):
 def test_readers_see_a_change_only_once_it_is_published(database):
     run = staged(database, "first", 7)
     assert keys(database.read(CUSTOMERS)) == [1, 2, 3, 4, 5]
-    run.publish(CUSTOMERS)
+    run.publish()
     assert keys(Database(database.spark, database.name).read(CUSTOMERS)) == [7]
     assert keys(run.input(CUSTOMERS)) == [1, 2, 3, 4, 5]
 
@@ -36,7 +36,7 @@ def test_a_failed_check_is_recorded_and_publishes_nothing(spark, database):
         "other": counts_match(run.table(CUSTOMERS), ids(spark)),
     }
     with pytest.raises(ChecksFailed) as failure:
-        publish_if_valid(run, [CUSTOMERS], checks)
+        publish_if_valid(run, checks)
     assert failure.value.failed == ["other"]
     recorded = rows(run.table(CHECKS), "check_name", "strict_verdict")
     assert recorded == [("other", "False"), ("same", "True")]
@@ -45,17 +45,17 @@ def test_a_failed_check_is_recorded_and_publishes_nothing(spark, database):
 
 def test_a_run_cannot_publish_over_tables_that_moved_on(database):
     slow, fast = staged(database, "slow", 7), staged(database, "fast", 8)
-    fast.publish(CUSTOMERS)
+    fast.publish()
     with pytest.raises(RunConflict, match="changed"):
-        slow.publish(CUSTOMERS)
+        slow.publish()
     assert keys(database.read(CUSTOMERS)) == [8]
 
 
 def test_a_crash_right_after_the_switch_can_be_resumed(database, monkeypatch):
     run = staged(database, "first", 7)
     monkeypatch.setattr(run, "finish", lambda: None)
-    run.publish(CUSTOMERS)
-    Run.resume(database, "first", "test").publish(CUSTOMERS)
+    run.publish()
+    Run.resume(database, "first", "test").publish()
     assert Run.open(database, "first").finished
 
 
@@ -112,7 +112,7 @@ def test_cleanup_drops_the_runs_own_ledger_and_snapshots_and_nothing_else(spark,
     files = [Path(urlparse(uri).path) for uri in mine.table(LEDGER).inputFiles()]
     with pytest.raises(RunConflict, match="unfinished"):
         drop_run_tables(mine)
-    mine.publish(CUSTOMERS)
+    mine.publish()
 
     foreign = [mine.table_name(CUSTOMERS), *other.tables().values()]
     for table in foreign:

@@ -34,6 +34,14 @@ def test_one_crowded_block_equals_brute_force(spark, originals, letters, bucket_
     assert rows(near_duplicate_addresses(df, bucket_size)) == expected
 
 
+def test_streets_that_differ_only_in_the_middle_equal_brute_force(spark):
+    rng = random.Random(7)
+    middles = ("".join(rng.choices("aabcde🏠🏡", k=rng.randrange(7))) for _ in range(400))
+    df = frame(spark, SCHEMA, [(key, 42, "1", f"🏠 a{m}a 7") for key, m in enumerate(middles)])
+    expected = brute_force.near_duplicates(df.toArrow().to_pylist())
+    assert rows(near_duplicate_addresses(df, bucket_size=4)) == expected
+
+
 def test_owner_postcode_and_digits_must_agree_and_the_whole_street_counts(spark):
     long = "x" * 3000
     df = frame(
