@@ -46,7 +46,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("readdress").setLevel(logging.INFO)
     # Runs live in the catalog, so commands that follow one another need one that persists.
-    spark = spark or get_session(settings={"spark.sql.catalogImplementation": "hive"})
+    persistent = {"spark.sql.catalogImplementation": "hive"} if "database" in args else {}
+    spark = spark or get_session(settings=persistent)
     try:
         args.handler(spark, args)
     except (ReaddressError, AnalysisException) as refusal:
@@ -75,6 +76,7 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 def _rehearse(spark: SparkSession, args: Arguments) -> None:
     """Migrate, purge and undo both in a sandbox, leaving the database alone."""
     sandbox = Database.sandbox(spark, Database(spark, args.database).release())
+    print(f"rehearsing in database {sandbox.name}, which is kept for inspection")
     rehearse(sandbox, _feed(spark, args)).show(truncate=False)
 
 
@@ -130,7 +132,7 @@ def _undo(spark: SparkSession, args: Arguments) -> None:
 
 
 def _commit(spark: SparkSession, args: Arguments) -> None:
-    """Apply a finished run to the relational database in one transaction."""
+    """Apply a migration, purge or undo to the relational database in one transaction."""
     print(commit_to_database(_run(spark, args), _jdbc(spark, args)))
 
 

@@ -103,31 +103,27 @@ def migrate_files(
     """Migrate from a folder of feed files and, optionally, one of customer export files.
 
     The run also stores ``skipped_files`` and ``skipped_export_records``. An all-or-nothing run
-    refuses to start if any file lacks a header.
+    refuses to start if any file would be skipped.
     """
     spark = database.spark
-
-    def load(reader, path, sep):
-        delivery = reader(spark, path, sep)
-        return materialize(delivery.rows()), delivery.skipped_files()
-
-    loaders = {"feed": partial(load, delimited.read_address_feed, feed_path, feed_sep)}
+    readers = [partial(delimited.read_address_feed, spark, feed_path, feed_sep)]
     if export_path is not None:
-        loaders["export"] = partial(load, delimited.read_customer_export, export_path, export_sep)
-    loaded = dict(zip(loaders, concurrently(spark, *loaders.values())))
-    rows = {kind: records for kind, (records, _) in loaded.items()}
-    skipped = checks.labelled("delivery", {kind: files for kind, (_, files) in loaded.items()})
-    if options.on_reject == "fail" and (example := skipped.first()):
-        raise BadInput(f"{skipped.count()} files lack a header, among them {example.file_name}")
+        readers.append(partial(delimited.read_customer_export, spark, export_path, export_sep))
+    deliveries = dict(zip(("feed", "export"), concurrently(spark, *readers)))
 
-    reports, exported = {SKIPPED_FILES: skipped}, None
+    skipped = checks.labelled("delivery", {k: d.skipped_files() for k, d in deliveries.items()})
+    if options.on_reject == "fail" and (example := skipped.first()):
+        raise BadInput(
+            f"{skipped.count()} files cannot be read, such as {example.file_name}: {example.fault}"
+        )
+    feed, exported, reports = materialize(deliveries["feed"].rows()), None, {SKIPPED_FILES: skipped}
     if export_path is not None:
-        reports[SKIPPED_EXPORTS] = delimited.unreadable_exports(rows["export"])
-        exported = delimited.exported_customers(rows["export"])
-    run = _start(database, run_id, rows["feed"], options, exported)
-    concurrently(
-        spark, partial(_prepare, run, rows["feed"], exported), partial(run.store_all, reports)
-    )
+        export = deliveries["export"].rows()
+        exported = delimited.exported_customers(export)
+        reports[SKIPPED_EXPORTS] = delimited.unreadable_exports(export)
+
+    run = _start(database, run_id, feed, options, exported)
+    concurrently(spark, partial(_prepare, run, feed, exported), partial(run.store_all, reports))
     delimited.warn_of_skipped(run.table(SKIPPED_FILES), "files", run.table_name(SKIPPED_FILES))
     return _complete(run)
 

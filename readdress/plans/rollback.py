@@ -14,6 +14,9 @@ from readdress.plans.publishing import publish_if_valid
 from readdress.schema import ADDRESSES, CUSTOMERS, LEDGER, SAVED_ADDRESSES, SAVED_CUSTOMERS, SCOPE
 from readdress.sources.catalog import Database, Run
 
+MIGRATION_JOB = "migration_rollback"
+PURGE_JOB = "purge_rollback"
+
 RESTORED = "restored_addresses"
 NEXT_KEY = "next_address_key"
 
@@ -34,7 +37,7 @@ def rollback_migration(
     With ``restore_deleted`` the scope's missing addresses are put back first, which undoes a purge
     or a replacing migration in the same publication. With ``enforce`` a failed check stops it.
     """
-    run = Run.start(database, run_id, "migration_rollback")
+    run = Run.start(database, run_id, MIGRATION_JOB)
     customers, addresses = run.inputs(CUSTOMERS, ADDRESSES)
     if restore_deleted:
         addresses = changes.restore_purged(addresses, saved_addresses, scope)
@@ -64,7 +67,7 @@ def rollback_purge(
     enforce: bool = False,
 ) -> Run:
     """Put the scope's missing addresses back under their old keys; record the next free key."""
-    run = Run.start(database, run_id, "purge_rollback")
+    run = Run.start(database, run_id, PURGE_JOB)
     addresses = run.input(ADDRESSES)
     missing = run.store(RESTORED, changes.purged_addresses(addresses, saved_addresses, scope))
     restored = run.store(ADDRESSES, addresses.unionByName(missing))
@@ -83,16 +86,20 @@ def undo(database: Database, run_id: str, undone_id: str, *, enforce: bool = Fal
     undone = Run.open(database, undone_id)
     if not undone.finished or undone.new_release == undone.old_release:
         raise RunConflict(f"run {undone_id} published nothing, so there is nothing to undo")
+    # Undoing frees a migration's keys. A second undo would delete whatever has taken them since.
+    if undone.undone_by:
+        raise RunConflict(f"run {undone_id} was already undone by {undone.undone_by}")
+
     if undone.job == purge.JOB:
         saved, scope = undone.table(SAVED_ADDRESSES), undone.table(SCOPE)
-        return rollback_purge(database, run_id, saved, scope, enforce=enforce)
-    if undone.job in (migration.JOB, backlog.JOB):
+        run = rollback_purge(database, run_id, saved, scope, enforce=enforce)
+    elif undone.job in (migration.JOB, backlog.JOB):
         kept = map(undone.table, (SAVED_CUSTOMERS, SAVED_ADDRESSES, LEDGER, SCOPE))
         replaced = undone.settings.get("replace", False)
-        return rollback_migration(
-            database, run_id, *kept, restore_deleted=replaced, enforce=enforce
-        )
-    run = Run.start(database, run_id, "reversal", {"of": undone_id})
-    database.switch(undone.new_release, undone.old_release)
-    run.finish()
+        run = rollback_migration(database, run_id, *kept, restore_deleted=replaced, enforce=enforce)
+    else:
+        run = Run.start(database, run_id, "reversal")
+        database.switch(undone.new_release, undone.old_release)
+        run.finish()
+    undone.mark_undone(run)
     return run

@@ -8,7 +8,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readdress.sources.delimited import MANIFEST, Delivery, split_records
+from readdress.sources.delimited import MANIFEST, Delivery
+from readdress.sources.records import split_records
 from readdress.sources.scratch import new_folder, qualified_uri
 
 _BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"

@@ -153,6 +153,11 @@ class Run:
     def finished(self) -> bool:
         return self._entries["status"] == "finished"
 
+    @property
+    def undone_by(self) -> str | None:
+        """The id of the run that took this one back, if any."""
+        return self._entries.get("undone_by")
+
     @property
     def settings(self) -> dict[str, Any]:
         return json.loads(self._entries["settings"])
@@ -225,6 +230,10 @@ class Run:
         """Mark the run as done. It can no longer be resumed."""
         self._note("status", "finished")
 
+    def mark_undone(self, by: Run) -> None:
+        """Record that the run ``by`` took this one back."""
+        self._note("undone_by", by.run_id)
+
     def drop(self, name: str) -> bool:
         """Drop a table that the run stored, unless it is live. Returns whether it was there."""
         table = self.table_name(name)
@@ -242,7 +251,8 @@ class Run:
 
     def _note(self, key: str, value: str) -> None:
         with self._lock:
-            entries = self._entries | {key: value}
+            # Once a run has finished, others may have added to its journal.
+            entries = (self._journal.read() if self.finished else self._entries) | {key: value}
             self._journal.replace(entries)
             self._entries = entries
 

@@ -2,11 +2,10 @@
 
 Spark's CSV source binds every file of a folder to one header, cannot tell a missing field from an
 empty one, and gives a whole file to one task once quoted line breaks are allowed. Here files are
-read as splittable text instead. Window functions work out which lines begin a record, first within
-each block of a file and then across its blocks, so one huge file is as parallel as many small ones.
+read as splittable text instead, so one huge file is as parallel as many small ones.
 
-The format: UTF-8 with an optional BOM, LF or CRLF line ends, empty lines skipped. A field in double
-quotes may hold separators, line breaks and doubled quotes. Any other quote or backslash is data.
+Files are UTF-8, with or without a BOM, with LF or CRLF line ends. One that is empty, lacks a header
+or is damaged gives no rows and is reported; the others are read all the same.
 """
 
 from __future__ import annotations
@@ -17,28 +16,22 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readdress.errors import BadInput
-from readdress.functions import bucket_of, parse_id
+from readdress.functions import parse_id, total
 from readdress.operators.feed import BAD_KEY, customer_lookup
 from readdress.operators.skew import lookup_join
 from readdress.schema import EXPORT_HEADERS, EXPORT_SEPARATOR, FEED_HEADERS, FEED_SEPARATOR
-from readdress.sources.scratch import glob, materialize
+from readdress.sources.records import split_records
+from readdress.sources.scratch import glob
 
 _log = logging.getLogger(__name__)
 
 # An optional Parquet table in a delivery's folder: the ``file_name`` to use for each ``file_id``.
 MANIFEST = "_manifest/files"
 
-_LINES_PER_BLOCK = 2**15
-
-_QUOTED_TEXT = '"(?:[^"]++|"")*+'
-
-# A block of lines may begin outside or inside a quoted field; both cases are followed.
-_STATES = {"outside": False, "inside": True}
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -48,17 +41,17 @@ class Delivery:
     """``file_id`` and ``file_name`` of every file, empty ones included."""
 
     records: DataFrame
-    """``file_id``, ``record_no`` (0 for the header) and the array ``fields``."""
+    """The result of ``split_records``. Record 0 of a file is its header."""
 
     headers: Mapping[str, str]
     """The header names that each file must have, with the columns they become."""
 
     def rows(self) -> DataFrame:
-        """The data records of the files that have every header; empty fields are null.
+        """The data records of the sound files; empty fields are null.
 
         ``src_order`` sorts them by file name, then by position.
         """
-        usable = self._layouts().where(F.col("missing_headers") == 0)
+        usable = self._layouts().where(F.isnull("fault"))
         data = self.records.where(F.col("record_no") > 0)
         values = (
             F.expr(f"nullif(get(fields, positions[{index}]), '')").alias(column)
@@ -69,54 +62,48 @@ class Delivery:
         return bound.select("file_name", "record_no", *values, order)
 
     def skipped_files(self) -> DataFrame:
-        """The files that give no rows for lack of headers, and how many each lacks."""
-        lacking = self._layouts().where(F.col("missing_headers") > 0)
-        return lacking.select("file_name", "missing_headers")
+        """The files that give no rows: their ``fault``, and how many headers each lacks."""
+        faulty = self._layouts().where(F.isnotnull("fault"))
+        return faulty.select("file_name", "fault", "missing_headers")
 
     def file_report(self) -> DataFrame:
         """Per file its ``status`` and how many records are shorter or longer than the header."""
-        widths = (
-            self.records.where(F.col("record_no") > 0)
-            .groupBy("file_id", F.size("fields").alias("record_width"))
-            .count()
-        )
-        layouts = self._layouts()
-        usable = F.col("missing_headers") == 0
+        data = self.records.where(F.col("record_no") > 0)
+        widths = data.groupBy("file_id", F.size("fields").alias("record_width")).count()
+        layouts = self._layouts().drop("positions")
         width, record_width = F.col("width"), F.col("record_width")
         counts = {
-            "records": record_width.isNotNull(),
-            "short_records": record_width < width,
-            "long_records": record_width > width,
+            "records": total("count"),
+            "short_records": total("count", record_width < width),
+            "long_records": total("count", record_width > width),
         }
-        sums = (
-            F.when(usable, F.sum(F.when(counted, F.col("count")).otherwise(0))).alias(name)
-            for name, counted in counts.items()
-        )
-        status = (
-            F.when(width.isNull(), "empty")
-            .when(~usable, "bad_header")
-            .when(F.col("records") == 0, "no_rows")
-            .otherwise("ok")
-        )
+        status = F.coalesce("fault", F.when(F.col("records") == 0, "no_rows").otherwise("ok"))
         return (
             layouts.join(widths, "file_id", "left")
-            .groupBy(layouts.drop("positions").columns)
-            .agg(*sums)
+            .groupBy(layouts.columns)
+            .agg(*(F.when(F.isnull("fault"), count).alias(name) for name, count in counts.items()))
             .select(*self.files.columns, "missing_headers", status.alias("status"), *counts)
             .drop("file_id")
         )
 
     def _layouts(self) -> DataFrame:
-        """Per file: its header's width, and where each wanted name stands (-1 if nowhere)."""
-        positions = F.array(*(F.array_position("fields", name) - 1 for name in self.headers))
-        headers = self.records.where(F.col("record_no") == 0).select(
-            "file_id",
-            F.size("fields").alias("width"),
-            positions.cast("array<int>").alias("positions"),
-            F.expr("size(filter(positions, p -> p < 0)) AS missing_headers"),
+        """Per file: its header's width, where each wanted name stands in it, and any fault."""
+        is_header = F.col("record_no") == 0
+        headers = (
+            self.records.where(is_header | F.isnotnull("fault"))
+            .groupBy("file_id")
+            .agg(F.max(F.when(is_header, F.col("fields"))), F.max("fault"))
+            .toDF("file_id", "header", "damage")
+        )
+        positions = F.array(*(F.array_position("header", name) - 1 for name in self.headers))
+        missing = F.expr("size(filter(positions, p -> p IS NULL OR p < 0))")
+        bad_header = F.when(F.isnull("header"), "empty").when(missing > 0, "bad_header")
+        return (
+            self.files.join(headers, "file_id", "left")
+            .withColumns({"width": F.size("header"), "positions": positions.cast("array<int>")})
+            .withColumns({"missing_headers": missing, "fault": F.coalesce(bad_header, "damage")})
+            .drop("header", "damage")
         )
-        layouts = self.files.join(headers, "file_id", "left")
-        return layouts.fillna({"missing_headers": len(self.headers)})
 
 
 def read_delivery(spark: SparkSession, path: str, headers: Mapping[str, str], sep: str) -> Delivery:
@@ -164,33 +151,6 @@ def warn_of_skipped(report: DataFrame, what: str, stored_at: str) -> None:
         _log.warning("skipped %d %s; they are listed in %s", skipped, what, stored_at)
 
 
-def split_records(lines: DataFrame, sep: str) -> DataFrame:
-    """Join ``lines`` into numbered records.
-
-    A ``line`` belongs to a ``file_id``, and is placed by the ``split`` of the file that it was
-    read from and by a ``position`` that rises within that split.
-    """
-    if len(sep) != 1 or sep in '"\r\n':
-        raise ValueError(f"{sep!r} cannot separate fields")
-    sep_pattern = sep if sep.isalnum() else f"\\{sep}"
-    block = F.struct("split", bucket_of("position", _LINES_PER_BLOCK).alias("part"))
-    blocks = lines.withColumn("block", block).drop("split")
-    numbered = _number_lines(materialize(_scan_blocks(blocks, sep_pattern)))
-
-    alone = ~F.col("begins_inside") & ~F.col("ends_inside")
-    single = numbered.where(alone).select("file_id", "record_no", "line")
-    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    joined = (
-        numbered.where(~alone)
-        .groupBy("file_id", "record_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    without_cr = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    records = single.union(joined).withColumn("line", without_cr)
-    fields = _fields(F.col("line"), sep, sep_pattern)
-    return materialize(records.select("file_id", "record_no", fields.alias("fields")))
-
-
 def _listed_files(text: DataFrame) -> DataFrame:
     """The files behind a scan. An empty file has no line, so only the listing knows about it."""
     ids = [uri.rpartition("/")[2] for uri in text.inputFiles()]
@@ -199,100 +159,3 @@ def _listed_files(text: DataFrame) -> DataFrame:
     names = {"file_id": ids, "file_name": [unquote(file_id) for file_id in ids]}
     schema = pa.schema(dict.fromkeys(names, pa.string()))
     return text.sparkSession.createDataFrame(pa.table(names, schema))
-
-
-def _scan_blocks(lines: DataFrame, sep_pattern: str) -> DataFrame:
-    """For either way a block may begin: each line's quote state, and the records begun so far."""
-    closed_field = f'(?:{_QUOTED_TEXT}"[^{sep_pattern}]*+|[^"{sep_pattern}][^{sep_pattern}]*+|)'
-    left_open = rf"\A(?:{closed_field}{sep_pattern})*+{_QUOTED_TEXT}\z"
-    line = F.col("line")
-    quoted = line.contains('"')
-    steps = lines.withColumns(
-        {
-            "open_from_outside": quoted & line.rlike(left_open),
-            "open_from_inside": ~quoted | F.concat(F.lit('"'), line).rlike(left_open),
-            "blank": line.isin("", "\r"),
-        }
-    )
-    in_block = Window.partitionBy("file_id", "block").orderBy("position")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begun = {
-        f"begun_from_{state}": F.count_if(~F.col(f"inside_from_{state}") & ~F.col("blank"))
-        for state in _STATES
-    }
-    return _carry_state(steps, in_block).withColumns({n: c.over(so_far) for n, c in begun.items()})
-
-
-def _number_lines(scanned: DataFrame) -> DataFrame:
-    """Settle how each block really begins, from one summary row per block, and number records."""
-    blocks = scanned.groupBy("file_id", "block").agg(
-        *(
-            F.max_by(_chosen_by(f"inside_from_{state}", "open"), "position").alias(
-                f"open_from_{state}"
-            )
-            for state in _STATES
-        ),
-        *(F.max(f"begun_from_{state}").alias(f"begun_from_{state}") for state in _STATES),
-    )
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    begun_earlier = F.sum(_chosen_by("block_inside", "begun")).over(_earlier(in_file))
-    starts = (
-        _carry_state(blocks, in_file)
-        .withColumn("block_inside", F.col("inside_from_outside"))
-        .select("file_id", "block", "block_inside", F.zeroifnull(begun_earlier).alias("offset"))
-    )
-    return (
-        scanned.join(starts, ["file_id", "block"])
-        .withColumn("begins_inside", _chosen_by("block_inside", "inside"))
-        .where(F.col("begins_inside") | ~F.col("blank"))
-        .withColumns(
-            {
-                "ends_inside": _chosen_by("begins_inside", "open"),
-                "record_no": F.col("offset") + _chosen_by("block_inside", "begun") - 1,
-            }
-        )
-    )
-
-
-def _carry_state(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add ``inside_from_<state>``: whether a step begins within quotes if the window began so.
-
-    ``open_from_<state>`` says whether a step, a line or a block, ends within quotes if it begins
-    in that state. So a step keeps the state, flips it or forces it. The state before a step is
-    the one forced last, or else the window's first, flipped as often as it has been since.
-    """
-    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    flips = F.count_if(from_outside & ~from_inside).over(_earlier(window))
-    flipped = F.col("flipped")
-    forced = F.when(from_outside == from_inside, from_outside != flipped)
-    return (
-        steps.withColumn("flipped", flips % 2 == 1)
-        .withColumn("forced", F.last(forced, ignorenulls=True).over(_earlier(window)))
-        .withColumns(
-            {
-                f"inside_from_{state}": F.coalesce("forced", F.lit(inside)) != flipped
-                for state, inside in _STATES.items()
-            }
-        )
-        .drop("flipped", "forced")
-    )
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _chosen_by(inside: str, figure: str) -> Column:
-    return F.expr(f"if({inside}, {figure}_from_inside, {figure}_from_outside)")
-
-
-def _fields(record: Column, sep: str, sep_pattern: str) -> Column:
-    """Split a record. A field is an optional quoted part, then anything up to the separator."""
-    field = F.lit(f'(?:({_QUOTED_TEXT})")?([^{sep_pattern}]*+){sep_pattern}')
-    parts = (F.regexp_extract_all(F.concat(record, F.lit(sep)), field, group) for group in (1, 2))
-
-    def text(quoted: Column, rest: Column) -> Column:
-        return F.concat(F.replace(F.substr(quoted, F.lit(2)), F.lit('""'), F.lit('"')), rest)
-
-    plain = F.split(record, sep_pattern)
-    return F.when(record.contains('"'), F.zip_with(*parts, text)).otherwise(plain)

@@ -64,7 +64,8 @@ def write(folder: Path, tables: dict[str, list]) -> str:
 def small_shop() -> dict[str, list]:
     """Five customers and a feed with one row for each thing that can happen to a row."""
     owners = {10: 1, 11: 1, 12: 2, 13: 3, 14: 4, 15: 4}
-    recipient = {"firstname": "Old", "lastname": "Name", "telephone": "000", "is_active": 1}
+    alike = {"firstname": "Old", "lastname": "Name", "telephone": "000", "is_active": 1}
+    alike["created_at"] = datetime(2020, 2, 29, 23, 59, 59, 120)
     return {
         schema.CUSTOMERS: [
             (1, "Ana", "D'Angelo", "011-1", 10, 11),
@@ -74,7 +75,7 @@ def small_shop() -> dict[str, list]:
             (5, "Eva", "Sosa", "011-5", None, None),
         ],
         schema.ADDRESSES: [
-            {"entity_id": key, "parent_id": owner, "street": f"Vieja {key}", **recipient}
+            {"entity_id": key, "parent_id": owner, "street": f"Vieja {key}", **alike}
             for key, owner in owners.items()
         ],
         schema.FEED: [

@@ -14,6 +14,7 @@ from readdress.plans.migration import migrate_files
 from readdress.schema import FEED_COLUMNS, FEED_HEADERS
 from readdress.sources import delimited
 from readdress.sources.csv_export import export_csv, export_feed, read_exported_csv
+from readdress.sources.records import split_records
 from tests import brute_force
 from tests.made_up import BOM, ODD_TEXTS, csv_text
 from tests.support import bag, frame, keys, rows
@@ -60,9 +61,9 @@ def test_stray_quotes_end_records_where_a_sequential_reader_would(spark, lines_p
         for position, line in enumerate(text.split("\n"))
     ]
     df = frame(spark, "file_id int, split int, position int, line string", lines)
-    found = delimited.split_records(df, ";").orderBy("file_id", "record_no").collect()
+    found = split_records(df, ";").orderBy("file_id", "record_no").collect()
     assert [tuple(row) for row in found] == [
-        (file_id, record_no, record)
+        (file_id, record_no, record, None)
         for file_id, text in enumerate(texts)
         for record_no, record in enumerate(brute_force.csv_records(text, ";"))
     ]
@@ -74,19 +75,27 @@ def test_bad_files_are_reported_and_do_not_disturb_the_others(spark, tmp_path, c
         "empty.csv": "",
         "header.csv": HEADER,
         "lacking.csv": "Buyer ID;City\n1;Azul\n",
-        "unclosed.csv": '"Buyer ID;City\n1;Azul\n',
+        "unclosed.csv": f'{HEADER}\n1;"two\nlines"\n2;"Calle 2\n3;Calle 3\n',
     }
     folder, reports = deliver(tmp_path / "feed", files), str(tmp_path / "reports")
+    (tmp_path / "feed" / "latin.csv").write_bytes(f"{HEADER}\n1;;Córdoba\n".encode("cp1252"))
     feed = transfer.load_feed(spark, folder, reports)
     places = rows(feed, "record_no", "street", "city")
     assert places == [(1, 'Calle 5" ancho', None), (2, None, None)]
     skipped = rows(spark.read.parquet(f"{reports}/skipped_files"))
-    assert skipped == [("empty.csv", 5), ("lacking.csv", 3), ("unclosed.csv", 5)]
-    assert "skipped 3 files" in caplog.text
+    assert skipped == [
+        ("empty.csv", "empty", 5),
+        ("lacking.csv", "bad_header", 3),
+        ("latin.csv", "not_utf8", 0),
+        ("unclosed.csv", "unclosed_quote", 0),
+    ]
+    assert "skipped 4 files" in caplog.text
     report = delimited.read_address_feed(spark, folder).file_report()
     assert rows(report.where("missing_headers = 0")) == [
         ("good.csv", 0, "ok", 2, 1, 1),
         ("header.csv", 0, "no_rows", 0, 0, 0),
+        ("latin.csv", 0, "not_utf8", None, None, None),
+        ("unclosed.csv", 0, "unclosed_quote", None, None, None),
     ]
 
 

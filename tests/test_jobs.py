@@ -152,15 +152,20 @@ def test_a_resumed_purge_keeps_its_first_snapshot(spark, database, addresses, mo
 
 def test_undoing_a_replacing_migration_brings_the_old_addresses_back(database, feed):
     before = state(database)
-    migration.migrate(database, "june", feed, MigrationOptions("UY", "skip", replace=True))
+    run = migration.migrate(database, "june", feed, MigrationOptions("UY", "skip", replace=True))
     remaining = rows(database.read(ADDRESSES), "entity_id", "country_id")
     assert remaining == [(13, None), (14, None), (15, None), (16, "UY"), (17, "UY"), (18, "UY")]
 
     rollback.undo(database, "undo", "june", enforce=True)
     assert state(database) == before
-    rollback.undo(database, "undo_again", "june", enforce=True)
+    kept = map(run.table, (SAVED_CUSTOMERS, SAVED_ADDRESSES, LEDGER, SCOPE))
+    rollback.rollback_migration(database, "repeat", *kept, restore_deleted=True, enforce=True)
     assert state(database) == before
 
+    drop_run_tables(run)
+    with pytest.raises(RunConflict, match="already undone"):
+        rollback.undo(database, "undo_again", "june")
+
 
 def test_a_backlog_ends_as_if_its_days_had_run_in_turn(database, feed, customers, addresses):
     run = backlog.migrate_by_day(database, "backlog", feed)
