@@ -1,4 +1,4 @@
-"""Read ids, nulls and spellings out of spreadsheet text."""
+"""Ids, nulls and spellings read out of spreadsheet text, and arithmetic that is safe on them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -6,7 +6,6 @@ The strict one closes that test's blind spot, and is the one that decides whethe
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from readdress.operators.changes import ledger_keys, select_rows
 from readdress.operators.checksums import compare_buckets
 from readdress.operators.counts import left_join_backup, row_count, scope_holdings
 from readdress.operators.membership import filter_scope, flag_each_listed, not_in
+from readdress.operators.stacking import labelled
 from readdress.schema import DEFAULTS
 
 VERDICTS = ("plain_verdict", "strict_verdict")
@@ -145,12 +145,6 @@ def addresses_restored(addresses: DataFrame, backup: DataFrame, scope: DataFrame
     return _judged(figures, F.col("plain_violations") == 0, F.col("strict_violations") == 0)
 
 
-def labelled(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
-    """Stack like results, telling them apart by a first column ``label`` that holds their key."""
-    parts = (df.select(F.lit(key).alias(label), "*") for key, df in frames.items())
-    return reduce(DataFrame.unionByName, parts)
-
-
 def check_report(checks: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: ``check_name``, both verdicts and a map of its ``figures``."""
 

@@ -26,12 +26,9 @@ from readdress.operators.feed import (
     with_customer_id,
 )
 from readdress.operators.skew import lookup_join
-from readdress.schema import CONTACT, FEED_COLUMNS, NULL_TOKEN, PLACE
+from readdress.schema import CONTACT, FEED_COLUMNS, MIN_PHONE_DIGITS, NULL_TOKEN, PLACE
 from readdress.sources.scratch import materialize
 
-# A number with fewer digits is too short to tell customers apart.
-MIN_PHONE_DIGITS = 8
-
 
 def feed_summary(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """One row that accounts for every feed row, from raw rows down to migrated customers."""

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from readdress.functions import ascii_digits
 from readdress.operators.dedupe import distinct_keys
-from readdress.operators.feed_reports import MIN_PHONE_DIGITS
 from readdress.operators.skew import lookup_join
-from readdress.schema import DEFAULTS
+from readdress.schema import DEFAULTS, MIN_PHONE_DIGITS
 from readdress.sources.scratch import materialize
 
 # No shortest path is longer than ``hops`` can hold; a longer link only circles a ring.
@@ -97,6 +96,7 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _follow_links(state: DataFrame) -> DataFrame:
+    """One pass. A link goes once its target has none left or it cannot beat the best route."""
     links = state.select("node", "route", F.inline_outer("links"))
     targets = state.selectExpr("node AS target", "route AS onward", "links AS onward_links")
     followed = lookup_join(links, targets, "target", "left", spread_by="node").selectExpr(
@@ -165,6 +165,7 @@ def _local_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_hash = np.argsort(np.r_[hash_a, hash_b][first])
         nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+        # Nodes are now numbered by hash. Hook each root to its lowest neighbour, then flatten.
         root = np.arange(len(nodes))
         while (ends := ends[:, ends[0] != ends[1]]).size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

@@ -1,26 +1,23 @@
 """Estimates for sizing a run, from summaries that each task builds and Spark merges."""
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readdress.functions import all_of, parse_id
-from readdress.operators.checks import labelled
+from readdress.functions import ColumnOrName, all_of, parse_id, total
 from readdress.operators.counts import with_address_count
 from readdress.operators.membership import flag_listed
+from readdress.operators.skew import frequent_keys, shard_of
+from readdress.operators.stacking import labelled
 
-# 2**14 registers give distinct counts a standard error of 0.8%; 2**16 samples, overlaps 0.4%.
+# Standard errors: 0.8% from 2**14 registers, and 0.4% from 2**10 samples in each shard of the ids.
 _HLL_LG_K = 14
-_THETA_LG_K = 16
+_THETA_LG_K = 10
 
 # Quantiles are off by at most 1 / _QUANTILE_ACCURACY of the ranks.
 _QUANTILE_ACCURACY = 10_000
 
-# Frequent-item counts are off by well under a thousandth of the rows.
-_TRACKED_BUYERS = 10_000
-
 # A Bloom block has 8 words of 64 bits. With 32 ids each, about 1 in 1000 others passes.
 _BLOOM_WORDS = 8
 _IDS_PER_BLOCK = 32
@@ -55,25 +52,31 @@ def overlaps(ids: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     Each set is a single column, in which repeats and nulls do not count.
     """
     members = labelled("set", dict(enumerate(df.toDF("id") for df in (ids, *others.values()))))
-    sketches = members.agg(
+    sketches = members.groupBy(shard_of("id")).agg(
         *(
             F.theta_sketch_agg(F.when(F.col("set") == n, F.col("id")), _THETA_LG_K).alias(f"s{n}")
             for n in range(len(others) + 1)
         )
     )
-    rows = []
-    for n, name in enumerate(others, start=1):
-        own, other = F.theta_sketch_estimate("s0"), F.theta_sketch_estimate(f"s{n}")
-        shared = F.theta_sketch_estimate(F.theta_intersection("s0", f"s{n}"))
-        rows.append(
-            F.struct(
-                F.lit(name).alias("other_set"),
-                own.alias("ids"),
-                other.alias("other_ids"),
-                F.least(shared, own, other).alias("shared_ids"),
-            )
+
+    def size(sketch: ColumnOrName) -> Column:
+        """No id is in two shards, so their estimates add up."""
+        return total(F.theta_sketch_estimate(sketch))
+
+    rows = (
+        F.struct(
+            F.lit(name).alias("other_set"),
+            size("s0").alias("ids"),
+            size(f"s{n}").alias("other_ids"),
+            size(F.theta_intersection("s0", f"s{n}")).alias("shared_ids"),
         )
-    return sketches.select(F.inline(F.array(*rows)))
+        for n, name in enumerate(others, start=1)
+    )
+    return (
+        sketches.agg(F.array(*rows).alias("sets"))
+        .select(F.inline("sets"))
+        .withColumn("shared_ids", F.least("shared_ids", "ids", "other_ids"))
+    )
 
 
 def address_count_quantiles(
@@ -102,16 +105,8 @@ def heavy_buyers(feed: DataFrame, share: float = 0.005) -> DataFrame:
 
     The cut lies midway, so the sketch's error can move no buyer across either bound.
     """
-    cut = share * 0.75
-    most = math.ceil(2 / share)
-    tracked = max(_TRACKED_BUYERS, most * 20)
-    return (
-        feed.select(parse_id("buyer_id").alias("id"))
-        .dropna()
-        .selectExpr("count(*) AS total_rows", f"approx_top_k(id, {most}, {tracked}) AS top")
-        .select(F.inline("top").alias("customer_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * cut)
-    )
+    buyers = feed.select(parse_id("buyer_id").alias("id")).dropna()
+    return frequent_keys(buyers, share * 0.75).withColumnRenamed("key", "customer_id")
 
 
 def bloom_filter(ids: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ _SALT = "_salt"
 _HOT_SIZE = 1 / 4
 _SLICE_SIZE = 1 / 32
 
-# Size of the frequent-items sketch, and how many of its top keys may be salted.
-_TRACKED_KEYS = 10_000
-_SALTED_KEYS = 1_000
+# Sketches are kept per shard of the keys, so that no single task has to merge those of all tasks.
+_SHARDS = 64
+_TRACKED_PER_SHARD = 256
 
 
 def lookup_join(
@@ -59,6 +59,27 @@ def lookup_join(
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def shard_of(key: str) -> Column:
+    """Part keys into a fixed number of shards whose sketches can be merged side by side."""
+    return F.pmod(F.hash(key), F.lit(_SHARDS)).alias("shard")
+
+
+def frequent_keys(keys: DataFrame, share: float) -> DataFrame:
+    """``key``, ``estimated_rows`` and ``total_rows`` for the values with at least ``share``.
+
+    ``keys`` has one column, without nulls. Estimates are off by about a ten-thousandth of the rows.
+    """
+    top = F.expr(f"approx_top_k(key, {_TRACKED_PER_SHARD}, {_TRACKED_PER_SHARD})")
+    return (
+        keys.toDF("key")
+        .groupBy(shard_of("key"))
+        .agg(F.count("*").alias("rows"), top.alias("top"))
+        .agg(F.sum("rows").alias("total_rows"), F.flatten(F.collect_list("top")).alias("top"))
+        .select(F.inline("top").alias("key", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= F.col("total_rows") * share)
+    )
+
+
 def _fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -66,15 +87,10 @@ def _fits_broadcast(df: DataFrame) -> bool:
 
 
 def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """Into how many slices to cut each key that is larger than one."""
-    row_count, frequent = (
-        rows.select(key_hash.alias("key"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {_SALTED_KEYS}, {_TRACKED_KEYS})"))
-        .first()
-    )
-    partition_rows = row_count / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many slices to cut each hot key, by the key's hash."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = frequent_keys(rows.select(key_hash), share=_HOT_SIZE / partitions)
     return {
-        key: min(math.ceil(count / (partition_rows * _SLICE_SIZE)), count)
-        for key, count in frequent
-        if count > max(partition_rows * _HOT_SIZE, 1)
+        key: min(math.ceil(count / all_rows * partitions / _SLICE_SIZE), count)
+        for key, count, all_rows in hot.where(F.col("estimated_rows") > 1).collect()
     }

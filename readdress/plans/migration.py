@@ -21,12 +21,15 @@ from readdress.errors import BadInput, FeedRejected, RunConflict
 from readdress.operators import changes, checks
 from readdress.operators.feed import (
     classify_feed,
+    exported_customers,
     found_customers,
     number_addresses,
     require_columns,
     split_rejects,
+    unreadable_exports,
 )
 from readdress.operators.feed_reports import feed_summary
+from readdress.operators.stacking import labelled
 from readdress.plans.backup import take_snapshots
 from readdress.plans.publishing import publish_if_valid
 from readdress.plans.verification import migration_checks, store_offenders
@@ -111,7 +114,7 @@ def migrate_files(
         readers.append(partial(delimited.read_customer_export, spark, export_path, export_sep))
     deliveries = dict(zip(("feed", "export"), concurrently(spark, *readers)))
 
-    skipped = checks.labelled("delivery", {k: d.skipped_files() for k, d in deliveries.items()})
+    skipped = labelled("delivery", {k: d.skipped_files() for k, d in deliveries.items()})
     if options.on_reject == "fail" and (example := skipped.first()):
         raise BadInput(
             f"{skipped.count()} files cannot be read, such as {example.file_name}: {example.fault}"
@@ -119,8 +122,8 @@ def migrate_files(
     feed, exported, reports = materialize(deliveries["feed"].rows()), None, {SKIPPED_FILES: skipped}
     if export_path is not None:
         export = deliveries["export"].rows()
-        exported = delimited.exported_customers(export)
-        reports[SKIPPED_EXPORTS] = delimited.unreadable_exports(export)
+        exported = exported_customers(export)
+        reports[SKIPPED_EXPORTS] = unreadable_exports(export)
 
     run = _start(database, run_id, feed, options, exported)
     concurrently(spark, partial(_prepare, run, feed, exported), partial(run.store_all, reports))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from readdress.operators.checks import labelled, rows_match
 from readdress.operators.counts import row_count
 from readdress.operators.diff import diff_rows, pair_rows
+from readdress.operators.stacking import labelled
 from readdress.plans.migration import SKIP_REJECTS, migrate
 from readdress.plans.publishing import require_checks
 from readdress.plans.purge import purge

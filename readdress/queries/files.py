@@ -6,6 +6,7 @@ from readdress.functions import parse_id
 from readdress.plans import transfer
 from readdress.queries import sql
 from readdress.schema import (
+    ADDRESS_COLUMNS,
     ADDRESSES,
     CONTACT,
     EXPORT,
@@ -54,7 +55,7 @@ _NOT_TEXT = """
 """.split()
 
 EXPORT_ADDRESSES_CSV_SQL = f"""
-SELECT * REPLACE ({sql.values(*(name for name in sql.ADDRESS_COLUMNS if name not in _NOT_TEXT))})
+SELECT * REPLACE ({sql.values(*(name for name in ADDRESS_COLUMNS if name not in _NOT_TEXT))})
 FROM customer_address_entity
 """
 

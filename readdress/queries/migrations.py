@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from readdress.concurrency import concurrently
 from readdress.errors import FeedRejected, ReaddressError, RunConflict
 from readdress.operators import changes
-from readdress.operators.checks import labelled
 from readdress.operators.counts import row_count, with_address_count
 from readdress.operators.feed import (
     BAD_KEY,
@@ -20,6 +19,7 @@ from readdress.operators.feed import (
     reserve_keys,
 )
 from readdress.operators.keys import next_id, next_unused_id
+from readdress.operators.stacking import labelled
 from readdress.plans import backlog, maintenance, migration
 from readdress.plans.migration import NEW_ADDRESSES, SKIP_REJECTS, MigrationOptions
 from readdress.queries import sql

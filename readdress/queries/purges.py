@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from readdress.concurrency import concurrently
 from readdress.errors import ChecksFailed
 from readdress.operators import audits, changes
-from readdress.operators.checks import labelled
 from readdress.operators.counts import row_count, with_address_count
 from readdress.operators.membership import filter_scope, flag_listed
 from readdress.operators.skew import lookup_join
+from readdress.operators.stacking import labelled
 from readdress.plans import maintenance, purge
 from readdress.plans.publishing import CHECKS
 from readdress.queries import sql

@@ -8,11 +8,13 @@ from readdress.operators import audits, checks, diff
 from readdress.operators.changes import own_billing_addresses, restore_purged
 from readdress.operators.checksums import compare_buckets, table_checksum
 from readdress.operators.counts import row_count, scope_holdings
+from readdress.operators.stacking import labelled
 from readdress.plans import verification
 from readdress.plans.publishing import CHECKS
 from readdress.queries import sql
 from readdress.queries.inputs import sandbox
 from readdress.schema import (
+    ADDRESS_COLUMNS,
     ADDRESSES,
     CONTACT,
     CUSTOMERS,
@@ -94,7 +96,7 @@ def checksums_match(spark: SparkSession, sf_dir: str) -> DataFrame:
         differing = row_count(diff.diff_rows(defaults, snapshot)).scalar()
         return table_checksum(snapshot, "entity_id", DEFAULTS).withColumn("differing", differing)
 
-    snapshots = checks.labelled("snapshot", {"backup": compared(backup), "fresh": compared(fresh)})
+    snapshots = labelled("snapshot", {"backup": compared(backup), "fresh": compared(fresh)})
     live = table_checksum(customers, "entity_id", DEFAULTS).scalar()
     return snapshots.withColumn("live_checksum", live).select(
         "snapshot",
@@ -172,7 +174,7 @@ def all_have_one_address(spark: SparkSession, sf_dir: str) -> DataFrame:
     customers, addresses, scope = read_tables(spark, sf_dir, CUSTOMERS, ADDRESSES, SCOPE)
     states = {"before": addresses, "after": own_billing_addresses(addresses, customers)}
     judged = {state: checks.all_have_one_address(table, scope) for state, table in states.items()}
-    verdicts = checks.labelled("state", judged)
+    verdicts = labelled("state", judged)
     return verdicts.withColumnRenamed("plain_verdict", "all_have_one_address")
 
 
@@ -214,7 +216,7 @@ def addresses_restored(spark: SparkSession, sf_dir: str) -> DataFrame:
     live, saved = (table.select("entity_id", "parent_id") for table in (addresses, backup))
     states = {"before": live, "after": restore_purged(live, saved, scope), "replaced": saved}
     judged = {state: checks.addresses_restored(df, saved, scope) for state, df in states.items()}
-    return checks.labelled("state", judged).withColumnRenamed("plain_verdict", "addresses_restored")
+    return labelled("state", judged).withColumnRenamed("plain_verdict", "addresses_restored")
 
 
 def _violations_sql(state: str, table: str) -> str:
@@ -276,7 +278,7 @@ def address_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ADDRESS_SNAPSHOT_DIFF_SQL = f"""
 SELECT coalesce(a.entity_id, b.entity_id) AS entity_id, {_CHANGE} AS change,
-       if(change = 'changed', {sql.changed("a", "b", sql.ADDRESS_COLUMNS)}, NULL) changed_columns,
+       if(change = 'changed', {sql.changed("a", "b", ADDRESS_COLUMNS)}, NULL) changed_columns,
        if(a.entity_id IS NULL, b.parent_id, a.parent_id) AS parent_id,
        (b.entity_id IS NULL AND {sql.logged("a.entity_id")})
            OR (a.entity_id IS NULL AND {sql.in_scope("b.parent_id")}) AS explained

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readdress.operators import audits
-from readdress.operators.checks import labelled
 from readdress.operators.counts import with_address_count
 from readdress.operators.membership import filter_scope, flag_listed
+from readdress.operators.stacking import labelled
 from readdress.plans import backup, maintenance, rehearsal, rollback
 from readdress.queries import sql
 from readdress.queries.inputs import sandbox
 from readdress.schema import (
+    ADDRESS_COLUMNS,
     ADDRESSES,
     CONTACT,
     CUSTOMERS,
@@ -47,7 +48,7 @@ SELECT '{table}' AS table_name, count(*) AS source_rows, count(*) AS snapshot_ro
        max(entity_id) AS max_key, coalesce(sum(gaps), 0)::BIGINT AS null_values,
        0::BIGINT AS differing_rows, 'True' AS counts_match, 'True' AS rows_match
 FROM (SELECT entity_id, {" + ".join(f"({c} IS NULL)::INT" for c in columns)} gaps FROM {table})"""
-    for table, columns in [(CUSTOMERS, CONTACT + DEFAULTS), (ADDRESSES, sql.ADDRESS_COLUMNS)]
+    for table, columns in [(CUSTOMERS, CONTACT + DEFAULTS), (ADDRESSES, ADDRESS_COLUMNS)]
 )
 
 
@@ -137,7 +138,7 @@ SELECT coalesce(b.entity_id, a.entity_id) AS entity_id,
 FROM customer_address_entity a
 FULL JOIN backup_customer_address_entity b ON a.entity_id = b.entity_id
 WHERE ({sql.in_scope("a.parent_id")} OR {sql.in_scope("b.parent_id")})
-    AND {sql.changed("a", "b", sql.ADDRESS_COLUMNS)} <> ''
+    AND {sql.changed("a", "b", ADDRESS_COLUMNS)} <> ''
 """
 
 

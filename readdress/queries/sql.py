@@ -2,13 +2,6 @@
 
 from collections.abc import Sequence
 
-# The address table's columns, in table order.
-ADDRESS_COLUMNS = """
-    entity_id increment_id parent_id created_at updated_at is_active city company country_id fax
-    firstname lastname middlename postcode prefix region region_id street suffix telephone vat_id
-    vat_is_valid vat_request_date vat_request_id vat_request_success delivery_instructions
-""".split()
-
 
 def number(text: str) -> str:
     """The text as a 64-bit id, or null."""

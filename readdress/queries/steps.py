@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from readdress import functions
 from readdress.operators import changes, checks, checksums, counts, dedupe, feed, keys, membership
+from readdress.operators.stacking import labelled
 from readdress.plans.backup import SNAPSHOT_CHECKS, take_snapshots
 from readdress.queries import sql
 from readdress.queries.inputs import sandbox
@@ -232,7 +233,7 @@ WHERE default_billing NOT IN (FROM keys) OR default_shipping NOT IN (FROM keys)
 def row_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sizes of the live tables, their backups and the ledger."""
     sizes = map(counts.row_count, read_tables(spark, sf_dir, *_RUN_TABLES))
-    return checks.labelled("table_name", dict(zip(_RUN_TABLES, sizes)))
+    return labelled("table_name", dict(zip(_RUN_TABLES, sizes)))
 
 
 ROW_COUNT_SQL = " UNION ALL ".join(
@@ -284,7 +285,7 @@ def none_exist(spark: SparkSession, sf_dir: str) -> DataFrame:
         name: counts.none_exist(counts.cardinality_violations(table, "entity_id"))
         for name, table in {ADDRESSES: addresses, LEDGER: changes.ledger_keys(ledger)}.items()
     }
-    return checks.labelled("table_name", verdicts)
+    return labelled("table_name", verdicts)
 
 
 NONE_EXIST_SQL = " UNION ALL ".join(

@@ -14,6 +14,13 @@ REVIEWS = "address_reviews"
 
 SNAPSHOT_OF = {CUSTOMERS: SAVED_CUSTOMERS, ADDRESSES: SAVED_ADDRESSES}
 
+# The address table's columns, in table order.
+ADDRESS_COLUMNS = """
+    entity_id increment_id parent_id created_at updated_at is_active city company country_id fax
+    firstname lastname middlename postcode prefix region region_id street suffix telephone vat_id
+    vat_is_valid vat_request_date vat_request_id vat_request_success delivery_instructions
+""".split()
+
 PLACE = ("street", "city", "postcode")
 CONTACT = ("firstname", "lastname", "phone_number")
 DEFAULTS = ("default_billing", "default_shipping")
@@ -45,3 +52,6 @@ NULL_TOKEN = "NULL"
 
 # Feeds carry no country; new addresses get this one unless a run names another.
 DEFAULT_COUNTRY = "AR"
+
+# A phone number with fewer digits is too short to tell customers apart.
+MIN_PHONE_DIGITS = 8

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readdress.errors import BadInput
-from readdress.functions import parse_id, total
-from readdress.operators.feed import BAD_KEY, customer_lookup
+from readdress.functions import total
 from readdress.operators.skew import lookup_join
 from readdress.schema import EXPORT_HEADERS, EXPORT_SEPARATOR, FEED_HEADERS, FEED_SEPARATOR
 from readdress.sources.records import split_records
@@ -131,20 +130,10 @@ def read_address_feed(spark: SparkSession, path: str, sep: str = FEED_SEPARATOR)
 
 
 def read_customer_export(spark: SparkSession, path: str, sep: str = EXPORT_SEPARATOR) -> Delivery:
-    """Read customer export files; see ``exported_customers`` and ``unreadable_exports``."""
+    """Read customer export files. ``rows()`` of the result is a raw export, repeats included."""
     return read_delivery(spark, path, EXPORT_HEADERS, sep)
 
 
-def exported_customers(rows: DataFrame) -> DataFrame:
-    """Each customer's last export record, with the number of ``records`` that name them."""
-    return customer_lookup(rows, F.count("*").alias("records"))
-
-
-def unreadable_exports(rows: DataFrame) -> DataFrame:
-    """The export records that are skipped because their id is not a number."""
-    return rows.where(parse_id("entity_id").isNull()).withColumn("outcome", F.lit(BAD_KEY))
-
-
 def warn_of_skipped(report: DataFrame, what: str, stored_at: str) -> None:
     """Log how many files or records a stored ``report`` lists, if any."""
     if skipped := report.count():

@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from readdress import schema
-from readdress.queries.sql import ADDRESS_COLUMNS
 from readdress.sources.tables import table_path
 
 _CUSTOMER_COLUMNS = ("entity_id", *schema.CONTACT, *schema.DEFAULTS)
@@ -21,8 +20,8 @@ _COLUMNS = {
     schema.EXPORT_FILES: ("file_name", "content"),
     schema.CUSTOMERS: _CUSTOMER_COLUMNS,
     schema.SAVED_CUSTOMERS: _CUSTOMER_COLUMNS,
-    schema.ADDRESSES: ADDRESS_COLUMNS,
-    schema.SAVED_ADDRESSES: ADDRESS_COLUMNS,
+    schema.ADDRESSES: schema.ADDRESS_COLUMNS,
+    schema.SAVED_ADDRESSES: schema.ADDRESS_COLUMNS,
     schema.SCOPE: ("entity_id",),
     schema.LEDGER: ("id", "address_entity_id"),
     schema.REVIEWS: ("review_id", "src_order", "address_entity_id", "same_place"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from readdress.errors import BadInput
+from readdress.operators.feed import exported_customers
 from readdress.plans import transfer
 from readdress.plans.migration import migrate_files
 from readdress.schema import FEED_COLUMNS, FEED_HEADERS
@@ -162,6 +163,6 @@ def test_an_exported_feed_is_a_valid_delivery(spark, feed, tmp_path):
 def test_extracted_customers_are_a_valid_export_with_a_scope(spark, feed, customers, tmp_path):
     transfer.extract_customers(feed, customers, str(tmp_path))
     export = delimited.read_customer_export(spark, f"{tmp_path}/customers").rows()
-    phones = rows(delimited.exported_customers(export), "entity_id", "phone_number")
+    phones = rows(exported_customers(export), "entity_id", "phone_number")
     assert phones == [(1, "011-1"), (2, None), (3, None), (5, "011-5")]
     assert keys(spark.read.parquet(f"{tmp_path}/scope")) == [1, 2, 3, 5]
