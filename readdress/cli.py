@@ -170,8 +170,8 @@ def _describe(run: Run) -> None:
     print(f"{run.job} {run.run_id}: {'finished' if run.finished else 'unfinished'}")
     for table in sorted(run.tables().values()):
         print(f"  {table}")
-    if run.has(CHECKS):
-        run.table(CHECKS).show(truncate=False)
+    for report in filter(run.has, (backup.SNAPSHOT_CHECKS, CHECKS)):
+        run.table(report).show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

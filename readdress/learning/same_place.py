@@ -63,7 +63,7 @@ def describe_pairs(pairs: DataFrame, feed: DataFrame, addresses: DataFrame, key:
     old = addresses.select(F.col("entity_id").alias("address_entity_id"), place.alias("old"))
     joined = lookup_join(pairs, new, "src_order", spread_by=key)
     joined = lookup_join(joined, old, "address_entity_id", spread_by=key)
-    return _described(joined)
+    return _described(_with_parts(_with_parts(joined, "new"), "old"))
 
 
 def train(labelled: DataFrame) -> DataFrame:
@@ -125,11 +125,12 @@ def known_places(accepted: DataFrame, addresses: DataFrame, model: DataFrame) ->
     A customer has one accepted row, so each address is scored at most once. Ties go to the oldest.
     """
     place = F.struct(*PLACE)
-    new = accepted.select("customer_id", "src_order", place.alias("new"))
+    new = _with_parts(accepted.select("customer_id", "src_order", place.alias("new")), "new")
     old = addresses.select("entity_id", F.col("parent_id").alias("customer_id"), place.alias("old"))
     surest = F.min_by("entity_id", F.struct(-F.col("score"), "entity_id"))
+    pairs = _with_parts(lookup_join(old, new, "customer_id"), "old")
     return (
-        score(_described(lookup_join(old, new, "customer_id")), model)
+        score(_described(pairs), model)
         .groupBy("customer_id", "src_order")
         .agg(surest.alias("address_entity_id"), F.max("score").alias("score"))
         .where(F.col("score") >= _LIKELY)
@@ -137,26 +138,24 @@ def known_places(accepted: DataFrame, addresses: DataFrame, model: DataFrame) ->
 
 
 def _described(pairs: DataFrame) -> DataFrame:
-    """Replace the places ``new`` and ``old`` by the ``FEATURES`` of the pair."""
-    return (
-        pairs.withColumns({side: _parts(side) for side in ("new", "old")})
-        .selectExpr("*", *(f"int({rule}) AS {name}" for name, rule in FEATURES.items()))
-        .drop("new", "old")
-    )
+    """Replace the parts of the places ``new`` and ``old`` by the ``FEATURES`` of the pair."""
+    features = (f"int({rule}) AS {name}" for name, rule in FEATURES.items())
+    return pairs.selectExpr("*", *features).drop("new", "old")
 
 
-def _parts(side: str) -> Column:
+def _with_parts(df: DataFrame, place: str) -> DataFrame:
     """Break a place into what can be compared. The name is the word before the house number."""
-    street = _plain(f"{side}.street")
-    numbers = F.regexp_extract_all(street, F.lit(r"([0-9]+\p{L}?)"))
-    return F.struct(
-        street.alias("street"),
-        F.regexp_extract(street, r"(?<!\p{L})(\p{L}++) ?(?:[0-9]|\z)", 1).alias("name"),
-        F.regexp_extract(street, "([0-9]+)", 1).alias("house"),
+    numbers = F.regexp_extract_all("_street", F.lit(r"([0-9]+\p{L}?)"))
+    parts = F.struct(
+        F.col("_street").alias("street"),
+        F.regexp_extract("_street", r"(?<!\p{L})(\p{L}++) ?(?:[0-9]|\z)", 1).alias("name"),
+        F.regexp_extract("_street", "([0-9]+)", 1).alias("house"),
         F.array_join(numbers, " ").alias("numbers"),
-        _plain(f"{side}.city").alias("city"),
-        F.ltrim(ascii_digits(empty_if_missing(f"{side}.postcode")), F.lit("0")).alias("postcode"),
+        _plain(f"{place}.city").alias("city"),
+        F.ltrim(ascii_digits(empty_if_missing(f"{place}.postcode")), F.lit("0")).alias("postcode"),
     )
+    plain = df.withColumn("_street", _plain(f"{place}.street"))
+    return plain.withColumn(place, parts).drop("_street")
 
 
 def _plain(text: str) -> Column:
