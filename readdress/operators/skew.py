@@ -49,16 +49,23 @@ def lookup_join(
         return rows.join(lookup, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = _slices_of_hot_keys(rows if drawn_from is None else drawn_from, key_hash)
-    if not hot:
+    slices = hot_key_slices(rows if drawn_from is None else drawn_from, key_hash)
+    if slices is None:
         return rows.join(lookup, keys, how)
-    pairs = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    slices = F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), key_hash), F.lit(1))
     spread = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), slices))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def hot_key_slices(rows: DataFrame, key_hash: Column) -> Column | None:
+    """Into how many slices to cut a row's key, 1 unless it is hot. None if no key is hot."""
+    hot = _slices_of_hot_keys(rows, key_hash)
+    if not hot:
+        return None
+    pairs = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), key_hash), F.lit(1))
+
+
 def shard_of(key: str) -> Column:
     """Part keys into a fixed number of shards whose sketches can be merged side by side."""
     return F.pmod(F.hash(key), F.lit(_SHARDS)).alias("shard")

@@ -25,15 +25,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/readdress/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def materialize(df: DataFrame, **options: str) -> DataFrame:
+    """Write ``df`` to the shared folder, with these Parquet ``options``, and read it back.
 
     This cuts the lineage in a way that outlives any executor, and gives the optimizer the true
     size. The folder, made here under a new name, goes when the application ends.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     filesystem, path = _hadoop_path(spark, folder)
     filesystem.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
