@@ -52,11 +52,10 @@ def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of each document without the 200-byte strings that occur twice."""
-    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return remove_repeats(read_table(spark, sf_dir, "documents"), settings.REPEAT_BYTES).select(
         "doc_id",
         "n_bytes",
-        lost.alias("n_removed"),
+        _covered("removed").alias("n_removed"),
         _count(F.col("removed")).alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -128,12 +127,12 @@ def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines that came earlier in the corpus, and where they stood."""
     docs = read_table(spark, sf_dir, "documents")
-    spans = F.transform("removed", lambda unit: F.concat_ws(":", unit["start"], unit["end"]))
-    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, u: n + u["end"] - u["start"])
-    return remove_repeated_units(docs, "line", min_words=settings.LINE_WORDS).select(
+    spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return remove_repeated_units(docs, settings.REPEAT_UNITS).select(
         "doc_id",
-        _count(F.col("removed")).alias("n_removed_lines"),
-        lost.alias("n_removed_chars"),
+        _count(F.array_remove("repeats.is_passage", True)).alias("n_repeated_lines"),
+        _count(F.array_remove("repeats.is_passage", False)).alias("n_repeated_passages"),
+        _covered("removed").alias("n_removed"),
         F.array_join(spans, ",").alias("removed_spans"),
         "text",
     )
@@ -154,3 +153,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
+
+
+def _covered(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readdress.llm.mixing import plan_mix, repeating_weights
 from readdress.llm.quality import QualityModel, fit_quality
 from readdress.llm.training import held_out
+from readdress.llm.unit_dedup import LINE, Units
 from readdress.sources.tables import read_table
 
 GOOD_ENOUGH = 0.7
@@ -12,9 +13,7 @@ EXACT_COPIES = {"fold_case": True, "keep_largest": True}
 NEAR_COPIES = {"shingle_words": 4, "max_distance": 4}
 LEAKS = {"edit_rate": 0.1, "recall": 0.99}
 REPEAT_BYTES = 200
-
-# Shorter lines, such as "Thank you.", repeat by chance and are no sign of copying.
-LINE_WORDS = 5
+REPEAT_UNITS = Units(LINE, passage_words=50)
 
 # The numbers of abusive words at which a toxic document is moderate, and severe, instead of mild.
 SEVERITY_STEPS = (3, 6)

@@ -7,84 +7,135 @@ that every document has costs no more than a rare one.
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from readdress.llm.arrays import map_slices
+from readdress.llm.arrays import GOLDEN, map_slices
 from readdress.llm.corpus import KEY, stage, texts, variant
 from readdress.operators.skew import lookup_join
 
-# What ends a unit: a line break, or one followed by blank lines.
-SEPARATORS = {"line": r"\n", "paragraph": r"\n(?:[ \t\r]*\n)+"}
+# What ends a line, and what ends a paragraph: a line break followed by blank lines.
+LINE = r"\n"
+PARAGRAPH = r"\n(?:[ \t\r]*\n)+"
+
+# By code point. None is white space from the last entry on.
+_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
+
+
+@dataclass(frozen=True)
+class Units:
+    """How a text is cut into the units that are compared."""
+
+    separator: str = LINE
+    """The pattern that ends a unit, and goes with it."""
+
+    min_words: int = 1
+    """Shorter units always stay, as do blank ones."""
+
+    passage_words: int | None = None
+    """Also catch any run of this many words that was pasted into the middle of other lines.
+
+    The words themselves then choose further units, of half that length: one starts wherever a pair
+    of words hashes lowest among its neighbours. Equal runs choose equal units, wherever they stand.
+    The words before a run's first such unit and after its last stay.
+    """
+
+    def of(self, text: str) -> list[tuple[int, int, bool, bytes]]:
+        """Each unit's start, end, whether it is a passage, and its digest."""
+        return [*self._separated(text), *(self._passages(text) if self.passage_words else ())]
+
+    def _separated(self, text: str) -> Iterator[tuple]:
+        start = 0
+        for end in [*(match.end() for match in re.finditer(self.separator, text)), len(text)]:
+            if (words := _words(text[start:end])) and len(words) >= self.min_words:
+                yield start, end, False, xxh3_128_digest(" ".join(words).encode())
+            start = end
+
+    def _passages(self, text: str) -> Iterator[tuple]:
+        words, size = _words(text), self.passage_words // 2 + 1
+        if len(words) < self.passage_words:
+            return
+        hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64)
+        pairs = (hashes[:-1] * GOLDEN + hashes[1:])[: len(words) - size + 1]
+        lowest = sliding_window_view(pairs, self.passage_words - size + 1).argmin(axis=1)
+        firsts = np.unique(lowest + np.arange(len(lowest)))
+
+        spaces = _IS_SPACE.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
+        starts = np.append(np.flatnonzero(np.diff(spaces, prepend=True))[::2], len(text))
+        ends: dict[bytes, int] = {}
+        for first, start, end in np.c_[firsts, starts[firsts], starts[firsts + size]].tolist():
+            digest = xxh3_128_digest(" ".join(words[first : first + size]).encode(), seed=1)
+            # In periodic text a passage overlaps itself, and must not erase its first occurrence.
+            if start >= ends.get(digest, 0):
+                ends[digest] = end
+                yield start, end, True, digest
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", *, min_words: int = 1, rank: Column | None = None
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
 ) -> DataFrame:
-    """``doc_id``, the ``text`` without its repeats, and the list of what was ``removed``.
+    """``doc_id``, the ``text`` without its ``repeats``, and the stretches that were ``removed``.
 
-    Units are equal if they are after NFKC, case folding and collapsing white space. Those of fewer
-    than ``min_words`` words, and blank ones, always stay. Of equal units the first stays: by the
-    document's ``rank`` if given (lowest first, null last), then by id, then by position. Any other
-    goes together with the separator after it. ``removed`` gives its ``start`` and ``end`` in code
-    points of the original text, and ``kept_doc_id`` and ``kept_start`` of the one that stays.
+    Units are equal if they are after NFC, case folding and collapsing white space. Of equal units
+    the first stays: by the document's ``rank`` if given (lowest first, null last), then by id, then
+    by position. ``repeats`` lists the others, with ``start`` and ``end`` in code points of the
+    original text, ``is_passage``, and the first one's ``kept_doc_id`` and ``kept_start``.
 
     A repeated row is the same occurrence again and gets the same result. A null text comes back
     empty, and a long one is read whole. Rows without an id are left out, other columns are ignored,
     and no rows give no rows.
     """
-    if unit not in SEPARATORS:
-        raise ValueError(f"unit must be one of {tuple(SEPARATORS)}")
     rank = (F.lit(0) if rank is None else rank).cast("double")
     corpus = texts(docs, variant(), F.coalesce(rank, F.lit(float("nan"))).alias("rank"))
     hashed = map_slices(
         corpus,
-        partial(_hash_units, SEPARATORS[unit], max(1, min_words)),
+        lambda rows: {"units": list(map(units.of, rows["text"].to_pylist()))},
         "doc_id long, variant int, rank double, "
-        "units array<struct<start: int, end: int, digest: binary>>",
+        "units array<struct<start: int, end: int, is_passage: boolean, digest: binary>>",
     )
-    units = stage(hashed.select(*KEY, "rank", F.inline("units")))
+    found = stage(hashed.select(*KEY, "rank", F.inline("units")))
 
-    place = F.struct("rank", *KEY, "start")
     repeated = (
-        units.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("count"))
+        found.groupBy("digest")
+        .agg(F.min(F.struct("rank", *KEY, "start")).alias("first"), F.count("*").alias("count"))
         .where("count > 1")
+        .select("digest", F.col("first").dropFields("rank").alias("first"))
     )
     kept = [F.col(f"first.{name}").alias(f"kept_{name}") for name in ("doc_id", "start")]
-    removed = stage(
-        lookup_join(units, repeated, "digest", spread_by="doc_id")
-        .where(F.struct(*KEY, "start") != F.col("first").dropFields("rank"))
+    repeat = F.struct("start", "end", "is_passage", *kept)
+    repeats = stage(
+        lookup_join(found, stage(repeated), "digest", spread_by="doc_id")
+        .where(F.struct(*KEY, "start") != F.col("first"))
         .groupBy(KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", *kept))).alias("removed"))
+        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
     )
-    listed = corpus.join(removed, KEY, "left").select(
-        "doc_id", "text", F.coalesce("removed", F.array()).alias("removed")
+    listed = corpus.join(repeats, KEY, "left").select(
+        "doc_id", "text", F.coalesce("repeats", F.array()).alias("repeats")
     )
-    return map_slices(listed, _cut_out, listed.schema)
-
-
-def _hash_units(separator: str, min_words: int, rows: pa.RecordBatch) -> dict:
-    return {"units": [list(_units(text, separator, min_words)) for text in rows["text"].to_pylist()]}
+    schema = f"{listed.schema.toDDL()}, removed array<struct<start: int, end: int>>"
+    return map_slices(listed, _cut_out, schema)
 
 
-def _units(text: str, separator: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    start = 0
-    for end in [*(match.end() for match in re.finditer(separator, text)), len(text)]:
-        words = unicodedata.normalize("NFKC", text[start:end]).casefold().split()
-        if len(words) >= min_words:
-            yield start, end, xxh3_128_digest(" ".join(words).encode())
-        start = end
+def _words(text: str) -> list[str]:
+    return unicodedata.normalize("NFC", text).casefold().split()
 
 
 def _cut_out(rows: pa.RecordBatch) -> dict:
-    remains = []
-    for text, removed in zip(rows["text"].to_pylist(), rows["removed"].to_pylist(), strict=True):
-        starts = [0, *(unit["end"] for unit in removed)]
-        ends = [*(unit["start"] for unit in removed), len(text)]
-        remains.append("".join(text[start:end] for start, end in zip(starts, ends, strict=True)))
-    return {"text": remains}
+    remains, removed = [], []
+    for text, repeats in zip(rows["text"].to_pylist(), rows["repeats"].to_pylist(), strict=True):
+        spans = []
+        for repeat in repeats:
+            if spans and repeat["start"] <= spans[-1][1]:
+                spans[-1] = spans[-1][0], max(spans[-1][1], repeat["end"])
+            else:
+                spans.append((repeat["start"], repeat["end"]))
+        borders = [0, *(border for span in spans for border in span), len(text)]
+        remains.append("".join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True)))
+        removed.append(spans)
+    return {"text": remains, "removed": removed}
