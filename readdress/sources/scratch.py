@@ -1,23 +1,25 @@
 """Working space in the folder that the cluster shares, ``spark.checkpoint.dir``."""
 
 import re
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+# The folders that ``materialize`` made, by the table that reads them. No others are ever deleted.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not _SINGLE_MACHINE.fullmatch(spark.sparkContext.master):
+    if not root:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="readdress-"))
-    return shared_root(spark)
+    return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -29,14 +31,45 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
     """Write ``df`` to the shared folder, with these Parquet ``options``, and read it back.
 
     This cuts the lineage in a way that outlives any executor, and gives the optimizer the true
-    size. The folder, made here under a new name, goes when the application ends.
+    size. The folder, made here under a new name, goes at the latest when the application ends.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
     df.write.options(**options).parquet(folder)
     filesystem, path = _hadoop_path(spark, folder)
     filesystem.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    _folders[stored] = folder
+    if (tables := _temporary.get()) is not None:
+        tables.append(stored)
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            filesystem, path = _hadoop_path(table.sparkSession, folder)
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """``discard``, on leaving the block, everything that was materialized within it."""
+    tables: list[DataFrame] = []
+    outer = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        discard(*tables)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    filesystem, path = _hadoop_path(spark, location)
+    return filesystem.exists(path)
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -47,11 +80,11 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
-    """The absolute URI that Spark takes ``location`` to mean."""
+    """The absolute URI that Spark takes ``location`` to mean, spelled as PyArrow expects it."""
     filesystem, path = _hadoop_path(spark, location)
-    return filesystem.makeQualified(path).toUri().toASCIIString()
+    return re.sub(r"^s3a:", "s3:", filesystem.makeQualified(path).toUri().toASCIIString())
 
 
 def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

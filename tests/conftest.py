@@ -12,6 +12,12 @@ from readdress.sources.tables import read_table
 from tests import made_up
 
 
+def _generated(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the generated tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
@@ -26,6 +32,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(home / "shared"))
     return session
 
 
@@ -41,13 +49,13 @@ def shuffling(spark):
 @pytest.fixture(scope="session")
 def generated_tables():
     """The smallest generated tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables():
     """Generated tables with enough rows to measure an accuracy on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")

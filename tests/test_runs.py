@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from readdress.concurrency import concurrently
 from readdress.errors import BadInput, ChecksFailed, ForeignTable, RunConflict, SnapshotExists
 from readdress.operators.checks import counts_match
 from readdress.plans.publishing import CHECKS, publish_if_valid
@@ -132,7 +133,19 @@ def test_working_tables_go_to_the_shared_folder(spark):
         assert urlparse(uri).path.startswith(urlparse(root).path)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_temporary_tables_are_freed_and_no_others(spark):
+    def files(df):
+        return [Path(urlparse(uri).path) for uri in df.inputFiles()]
+
+    lasting = files(scratch.materialize(ids(spark, 1)))
+    with scratch.temporary_tables():
+        passing, _ = concurrently(spark, lambda: files(scratch.materialize(ids(spark, 2))), int)
+    assert passing and not any(file.exists() for file in passing)
+    assert all(file.exists() for file in lasting)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_a_session_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
