@@ -2,6 +2,10 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+_NAMED_LOSSES = 200
+
 
 class ReaddressError(Exception):
     """Base class: the job refused to go on, and readers see the tables as they were."""
@@ -11,6 +15,22 @@ class BadInput(ReaddressError):
     """An input lacks a column or a header that the job needs."""
 
 
+class UnreadableFiles(BadInput):
+    """Part of a delivery cannot be read, so a result would be too small.
+
+    ``losses`` is the whole list, of which the message names the first entries.
+    """
+
+    def __init__(self, losses: DataFrame):
+        first = losses.orderBy("file_name", "record_no").take(_NAMED_LOSSES)
+        places = (
+            f"{name} record {number} ({fault})" if number else f"{name} ({fault})"
+            for name, number, fault in first
+        )
+        super().__init__(f"{losses.count()} files or records cannot be read: {', '.join(places)}")
+        self.losses = losses
+
+
 class FeedRejected(ReaddressError):
     """An all-or-nothing migration found feed rows that it cannot apply."""
 

@@ -168,15 +168,16 @@ def number_addresses(
     addresses: DataFrame,
     country_id: str = DEFAULT_COUNTRY,
     order: Sequence[str | Column] = ("src_order",),
-    first_entry: int | Column = 1,
+    first_key: int | None = None,
+    first_entry: int = 1,
 ) -> DataFrame:
-    """Turn accepted rows into address rows, keyed by ``order`` after the table's highest key.
+    """Turn accepted rows into address rows, keyed by ``order`` from ``first_key``.
 
-    ``ledger_id`` numbers them in the same order. A ``first_entry`` above 1 skips the entries,
-    and the keys, that earlier batches have taken.
+    By default keys follow the table's highest. ``ledger_id`` counts along from ``first_entry``.
     """
     numbered = assign_ids(accepted, first_entry, *order, name="ledger_id")
-    key = F.col("ledger_id") - 1 + next_id(addresses).scalar()
+    start = next_id(addresses).scalar() if first_key is None else first_key
+    key = F.col("ledger_id") - first_entry + start
     keyed = numbered.withColumn("entity_id", key).withColumnRenamed("customer_id", "parent_id")
     return with_country(keyed, country_id)
 

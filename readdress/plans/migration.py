@@ -12,7 +12,7 @@ was finished, and above all the keys it gave out.
 """
 
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -29,9 +29,11 @@ from readdress.operators.feed import (
     unreadable_exports,
 )
 from readdress.operators.feed_reports import feed_summary
+from readdress.operators.keys import next_id
 from readdress.operators.stacking import labelled
 from readdress.plans.backup import take_snapshots
 from readdress.plans.publishing import publish_if_valid
+from readdress.plans.transfer import require_readable, warn_of_skipped
 from readdress.plans.verification import migration_checks, store_offenders
 from readdress.schema import (
     ADDRESSES,
@@ -45,7 +47,6 @@ from readdress.schema import (
 )
 from readdress.sources import delimited
 from readdress.sources.catalog import Database, Run
-from readdress.sources.scratch import materialize
 
 JOB = "migration"
 
@@ -54,6 +55,7 @@ OUTCOMES = "feed_outcomes"
 NEW_ADDRESSES = "new_addresses"
 FOUND = "found_customers"
 SKIPPED_FILES = "skipped_files"
+DAMAGED_RECORDS = "damaged_records"
 SKIPPED_EXPORTS = "skipped_export_records"
 
 
@@ -70,6 +72,10 @@ class MigrationOptions:
     replace: bool = False
     """Also delete every other address of the migrated customers."""
 
+    start: int | None = None
+    """The first new key. By default keys follow the highest live one, which may have been used by
+    an address that was purged since; ``next_unused_id`` finds a start that never was."""
+
     def __post_init__(self):
         if self.on_reject not in ("fail", "skip"):
             raise ValueError(f"on_reject must be 'fail' or 'skip', not {self.on_reject!r}")
@@ -105,8 +111,8 @@ def migrate_files(
 ) -> Run:
     """Migrate from a folder of feed files and, optionally, one of customer export files.
 
-    The run also stores ``skipped_files`` and ``skipped_export_records``. An all-or-nothing run
-    refuses to start if any file would be skipped.
+    The run also stores ``skipped_files``, ``damaged_records`` and ``skipped_export_records``. An
+    all-or-nothing run refuses to start if a file or record with data in it cannot be read.
     """
     spark = database.spark
     readers = [partial(delimited.read_address_feed, spark, feed_path, feed_sep)]
@@ -114,12 +120,15 @@ def migrate_files(
         readers.append(partial(delimited.read_customer_export, spark, export_path, export_sep))
     deliveries = dict(zip(("feed", "export"), concurrently(spark, *readers)))
 
-    skipped = labelled("delivery", {k: d.skipped_files() for k, d in deliveries.items()})
-    if options.on_reject == "fail" and (example := skipped.first()):
-        raise BadInput(
-            f"{skipped.count()} files cannot be read, such as {example.file_name}: {example.fault}"
-        )
-    feed, exported, reports = materialize(deliveries["feed"].rows()), None, {SKIPPED_FILES: skipped}
+    if options.on_reject == "fail":
+        require_readable(reduce(DataFrame.union, (d.losses() for d in deliveries.values())))
+    reports = {
+        SKIPPED_FILES: labelled("delivery", {k: d.skipped_files() for k, d in deliveries.items()}),
+        DAMAGED_RECORDS: labelled(
+            "delivery", {k: d.damaged_records() for k, d in deliveries.items()}
+        ),
+    }
+    feed, exported = deliveries["feed"].rows(), None
     if export_path is not None:
         export = deliveries["export"].rows()
         exported = exported_customers(export)
@@ -127,7 +136,8 @@ def migrate_files(
 
     run = _start(database, run_id, feed, options, exported)
     concurrently(spark, partial(_prepare, run, feed, exported), partial(run.store_all, reports))
-    delimited.warn_of_skipped(run.table(SKIPPED_FILES), "files", run.table_name(SKIPPED_FILES))
+    for report, what in {SKIPPED_FILES: "files", DAMAGED_RECORDS: "damaged records"}.items():
+        warn_of_skipped(run.table(report).count(), what, run.table_name(report))
     return _complete(run)
 
 
@@ -194,6 +204,9 @@ def _start(
     require_columns(feed, ["src_order", *FEED_COLUMNS], "the feed")
     if options.on_reject == "fail":
         validate_feed(feed, database.read(CUSTOMERS) if exported is None else exported)
+    if options.start is not None:
+        if options.start < (free := next_id(database.read(ADDRESSES)).first().next_id):
+            raise BadInput(f"keys cannot start at {options.start}; the first free one is {free}")
     return Run.start(database, run_id, JOB, asdict(options) | {"from_export": exported is not None})
 
 
@@ -203,8 +216,8 @@ def _prepare(run: Run, feed: DataFrame | None, exported: DataFrame | None) -> No
     def settle_new_addresses() -> None:
         known = run.store(EXPORTED, exported) if run.settings["from_export"] else customers
         accepted, _ = split_rejects(run.store(OUTCOMES, partial(classify_feed, feed, known)))
-        country_id = run.settings["country_id"]
-        run.store(NEW_ADDRESSES, partial(number_addresses, accepted, addresses, country_id))
+        numbering = {"country_id": run.settings["country_id"], "first_key": run.settings["start"]}
+        run.store(NEW_ADDRESSES, partial(number_addresses, accepted, addresses, **numbering))
 
     snapshots = partial(take_snapshots, run, CUSTOMERS, ADDRESSES)
     concurrently(run.spark, snapshots, settle_new_addresses)

@@ -1,24 +1,27 @@
-"""Read delivered CSV files, and export tables and id lists."""
+"""Read delivered CSV files, and export tables, id lists and scripts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from readdress.functions import parse_id
-from readdress.plans import transfer
+from readdress.operators.feed import customer_lookup
+from readdress.plans import script, transfer
 from readdress.queries import sql
 from readdress.schema import (
     ADDRESS_COLUMNS,
     ADDRESSES,
+    BOM,
     CONTACT,
     EXPORT,
     EXPORT_FILES,
+    FEED,
     FEED_FILES,
-    FEED_HEADERS,
-    FEED_SEPARATOR,
     LEDGER,
     SCOPE,
+    SUPPLIED,
 )
-from readdress.sources import tables
-from readdress.sources.archive import open_archive, unpack_archive
+from readdress.sources import delimited, tables
+from readdress.sources.archive import unpack_archive
 from readdress.sources.csv_export import export_csv, read_exported_csv
 from readdress.sources.scratch import new_folder
 from readdress.sources.tables import read_table, read_tables
@@ -40,7 +43,9 @@ def read_customer_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def validate_feed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per delivered feed file, the state of its header and the shapes of its records."""
     archive = read_table(spark, sf_dir, FEED_FILES)
-    return open_archive(archive, FEED_HEADERS, FEED_SEPARATOR).file_report()
+    report = delimited.read_address_feed(spark, unpack_archive(archive)).file_report()
+    marks = archive.select("file_name", F.col("content").startswith(BOM).alias("has_bom"))
+    return marks.join(report, "file_name")
 
 
 def export_addresses_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,3 +86,27 @@ SELECT 'ledger' AS kind, * FROM ({sql.id_list(LEDGER, "address_entity_id", ",")}
 UNION ALL
 SELECT 'scope', * FROM ({sql.id_list("scope", "entity_id", ", ")})
 """
+
+
+def write_migration_script(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the migration as a transaction script. Returns each customer's two statements."""
+    feed, export = read_tables(spark, sf_dir, FEED, EXPORT)
+    folder = new_folder(spark, "script")
+    return script.write_migration_script(feed, customer_lookup(export), "shop", folder)
+
+
+_LITERALS = ", ".join(
+    rf"""coalesce('"' || replace(replace({name}, '\', '\\'), '"', '""') || '"', 'NULL')"""
+    for name in SUPPLIED[1:]
+)
+
+WRITE_MIGRATION_SCRIPT_SQL = f"""
+WITH {sql.FEED}, {sql.EXPORTED}, {sql.new_addresses("exported")}
+SELECT parent_id, ledger_id AS position,
+       'INSERT INTO shop.customer_address_entity (parent_id, street, city, postcode, country_id, '
+           || 'firstname, lastname, telephone) VALUES ('
+           || concat_ws(', ', parent_id, {_LITERALS}) || ');' AS insert_sql,
+       'UPDATE shop.customer_entity SET default_billing = @new_address_id, '
+           || 'default_shipping = @new_address_id WHERE entity_id = ' || parent_id || ';' update_sql
+FROM new
+"""

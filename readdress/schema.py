@@ -45,6 +45,10 @@ FEED_SEPARATOR = ";"
 EXPORT_HEADERS = {name: name for name in ("entity_id", *CONTACT)}
 EXPORT_SEPARATOR = ","
 
+# A saved id list begins with a byte order mark and this line.
+BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
+ID_LIST_TITLE = "CUSTOMER ENTITY IDS:"
+
 FEED_COLUMNS = tuple(FEED_HEADERS.values())
 
 # The text that stands for null in feeds and exports. An empty field does too.

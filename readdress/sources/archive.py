@@ -1,28 +1,15 @@
 """Deliveries kept in a table, one row per file: ``file_name`` and its whole ``content``."""
 
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readdress.sources.delimited import MANIFEST, Delivery
-from readdress.sources.records import split_records
+from readdress.sources.delimited import MANIFEST
 from readdress.sources.scratch import new_folder, qualified_uri
 
-_BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
-
-def open_archive(archive: DataFrame, headers: Mapping[str, str], sep: str) -> Delivery:
-    """Cut archived files into records where they are. ``files`` also tells ``has_bom``."""
-    text = F.regexp_replace("content", rf"\A{_BOM}", "")
-    file_id = F.col("file_name").alias("file_id")
-    lines = archive.select(file_id, F.posexplode(F.split(text, "\n")).alias("position", "line"))
-    files = archive.select(file_id, "file_name", F.col("content").startswith(_BOM).alias("has_bom"))
-    return Delivery(files, split_records(lines.withColumn("split", F.lit(0)), sep), headers)
-
 
 def unpack_archive(archive: DataFrame) -> str:
     """Write the files byte for byte into a new shared folder, from the tasks; return its path.
@@ -31,19 +18,19 @@ def unpack_archive(archive: DataFrame) -> str:
     it, and the folder's manifest gives them their names back.
     """
     folder = new_folder(archive.sparkSession, "delivery")
-    uri = re.sub(r"^s3a:", "s3:", qualified_uri(archive.sparkSession, folder))
+    uri = qualified_uri(archive.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
         filesystem.create_dir(root)
         for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                with filesystem.open_output_stream(f"{root}/{file_id}") as file:
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                with filesystem.open_output_stream(f"{root}/{name}") as file:
                     file.write(content.as_buffer())
             yield batch.drop_columns("content")
 
-    file_id = F.concat(F.sha2("file_name", 256), F.lit(".csv")).alias("file_id")
-    files = archive.select(file_id, "file_name", "content")
+    stored_name = F.concat(F.sha2("file_name", 256), F.lit(".csv")).alias("file_name")
+    files = archive.select(stored_name, F.col("file_name").alias("given_name"), "content")
     written = files.mapInArrow(write_files, files.drop("content").schema)
     written.write.parquet(f"{folder}/{MANIFEST}")
     return folder

@@ -1,127 +1,116 @@
 """Read folders of CSV files whose headers differ from file to file, keeping record order.
 
 Spark's CSV source binds every file of a folder to one header, cannot tell a missing field from an
-empty one, and gives a whole file to one task once quoted line breaks are allowed. Here files are
-read as splittable text instead, so one huge file is as parallel as many small ones.
+empty one, and gives a whole file to one task once quoted line breaks are allowed. Here each task
+scans byte ranges and binds them to their file's header, so one huge file is as parallel as many.
 
-Files are UTF-8, with or without a BOM, with LF or CRLF line ends. One that is empty, lacks a header
-or is damaged gives no rows and is reported; the others are read all the same.
+Files are UTF-8, with or without a BOM, with LF or CRLF line ends. Every file is read or reported,
+whatever its name, and so is every record: a damaged one is set aside without its neighbours.
 """
 
-from __future__ import annotations
-
-import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import partial
+from itertools import batched, islice
+from math import inf
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from readdress.errors import BadInput
-from readdress.functions import total
-from readdress.operators.skew import lookup_join
 from readdress.schema import EXPORT_HEADERS, EXPORT_SEPARATOR, FEED_HEADERS, FEED_SEPARATOR
-from readdress.sources.records import split_records
-from readdress.sources.scratch import glob
-
-_log = logging.getLogger(__name__)
+from readdress.sources.listing import list_files
+from readdress.sources.records import COMPRESSED, Dialect, settle_splits
+from readdress.sources.scratch import exists, materialize, qualified_uri
 
-# An optional Parquet table in a delivery's folder: the ``file_name`` to use for each ``file_id``.
+# An optional Parquet table in a delivery's folder: the ``given_name`` to use for a ``file_name``.
 MANIFEST = "_manifest/files"
 
+# Why a file gives no rows, and why a record gives none.
+EMPTY, BAD_HEADER = "empty", "bad_header"
+UNCLOSED_QUOTE, NOT_UTF8 = "unclosed_quote", "not_utf8"
+
+_SPLIT = "path string, file_name string, start long, end long"
+_SUMMARY = (
+    "begun_from_outside long, begun_from_inside long, "
+    "open_from_outside boolean, open_from_inside boolean"
+)
+_RECORD = "file_name string, record_no long, fault string, missing_headers int, surplus int, raw binary"
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """A set of CSV files, cut into records."""
-
-    files: DataFrame
-    """``file_id`` and ``file_name`` of every file, empty ones included."""
+    """A set of CSV files, cut into records and stored once."""
 
     records: DataFrame
-    """The result of ``split_records``. Record 0 of a file is its header."""
+    """Record 0 stands for the file and its header. The others hold the values of ``columns``."""
 
-    headers: Mapping[str, str]
-    """The header names that each file must have, with the columns they become."""
+    columns: tuple[str, ...]
 
     def rows(self) -> DataFrame:
-        """The data records of the sound files; empty fields are null.
+        """The sound data records; empty fields are null.
 
         ``src_order`` sorts them by file name, then by position.
         """
-        usable = self._layouts().where(F.isnull("fault"))
-        data = self.records.where(F.col("record_no") > 0)
-        values = (
-            F.expr(f"nullif(get(fields, positions[{index}]), '')").alias(column)
-            for index, column in enumerate(self.headers.values())
-        )
         order = F.struct("file_name", "record_no").alias("src_order")
-        bound = lookup_join(data, usable, "file_id", spread_by="record_no")
-        return bound.select("file_name", "record_no", *values, order)
+        sound = self.records.where("record_no > 0 AND fault IS NULL")
+        return sound.select("file_name", "record_no", *self.columns, order)
+
+    def files(self) -> DataFrame:
+        """Every file: its ``fault`` if it gives no rows, and how many headers it lacks."""
+        return self.records.where("record_no = 0").select("file_name", "fault", "missing_headers")
 
     def skipped_files(self) -> DataFrame:
-        """The files that give no rows: their ``fault``, and how many headers each lacks."""
-        faulty = self._layouts().where(F.isnotnull("fault"))
-        return faulty.select("file_name", "fault", "missing_headers")
+        """The ``files`` that give no rows."""
+        return self.files().where(F.isnotnull("fault"))
+
+    def damaged_records(self) -> DataFrame:
+        """The records that could not be read: their place, their ``fault`` and their ``raw`` bytes."""
+        damaged = self.records.where("record_no > 0 AND fault IS NOT NULL")
+        return damaged.select("file_name", "record_no", "fault", "raw")
+
+    def losses(self) -> DataFrame:
+        """The files (as record 0) and the records whose data is missing from ``rows``."""
+        return self.records.where(F.col("fault") != EMPTY).select("file_name", "record_no", "fault")
 
     def file_report(self) -> DataFrame:
-        """Per file its ``status`` and how many records are shorter or longer than the header."""
-        data = self.records.where(F.col("record_no") > 0)
-        widths = data.groupBy("file_id", F.size("fields").alias("record_width")).count()
-        layouts = self._layouts().drop("positions")
-        width, record_width = F.col("width"), F.col("record_width")
+        """Per file its ``status``, and how many sound records are shorter or longer than the header."""
+        file_fault = F.max(F.when(F.col("record_no") == 0, F.col("fault")))
         counts = {
-            "records": total("count"),
-            "short_records": total("count", record_width < width),
-            "long_records": total("count", record_width > width),
+            "records": F.count("surplus"),
+            "short_records": F.count_if(F.col("surplus") < 0),
+            "long_records": F.count_if(F.col("surplus") > 0),
         }
-        status = F.coalesce("fault", F.when(F.col("records") == 0, "no_rows").otherwise("ok"))
-        return (
-            layouts.join(widths, "file_id", "left")
-            .groupBy(layouts.columns)
-            .agg(*(F.when(F.isnull("fault"), count).alias(name) for name, count in counts.items()))
-            .select(*self.files.columns, "missing_headers", status.alias("status"), *counts)
-            .drop("file_id")
-        )
-
-    def _layouts(self) -> DataFrame:
-        """Per file: its header's width, where each wanted name stands in it, and any fault."""
-        is_header = F.col("record_no") == 0
-        headers = (
-            self.records.where(is_header | F.isnotnull("fault"))
-            .groupBy("file_id")
-            .agg(F.max(F.when(is_header, F.col("fields"))), F.max("fault"))
-            .toDF("file_id", "header", "damage")
-        )
-        positions = F.array(*(F.array_position("header", name) - 1 for name in self.headers))
-        missing = F.expr("size(filter(positions, p -> p IS NULL OR p < 0))")
-        bad_header = F.when(F.isnull("header"), "empty").when(missing > 0, "bad_header")
-        return (
-            self.files.join(headers, "file_id", "left")
-            .withColumns({"width": F.size("header"), "positions": positions.cast("array<int>")})
-            .withColumns({"missing_headers": missing, "fault": F.coalesce(bad_header, "damage")})
-            .drop("header", "damage")
+        sound = F.when(counts["records"] == 0, "no_rows").otherwise("ok")
+        return self.records.groupBy("file_name").agg(
+            F.max("missing_headers").alias("missing_headers"),
+            F.coalesce(F.max("fault"), sound).alias("status"),
+            *(F.when(file_fault.isNull(), count).alias(name) for name, count in counts.items()),
         )
 
 
 def read_delivery(spark: SparkSession, path: str, headers: Mapping[str, str], sep: str) -> Delivery:
-    """Cut one file, or the files of one folder, into records.
+    """Cut one file, or all files under a folder, into records.
 
-    Files go by their own names, unless the folder has a manifest that gives them others.
+    ``headers`` are the names that each file must have, with the columns they become. Files go by
+    their paths within the folder, unless it has a manifest that gives them other names.
     """
-    text = spark.read.text(path, lineSep="\n")
-    lines = text.select(
-        F.col("_metadata.file_name").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    if glob(spark, path, MANIFEST):
-        files = spark.read.schema("file_id string, file_name string").parquet(f"{path}/{MANIFEST}")
-    else:
-        files = _listed_files(text)
-    return Delivery(files, split_records(lines, sep), headers)
+    dialect, files = Dialect(sep), list_files(spark, path)
+    if exists(spark, manifest := f"{path}/{MANIFEST}"):
+        names = spark.read.schema("file_name string, given_name string").parquet(manifest)
+        files = (
+            files.where(~F.col("file_name").startswith(MANIFEST))
+            .join(names, "file_name", "left")
+            .withColumn("file_name", F.coalesce("given_name", "file_name"))
+        )
+    scan = partial(_scan_splits, qualified_uri(spark, path))
+    summaries = scan(_splits(files), partial(_summarise, dialect), f"{_SPLIT}, {_SUMMARY}")
+    schema = ", ".join([_RECORD, *(f"{column} string" for column in headers.values())])
+    records = scan(settle_splits(summaries), partial(_read, dialect, dict(headers)), schema)
+    return Delivery(materialize(records), tuple(headers.values()))
 
 
 def read_address_feed(spark: SparkSession, path: str, sep: str = FEED_SEPARATOR) -> Delivery:
@@ -134,17 +123,67 @@ def read_customer_export(spark: SparkSession, path: str, sep: str = EXPORT_SEPAR
     return read_delivery(spark, path, EXPORT_HEADERS, sep)
 
 
-def warn_of_skipped(report: DataFrame, what: str, stored_at: str) -> None:
-    """Log how many files or records a stored ``report`` lists, if any."""
-    if skipped := report.count():
-        _log.warning("skipped %d %s; they are listed in %s", skipped, what, stored_at)
+def _splits(files: DataFrame) -> DataFrame:
+    """Byte ranges of the size that Spark gives its own scans. A file's last one has no ``end``."""
+    step = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    last_byte = F.when(F.col("path").rlike(COMPRESSED), 0).otherwise(F.col("size") - 1)
+    starts = F.sequence(F.lit(0), F.greatest(last_byte, F.lit(0)), F.lit(step))
+    end = F.col("start") + step
+    return files.withColumn("start", F.explode(starts)).select(
+        "path", "file_name", "start", F.when(end <= last_byte, end).alias("end")
+    )
 
 
-def _listed_files(text: DataFrame) -> DataFrame:
-    """The files behind a scan. An empty file has no line, so only the listing knows about it."""
-    ids = [uri.rpartition("/")[2] for uri in text.inputFiles()]
-    if len(set(ids)) < len(ids):
-        raise BadInput("files are put in order by name, so no two may have the same")
-    names = {"file_id": ids, "file_name": [unquote(file_id) for file_id in ids]}
-    schema = pa.schema(dict.fromkeys(names, pa.string()))
-    return text.sparkSession.createDataFrame(pa.table(names, schema))
+def _scan_splits(
+    uri: str, splits: DataFrame, scan: Callable[[FileSystem, dict], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Deal the splits out to tasks, and gather the rows that ``scan`` makes of each."""
+    spark, arrow_schema = splits.sparkSession, to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, _ = FileSystem.from_uri(uri)
+        own = (split for batch in batches for split in batch.to_pylist())
+        for rows in batched((row for split in own for row in scan(filesystem, split)), 4096):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return splits.repartition(tasks, "path", "start").mapInArrow(run, schema)
+
+
+def _summarise(dialect: Dialect, filesystem: FileSystem, split: dict) -> Iterator[dict]:
+    """Nothing depends on how a file's last split ends, so that one is not read for it."""
+    span = split["path"], split["start"], split["end"]
+    yield split | (dialect.summary(filesystem, *span) if split["end"] else {})
+
+
+def _read(
+    dialect: Dialect, headers: dict[str, str], filesystem: FileSystem, split: dict
+) -> Iterator[dict]:
+    first = next(dialect.records(filesystem, split["path"], 0, inf), None)
+    header = first.text.decode(errors="replace") if first else ""
+    names = dialect.fields(header)
+    missing = sum(name not in names for name in headers)
+    usable = first and first.closed and not missing and not dialect.has_stray_text(header)
+    if split["start"] == 0:
+        fault = None if usable else BAD_HEADER if first else EMPTY
+        yield split | {"record_no": 0, "fault": fault, "missing_headers": missing}
+    if not usable:
+        return
+
+    places = {column: names.index(name) for name, column in headers.items()}
+    span = split["path"], split["start"], split["end"] or inf, split["inside"]
+    begun_here = islice(dialect.records(filesystem, *span), int(split["inside"]), None)
+    for number, record in enumerate(begun_here, split["records_before"]):
+        row = {"file_name": split["file_name"], "record_no": number}
+        try:
+            fields = dialect.fields(record.text.decode())
+        except UnicodeDecodeError:
+            row |= {"fault": NOT_UTF8, "raw": record.text}
+        else:
+            if record.closed:
+                row |= {column: fields[at] or None for column, at in places.items() if at < len(fields)}
+                row["surplus"] = len(fields) - len(names)
+            else:
+                row |= {"fault": UNCLOSED_QUOTE, "raw": record.text}
+        if number:
+            yield row

@@ -1,164 +1,148 @@
-"""Turn the lines of CSV files into numbered records, without any task seeing a whole file.
+"""Find the records in a byte range of a CSV file, so that one file can be read by many tasks.
 
 A field in double quotes may hold separators, line breaks and doubled quotes; any other quote or
-backslash is data. So whether a line begins a record depends on all lines before it. Each block of
-lines is therefore worked out twice, as if it began ``outside`` and as if it began ``inside`` a
-quoted field. One summary row per block then settles which of the two is true.
+backslash is data. So whether a line begins a record depends on all lines before it. Each split is
+therefore summed up twice, as if it began ``outside`` and as if it began ``inside`` a quoted field,
+and ``settle_splits`` works out from these summaries which is true. No line is ever shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import io
+import re
+from collections import deque
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from readdress.functions import bucket_of
-from readdress.sources.scratch import materialize
+# Files that cannot be entered in the middle.
+COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
 
-UNCLOSED_QUOTE = "unclosed_quote"
-NOT_UTF8 = "not_utf8"
+# A quote that is still open after this many bytes counts as unclosed.
+MAX_RECORD_BYTES = 64 << 20
 
-_LINES_PER_BLOCK = 2**15
+_BOM = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
 
 # An opening quote and the text after it, up to but without the closing quote.
 _QUOTED_TEXT = '"(?:[^"]++|"")*+'
 
-_STATES = {"outside": False, "inside": True}
-
-
-def split_records(lines: DataFrame, sep: str) -> DataFrame:
-    """``file_id``, ``record_no`` (from 0), the array ``fields`` and any ``fault`` of each record.
-
-    A ``line`` belongs to a ``file_id``, and is placed by the ``split`` of the file that it was
-    read from and by a ``position`` that rises within that split. Empty lines are skipped.
-    """
-    if len(sep) != 1 or sep in '"\r\n':
-        raise ValueError(f"{sep!r} cannot separate fields")
-    block = F.struct("split", bucket_of("position", _LINES_PER_BLOCK).alias("part"))
-    scanned = materialize(_scan_blocks(lines.withColumn("block", block).drop("split"), sep))
-    numbered = _number_lines(scanned, _settle_blocks(scanned))
-
-    # A quote that never closes would gather the rest of its file; only its first line is kept.
-    begins, unclosed = ~F.col("begins_inside"), F.col("unclosed")
-    spans_lines = (F.col("begins_inside") | F.col("ends_inside")) & ~unclosed
-    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    joined = (
-        numbered.where(spans_lines)
-        .groupBy("file_id", "record_no", "unclosed")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    records = numbered.where(begins & ~spans_lines).select(joined.columns).union(joined)
-
-    fault = F.when(unclosed, UNCLOSED_QUOTE).when(~F.is_valid_utf8("line"), NOT_UTF8)
-    text = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return materialize(
-        records.withColumns({"text": text, "fault": fault}).select(
-            "file_id", "record_no", _fields(F.col("text"), sep).alias("fields"), "fault"
-        )
-    )
-
-
-def _scan_blocks(lines: DataFrame, sep: str) -> DataFrame:
-    """For either way a block may begin: each line's quote state, and the records begun so far."""
-    mark = _escaped(sep)
-    closed_field = f'(?:{_QUOTED_TEXT}"[^{mark}]*+|[^"{mark}][^{mark}]*+|)'
-    left_open = rf"\A(?:{closed_field}{mark})*+{_QUOTED_TEXT}\z"
-    line = F.col("line")
-    quoted = line.contains('"')
-    steps = lines.withColumns(
-        {
-            "open_from_outside": quoted & line.rlike(left_open),
-            "open_from_inside": ~quoted | F.concat(F.lit('"'), line).rlike(left_open),
-            "blank": line.isin("", "\r"),
-        }
-    )
-    in_block = Window.partitionBy("file_id", "block").orderBy("position")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begins = {state: ~F.col(f"inside_from_{state}") & ~F.col("blank") for state in _STATES}
-    return _carry_state(steps, in_block).withColumns(
-        {f"begun_from_{state}": F.count_if(begins[state]).over(so_far) for state in _STATES}
-    )
-
 
-def _settle_blocks(scanned: DataFrame) -> DataFrame:
-    """Per block: whether it begins inside quotes, the records before it, and any unclosed one."""
-    summary = []
-    for state in _STATES:
-        ends_inside = _chosen_by(f"inside_from_{state}", "open")
-        summary.append(F.max_by(ends_inside, "position").alias(f"open_from_{state}"))
-        summary.append(F.max(f"begun_from_{state}").alias(f"begun_from_{state}"))
-    blocks = scanned.groupBy("file_id", "block").agg(*summary)
-
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    begun = F.sum(_chosen_by("inside_from_outside", "begun"))
-    ends_inside = F.last(_chosen_by("inside_from_outside", "open")).over(whole_file)
-    return _carry_state(blocks, in_file).select(
-        "file_id",
-        "block",
-        F.col("inside_from_outside").alias("block_inside"),
-        F.zeroifnull(begun.over(_earlier(in_file))).alias("records_before"),
-        F.when(ends_inside, begun.over(whole_file) - 1).alias("unclosed_no"),
-    )
-
-
-def _number_lines(scanned: DataFrame, settled: DataFrame) -> DataFrame:
-    record_no = F.col("records_before") + _chosen_by("block_inside", "begun") - 1
-    return (
-        scanned.join(settled, ["file_id", "block"])
-        .withColumn("begins_inside", _chosen_by("block_inside", "inside"))
-        .where(F.col("begins_inside") | ~F.col("blank"))
-        .withColumns(
-            {
-                "ends_inside": _chosen_by("begins_inside", "open"),
-                "record_no": record_no,
-                "unclosed": record_no.eqNullSafe(F.col("unclosed_no")),
-            }
-        )
-    )
-
-
-def _carry_state(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add ``inside_from_<state>``: whether a step begins within quotes if the window began so.
-
-    ``open_from_<state>`` says whether a step, a line or a block, ends within quotes if it begins
-    in that state. So a step keeps the state, flips it or forces it. The state before a step is
-    the one forced last, or else the window's first, flipped as often as it has been since.
+class Record(NamedTuple):
+    """A record's bytes without their line end. One that is not ``closed`` is a single line."""
+
+    text: bytes
+    closed: bool
+    last_line_at: int
+
+
+class Dialect:
+    """CSV with the separator ``sep``."""
+
+    def __init__(self, sep: str):
+        if len(sep) != 1 or not sep.isascii() or sep in '"\r\n':
+            raise ValueError(f"{sep!r} cannot separate fields")
+        mark = re.escape(sep)
+        closed_field = f'(?:{_QUOTED_TEXT}"[^{mark}]*+|[^"{mark}][^{mark}]*+|)'
+        self._sep = sep
+        self._left_open = re.compile(f"(?:{closed_field}{mark})*+{_QUOTED_TEXT}".encode())
+        self._field = re.compile(f'(?:({_QUOTED_TEXT})")?([^{mark}]*+){mark}')
+
+    def fields(self, record: str) -> list[str]:
+        """Split a record. A field is an optional quoted part, then anything up to the separator."""
+        if '"' not in record:
+            return record.split(self._sep)
+        parts = self._field.findall(record + self._sep)
+        return [quoted[1:].replace('""', '"') + rest for quoted, rest in parts]
+
+    def has_stray_text(self, record: str) -> bool:
+        """Whether a closing quote is followed by anything but the separator."""
+        return any(map(all, self._field.findall(record + self._sep)))
+
+    def records(
+        self, filesystem: FileSystem, path: str, start: int, end: float, inside: bool = False
+    ) -> Iterator[Record]:
+        """The records whose first line starts from ``start`` up to ``end``; empty lines are none.
+
+        If the split begins ``inside`` quotes, the first one stands for the rest of that record.
+        """
+        lines = _Lines(filesystem, path, start)
+        open_until = 0
+        for at, line in lines:
+            if inside:
+                inside = at < end and self._ends_open(b'"' + line)
+                if not inside:
+                    yield Record(b"", True, at)
+                continue
+            if at >= end:
+                return
+            closed, rest = not self._ends_open(line), []
+            if not closed and at >= open_until:
+                for following in lines:
+                    rest.append(following)
+                    closed = not self._ends_open(b'"' + following[1])
+                    if closed or following[0] - at > MAX_RECORD_BYTES:
+                        break
+                if rest and not closed:
+                    lines.put_back(rest)
+                    open_until, rest = rest[-1][0], []
+            whole = line + b"".join(more for _, more in rest) if rest else line
+            if text := whole.removesuffix(b"\n").removesuffix(b"\r"):
+                yield Record(text, closed, rest[-1][0] if rest else at)
+
+    def summary(self, filesystem: FileSystem, path: str, start: int, end: int) -> dict:
+        """For either way a split may begin: the records begun in it, and if it ends in quotes."""
+        figures = {}
+        for state, inside in {"outside": False, "inside": True}.items():
+            begun, last_line_at = -inside, start
+            for record in self.records(filesystem, path, start, end, inside):
+                begun, last_line_at = begun + 1, record.last_line_at
+            figures[f"begun_from_{state}"] = max(0, begun)
+            figures[f"open_from_{state}"] = last_line_at >= end
+        return figures
+
+    def _ends_open(self, line: bytes) -> bool:
+        return b'"' in line and self._left_open.fullmatch(line) is not None
+
+
+def settle_splits(summaries: DataFrame) -> DataFrame:
+    """Add to each split whether it begins ``inside`` quotes, and the ``records_before`` it.
+
+    A split keeps the state, flips it or forces it. So the state before a split is the one forced
+    last, or else outside, flipped as often as it has been since.
     """
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    flips = F.count_if(from_outside & ~from_inside).over(_earlier(window))
     flipped = F.col("flipped")
-    forced = F.when(from_outside == from_inside, from_outside != flipped)
+    forced = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True)
+    begun = F.expr("if(inside, begun_from_inside, begun_from_outside)")
     return (
-        steps.withColumn("flipped", flips % 2 == 1)
-        .withColumn("forced", F.last(forced, ignorenulls=True).over(_earlier(window)))
-        .withColumns(
-            {
-                f"inside_from_{state}": F.coalesce("forced", F.lit(inside)) != flipped
-                for state, inside in _STATES.items()
-            }
-        )
-        .drop("flipped", "forced")
+        summaries.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
+        .withColumn("inside", F.coalesce(forced.over(earlier), F.lit(False)) != flipped)
+        .withColumn("records_before", F.zeroifnull(F.sum(begun).over(earlier)))
     )
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _chosen_by(inside: str, figure: str) -> Column:
-    """Of the two versions of ``figure``, the one for the state in the column ``inside``."""
-    return F.expr(f"if({inside}, {figure}_from_inside, {figure}_from_outside)")
-
-
-def _fields(record: Column, sep: str) -> Column:
-    """Split a record. A field is an optional quoted part, then anything up to the separator."""
-    mark = _escaped(sep)
-    field = F.lit(f'(?:({_QUOTED_TEXT})")?([^{mark}]*+){mark}')
-    parts = (F.regexp_extract_all(F.concat(record, F.lit(sep)), field, group) for group in (1, 2))
+class _Lines:
+    """The lines of a file that start at or after a byte, each after its offset."""
 
-    def text(quoted: Column, rest: Column) -> Column:
-        return F.concat(F.replace(F.substr(quoted, F.lit(2)), F.lit('""'), F.lit('"')), rest)
+    def __init__(self, filesystem: FileSystem, path: str, start: int):
+        self._again: deque[tuple[int, bytes]] = deque()
+        if start:
+            self._file = io.BufferedReader(filesystem.open_input_file(path), 1 << 20)
+            self._at = self._file.seek(start - 1) + len(self._file.readline())
+        else:
+            self._file, self._at = io.BufferedReader(filesystem.open_input_stream(path), 1 << 20), 0
 
-    return F.when(record.contains('"'), F.zip_with(*parts, text)).otherwise(F.split(record, mark))
+    def __iter__(self) -> "_Lines":
+        return self
 
+    def __next__(self) -> tuple[int, bytes]:
+        if self._again:
+            return self._again.popleft()
+        at, line = self._at, next(self._file)
+        self._at += len(line)
+        return at, line if at else line.removeprefix(_BOM)
 
-def _escaped(sep: str) -> str:
-    return sep if sep.isalnum() else f"\\{sep}"
+    def put_back(self, lines: list[tuple[int, bytes]]) -> None:
+        self._again.extendleft(reversed(lines))

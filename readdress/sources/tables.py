@@ -1,12 +1,22 @@
 """Parquet folders and catalog tables. No function here overwrites anything."""
 
+import json
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from readdress.concurrency import concurrently
 from readdress.errors import SnapshotExists
 from readdress.schema import LEDGER_SCHEMA
+from readdress.sources.scratch import exists
+
+
+class Buckets(NamedTuple):
+    """How a catalog table is bucketed."""
+
+    count: int
+    columns: list[str]
 
 
 def scan_table(spark: SparkSession, source: str) -> DataFrame:
@@ -14,6 +24,20 @@ def scan_table(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(source) if "/" in source else spark.table(source)
 
 
+def table_exists(spark: SparkSession, source: str) -> bool:
+    """Whether there is anything for ``scan_table`` to read."""
+    return exists(spark, source) if "/" in source else spark.catalog.tableExists(source)
+
+
+def buckets_of(spark: SparkSession, source: str) -> Buckets | None:
+    """The bucketing of a catalog table, if it has one. A path has none."""
+    if "/" in source:
+        return None
+    (described,) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:t) AS JSON", {"t": source}).collect()
+    facts = json.loads(described[0])
+    return Buckets(facts["num_buckets"], facts["bucket_columns"]) if "num_buckets" in facts else None
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the table ``name``."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -35,12 +59,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def snapshot_table(df: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:
+def snapshot_table(
+    df: DataFrame, target: str, partition_by: str | None = None, buckets: Buckets | None = None
+) -> DataFrame:
     """Copy ``df`` into the new catalog table ``target`` and return what was stored."""
     spark = df.sparkSession
     if spark.catalog.tableExists(target):
         raise SnapshotExists(f"{target} exists and will not be overwritten")
-    df.write.saveAsTable(target, "parquet", "errorifexists", partition_by)
+    writer = df.write.bucketBy(*buckets) if buckets else df.write
+    writer.saveAsTable(target, "parquet", "errorifexists", partition_by)
     return spark.table(target)
 
 

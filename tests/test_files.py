@@ -8,17 +8,17 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from readdress.errors import BadInput
+from readdress.errors import BadInput, UnreadableFiles
 from readdress.operators.feed import exported_customers
 from readdress.plans import transfer
-from readdress.plans.migration import migrate_files
+from readdress.plans.migration import DAMAGED_RECORDS, NEW_ADDRESSES, SKIP_REJECTS, migrate_files
 from readdress.schema import FEED_COLUMNS, FEED_HEADERS
 from readdress.sources import delimited
 from readdress.sources.csv_export import export_csv, export_feed, read_exported_csv
-from readdress.sources.records import split_records
+from readdress.sources.id_lists import read_id_list, write_id_list
 from tests import brute_force
 from tests.made_up import BOM, ODD_TEXTS, csv_text
-from tests.support import bag, frame, keys, rows
+from tests.support import bag, frame, ids, keys, physical_plan, rows
 
 HEADER = ";".join(FEED_HEADERS)
 
@@ -52,25 +52,22 @@ def test_records_keep_their_order_when_files_are_read_in_many_blocks(spark, tmp_
     assert [tuple(row) for row in feed.drop("src_order").collect()] == expected
 
 
-@pytest.mark.parametrize("lines_per_block", [1, 3])
-def test_stray_quotes_end_records_where_a_sequential_reader_would(spark, lines_per_block):
-    rng = random.Random(lines_per_block)
-    texts = ["".join(rng.choices('aa";;\n', k=60)) + 'z"' for _ in range(300)]
-    lines = [
-        (file_id, position // lines_per_block, position, line)
-        for file_id, text in enumerate(texts)
-        for position, line in enumerate(text.split("\n"))
-    ]
-    df = frame(spark, "file_id int, split int, position int, line string", lines)
-    found = split_records(df, ";").orderBy("file_id", "record_no").collect()
-    assert [tuple(row) for row in found] == [
-        (file_id, record_no, record, None)
-        for file_id, text in enumerate(texts)
-        for record_no, record in enumerate(brute_force.csv_records(text, ";"))
-    ]
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_stray_quotes_end_records_where_a_sequential_reader_would(spark, tmp_path, split_bytes):
+    rng, headers = random.Random(split_bytes), {name: name for name in "pqrstuvwxyz"}
+    texts = ("".join(rng.choices('aa";;\n', k=60)) + 'z"' for _ in range(300))
+    files = {f"{n}.csv": f"{';'.join(headers)}\n{text}" for n, text in enumerate(texts)}
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    found = delimited.read_delivery(session, deliver(tmp_path / "feed", files), headers, ";").rows()
+    expected = brute_force.file_rows(as_archive(files), headers, ";")
+    assert bag(found.drop("src_order")) == Counter(expected)
 
 
-def test_bad_files_are_reported_and_do_not_disturb_the_others(spark, tmp_path, caplog):
+@pytest.mark.parametrize("split_bytes", [5, 1000])
+def test_bad_files_and_records_are_reported_and_do_not_disturb_the_others(
+    spark, tmp_path, caplog, split_bytes
+):
     files = {
         "good.csv": f"{BOM}{HEADER}\r\n1;Calle 5\" ancho\r\n\r\n;;;;;\r\n",
         "empty.csv": "",
@@ -79,27 +76,87 @@ def test_bad_files_are_reported_and_do_not_disturb_the_others(spark, tmp_path, c
         "unclosed.csv": f'{HEADER}\n1;"two\nlines"\n2;"Calle 2\n3;Calle 3\n',
     }
     folder, reports = deliver(tmp_path / "feed", files), str(tmp_path / "reports")
-    (tmp_path / "feed" / "latin.csv").write_bytes(f"{HEADER}\n1;;Córdoba\n".encode("cp1252"))
-    feed = transfer.load_feed(spark, folder, reports)
-    places = rows(feed, "record_no", "street", "city")
-    assert places == [(1, 'Calle 5" ancho', None), (2, None, None)]
+    latin = f"{HEADER}\n1;;Córdoba\n2;;Salta\n".encode("cp1252")
+    (tmp_path / "feed" / "latin.csv").write_bytes(latin)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+
+    feed = transfer.load_feed(session, folder, reports)
+    assert rows(feed, "file_name", "record_no", "street", "city") == [
+        ("good.csv", 1, 'Calle 5" ancho', None),
+        ("good.csv", 2, None, None),
+        ("latin.csv", 2, None, "Salta"),
+        ("unclosed.csv", 1, "two\nlines", None),
+        ("unclosed.csv", 3, "Calle 3", None),
+    ]
     skipped = rows(spark.read.parquet(f"{reports}/skipped_files"))
-    assert skipped == [
-        ("empty.csv", "empty", 5),
-        ("lacking.csv", "bad_header", 3),
-        ("latin.csv", "not_utf8", 0),
-        ("unclosed.csv", "unclosed_quote", 0),
+    assert skipped == [("empty.csv", "empty", 5), ("lacking.csv", "bad_header", 3)]
+    assert rows(spark.read.parquet(f"{reports}/skipped_damaged_records")) == [
+        ("latin.csv", 1, "not_utf8", "1;;Córdoba".encode("cp1252")),
+        ("unclosed.csv", 2, "unclosed_quote", b'2;"Calle 2'),
     ]
-    assert "skipped 4 files" in caplog.text
-    report = delimited.read_address_feed(spark, folder).file_report()
+    assert "skipped 2 files" in caplog.text and "skipped 2 damaged records" in caplog.text
+    report = delimited.read_address_feed(session, folder).file_report()
     assert rows(report.where("missing_headers = 0")) == [
         ("good.csv", 0, "ok", 2, 1, 1),
         ("header.csv", 0, "no_rows", 0, 0, 0),
-        ("latin.csv", 0, "not_utf8", None, None, None),
-        ("unclosed.csv", 0, "unclosed_quote", None, None, None),
+        ("latin.csv", 0, "not_utf8", 1, 1, 0),
+        ("unclosed.csv", 0, "unclosed_quote", 2, 2, 0),
     ]
 
 
+def test_no_file_is_passed_over_whatever_its_name(database, tmp_path):
+    folder = tmp_path / "feed [1]"
+    (folder / "_late").mkdir(parents=True)
+    for buyer, name in {1: "a.csv", 2: "_b.csv", 4: ".c.csv", 5: "_late/a.csv"}.items():
+        (folder / name).write_text(f"{HEADER}\n{buyer};Calle 1;Azul;7300;15-1\n")
+    run = migrate_files(database, "june", str(folder))
+    migrated = rows(run.table(NEW_ADDRESSES), "entity_id", "file_name")
+    assert migrated == [(16, ".c.csv"), (17, "_b.csv"), (18, "_late/a.csv"), (19, "a.csv")]
+
+
+def test_a_damaged_record_stops_a_strict_run_and_is_stored_by_a_lenient_one(database, tmp_path):
+    path = tmp_path / "feed.csv"
+    path.write_bytes(f"{HEADER}\n1;Calle 1;Junín\n4;Calle 4;Azul\n".encode("cp1252"))
+    with pytest.raises(UnreadableFiles, match=r"feed.csv record 1 \(not_utf8\)"):
+        migrate_files(database, "june", str(path))
+    run = migrate_files(database, "june", str(path), options=SKIP_REJECTS)
+    assert keys(run.table(NEW_ADDRESSES), "parent_id") == [4]
+    assert rows(run.table(DAMAGED_RECORDS), "record_no", "fault") == [(1, "not_utf8")]
+
+
+def test_an_extract_names_the_blocking_files_and_leaves_no_export(database, tmp_path):
+    files = {"a.csv": "Buyer ID\n1\n", "b.csv": "", "_c.csv": "4;x\n", "d.csv": 'Buyer ID;"x"y\n'}
+    with pytest.raises(UnreadableFiles) as refusal:
+        transfer.extract_from_files(database, deliver(tmp_path / "feed", files), f"{tmp_path}/out")
+    assert keys(refusal.value.losses, "file_name") == ["_c.csv", "d.csv"]
+    assert not (tmp_path / "out").exists()
+
+
+def test_only_splits_are_shuffled_and_records_are_stored_once(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(delimited, "materialize", lambda df: stored.append(df) or df)
+    feed = delimited.read_address_feed(spark, deliver(tmp_path / "feed", {"a.csv": HEADER})).rows()
+    plan = physical_plan(feed)
+    assert len(stored) == 1
+    assert "record_no" not in plan[plan.index("Exchange") :]
+
+
+@pytest.mark.parametrize("values", [(7, -1, 7, None, 2**63 - 1), ()])
+def test_an_id_list_reads_back(spark, tmp_path, values):
+    write_id_list(ids(spark, *values), f"{tmp_path}/ids")
+    expected = sorted(set(values) - {None})
+    (file,) = (tmp_path / "ids").glob("part-*")
+    assert file.read_text() == f"{BOM}CUSTOMER ENTITY IDS:\n{', '.join(map(str, expected))}\n\n"
+    assert keys(read_id_list(spark, f"{tmp_path}/ids")) == expected
+
+
+@pytest.mark.parametrize("files", [{}, {"a.txt": "1, 2, x3"}, {"a.txt": "1", "_b.txt": "2"}])
+def test_an_id_list_that_cannot_be_read_whole_is_refused(spark, tmp_path, files):
+    with pytest.raises(BadInput):
+        read_id_list(spark, deliver(tmp_path / "ids", files))
+
+
 @pytest.mark.parametrize("sep", ["|", "\t"])
 def test_a_single_compressed_file_with_another_separator(spark, tmp_path, sep):
     path = tmp_path / "feed.csv.gz"
