@@ -1,90 +1,147 @@
 """Exactly-once output for ``foreachBatch`` on plain Parquet, without overwriting anything."""
 
 from abc import ABC, abstractmethod
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from readdress.errors import RunConflict
-from readdress.operators.dedupe import last_per_key
-from readdress.sources.scratch import glob
+from readdress.sources.scratch import glob, temporary_tables
+
+# So many neighbouring segments of one size are merged into the next size.
+_FAN_IN = 4
+
+# Up to so many keys are handed to a scan, which then skips the files and pages without them.
+_PUSHED_KEYS = 1000
 
 
 class BatchTable:
-    """A table that a stream appends to, kept as ``<folder>/<batch id>/<attempt>``.
+    """A table to which every batch of a stream appends, in order, counting from 0.
 
-    A replayed batch writes another attempt. Readers take each batch's first attempt that has a
+    Each batch is a segment. Every 4th batch also merges the last 4 segments into one, every 16th
+    the last 4 of those, and so on. So a reader opens at most 3 segments per size, and a row is
+    rewritten once per size: both grow with the logarithm of the number of batches. Merged segments
+    are sorted by ``key``, which lets a lookup skip most of them. ``reduce`` says how the rows of
+    several segments combine, such as by keeping each key's latest.
+
+    A replayed batch writes another attempt. Readers take a segment's first attempt that has a
     ``_SUCCESS`` marker, so they see neither half-written nor repeated rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._schema = None
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._segments = Segments(spark, folder)
+        self._key = key
+        self._reduce = reduce
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch, and return the rows that count for it."""
-        batch = f"{batch_id:010d}"
-        attempt = len(glob(self._spark, self._folder, f"{batch}/*"))
-        rows.write.parquet(f"{self._folder}/{batch}/{attempt:04d}")
-        self._schema = rows.schema
-        return self._scan([self._finished(batch)[batch_id]])
+        stored, end, size = self._segments.write(batch_id, 1, rows), batch_id + 1, _FAN_IN
+        while end % size == 0:
+            merged = self._combined(self._paths(end - size, size))
+            self._segments.write(end - size, size, merged.orderBy(self._key))
+            size *= _FAN_IN
+        return stored
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The rows of all earlier batches, or None if there are none."""
-        earlier = {batch: path for batch, path in self._finished().items() if batch < batch_id}
-        return self._combine(earlier) if earlier else None
+        paths, size = [], 1
+        while batch_id:
+            while batch_id % (size * _FAN_IN) == 0:
+                size *= _FAN_IN
+            batch_id -= size
+            paths += self._paths(batch_id, size)
+        return self._combined(paths) if paths else None
 
     def read(self) -> DataFrame:
         """Everything stored so far."""
-        if not (finished := self._finished()):
-            raise RunConflict(f"no batch has been stored in {self._folder} yet")
-        return self._combine(finished)
+        if (stored := self.before(self._segments.count_batches())) is None:
+            raise RunConflict(f"no batch has been stored in {self._segments.folder} yet")
+        return stored
 
-    def unseen(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-        """Those of ``rows``, one per ``key``, whose key no earlier batch has stored."""
-        earlier = self.before(batch_id)
-        return rows if earlier is None else rows.join(earlier.select(key), key, "left_anti")
+    def unseen(self, batch_id: int, rows: DataFrame, near: "Near") -> DataFrame:
+        """Those of ``rows``, one per key, whose key no earlier batch has stored."""
+        if (earlier := self.before(batch_id)) is None:
+            return rows
+        return rows.join(near(earlier, self._key).select(self._key), self._key, "left_anti")
 
-    def _combine(self, batches: dict[int, str]) -> DataFrame:
-        return self._scan(list(batches.values()))
+    def _paths(self, first: int, size: int) -> Iterator[str]:
+        """The segment of ``size`` batches from ``first`` or, until it is merged, its parts."""
+        if path := self._segments.find(first, size):
+            yield path
+        elif size > 1:
+            for part in range(first, first + size, size // _FAN_IN):
+                yield from self._paths(part, size // _FAN_IN)
 
-    def _finished(self, batch: str = "*") -> dict[int, str]:
-        attempts: dict[int, str] = {}
-        for marker in glob(self._spark, self._folder, f"{batch}/*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            attempts.setdefault(int(path.split("/")[-2]), path)
-        return attempts
+    def _combined(self, paths: Iterator[str]) -> DataFrame:
+        return self._reduce(self._segments.scan(*paths))
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.load(paths, "parquet", self._schema)
 
+class Segments:
+    """Tables kept as ``<folder>/<first batch>-<batches>/<attempt>``, each written at least once."""
 
-class UpsertTable(BatchTable):
-    """A table with one row per ``key``: the one with the highest ``version`` ever stored.
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self.folder = folder
+        self._schema = None
 
-    Most batches store only their own rows, and readers merge them. Every ``compact_every``-th
-    stores the whole merged table, so a reader never has to go further back.
-    """
+    def write(self, first: int, size: int, rows: DataFrame) -> DataFrame:
+        """Store an attempt at a segment, and return the one that counts.
 
-    def __init__(
-        self, spark: SparkSession, folder: str, key: str, version: str, compact_every: int = 16
-    ):
-        super().__init__(spark, folder)
-        self._key = key
-        self._version = version
-        self._compact_every = compact_every
+        A replay is written too, because Spark saves a stream's state only as its batch is read.
+        """
+        name = self._name(first, size)
+        attempt = len(glob(self._spark, self.folder, f"{name}/*"))
+        rows.write.parquet(f"{self.folder}/{name}/{attempt:04d}")
+        self._schema = rows.schema
+        return self.scan(self.find(first, size))
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """What one batch stored."""
+        return self.scan(self.find(batch_id, 1))
+
+    def find(self, first: int, size: int) -> str | None:
+        """The path of the segment's first finished attempt, if there is one."""
+        markers = glob(self._spark, self.folder, f"{self._name(first, size)}/*/_SUCCESS")
+        return markers[0].removesuffix("/_SUCCESS") if markers else None
+
+    def count_batches(self) -> int:
+        """How many batches are stored, found by bisection instead of listing them all."""
+        limit = 1
+        while self.find(limit, 1):
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2, key=lambda n: not self.find(n, 1))
+
+    def scan(self, *paths: str) -> DataFrame:
+        return self._spark.read.load(list(paths), "parquet", self._schema)
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Merge in ``rows``, which has one row per key. Call it for every batch of the stream."""
-        if batch_id % self._compact_every == 0 and (earlier := self.before(batch_id)) is not None:
-            rows = last_per_key(earlier.unionByName(rows), self._key, self._version)
-        self.append(batch_id, rows)
+    @staticmethod
+    def _name(first: int, size: int) -> str:
+        return f"{first:010d}-{size}"
 
-    def _combine(self, batches: dict[int, str]) -> DataFrame:
-        whole = max((batch for batch in batches if batch % self._compact_every == 0), default=0)
-        paths = [path for batch, path in batches.items() if batch >= whole]
-        return last_per_key(self._scan(paths), self._key, self._version)
+
+class Near:
+    """Narrows large tables to the integer keys of one batch, so that its cost follows its size.
+
+    A batch with too many keys for that leaves the tables whole. Its joins give the same result.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._keys = [value for (value,) in rows.select(key).dropna().distinct().take(_PUSHED_KEYS + 1)]
+
+    def __call__(self, table: DataFrame, key: str = "entity_id") -> DataFrame:
+        if len(self._keys) > _PUSHED_KEYS:
+            return table
+        listed = ", ".join(f"{value}L" for value in self._keys)
+        return table.where(f"`{key}` IN ({listed})" if listed else F.lit(False))
 
 
 class StreamJob(ABC):
@@ -106,7 +163,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .start()
         )
 
@@ -119,5 +176,13 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. After a failure Spark calls this again with the same batch."""
 
-    def _table(self, name: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}")
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables():
+            self.store(batch, batch_id)
+
+    def _table(self, name: str, key: str, **merging: Callable) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", key, **merging)
+
+    def _state(self, name: str) -> Segments:
+        """A small table that every batch stores whole, and of which only the last one is read."""
+        return Segments(self.spark, f"{self.folder}/{name}")

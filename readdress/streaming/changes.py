@@ -13,6 +13,7 @@ from readdress.concurrency import concurrently
 from readdress.operators import changes
 from readdress.operators.counts import group_sizes, with_address_count
 from readdress.operators.feed import (
+    feed_buyers,
     first_rows_of_customers,
     is_complete,
     number_addresses,
@@ -21,7 +22,8 @@ from readdress.operators.feed import (
 from readdress.operators.keys import next_id
 from readdress.operators.skew import lookup_join
 from readdress.schema import DEFAULT_COUNTRY, SUPPLIED
-from readdress.streaming.batches import StreamJob
+from readdress.sources.scratch import materialize
+from readdress.streaming.batches import Near, StreamJob
 
 
 class ContinuousMigration(StreamJob):
@@ -44,26 +46,32 @@ class ContinuousMigration(StreamJob):
         self._customers = customers
         self._addresses = addresses
         self._country_id = country_id
-        self.buyers = self._table("buyers")
-        self.new_addresses = self._table("new_addresses")
-        self.ledger = self._table("ledger")
-        self.new_defaults = self._table("new_defaults")
+        self._counters = self._state("counters")
+        self.buyers = self._table("buyers", "customer_id")
+        self.new_addresses = self._table("new_addresses", "entity_id")
+        self.ledger = self._table("ledger", "id")
+        self.new_defaults = self._table("new_defaults", "entity_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = first_rows_of_customers(project_feed(batch), self._customers)
-        buyers = self.buyers.append(batch_id, self.buyers.unseen(batch_id, firsts, "customer_id"))
-        logged = self.ledger.before(batch_id)
+        near = Near(feed_buyers(batch), "entity_id")
+        firsts = first_rows_of_customers(project_feed(batch), near(self._customers))
+        buyers = materialize(self.buyers.unseen(batch_id, firsts, near))
+        if batch_id:
+            key, entry = self._counters.batch(batch_id - 1).first()
+        else:
+            key, entry = next_id(self._addresses).first().next_id, 1
+        accepted = buyers.where(is_complete())
         new = number_addresses(
-            buyers.where(is_complete()),
-            self._addresses,
-            self._country_id,
-            first_entry=1 if logged is None else next_id(logged, "id").scalar(),
+            accepted, self._addresses, self._country_id, first_key=key, first_entry=entry
         )
         new = self.new_addresses.append(
             batch_id, new.select("entity_id", *SUPPLIED, "src_order", "ledger_id")
         )
+        counters = new.agg(F.count("*") + key, F.count("*") + entry).toDF("next_key", "next_entry")
         concurrently(
             self.spark,
+            partial(self._counters.write, batch_id, 1, counters),
+            partial(self.buyers.append, batch_id, buyers.select("customer_id")),
             partial(self.ledger.append, batch_id, changes.ledger_of(new)),
             partial(self.new_defaults.append, batch_id, changes.defaults_of(new)),
         )
@@ -89,17 +97,17 @@ class PurgeRequests(StreamJob):
         super().__init__(spark, folder)
         self._customers = customers
         self._addresses = addresses
-        self.requests = self._table("requests")
-        self.saved = self._table("saved")
+        self.requests = self._table("requests", "entity_id", reduce=_summed_requests)
+        self.saved = self._table("saved", "entity_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         counted = group_sizes(batch.where(F.isnotnull("entity_id")), "entity_id", "requests")
         requested = self.requests.append(batch_id, counted)
-        first_time = self.requests.unseen(batch_id, requested, "entity_id")
-        doomed = changes.non_default_addresses(
-            self._addresses, self._customers, first_time, per_customer=True
-        )
-        self.saved.append(batch_id, changes.select_rows(self._addresses, doomed))
+        near = Near(requested, "entity_id")
+        first_time = self.requests.unseen(batch_id, requested, near)
+        owned, owners = near(self._addresses, "parent_id"), near(self._customers)
+        doomed = changes.non_default_addresses(owned, owners, first_time, per_customer=True)
+        self.saved.append(batch_id, changes.select_rows(owned, doomed))
 
     def addresses(self) -> DataFrame:
         """The address table without everything purged so far."""
@@ -107,8 +115,7 @@ class PurgeRequests(StreamJob):
 
     def report(self, purged: DataFrame) -> DataFrame:
         """Per requested id: how often it came, what it lost, and what it owns in ``purged``."""
-        asked = self.requests.read().groupBy("entity_id").agg(F.sum("requests").alias("requests"))
-        lost = with_address_count(asked, self.saved.read(), "deleted_addresses")
+        lost = with_address_count(self.requests.read(), self.saved.read(), "deleted_addresses")
         return with_address_count(lost, purged, "remaining_addresses")
 
 
@@ -116,14 +123,15 @@ class LedgerConfirmation(StreamJob):
     """Append a ledger entry to ``confirmed`` once both it and its address have arrived.
 
     Either may be late by any delay, so a stream-stream join could never evict a row from executor
-    state, nor spread a key that is logged very often. Both sides wait in Parquet instead.
+    state, nor spread a key that is logged very often. Both sides wait in Parquet instead: the
+    addresses for good, since a key may be logged again, and an entry until it is confirmed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._entries = self._table("entries")
-        self._addresses = self._table("addresses")
-        self.confirmed = self._table("confirmed")
+        self.waiting = self._state("waiting")
+        self._addresses = self._table("addresses", "address_entity_id")
+        self.confirmed = self._table("confirmed", "id")
 
     def transform(self, ledger: DataFrame, addresses: DataFrame) -> DataFrame:
         key = F.col("entity_id").alias("address_entity_id")
@@ -133,14 +141,20 @@ class LedgerConfirmation(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         entries = batch.where("is_entry").select("id", "address_entity_id")
-        addresses = batch.where("NOT is_entry").drop("id", "is_entry")
-        entries, addresses = concurrently(
+        if batch_id:
+            entries = entries.union(self.waiting.batch(batch_id - 1))
+        self._addresses.append(batch_id, batch.where("NOT is_entry").drop("id"))
+        key = "address_entity_id"
+        known = Near(entries, key)(self._addresses.before(batch_id + 1), key)
+        matched = materialize(lookup_join(entries, known, key, "left", spread_by="id"))
+        confirmed = matched.where("NOT is_entry").select(batch.drop("is_entry").columns)
+        waiting = matched.where("is_entry IS NULL").select(entries.columns)
+        concurrently(
             self.spark,
-            partial(self._entries.append, batch_id, entries),
-            partial(self._addresses.append, batch_id, addresses),
+            partial(self.confirmed.append, batch_id, confirmed),
+            partial(self.waiting.write, batch_id, 1, waiting),
         )
-        confirm = partial(lookup_join, on="address_entity_id", spread_by="id")
-        confirmed = confirm(entries, self._addresses.before(batch_id + 1))
-        if (waiting := self._entries.before(batch_id)) is not None:
-            confirmed = confirmed.union(confirm(waiting, addresses))
-        self.confirmed.append(batch_id, confirmed.select(batch.drop("is_entry").columns))
+
+
+def _summed_requests(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("entity_id").agg(F.sum("requests").alias("requests"))

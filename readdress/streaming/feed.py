@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from readdress.concurrency import concurrently
 from readdress.functions import any_of, null_if_missing, parse_id
-from readdress.operators.dedupe import first_per_key
+from readdress.operators.dedupe import first_per_key, last_per_key
 from readdress.operators.feed import (
     BAD_KEY,
     UNKNOWN_CUSTOMER,
@@ -19,7 +19,7 @@ from readdress.operators.feed import (
 )
 from readdress.operators.membership import flag_listed
 from readdress.schema import PLACE
-from readdress.streaming.batches import StreamJob, UpsertTable
+from readdress.streaming.batches import Near, StreamJob
 
 
 class CustomerExtract(StreamJob):
@@ -28,11 +28,13 @@ class CustomerExtract(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
         self._customers = customers
-        self.exported = self._table("exported")
+        self.exported = self._table("exported", "entity_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        newcomers = self.exported.unseen(batch_id, feed_buyers(batch), "entity_id")
-        self.exported.append(batch_id, lookup_customers(self._customers, newcomers))
+        buyers = feed_buyers(batch)
+        near = Near(buyers, "entity_id")
+        newcomers = self.exported.unseen(batch_id, buyers, near)
+        self.exported.append(batch_id, lookup_customers(near(self._customers), newcomers))
 
 
 class FeedQuarantine(StreamJob):
@@ -41,12 +43,13 @@ class FeedQuarantine(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
         self._customer_ids = customers.select("entity_id")
-        self.passed = self._table("passed")
-        self.quarantined = self._table("quarantined")
+        self.passed = self._table("passed", "src_order")
+        self.quarantined = self._table("quarantined", "src_order")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rows = with_customer_id(batch)
-        rows = flag_listed(rows, "customer_id", self._customer_ids, "known", spread_by="src_order")
+        known = Near(rows, "customer_id")(self._customer_ids)
+        rows = flag_listed(rows, "customer_id", known, "known", spread_by="src_order")
         reason = F.when(F.isnull("customer_id"), BAD_KEY).otherwise(UNKNOWN_CUSTOMER)
         passed = rows.where("known").select(batch.columns)
         diverted = rows.where("NOT known").select(*batch.columns, reason.alias("reason"))
@@ -58,20 +61,24 @@ class FeedQuarantine(StreamJob):
 
 
 class FirstFeedRows(StreamJob):
-    """Keep in ``first_rows`` each buyer's row of lowest ``src_order``, and their row count."""
+    """Keep in ``first_rows`` each buyer's row of lowest ``src_order``, and their row count.
 
-    output_mode = "update"
+    A batch stores only its own first rows and counts, and the table merges them. So no executor
+    keeps any state, however many buyers there are.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.first_rows = UpsertTable(spark, f"{folder}/first_rows", "customer_id", "feed_rows")
-
-    def transform(self, feed: DataFrame) -> DataFrame:
-        rows = clean_feed(feed).drop("country_id").where(F.isnotnull("customer_id"))
-        return first_per_key(rows, "customer_id", "src_order", F.count("*").alias("feed_rows"))
+        self.first_rows = self._table("first_rows", "customer_id", reduce=self._merged)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.first_rows.upsert(batch_id, batch)
+        rows = clean_feed(batch).drop("country_id").where(F.isnotnull("customer_id"))
+        self.first_rows.append(batch_id, self._merged(rows.withColumn("feed_rows", F.lit(1))))
+
+    @staticmethod
+    def _merged(rows: DataFrame) -> DataFrame:
+        firsts = first_per_key(rows, "customer_id", "src_order", F.sum("feed_rows").alias("all_rows"))
+        return firsts.drop("feed_rows").withColumnRenamed("all_rows", "feed_rows")
 
 
 class HourlyQuality(StreamJob):
@@ -81,7 +88,8 @@ class HourlyQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = UpsertTable(spark, f"{folder}/hours", "hour_start", "feed_rows")
+        latest = partial(last_per_key, key="hour_start", order="feed_rows")
+        self.hours = self._table("hours", "hour_start", reduce=latest)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         gaps = (null_if_missing(part).isNull() for part in PLACE)
@@ -98,7 +106,7 @@ class HourlyQuality(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(batch_id, batch)
+        self.hours.append(batch_id, batch)
 
 
 class ExportUpsert(StreamJob):
@@ -106,7 +114,8 @@ class ExportUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lookup = UpsertTable(spark, f"{folder}/lookup", "entity_id", "src_order")
+        latest = partial(last_per_key, key="entity_id", order="src_order")
+        self.lookup = self._table("lookup", "entity_id", reduce=latest)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.lookup.upsert(batch_id, customer_lookup(batch))
+        self.lookup.append(batch_id, customer_lookup(batch))

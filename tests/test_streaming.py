@@ -1,13 +1,16 @@
 """Streaming jobs give the same result whatever the batch boundaries, crashes and replays."""
 
+import os
 from datetime import datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from readdress.operators.dedupe import last_per_key
 from readdress.schema import DEFAULTS, LEDGER_SCHEMA
-from readdress.streaming.batches import BatchTable, UpsertTable
+from readdress.sources import scratch
+from readdress.streaming.batches import BatchTable, Segments
 from readdress.streaming.changes import ContinuousMigration, LedgerConfirmation, PurgeRequests
 from readdress.streaming.feed import (
     CustomerExtract,
@@ -108,8 +111,9 @@ def test_either_side_of_a_confirmation_may_come_first(spark, run_with_crash, add
         (frame(spark, LEDGER_SCHEMA, [(1, 10), (2, 14)]), addresses.where("entity_id < 12")),
         (frame(spark, LEDGER_SCHEMA, [(3, 10), (4, 99)]), addresses.where("entity_id >= 12")),
     ]
-    confirmed = run_with_crash(LedgerConfirmation, deliveries).confirmed.read()
-    assert rows(confirmed, "id", "parent_id") == [(1, 1), (2, 4), (3, 1)]
+    job = run_with_crash(LedgerConfirmation, deliveries)
+    assert rows(job.confirmed.read(), "id", "parent_id") == [(1, 1), (2, 4), (3, 1)]
+    assert rows(job.waiting.batch(1)) == [(4, 99)]
 
 
 def test_a_purged_row_is_saved_whole_and_once(spark, run_with_crash, customers, addresses):
@@ -122,9 +126,9 @@ def test_a_purged_row_is_saved_whole_and_once(spark, run_with_crash, customers,
 
 
 def test_a_half_written_batch_is_never_read(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path))
+    table = BatchTable(spark, str(tmp_path), "entity_id")
     table.append(0, ids(spark, 1))
-    unfinished = tmp_path / f"{1:010d}" / "0000"
+    unfinished = tmp_path / f"{1:010d}-1" / "0000"
     unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")
     assert keys(table.read()) == [1]
@@ -133,8 +137,35 @@ def test_a_half_written_batch_is_never_read(spark, tmp_path):
 
 
 def test_compaction_bounds_what_a_reader_merges(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "k", "version", compact_every=2)
-    for batch_id, row in enumerate([(1, 5), (2, 1), (1, 3), (2, 2)]):
-        table.upsert(batch_id, frame(spark, "k int, version int", [row]))
+    table = BatchTable(spark, str(tmp_path), "k", partial(last_per_key, key="k", order="version"))
+    for batch_id, row in enumerate([(1, 5), (2, 1), (1, 3), (2, 2), (1, 4)]):
+        table.append(batch_id, frame(spark, "k int, version int", [row]))
     assert rows(table.read()) == [(1, 5), (2, 2)]
-    assert {int(uri.split("/")[-3]) for uri in table.read().inputFiles()} == {2, 3}
+    segments = {uri.split("/")[-3] for uri in table.read().inputFiles()}
+    assert segments == {f"{0:010d}-4", f"{4:010d}-1"}
+
+
+def test_a_late_batch_reads_few_paths_and_leaves_no_working_table(
+    spark, tmp_path, monkeypatch, feed, addresses
+):
+    scans, scan = [], Segments.scan
+    monkeypatch.setattr(Segments, "scan", lambda *given: scans.append(given[1:]) or scan(*given))
+    names = ("'Ana' AS firstname", "'Paz' AS lastname", "'011' AS phone_number")
+    customers = spark.range(0, 40, 1, 1).selectExpr("id AS entity_id", *names)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).csv(str(inbox))
+    working_tables = partial(scratch.glob, spark, scratch.shared_root(spark), "readdress/stage-*")
+    before = set(working_tables())
+
+    for batches in (range(19), range(19, 40)):
+        for n in batches:
+            (inbox / f"{n}.csv").write_text(f"{2 * n},{n},first\n{2 * n + 1},{n // 2},again\n")
+            os.utime(inbox / f"{n}.csv", (n, n))
+        job = ContinuousMigration(spark, str(tmp_path / "job"), customers, addresses)
+        job.start(stream).awaitTermination()
+
+    inserted = rows(job.new_addresses.read(), "ledger_id", "entity_id", "parent_id", "street")
+    assert inserted == [(n + 1, 16 + n, n, "first") for n in range(40)]
+    assert max(map(len, scans)) <= 7
+    assert set(working_tables()) <= before
