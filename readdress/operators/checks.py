@@ -5,7 +5,7 @@ A check is a one-row DataFrame: the figures it measured, then ``plain_verdict``
 The strict one closes that test's blind spot, and is the one that decides whether to publish.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from readdress.functions import any_of, differs, null_cells, row_hash, total, ve
 from readdress.operators.changes import ledger_keys, select_rows
 from readdress.operators.checksums import compare_buckets
 from readdress.operators.counts import left_join_backup, row_count, scope_holdings
+from readdress.operators.diff import pair_rows
 from readdress.operators.membership import filter_scope, flag_each_listed, not_in
 from readdress.operators.stacking import labelled
 from readdress.schema import DEFAULTS
@@ -21,45 +22,54 @@ from readdress.schema import DEFAULTS
 VERDICTS = ("plain_verdict", "strict_verdict")
 
 
+def content_totals(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: a table's number of ``rows``, and the sum of their ``hashes``."""
+    return [F.count("*").alias("rows"), total(row_hash(columns).cast("decimal(20,0)")).alias("hashes")]
+
+
 def counts_match(current: DataFrame, backup: DataFrame) -> DataFrame:
     """Plain: the row counts agree. Strict: so do the sums of the rows' hashes.
 
     This scans both tables once and shuffles nothing; ``rows_match`` compares key by key.
     """
-    hashed = row_hash(current.columns).cast("decimal(20,0)").alias("hash")
-    sides = current.select(hashed, F.lit(True).alias("live")).union(
-        backup.select(hashed, F.lit(False))
-    )
-    live = F.col("live")
-    figures = sides.agg(
-        F.count_if(live).alias("live_rows"),
-        F.count_if(~live).alias("backup_rows"),
-        (total("hash", live) == total("hash", ~live)).alias("same_hash"),
+    live = current.agg(F.struct(*content_totals(current.columns))).scalar()
+    return totals_match(live, backup.select(current.columns))
+
+
+def totals_match(live: Column, backup: DataFrame) -> DataFrame:
+    """``counts_match`` where the struct ``live`` already has the source's ``content_totals``."""
+    figures = backup.agg(*content_totals(backup.columns)).withColumn("live", live)
+    same_count = F.col("live.rows") == F.col("rows")
+    return _judged(figures, same_count, same_count & (F.col("live.hashes") == F.col("hashes"))).select(
+        F.col("live.rows").alias("live_rows"), F.col("rows").alias("backup_rows"), *VERDICTS
     )
-    same_count = F.col("live_rows") == F.col("backup_rows")
-    return _judged(figures, same_count, same_count & F.col("same_hash")).drop("same_hash")
 
 
 def rows_match(current: DataFrame, backup: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Plain: the row counts agree. Strict: every key has the same row on both sides.
+    """Plain: the row counts agree. Strict: every row comes equally often on both sides.
 
     Rows are compared by a 64-bit hash of all their cells, so only keys and hashes are shuffled.
     ``only`` lists the keys of ``current`` that the backup is meant to hold, if not all.
     """
-    hashed = row_hash(current.columns)
-    live = current.select("entity_id", hashed.alias("live"))
-    saved = backup.select(
-        "entity_id", hashed.alias("saved"), null_cells(backup.columns).alias("null_cells")
+    hashed = row_hash(current.columns).alias("hash")
+    live = current.select("entity_id", hashed, F.lit(True).alias("live"), F.lit(0).alias("nulls"))
+    saved = backup.select("entity_id", hashed, F.lit(False), null_cells(backup.columns))
+    per_row = (
+        (live if only is None else select_rows(live, only))
+        .union(saved)
+        .groupBy("entity_id", "hash")
+        .agg(
+            F.count_if("live").alias("live"),
+            F.count_if(~F.col("live")).alias("saved"),
+            F.sum("nulls").alias("nulls"),
+        )
     )
-    if only is not None:
-        live = select_rows(live, only)
-    unequal = differs("live", "saved")
-    figures = live.join(saved, "entity_id", "full").agg(
-        F.count("live").alias("live_rows"),
-        F.count("saved").alias("backup_rows"),
-        F.max(F.when(F.isnotnull("saved"), F.col("entity_id"))).alias("backup_max_key"),
-        total("null_cells").alias("backup_null_values"),
-        total(2 - null_cells(["live", "saved"]), unequal).alias("differing_rows"),
+    figures = per_row.agg(
+        total("live").alias("live_rows"),
+        total("saved").alias("backup_rows"),
+        F.max(F.when(F.col("saved") > 0, F.col("entity_id"))).alias("backup_max_key"),
+        total("nulls").alias("backup_null_values"),
+        total(F.abs(F.col("live") - F.col("saved"))).alias("differing_rows"),
     )
     same_count = F.col("live_rows") == F.col("backup_rows")
     return _judged(figures, same_count, F.col("differing_rows") == 0)
@@ -145,6 +155,53 @@ def addresses_restored(addresses: DataFrame, backup: DataFrame, scope: DataFrame
     return _judged(figures, F.col("plain_violations") == 0, F.col("strict_violations") == 0)
 
 
+def restore_outlook(addresses: DataFrame, backup: DataFrame, scope: DataFrame) -> DataFrame:
+    """``addresses_restored`` for three values of ``state``, from one scan of each table.
+
+    The table is judged as it is (``before``), with the scope's missing addresses put back
+    (``after``), and wholly ``replaced`` by its backup.
+    """
+    sides = pair_rows(addresses.select("entity_id", "parent_id"), backup).selectExpr(
+        "stack(2, live.parent_id, 1, 0, 0, saved.parent_id, 0, 1, int(live IS NULL))"
+        " AS (entity_id, live, saved, missing)"
+    )
+    owners = sides.groupBy("entity_id").agg(*(F.sum(n).alias(n) for n in sides.columns[1:]))
+    live, saved = F.col("live"), F.col("saved")
+    states = {"before": live, "after": live + F.col("missing"), "replaced": saved}
+    rows = (
+        F.struct(
+            F.lit(state).alias("state"),
+            F.count_if((owned > 0) & (saved == 0)).alias("plain_violations"),
+            F.count_if(owned != saved).alias("strict_violations"),
+        )
+        for state, owned in states.items()
+    )
+    figures = filter_scope(owners, "entity_id", scope).agg(F.array(*rows).alias("states"))
+    passed = (F.col(f"{mode}_violations") == 0 for mode in ("plain", "strict"))
+    return _judged(figures.select(F.inline("states")), *passed)
+
+
+def none_found(violations: DataFrame) -> DataFrame:
+    """Both verdicts: there are no ``violations``."""
+    passed = F.col("violations") == 0
+    return _judged(row_count(violations).toDF("violations"), passed, passed)
+
+
+def row_count_changed(after: DataFrame, before: DataFrame, by: int | Column = 0) -> DataFrame:
+    """Both verdicts: the table has ``by`` more rows than it had."""
+    growth = (F.col("row_count") - row_count(before).scalar()).alias("growth")
+    figures = row_count(after).select(growth, F.lit(by).alias("expected_growth"))
+    passed = F.col("growth") == F.col("expected_growth")
+    return _judged(figures, passed, passed)
+
+
+def defaults_applied(customers: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Both verdicts: each customer that ``defaults`` has a row for has those defaults."""
+    wanted = defaults.select("entity_id", F.struct(*DEFAULTS).alias("wanted"))
+    listed = customers.select("entity_id", *DEFAULTS).join(wanted, "entity_id")
+    return none_found(listed.where(differs(F.struct(*DEFAULTS), "wanted")))
+
+
 def check_report(checks: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: ``check_name``, both verdicts and a map of its ``figures``."""
 

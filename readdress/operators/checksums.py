@@ -1,17 +1,21 @@
 """Ordered concatenations and their digests, built per range of keys so that none grows large."""
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from readdress.functions import bucket_of, differs
-from readdress.operators.diff import pair_rows
+from readdress.functions import bucket_of
+from readdress.operators.stacking import labelled
 
 BUCKET_SIZE = 1000
 
+# Digests are merged 2^14 neighbours at a time. After three levels 64-bit keys leave fewer than that.
+TREE_BITS, TREE_LEVELS = 14, 3
+
 
 def ordered_concat(
     df: DataFrame, cols: Sequence[str], key: str, bucket_size: int = BUCKET_SIZE
@@ -28,31 +32,44 @@ def ordered_concat(
 def table_checksum(
     df: DataFrame, key: str, cols: Sequence[str], bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
-    """One row with ``checksum``: the MD5 of the buckets' MD5s, in order; null if there are none.
+    """One row with ``checksum``: the root of a tree of MD5s over the buckets; null without any.
 
-    Buckets are digested in parallel. MD5 cannot be split, so one task then streams the digests,
-    32 characters per bucket, in constant memory. To learn only whether two checksums are equal,
-    use ``compare_buckets``, which has no such step.
+    A node is the MD5 of its children's digests in order, separated by commas. The fan-in is fixed,
+    so no task ever gathers more than a few thousand digests.
     """
+    texts = ordered_concat(df, cols, key, bucket_size)
+    nodes = texts.select("bucket", F.md5("text").alias("checksum"))
+    merged = F.md5(_concatenation(["checksum"], "bucket")).alias("checksum")
+    for _ in range(TREE_LEVELS):
+        parents = nodes.groupBy(F.shiftright("bucket", TREE_BITS)).agg(merged)
+        nodes = parents.toDF("bucket", "checksum")
+    return nodes.agg(merged)
 
-    def digest_of_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        md5, separator = hashlib.md5(usedforsecurity=False), ""
-        for batch in batches:
-            if batch.num_rows:
-                md5.update((separator + ",".join(batch["digest"].to_pylist())).encode())
-                separator = ","
-        if separator:
-            yield pa.record_batch({"checksum": [md5.hexdigest()]})
 
-    return (
-        ordered_concat(df, cols, key, bucket_size)
-        .where(F.isnotnull("text"))
-        .select("bucket", F.md5("text").alias("digest"))
-        .repartition(1)
-        .sortWithinPartitions("bucket")
-        .mapInArrow(digest_of_digests, "checksum string")
-        .agg(F.max("checksum").alias("checksum"))
+def digest_buckets(
+    tables: Mapping[str, DataFrame], key: str, cols: Sequence[str], bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
+    """Per ``bucket``, each table's ``<name>_text`` and ``<name>_differing``, with one shuffle.
+
+    The latter counts the keys whose rows are not exactly those of the first table. The tables are
+    stacked, not joined, so a repeated row shows in its own table's text and in no other.
+    """
+    first, *_ = tables
+    rows = (
+        labelled("side", {name: table.select(key, *cols) for name, table in tables.items()})
+        .withColumn("bucket", bucket_of(key, bucket_size))
+        .repartition("bucket")
+        .groupBy("bucket", key, *cols)
+        .agg(*(F.count_if(F.col("side") == name).cast("int").alias(f"n_{name}") for name in tables))
+        .withColumn("row", F.concat(*(F.col(name).cast("string") for name in cols)))
     )
+    figures = []
+    for name in tables:
+        repeated = f"nullif(array_join(array_repeat(row, n_{name}), ','), '')"
+        figures.append(f"listagg({repeated}, ',') WITHIN GROUP (ORDER BY `{key}`, row) {name}_text")
+        uneven = f"collect_set(if(n_{name} != n_{first}, `{key}`, NULL))"
+        figures.append(f"bigint(size({uneven})) AS {name}_differing")
+    return rows.groupBy("bucket").agg(*map(F.expr, figures))
 
 
 def compare_buckets(
@@ -63,18 +80,46 @@ def compare_buckets(
     bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Per bucket: the live text, both sides' digests and the exact number of differing rows."""
-    texts = {
-        side: _concatenation([f"{side}.`{c}`" for c in cols], key) for side in ("live", "saved")
-    }
+    return digest_buckets({"live": current, "backup": backup}, key, cols, bucket_size).select(
+        "bucket",
+        "live_text",
+        F.md5("live_text").alias("live_checksum"),
+        F.md5("backup_text").alias("backup_checksum"),
+        F.col("backup_differing").alias("differing_rows"),
+    )
+
+
+def flat_checksums(tables: Mapping[str, DataFrame], key: str, cols: Sequence[str]) -> DataFrame:
+    """One row with, for each table, one MD5 over all its buckets' MD5s and its differing keys.
+
+    The columns are ``<name>_checksum``, null without any text, and ``<name>_differing``. MD5 cannot
+    be split, so one task streams the digests in constant memory. Use this only where that very
+    value is wanted; ``table_checksum`` and ``compare_buckets`` have no such step.
+    """
+    names = list(tables)
+    kinds = {"checksum": pa.string(), "differing": pa.int64()}
+    schema = pa.schema({f"{name}_{what}": kind for name in names for what, kind in kinds.items()})
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        md5s, row = {}, {f"{name}_differing": 0 for name in names}
+        for batch in batches:
+            for name in names:
+                row[f"{name}_differing"] += sum(batch[f"{name}_differing"].to_pylist())
+                if digests := ",".join(batch[name].drop_null().to_pylist()).encode():
+                    if name in md5s:
+                        md5s[name].update(b"," + digests)
+                    else:
+                        md5s[name] = hashlib.md5(digests, usedforsecurity=False)
+        row |= {f"{name}_checksum": md5.hexdigest() for name, md5 in md5s.items()}
+        yield pa.RecordBatch.from_pylist([row], schema)
+
     return (
-        pair_rows(current.select(key, *cols), backup, key)
-        .groupBy(bucket_of(key, bucket_size).alias("bucket"))
-        .agg(
-            texts["live"].alias("live_text"),
-            F.md5(texts["live"]).alias("live_checksum"),
-            F.md5(texts["saved"]).alias("backup_checksum"),
-            F.count_if(differs("live", "saved")).alias("differing_rows"),
-        )
+        digest_buckets(tables, key, cols)
+        .withColumns({name: F.md5(f"{name}_text") for name in names})
+        .drop(*(f"{name}_text" for name in names))
+        .repartition(1)
+        .sortWithinPartitions("bucket")
+        .mapInArrow(fold, from_arrow_schema(schema))
     )
 
 

@@ -1,9 +1,19 @@
 """Snapshots of the tables, verified against their sources before anything relies on them."""
 
-from pyspark.sql import DataFrame
+from functools import partial
 
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from readdress.concurrency import concurrently
 from readdress.operators.changes import keys_in_scope
-from readdress.operators.checks import checksums_match, counts_match, rows_match
+from readdress.operators.checks import (
+    checksums_match,
+    content_totals,
+    counts_match,
+    rows_match,
+    totals_match,
+)
 from readdress.operators.membership import filter_scope
 from readdress.plans.publishing import require_checks
 from readdress.schema import ADDRESSES, CUSTOMERS, SAVED_ADDRESSES, SAVED_CUSTOMERS, SNAPSHOT_OF
@@ -14,9 +24,8 @@ SNAPSHOT_CHECKS = "snapshot_checks"
 
 def take_snapshots(run: Run, *tables: str) -> None:
     """Snapshot the run's input ``tables``; fail unless counts and content hashes match."""
-    copies = run.store_all({SNAPSHOT_OF[table]: run.input(table) for table in tables})
-    checks = {table: counts_match(run.input(table), copy) for table, copy in zip(tables, copies)}
-    require_checks(run, checks, SNAPSHOT_CHECKS)
+    checks = concurrently(run.spark, *(partial(_snapshot, run, table) for table in tables))
+    require_checks(run, dict(zip(tables, checks)), SNAPSHOT_CHECKS)
 
 
 def back_up(database: Database, run_id: str, scope: DataFrame | None = None) -> Run:
@@ -39,3 +48,13 @@ def back_up(database: Database, run_id: str, scope: DataFrame | None = None) ->
     require_checks(run, checks, SNAPSHOT_CHECKS)
     run.finish()
     return run
+
+
+def _snapshot(run: Run, table: str) -> DataFrame:
+    """Store one snapshot and return its check. The source is totalled while it is being copied."""
+    source, name = run.input(table), SNAPSHOT_OF[table]
+    if run.has(name):
+        return counts_match(source, run.table(name))
+    seen = Observation()
+    copy = run.store(name, source.observe(seen, *content_totals(source.columns)))
+    return totals_match(F.struct(*(F.lit(v).alias(k) for k, v in seen.get.items())), copy)

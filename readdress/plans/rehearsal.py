@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readdress.operators.checks import labelled, rows_match
+from readdress.operators.checks import rows_match
 from readdress.operators.counts import row_count
 from readdress.operators.diff import diff_rows, pair_rows
 from readdress.operators.stacking import labelled

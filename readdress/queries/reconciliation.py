@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from readdress.functions import verdict
 from readdress.operators import audits, checks, diff
-from readdress.operators.changes import own_billing_addresses, restore_purged
-from readdress.operators.checksums import compare_buckets, table_checksum
-from readdress.operators.counts import row_count, scope_holdings
+from readdress.operators.changes import own_billing_addresses
+from readdress.operators.checksums import compare_buckets, flat_checksums
+from readdress.operators.counts import scope_holdings
 from readdress.operators.stacking import labelled
 from readdress.plans import verification
 from readdress.plans.publishing import CHECKS
@@ -90,21 +90,20 @@ def checksums_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare the live defaults with the backup's and a fresh copy's, by checksum and exactly."""
     customers, backup = read_tables(spark, sf_dir, CUSTOMERS, SAVED_CUSTOMERS)
     fresh = write_table(customers, new_folder(spark, SAVED_CUSTOMERS))
-    defaults = customers.select("entity_id", *DEFAULTS)
-
-    def compared(snapshot: DataFrame) -> DataFrame:
-        differing = row_count(diff.diff_rows(defaults, snapshot)).scalar()
-        return table_checksum(snapshot, "entity_id", DEFAULTS).withColumn("differing", differing)
-
-    snapshots = labelled("snapshot", {"backup": compared(backup), "fresh": compared(fresh)})
-    live = table_checksum(customers, "entity_id", DEFAULTS).scalar()
-    return snapshots.withColumn("live_checksum", live).select(
+    tables = {"live": customers, "backup": backup, "fresh": fresh}
+    snapshots = flat_checksums(tables, "entity_id", DEFAULTS).selectExpr(
+        "live_checksum",
+        """stack(2,
+            'backup', backup_checksum, backup_differing, 'fresh', fresh_checksum, fresh_differing
+        ) AS (snapshot, snapshot_checksum, differing_customers)""",
+    )
+    return snapshots.select(
         "snapshot",
         "live_checksum",
-        F.col("checksum").alias("snapshot_checksum"),
-        verdict(F.col("live_checksum") == F.col("checksum")).alias("checksums_match"),
-        F.col("differing").alias("differing_customers"),
-        verdict(F.col("differing") == 0).alias("strict_match"),
+        "snapshot_checksum",
+        verdict(F.col("live_checksum") == F.col("snapshot_checksum")).alias("checksums_match"),
+        "differing_customers",
+        verdict(F.col("differing_customers") == 0).alias("strict_match"),
     )
 
 
@@ -212,11 +211,8 @@ GROUP BY s.entity_id HAVING address_count <> 1
 
 def addresses_restored(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the scope has its saved addresses: now, after a restore, and in the backup itself."""
-    addresses, backup, scope = read_tables(spark, sf_dir, ADDRESSES, SAVED_ADDRESSES, SCOPE)
-    live, saved = (table.select("entity_id", "parent_id") for table in (addresses, backup))
-    states = {"before": live, "after": restore_purged(live, saved, scope), "replaced": saved}
-    judged = {state: checks.addresses_restored(df, saved, scope) for state, df in states.items()}
-    return labelled("state", judged).withColumnRenamed("plain_verdict", "addresses_restored")
+    outlook = checks.restore_outlook(*read_tables(spark, sf_dir, ADDRESSES, SAVED_ADDRESSES, SCOPE))
+    return outlook.withColumnRenamed("plain_verdict", "addresses_restored")
 
 
 def _violations_sql(state: str, table: str) -> str:

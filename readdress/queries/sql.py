@@ -78,10 +78,13 @@ def bucket_texts(customers: str, size: int) -> str:
     FROM {customers} GROUP BY bucket"""
 
 
-def checksum(customers: str) -> str:
-    """A query for the checksum of the customers' defaults."""
-    digests = "string_agg(md5(text), ',' ORDER BY bucket)"
-    return f"SELECT md5({digests}) AS checksum FROM ({bucket_texts(customers, 1000)})"
+def checksum(customers: str, levels: int = 0, fan_in: int = 1) -> str:
+    """A query for the checksum of the customers' defaults, with so many levels below its root."""
+    digests, nodes = "string_agg(md5(text), ',' ORDER BY bucket)", bucket_texts(customers, 1000)
+    for _ in range(levels):
+        parents = f"SELECT {bucket('bucket', fan_in)}, {digests} FROM ({nodes}) GROUP BY 1"
+        nodes = f"FROM ({parents}) AS level(bucket, text)"
+    return f"SELECT md5({digests}) AS checksum FROM ({nodes})"
 
 
 HIGHEST_KEY = "(SELECT coalesce(max(entity_id), 0) FROM customer_address_entity)"

@@ -270,11 +270,13 @@ FROM (SELECT left_value - right_value AS growth, (SELECT count(*) FROM {LEDGER})
 
 def cardinality_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The owners, in scope or not, with more than one address."""
-    return counts.cardinality_violations(read_table(spark, sf_dir, ADDRESSES), "parent_id")
+    owned = read_table(spark, sf_dir, ADDRESSES).dropna(subset="parent_id")
+    return counts.cardinality_violations(owned, "parent_id")
 
 
 CARDINALITY_VIOLATIONS_SQL = """
-SELECT parent_id, count(*) AS row_count FROM customer_address_entity GROUP BY 1 HAVING row_count > 1
+SELECT parent_id, count(*) AS row_count FROM customer_address_entity
+WHERE parent_id IS NOT NULL GROUP BY 1 HAVING row_count > 1
 """
 
 
@@ -325,12 +327,12 @@ GROUP BY parent_id
 
 def group_count_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The owners for whom the two counts of that pairing differ."""
-    paired = left_join_backup(spark, sf_dir)
+    paired = left_join_backup(spark, sf_dir).dropna(subset="parent_id")
     return counts.group_count_mismatches(paired, "paired_live", "paired_saved")
 
 
 GROUP_COUNT_MISMATCHES_SQL = f"""
-SELECT * FROM ({LEFT_JOIN_BACKUP_SQL}) WHERE paired_live <> paired_saved
+SELECT * FROM ({LEFT_JOIN_BACKUP_SQL}) WHERE parent_id IS NOT NULL AND paired_live <> paired_saved
 """
 
 
@@ -343,11 +345,11 @@ ORDERED_CONCAT_SQL = sql.bucket_texts(CUSTOMERS, 1000)
 
 
 def table_checksum(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The checksum of all customers' defaults."""
+    """The checksum of all customers' defaults, as the root of a tree of digests."""
     return checksums.table_checksum(read_table(spark, sf_dir, CUSTOMERS), "entity_id", DEFAULTS)
 
 
-TABLE_CHECKSUM_SQL = sql.checksum(CUSTOMERS)
+TABLE_CHECKSUM_SQL = sql.checksum(CUSTOMERS, checksums.TREE_LEVELS, 2**checksums.TREE_BITS)
 
 
 def id_list(spark: SparkSession, sf_dir: str) -> DataFrame:

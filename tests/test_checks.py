@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from readdress.operators import checks
-from readdress.operators.checksums import id_list, table_checksum
+from readdress.operators.checksums import flat_checksums, id_list, table_checksum
 from readdress.operators.counts import left_join_backup
-from readdress.schema import DEFAULTS
+from readdress.queries import steps
+from readdress.schema import ADDRESSES, DEFAULTS, SAVED_ADDRESSES
+from tests import made_up
 from tests.support import bag, frame, ids, rows
 
 OWNED = "entity_id bigint, parent_id bigint"
@@ -30,6 +32,8 @@ def verdicts(check):
         ([(1, 1, 23)], [(2, 1, 23)], BLIND),
         ([(1, 7, 7), (2, None, 5)], [(1, 7, 7), (2, None, 6)], BLIND),
         ([(1, 1, 23)], [(1, 1, 24)], FAILS),
+        ([(1, 1, 23)], [(1, 1, 23), (1, 1, 23)], FAILS),
+        ([(1, 7, 7), (2, None, 5)], [(1, 7, 7), (2, None, 5), (2, None, 5)], BLIND),
         ([], [], ("False", "True")),
     ],
 )
@@ -41,7 +45,13 @@ def test_checksums(spark, live, saved, expected):
 @pytest.mark.parametrize("check", [checks.counts_match, checks.rows_match])
 @pytest.mark.parametrize(
     ("saved", "expected"),
-    [([(2, None), (1, 5)], PASSES), ([(1, None), (2, 5)], BLIND), ([(1, 5)], FAILS)],
+    [
+        ([(2, None), (1, 5)], PASSES),
+        ([(1, None), (2, 5)], BLIND),
+        ([(1, 5), (1, 5)], BLIND),
+        ([(1, 5)], FAILS),
+        ([(1, 5), (1, 5), (2, None)], FAILS),
+    ],
 )
 def test_counts(spark, check, saved, expected):
     live = frame(spark, OWNED, [(1, 5), (2, None)])
@@ -93,7 +103,18 @@ def test_the_checksum_covers_any_number_of_buckets_in_order(shuffling):
         "id * 1000 AS entity_id", "id AS default_billing", "7 AS default_shipping"
     )
     expected = md5(",".join(md5(f"{bucket}7") for bucket in buckets))
-    assert rows(table_checksum(sparse, "entity_id", DEFAULTS)) == [(expected,)]
+    assert rows(flat_checksums({"live": sparse}, "entity_id", DEFAULTS)) == [(expected, 0)]
+
+    halves = (range(buckets.start, 0), range(buckets.stop))
+    nodes = (md5(md5(md5(",".join(md5(f"{bucket}7") for bucket in half)))) for half in halves)
+    assert rows(table_checksum(sparse, "entity_id", DEFAULTS)) == [(md5(",".join(nodes)),)]
+
+
+def test_addresses_without_an_owner_do_not_make_null_an_owner(spark, tmp_path):
+    live = [{"entity_id": key, "parent_id": owner} for key, owner in enumerate([None, None, 1, 1])]
+    folder = made_up.write(tmp_path, {ADDRESSES: live, SAVED_ADDRESSES: live[:1]})
+    assert rows(steps.cardinality_violations(spark, folder)) == [(1, 2)]
+    assert rows(steps.group_count_mismatches(spark, folder)) == [(1, 2, 0, 2, 0)]
 
 
 def test_id_lists_are_numeric_complete_and_keep_repeats(spark):
