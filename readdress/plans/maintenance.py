@@ -1,18 +1,21 @@
 """Smaller changes that tidy up between runs.
 
 Each job first stores the list of its ``changes``, derives the next tables from that list, and
-publishes them together. Repeating any of them changes nothing more.
+publishes them together if they pass its checks. Repeating any of them changes nothing more.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readdress.operators import audits, changes, diff, duplicates
+from readdress.operators import audits, changes, checks, diff, duplicates
+from readdress.operators.counts import row_count
 from readdress.operators.feed import accepted_rows, number_addresses
+from readdress.operators.membership import flag_each_listed
 from readdress.plans.migration import NEW_ADDRESSES
-from readdress.schema import ADDRESSES, CUSTOMERS, DEFAULT_COUNTRY, LEDGER
+from readdress.plans.publishing import publish_if_valid
+from readdress.schema import ADDRESSES, CUSTOMERS, DEFAULT_COUNTRY, DEFAULTS, LEDGER
 from readdress.sources.catalog import Database, Run
 
 CHANGES = "changes"
@@ -24,8 +27,8 @@ def apply_ledger(database: Database, run_id: str, ledger: DataFrame) -> Run:
     customers, addresses = run.inputs(CUSTOMERS, ADDRESSES)
     latest = run.store(CHANGES, changes.latest_logged_addresses(addresses, ledger))
     run.store(CUSTOMERS, changes.repoint_defaults(customers, latest))
-    run.publish()
-    return run
+    applied = checks.defaults_applied(run.table(CUSTOMERS), changes.defaults_of(latest))
+    return _publish(run, defaults_applied=applied)
 
 
 def upsert_feed(
@@ -50,8 +53,13 @@ def upsert_feed(
             CHANGES: merged,
         }
     )
-    run.publish()
-    return run
+    stored = run.table(CHANGES)
+    return _publish(
+        run,
+        growth=row_count(new).scalar(),
+        defaults_applied=checks.defaults_applied(run.table(CUSTOMERS), changes.defaults_of(stored)),
+        defaults_exist=checks.none_found(changes.delete_rows(stored, run.table(ADDRESSES))),
+    )
 
 
 def merge_duplicates(database: Database, run_id: str) -> Run:
@@ -65,8 +73,15 @@ def merge_duplicates(database: Database, run_id: str) -> Run:
             CUSTOMERS: partial(duplicates.move_defaults, customers, removed),
         }
     )
-    run.publish()
-    return run
+    flags = {default: f"{default}_removed" for default in DEFAULTS}
+    stranded = flag_each_listed(run.table(CUSTOMERS), flags, removed.select("entity_id"))
+    survivors = removed.select(F.col("survivor_id").alias("entity_id")).distinct()
+    return _publish(
+        run,
+        growth=-row_count(removed).scalar(),
+        defaults_moved=checks.none_found(stranded.where(" OR ".join(flags.values()))),
+        survivors_exist=checks.none_found(changes.delete_rows(survivors, run.table(ADDRESSES))),
+    )
 
 
 def reset_scope(database: Database, run_id: str, saved: DataFrame, scope: DataFrame) -> Run:
@@ -74,9 +89,13 @@ def reset_scope(database: Database, run_id: str, saved: DataFrame, scope: DataFr
     run = Run.start(database, run_id, "scope_reset")
     addresses = run.input(ADDRESSES)
     plan = run.store(CHANGES, diff.plan_reset(addresses, saved, scope))
-    run.store(ADDRESSES, diff.apply_reset(addresses, plan))
-    run.publish()
-    return run
+    reset = run.store(ADDRESSES, diff.apply_reset(addresses, plan))
+    written = plan.where(F.col("action") != "delete").select(addresses.columns)
+    return _publish(
+        run,
+        growth=plan.selectExpr("count_if(action = 'insert') - count_if(action = 'delete')").scalar(),
+        plan_applied=checks.rows_match(reset, written, only=plan),
+    )
 
 
 def repair_defaults(database: Database, run_id: str) -> Run:
@@ -84,6 +103,14 @@ def repair_defaults(database: Database, run_id: str) -> Run:
     run = Run.start(database, run_id, "default_repair")
     customers, addresses = run.inputs(CUSTOMERS, ADDRESSES)
     repairs = run.store(CHANGES, audits.default_repairs(customers, addresses))
-    run.store(CUSTOMERS, changes.set_defaults(customers, repairs))
-    run.publish()
+    repaired = run.store(CUSTOMERS, changes.set_defaults(customers, repairs))
+    return _publish(run, defaults_applied=checks.defaults_applied(repaired, repairs))
+
+
+def _publish(run: Run, growth: int | Column = 0, **verdicts: DataFrame) -> Run:
+    """Publish if the job's checks pass, no customer came or went, and addresses grew as planned."""
+    for table, change in {CUSTOMERS: 0, ADDRESSES: growth}.items():
+        if run.has(table):
+            verdicts[table] = checks.row_count_changed(run.table(table), run.input(table), change)
+    publish_if_valid(run, verdicts)
     return run

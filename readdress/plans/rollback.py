@@ -10,13 +10,16 @@ from readdress.errors import RunConflict
 from readdress.operators import changes, checks
 from readdress.operators.keys import next_id
 from readdress.plans import backlog, migration, purge
-from readdress.plans.publishing import publish_if_valid
+from readdress.plans.publishing import publish_if_valid, record_checks
 from readdress.schema import ADDRESSES, CUSTOMERS, LEDGER, SAVED_ADDRESSES, SAVED_CUSTOMERS, SCOPE
 from readdress.sources.catalog import Database, Run
 
 MIGRATION_JOB = "migration_rollback"
 PURGE_JOB = "purge_rollback"
 
+_SCOPED_JOBS = (migration.JOB, backlog.JOB, purge.JOB)
+
+FIRST_CHECKS = "first_checks"
 RESTORED = "restored_addresses"
 NEXT_KEY = "next_address_key"
 
@@ -35,12 +38,16 @@ def rollback_migration(
     """Bring back the scope's saved defaults and delete the ledger's addresses.
 
     With ``restore_deleted`` the scope's missing addresses are put back first, which undoes a purge
-    or a replacing migration in the same publication. With ``enforce`` a failed check stops it.
+    or a replacing migration in the same publication. That step's own verdict is recorded in
+    ``first_checks``. With ``enforce`` a failed check of the final tables stops the publication.
     """
     run = Run.start(database, run_id, MIGRATION_JOB)
     customers, addresses = run.inputs(CUSTOMERS, ADDRESSES)
     if restore_deleted:
-        addresses = changes.restore_purged(addresses, saved_addresses, scope)
+        missing = run.store(RESTORED, changes.purged_addresses(addresses, saved_addresses, scope))
+        addresses = addresses.unionByName(missing)
+        put_back = checks.addresses_restored(addresses, saved_addresses, scope)
+        record_checks(run, {"addresses_restored": put_back}, FIRST_CHECKS)
     addresses, customers = run.store_all(
         {
             ADDRESSES: changes.delete_by_ids(addresses, ledger),
@@ -78,10 +85,11 @@ def rollback_purge(
 
 
 def undo(database: Database, run_id: str, undone_id: str, *, enforce: bool = False) -> Run:
-    """Undo the finished run ``undone_id``. Undo later runs before earlier ones.
+    """Undo the finished run ``undone_id``. Later runs that build on it must be undone first.
 
-    A migration or purge is rolled back in the live tables. Any other job is undone by publishing
-    the tables that it started from again, which is refused once something else has changed them.
+    A migration or purge is rolled back in the live tables, which is refused while a later run on
+    the same customers stands. Any other job is undone by publishing the tables that it started from
+    again, which is refused once something else has changed them.
     """
     undone = Run.open(database, undone_id)
     if not undone.finished or undone.new_release == undone.old_release:
@@ -90,6 +98,10 @@ def undo(database: Database, run_id: str, undone_id: str, *, enforce: bool = Fal
     if undone.undone_by:
         raise RunConflict(f"run {undone_id} was already undone by {undone.undone_by}")
 
+    if undone.job in _SCOPED_JOBS:
+        if later := [run.run_id for run in undone.later_runs() if _builds_on(run, undone)]:
+            raise RunConflict(f"undo {', '.join(later)} before {undone_id}")
+
     if undone.job == purge.JOB:
         saved, scope = undone.table(SAVED_ADDRESSES), undone.table(SCOPE)
         run = rollback_purge(database, run_id, saved, scope, enforce=enforce)
@@ -103,3 +115,19 @@ def undo(database: Database, run_id: str, undone_id: str, *, enforce: bool = Fal
         run.finish()
     undone.mark_undone(run)
     return run
+
+
+def _builds_on(later: Run, earlier: Run) -> bool:
+    """Whether undoing ``earlier`` would damage, or be spoiled by, the work of a ``later`` run."""
+    if later.undone_by or later.job in (MIGRATION_JOB, PURGE_JOB):
+        return False
+    if later.job not in _SCOPED_JOBS:
+        return True
+    if earlier.job == purge.JOB and later.job != purge.JOB:
+        # Purged addresses can come back beside new ones, unless those have taken their keys.
+        new, deleted = later.table(migration.NEW_ADDRESSES), earlier.table(purge.DELETED)
+        if not changes.select_rows(deleted, new).isEmpty():
+            return True
+        if not later.settings.get("replace"):
+            return False
+    return not changes.select_rows(later.table(SCOPE), earlier.table(SCOPE)).isEmpty()

@@ -10,16 +10,17 @@ from readdress.concurrency import concurrently
 from readdress.errors import ChecksFailed
 from readdress.operators import audits, changes
 from readdress.operators.counts import row_count, with_address_count
+from readdress.operators.keys import next_unused_id
 from readdress.operators.membership import filter_scope, flag_listed
 from readdress.operators.skew import lookup_join
 from readdress.operators.stacking import labelled
-from readdress.plans import maintenance, purge
+from readdress.plans import maintenance, migration, purge, rollback
 from readdress.plans.publishing import CHECKS
 from readdress.queries import sql
 from readdress.queries.inputs import sandbox
-from readdress.schema import ADDRESSES, CUSTOMERS, DEFAULTS, LEDGER, SAVED_ADDRESSES, SCOPE
+from readdress.schema import ADDRESSES, CUSTOMERS, DEFAULTS, FEED, LEDGER, SAVED_ADDRESSES, SCOPE
 from readdress.sources.catalog import Database, Run
-from readdress.sources.tables import read_table, read_tables
+from readdress.sources.tables import read_table, read_tables, snapshot_table
 
 _RECORD_ONLY = purge.PurgeOptions(require_one_address=False)
 
@@ -46,9 +47,11 @@ WITH {_PURGED} SELECT entity_id, parent_id, street, telephone, is_covered AS cov
 
 
 def resume_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop a purge after its snapshot and deletion list, then restart it. Counts per customer."""
+    """Stop a purge halfway through writing its table, then restart it. Counts per customer."""
     database = sandbox(spark, sf_dir)
-    purge.prepare_purge(database, "purge", _migrated(spark, sf_dir), _RECORD_ONLY)
+    stopped = purge.prepare_purge(database, "purge", _migrated(spark, sf_dir), _RECORD_ONLY)
+    written_so_far = purge.remaining_addresses(stopped).where(F.xxhash64("entity_id") < 0)
+    snapshot_table(written_so_far, stopped.target(ADDRESSES))
 
     run = purge.resume_purge(Database(spark, database.name), "purge")
     counts = with_address_count(run.table(SCOPE), run.table(SAVED_ADDRESSES), "saved_addresses")
@@ -68,6 +71,39 @@ FROM counts
 """
 
 
+def migrate_without_key_reuse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Purge, migrate under keys never used before, then undo the purge. Returns every address."""
+    feed, saved, ledger = read_tables(spark, sf_dir, FEED, SAVED_ADDRESSES, LEDGER)
+    database = sandbox(spark, sf_dir)
+    purging = purge.purge(database, "purge", _migrated(spark, sf_dir), _RECORD_ONLY)
+
+    ever_live = (table.select("entity_id") for table in (purging.table(SAVED_ADDRESSES), saved))
+    start = next_unused_id(*ever_live, changes.ledger_keys(ledger)).first().next_id
+    options = migration.MigrationOptions(on_reject="skip", start=start)
+    migration.migrate(database, "migration", feed, options)
+
+    undone = rollback.undo(database, "restore", purging.run_id)
+    final = undone.table(ADDRESSES).select("entity_id", "parent_id", "street", "telephone")
+    back = undone.table(rollback.RESTORED).select("entity_id", F.lit("restored").alias("origin"))
+    origin = F.coalesce("origin", F.when(F.col("entity_id") >= start, "new").otherwise("kept"))
+    return final.join(back, "entity_id", "left").withColumn("origin", origin)
+
+
+MIGRATE_WITHOUT_KEY_REUSE_SQL = f"""
+WITH {_PURGED}, {sql.MIGRATION},
+used AS (
+    SELECT entity_id FROM customer_address_entity
+    UNION SELECT entity_id FROM backup_customer_address_entity
+    UNION SELECT address_entity_id FROM new_address_ids)
+SELECT entity_id, parent_id, street, telephone,
+       if(entity_id IN (SELECT entity_id FROM purged), 'kept', 'restored') AS origin
+FROM customer_address_entity
+UNION ALL
+SELECT (SELECT coalesce(max(entity_id), 0) FROM used) + ledger_id, parent_id, street, telephone, 'new'
+FROM new
+"""
+
+
 def purge_per_customer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purge by each owner's own two defaults. Returns the deleted addresses."""
     options = purge.PurgeOptions(per_customer=True, keep=DEFAULTS, require_one_address=False)

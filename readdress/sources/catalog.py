@@ -24,7 +24,7 @@ from readdress.concurrency import concurrently
 from readdress.errors import BadInput, ForeignTable, RunConflict
 from readdress.schema import LEDGER, SNAPSHOT_OF
 from readdress.sources.scratch import new_folder
-from readdress.sources.tables import scan_table, snapshot_table
+from readdress.sources.tables import buckets_of, scan_table, snapshot_table
 
 # Words joined by single underscores. Two underscores separate the parts of a table name.
 _NAME = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
@@ -32,6 +32,8 @@ _NAME = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 # What a run keeps only so that it can be undone.
 _UNDO_TABLES = (LEDGER, *SNAPSHOT_OF.values())
 
+_SOURCE_OF = {snapshot: table for table, snapshot in SNAPSHOT_OF.items()}
+
 # How the journal's entries begin for a table that was stored, and for one that was dropped since.
 _TABLE, _DROPPED = "table.", "dropped."
 
@@ -87,6 +89,11 @@ class Database:
         release = self.release()
         return [scan_table(self.spark, release[table]) for table in tables]
 
+    def require_unused(self, run_id: str) -> None:
+        """Raise ``RunConflict`` if a run has claimed ``run_id``."""
+        if Run(self, run_id)._journal.exists():
+            raise RunConflict(f"run id {run_id} was already used in {self.name}")
+
     def switch(self, old: Mapping[str, str], new: Mapping[str, str]) -> None:
         """Replace the release ``old`` by ``new``, unless someone else has published since."""
         if self.release() not in (old, new):
@@ -111,9 +118,8 @@ class Run:
         cls, database: Database, run_id: str, job: str, settings: Mapping[str, Any] | None = None
     ) -> Run:
         """Claim ``run_id`` and pin the current release. A used id is refused."""
+        database.require_unused(run_id)
         run = cls(database, run_id)
-        if run._journal.exists():
-            raise RunConflict(f"run id {run_id} was already used in {database.name}")
         run._entries = {
             "job": job,
             "status": "started",
@@ -182,6 +188,25 @@ class Run:
         """Several inputs, listed side by side."""
         return concurrently(self.spark, *(partial(self.input, table) for table in tables))
 
+    def output(self, table: str) -> DataFrame:
+        """A live table as the run leaves it."""
+        return self.table(table) if self.has(table) else self.input(table)
+
+    def later_runs(self) -> list[Run]:
+        """The runs whose changes the live tables hold on top of this one's.
+
+        A stored table's name tells its run, whose journal tells the table that it was made from.
+        """
+        found: dict[str, Run] = {}
+        for name, table in self.database.release().items():
+            while table != self.new_release[name]:
+                if not table.startswith(f"{self.database.name}.{name}__"):
+                    break
+                run_id = table.split("__")[1]
+                found[run_id] = found.get(run_id) or Run.open(self.database, run_id)
+                table = found[run_id].old_release[name]
+        return list(found.values())
+
     def tables(self) -> dict[str, str]:
         """The tables that the run has completely stored, with their catalog names."""
         entries = self._entries.items()
@@ -203,17 +228,24 @@ class Run:
             raise RunConflict(f"{name} of run {self.run_id} has been cleaned up")
         return self._scan(self.table_name(name))
 
+    def target(self, name: str) -> str:
+        """The catalog name under which this attempt writes the table ``name``."""
+        attempt = self._entries["attempt"]
+        suffix = "" if attempt == "1" else f"__{attempt}"
+        return f"{self.database.name}.{plain_name(name)}__{self.run_id}{suffix}"
+
     def store(self, name: str, stage: Stage, partition_by: str | None = None) -> DataFrame:
         """Store ``stage`` under ``name``, unless an earlier attempt did; return what is stored.
 
-        Pass a function where merely building the DataFrame runs Spark jobs.
+        Pass a function where merely building the DataFrame runs Spark jobs. A live table's next
+        version and its snapshot keep its buckets, which spare later runs a shuffle.
         """
         if not self.has(name):
-            attempt = self._entries["attempt"]
-            target = f"{self.database.name}.{plain_name(name)}__{self.run_id}"
-            target += "" if attempt == "1" else f"__{attempt}"
+            target = self.target(name)
             df = stage if isinstance(stage, DataFrame) else stage()
-            self._scans[target] = snapshot_table(df, target, partition_by)
+            source = self.old_release.get(_SOURCE_OF.get(name, name))
+            buckets = buckets_of(self.spark, source) if source else None
+            self._scans[target] = snapshot_table(df, target, partition_by, buckets)
             self._note(_TABLE + name, target)
         return self.table(name)
 

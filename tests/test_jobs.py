@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from readdress.errors import ChecksFailed, FeedRejected, RunConflict
+from readdress.errors import BadInput, ChecksFailed, FeedRejected, RunConflict
 from readdress.operators import audits, changes, diff, duplicates
 from readdress.operators.feed import accepted_rows, number_addresses
-from readdress.plans import backlog, maintenance, migration, purge, rollback
+from readdress.plans import backlog, backup, maintenance, migration, purge, rehearsal, rollback
 from readdress.plans.migration import SKIP_REJECTS, MigrationOptions
+from readdress.plans.publishing import CHECKS
 from readdress.queries.inputs import sandbox
 from readdress.schema import (
     ADDRESSES,
@@ -234,3 +235,95 @@ def test_other_jobs_can_be_undone_in_reverse_order_only(spark, database):
     rollback.undo(database, "undo_second", "second")
     rollback.undo(database, "undo_first", "first")
     assert database.release() == before
+
+
+def doubled(key):
+    return lambda df: df.union(df.where(F.col("entity_id") == key))
+
+
+@pytest.mark.parametrize("scoped", [False, True])
+def test_one_doubled_row_fails_a_backup(spark, database, monkeypatch, scoped):
+    tamper(monkeypatch, SAVED_ADDRESSES, doubled(10))
+    with pytest.raises(ChecksFailed):
+        backup.back_up(database, "copy", ids(spark, 1) if scoped else None)
+    report = Run.open(database, "copy").table(backup.SNAPSHOT_CHECKS)
+    figures = report.where(F.col("check_name") == ADDRESSES).first().figures
+    counts = figures["live_rows"], figures["backup_rows"], figures["differing_rows"]
+    assert counts == ((2, 3, 1) if scoped else (6, 7, 1))
+
+
+def test_one_doubled_customer_fails_a_rehearsal(database, feed, monkeypatch):
+    tamper(monkeypatch, CUSTOMERS, doubled(4))
+    with pytest.raises(ChecksFailed):
+        rehearsal.rehearse(database, feed)
+
+
+def test_a_migration_is_not_undone_beneath_its_purge(spark, database, feed):
+    start = state(database)
+    june = migration.migrate(database, "june", feed, SKIP_REJECTS)
+    purge.purge(database, "tidy", june.table(SCOPE))
+    purge.purge(database, "others", ids(spark, 4))
+    standing = database.release()
+    with pytest.raises(RunConflict, match="undo tidy before june"):
+        rollback.undo(database, "undo_june", "june")
+    assert database.release() == standing
+
+    for run_id in ("tidy", "june", "others"):
+        rollback.undo(database, f"undo_{run_id}", run_id)
+    assert state(database) == start
+
+
+def test_purged_rows_come_back_only_if_their_keys_were_not_given_out_again(
+    spark, database, feed, addresses
+):
+    purge.purge(database, "tidy", ids(spark, 1, 4))
+    with pytest.raises(BadInput, match="first free one is 15"):
+        migration.migrate(database, "low", feed, MigrationOptions(on_reject="skip", start=14))
+    migration.migrate(database, "reusing", feed, SKIP_REJECTS)
+    with pytest.raises(RunConflict, match="undo reusing before tidy"):
+        rollback.undo(database, "untidy", "tidy")
+    rollback.undo(database, "undo_reusing", "reusing")
+
+    migration.migrate(database, "june", feed, MigrationOptions(on_reject="skip", start=16))
+    undone = rollback.undo(database, "untidy", "tidy")
+    assert_migrated(database)
+    assert bag(database.read(ADDRESSES).where("entity_id <= 15")) == bag(addresses)
+    assert rows(undone.table(rollback.NEXT_KEY)) == [(19,)]
+
+
+def test_a_half_written_purge_is_never_published(spark, database):
+    stopped = purge.prepare_purge(database, "tidy", ids(spark, 1, 4))
+    half = purge.remaining_addresses(stopped).where("entity_id < 13")
+    snapshot_table(half, stopped.target(ADDRESSES))
+    purge.resume_purge(database, "tidy")
+    assert keys(database.read(ADDRESSES)) == [10, 12, 13, 14]
+
+
+def test_undoing_both_at_once_records_the_verdict_of_each(spark, database, customers, addresses):
+    ledger, saved = frame(spark, LEDGER_SCHEMA, [(1, 11)]), addresses.where("entity_id != 11")
+    run = rollback.rollback_migration(
+        database, "undo", customers, saved, ledger, ids(spark, 1), restore_deleted=True
+    )
+    restored = (run.table(n).where("check_name = 'addresses_restored'") for n in (rollback.FIRST_CHECKS, CHECKS))
+    assert [check.first().strict_verdict for check in restored] == ["False", "True"]
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs", "table", "column"),
+    [
+        (maintenance.apply_ledger, [LEDGER], CUSTOMERS, "default_billing"),
+        (maintenance.upsert_feed, [FEED], ADDRESSES, "entity_id"),
+        (maintenance.merge_duplicates, [], ADDRESSES, "entity_id"),
+        (maintenance.reset_scope, [SAVED_ADDRESSES, SCOPE], ADDRESSES, "parent_id"),
+        (maintenance.repair_defaults, [], CUSTOMERS, "default_billing"),
+    ],
+)
+def test_a_damaged_table_stops_a_maintenance_job(
+    spark, awkward_tables, monkeypatch, job, inputs, table, column
+):
+    database = sandbox(spark, awkward_tables)
+    before = database.release()
+    tamper(monkeypatch, table, lambda df: df.withColumn(column, F.xxhash64("entity_id")))
+    with pytest.raises(ChecksFailed):
+        job(database, "job", *read_tables(spark, awkward_tables, *inputs))
+    assert database.release() == before

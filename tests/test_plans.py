@@ -7,10 +7,12 @@ from contextlib import redirect_stdout
 import pytest
 
 from readdress.operators.changes import purge_non_default
+from readdress.plans import purge
 from readdress.queries import all_queries
-from readdress.schema import ADDRESSES, CUSTOMERS, SCOPE
-from readdress.sources.tables import read_tables
-from tests.support import physical_plan
+from readdress.schema import ADDRESSES, CUSTOMERS, SAVED_ADDRESSES, SCOPE
+from readdress.sources.catalog import Database
+from readdress.sources.tables import buckets_of, read_tables, table_path
+from tests.support import ids, physical_plan
 
 QUERIES = all_queries()
 
@@ -19,7 +21,7 @@ REPORTS = """
     any_not_in bucket_checksums counts_match customer_snapshot_diff default_pointer_audit
     customers_with_incorrect_default_addresses feed_conflicts feed_profile ledger_audit
     match_unknown_buyers migration_preview migration_summary orphan_addresses purge_non_default
-    purge_preview restore_counts_by_customer rollback_conflicts stale_export_rows
+    purge_preview restore_counts_by_customer rollback_conflicts stale_export_rows table_checksum
 """.split()
 
 
@@ -45,6 +47,12 @@ def test_checks_read_only_key_columns(plan_of, name):
     assert schemas and not any("string" in schema for schema in schemas)
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("addresses_restored", 5), ("checksums_match", 2)])
+def test_checks_of_several_states_scan_each_table_once(plan_of, name, shuffles):
+    plan = plan_of(name)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, shuffles)
+
+
 def test_cleaning_the_feed_shuffles_nothing(plan_of):
     assert "Exchange" not in plan_of("clean_feed")
 
@@ -65,3 +73,11 @@ def test_a_purge_moves_wide_rows_once_and_a_bucketed_table_not_at_all(shuffling,
         for table in (addresses, shuffling.table("bucketed_addresses"))
     ]
     assert wide_shuffles == [1, 0]
+
+
+def test_releases_and_snapshots_keep_the_buckets_of_their_source(spark, small_shop, addresses):
+    addresses.write.bucketBy(4, "entity_id").saveAsTable("bucketed_source")
+    sources = {CUSTOMERS: table_path(small_shop, CUSTOMERS), ADDRESSES: "bucketed_source"}
+    run = purge.purge(Database.sandbox(spark, sources), "tidy", ids(spark, 4))
+    for name in (ADDRESSES, SAVED_ADDRESSES):
+        assert buckets_of(spark, run.table_name(name)) == (4, ["entity_id"])
