@@ -24,6 +24,14 @@ _log = logging.getLogger(__name__)
 # Accented letters of Spanish, and the letters that people type for them.
 _ACCENTED, _UNACCENTED = "áéíóúüñ", "aeiouun"
 
+# Kinds of street, and their abbreviations. People leave them out at will, so they are no part of a
+# street's name.
+_KINDS = ("avenida", "boulevard", "bulevar", "calle", "camino", "pasaje")
+_SHORT_KINDS = ("av", "avda", "bv", "c", "cno", "pje")
+
+# Shares of a whole street are measured in this many steps.
+_STEPS = 4
+
 # From this many edits on, two names are simply different.
 _FAR = 4
 
@@ -40,8 +48,18 @@ def _conflict(part: str) -> str:
     return f"new.{part} != old.{part} AND new.{part} != '' AND old.{part} != ''"
 
 
+def _share(part: str, whole: str) -> str:
+    return f"if(new.street = '' OR old.street = '', 0, round({_STEPS} * {part} / {whole}))"
+
+
 FEATURES = {
     "street_missing": "new.street = '' OR old.street = ''",
+    "street_edits": _share(
+        "levenshtein(new.street, old.street)", "greatest(length(new.street), length(old.street))"
+    ),
+    "shared_words": _share(
+        "size(array_intersect(new.words, old.words))", "least(size(new.words), size(old.words))"
+    ),
     "street_equal": "new.street = old.street AND new.street != ''",
     "name_edits": _edits("name"),
     "name_far": f"{_edits('name')} = {_FAR}",
@@ -68,7 +86,7 @@ def describe_pairs(pairs: DataFrame, feed: DataFrame, addresses: DataFrame, key:
 
 def train(labelled: DataFrame) -> DataFrame:
     """The model for described pairs with ``same_place`` 0 or 1: one row of weights."""
-    # At most a few thousand cases exist. One order for them gives one result, to the last bit.
+    # The features bound the number of cases. One order for them gives one result, to the last bit.
     counted = labelled.groupBy("same_place", *FEATURES).count()
     cases = materialize(counted.coalesce(1).sortWithinPartitions(counted.columns))
     seen = dict(cases.groupBy("same_place").sum("count").collect())
@@ -144,18 +162,32 @@ def _described(pairs: DataFrame) -> DataFrame:
 
 
 def _with_parts(df: DataFrame, place: str) -> DataFrame:
-    """Break a place into what can be compared. The name is the word before the house number."""
+    """Break a place into what can be compared.
+
+    The name is every word up to the house number, or after it if the number comes first, except a
+    leading kind of street, even a misspelled one.
+    """
+    first = "substring_index(_name, ' ', 1)"
+    is_kind = " OR ".join(
+        [f"{first} IN {_SHORT_KINDS}", *(f"levenshtein({first}, '{k}', 2) >= 0" for k in _KINDS)]
+    )
+    name = F.expr(f"if({is_kind}, substr(_name, instr(_name, ' ') + 1), _name)")
     numbers = F.regexp_extract_all("_street", F.lit(r"([0-9]+\p{L}?)"))
     parts = F.struct(
         F.col("_street").alias("street"),
-        F.regexp_extract("_street", r"(?<!\p{L})(\p{L}++) ?(?:[0-9]|\z)", 1).alias("name"),
+        F.array_distinct(F.split("_street", " ")).alias("words"),
+        name.alias("name"),
         F.regexp_extract("_street", "([0-9]+)", 1).alias("house"),
         F.array_join(numbers, " ").alias("numbers"),
         _plain(f"{place}.city").alias("city"),
         F.ltrim(ascii_digits(empty_if_missing(f"{place}.postcode")), F.lit("0")).alias("postcode"),
     )
-    plain = df.withColumn("_street", _plain(f"{place}.street"))
-    return plain.withColumn(place, parts).drop("_street")
+    return (
+        df.withColumn("_street", _plain(f"{place}.street"))
+        .withColumn("_name", F.trim(F.regexp_extract("_street", r"\p{L}[^0-9]*", 0)))
+        .withColumn(place, parts)
+        .drop("_street", "_name")
+    )
 
 
 def _plain(text: str) -> Column:

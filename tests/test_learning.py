@@ -120,3 +120,23 @@ def test_known_places_are_found_for_feed_rows_held_out_of_training(spark, larger
     mistaken = [match.get(order) == key for same, order, key in judged if same == 0]
     assert len(recalled) >= 50 and mean(recalled) >= 0.9
     assert len(mistaken) >= 50 and mean(mistaken) <= 0.05
+
+
+def test_streets_are_told_apart_by_all_their_words(spark, larger_tables):
+    reviews, *sides = read_tables(spark, larger_tables, REVIEWS, FEED, ADDRESSES)
+    training = reviews.where("same_place IN (0, 1)")
+    model = same_place.train(same_place.describe_pairs(training, *sides, "review_id"))
+
+    streets = {
+        "Calle Rivadavia Norte 120": False,
+        "Avenida Rivadavia Norte 120": False,
+        "Avenida Belgrano Sudeste 120": False,
+        "Av. Belgarno Norte 120": True,
+        "belgrano norte 120": True,
+    }
+    place = "street string, city string, postcode string"
+    known = frame(spark, f"entity_id int, {place}", [(1, "Avenida Belgrano Norte 120", "Azul", "73")])
+    feed = frame(spark, f"src_order int, {place}", [(*row, "Azul", "73") for row in enumerate(streets)])
+    pairs = feed.select("src_order", F.lit(1).alias("address_entity_id"))
+    scored = same_place.score(same_place.describe_pairs(pairs, feed, known, "src_order"), model)
+    assert rows(scored, "src_order", "predicted_same") == list(enumerate(streets.values()))
