@@ -4,7 +4,10 @@ Both algorithms repeat a few joins until nothing changes, with no depth limit. L
 by a constant factor per pass, and each pass is stored, so a lost executor costs at most one.
 """
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -16,7 +19,7 @@ from readdress.functions import ascii_digits
 from readdress.operators.dedupe import distinct_keys
 from readdress.operators.skew import lookup_join
 from readdress.schema import DEFAULTS, MIN_PHONE_DIGITS
-from readdress.sources.scratch import materialize
+from readdress.sources.scratch import discard, materialize
 
 # No shortest path is longer than ``hops`` can hold; a longer link only circles a ring.
 _MAX_HOPS = 2**31 - 1
@@ -67,12 +70,14 @@ def linked_customer_groups(customers: DataFrame, addresses: DataFrame) -> DataFr
     )
 
 
-def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+def nearest_seed(edges: DataFrame, seeds: DataFrame, chunk_nodes: int = 200_000) -> DataFrame:
     """``node``, ``hops`` and ``root`` for the seeds and every node with a path to one.
 
     ``edges`` lead from their first column to their second, and only a few leave each node. A node
     holds its best known route and its open links. In each pass it learns the routes of the nodes
-    it links to, and jumps over any that has a single link left, which halves every chain.
+    it links to, and jumps over any that has a single link left, which halves every chain. Routes
+    then spread, any number of hops, within chunks of about ``chunk_nodes`` neighbouring ids. A node
+    leaves the loop once no link leads from it or to it.
     """
     seeds = seeds.toDF("node")
     edges = edges.toDF("node", "target").join(seeds, "node", "left_anti")
@@ -88,10 +93,18 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         )
         .withColumn("improved", F.isnotnull("route"))
     )
+    finished = []
     while state.selectExpr("any(improved) AND any(size(links) > 0)").first()[0]:
-        state = materialize(_follow_links(state))
-
-    routes = state.where("route IS NOT NULL").selectExpr("node", "int(route.hops)", "route.root")
+        followed = materialize(_follow_links(state))
+        finished.append(materialize(followed.where("settled").select("node", "route")))
+        unsettled = followed.where("NOT settled").drop("settled")
+        # Borders between chunks move with every pass, so that none holds a route up twice.
+        first_chunk = chunk_nodes // (1 + len(finished) % 2)
+        state, previous = materialize(_spread(unsettled, first_chunk, chunk_nodes)), state
+        discard(previous, followed)
+
+    routes = reduce(DataFrame.union, finished, state.select("node", "route"))
+    routes = routes.where("route IS NOT NULL").selectExpr("node", "int(route.hops)", "route.root")
     return seeds.selectExpr("node", "0 AS hops", "node AS root").union(routes)
 
 
@@ -110,16 +123,55 @@ def _follow_links(state: DataFrame) -> DataFrame:
     )
     worth_keeping = f"""l.target != node AND l.steps < coalesce(best.hops, {_MAX_HOPS})
         AND NOT exists(links, other -> other.target = l.target AND other.steps < l.steps)"""
+    # Each link also leaves a mark at its target, in the same shuffle.
+    marked = followed.selectExpr(
+        "stack(2, node, route, offer, link, false, link.target, NULL, NULL, NULL, true)"
+        " AS (node, route, offer, link, linked_to)"
+    )
     return (
-        followed.groupBy("node", "route")
-        .agg(F.least("route", F.min("offer")).alias("best"), F.collect_set("link").alias("links"))
+        marked.where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(
+            F.min("route").alias("route"),
+            F.least(F.min("route"), F.min("offer")).alias("best"),
+            F.collect_set("link").alias("links"),
+            F.bool_or("linked_to").alias("linked_to"),
+        )
+        .withColumn("links", F.expr(f"filter(links, l -> {worth_keeping})"))
+        .where("best IS NOT NULL OR size(links) > 0")
         .selectExpr(
             "node",
             "best AS route",
-            f"filter(links, l -> {worth_keeping}) AS links",
+            "links",
             "NOT best <=> route AS improved",
+            "size(links) = 0 AND NOT linked_to AS settled",
         )
-        .where("route IS NOT NULL OR size(links) > 0")
+    )
+
+
+def _spread(state: DataFrame, first_chunk: int, chunk_nodes: int) -> DataFrame:
+    """Pass routes along the links within each chunk of nodes, nearest first (Dijkstra)."""
+
+    def spread_in(chunk: pa.Table) -> pa.RecordBatch:
+        nodes, followers, queue = chunk.to_pylist(), defaultdict(list), []
+        for node in nodes:
+            for link in node["links"]:
+                followers[link["target"]].append((node, link["steps"]))
+            if node["route"]:
+                queue.append((*node["route"].values(), node["node"]))
+        heapq.heapify(queue)
+        while queue:
+            hops, root, reached = heapq.heappop(queue)
+            for node, steps in followers.pop(reached, ()):
+                if not node["route"] or (hops + steps, root) < tuple(node["route"].values()):
+                    node.update(route={"hops": hops + steps, "root": root}, improved=True)
+                    heapq.heappush(queue, (hops + steps, root, node["node"]))
+        return pa.RecordBatch.from_pylist(nodes, chunk.schema)
+
+    neighbours = state.repartitionByRange("node").sortWithinPartitions("node")
+    return neighbours.mapInArrow(
+        lambda batches: map(spread_in, _chunks(batches, chunk_nodes, first_chunk)),
+        state.schema.toNullable(),
     )
 
 
@@ -160,8 +212,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 def _local_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     """Per chunk of edges and ``node``, the lowest-hashing ``candidate`` reachable in that chunk."""
 
-    def leaders_in(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+    def leaders_in(chunk: pa.Table) -> pa.RecordBatch:
+        a, b, hash_a, hash_b = (column.to_numpy() for column in chunk.columns)
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_hash = np.argsort(np.r_[hash_a, hash_b][first])
         nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
@@ -174,18 +226,22 @@ def _local_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
             ends = root[ends]
         return pa.record_batch({"node": nodes, "candidate": nodes[root]})
 
-    def chunk_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= chunk_edges:
-                yield leaders_in(chunk)
-                chunk = []
-        if chunk:
-            yield leaders_in(chunk)
-
     hashes = (F.xxhash64(end, F.lit(seed)).alias(f"hash_{end}") for end in ("a", "b"))
-    return edges.select("a", "b", *hashes).mapInArrow(chunk_by_chunk, "node long, candidate long")
+    return edges.select("a", "b", *hashes).mapInArrow(
+        lambda batches: map(leaders_in, _chunks(batches, chunk_edges)), "node long, candidate long"
+    )
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int, first: int = 0) -> Iterator[pa.Table]:
+    """A task's batches, gathered until they have so many ``rows``, or at ``first`` so many."""
+    chunk, wanted = [], first or rows
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= wanted:
+            yield pa.Table.from_batches(chunk)
+            chunk, wanted = [], rows
+    if chunk:
+        yield pa.Table.from_batches(chunk)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

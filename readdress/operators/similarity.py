@@ -7,8 +7,9 @@ A crowded block is split by the pigeonhole rule of partition-based similarity jo
 "Pass-Join", VLDB 2011): cut a text into k + 1 pieces, and k edits leave one of them whole. Streets
 go to one smaller bucket per piece, and buckets that are still crowded are cut again on the rest of
 the text. What all streets of a bucket begin or end with cannot tell them apart, so it is trimmed
-before each cut. Cutting ends at the latest with k characters left, where the alphabet bounds the
-bucket. Every candidate is verified on the whole street, and no step loses a match.
+before each cut. Cutting ends at the latest with k characters left. If a bucket is crowded even then,
+only its oldest street for each choice of those characters is a candidate. Every candidate is
+verified on the whole street, and no step loses a match.
 """
 
 from functools import reduce
@@ -74,29 +75,22 @@ def _nearest_older(spellings: DataFrame, bucket_size: int) -> DataFrame:
 
 
 def _search(probes: DataFrame, members: DataFrame, edits: int, bucket_size: int) -> DataFrame:
-    """For each of the ``probes``, all older ``members`` of its bucket within ``edits``."""
+    """For each of the ``probes``, older ``members`` within ``edits``, the oldest among them."""
     matches = []
     while not (crowded := materialize(_crowded(probes, members, edits, bucket_size))).isEmpty():
         settled = lookup_join(members, crowded, "bucket", "left_anti")
-        matches.append(_compare(probes, settled, edits))
+        matches.append(_compare_uncut(probes, settled, edits, bucket_size))
 
         members = materialize(_cut(_trim(members, crowded), edits, probing=False))
         probes = _cut(_trim(probes, crowded), edits, probing=True)
         occupied = members.groupBy("bucket").agg(F.min("entity_id").alias("oldest"))
         hopeful = lookup_join(probes, occupied, "bucket").where("oldest < entity_id")
         probes = materialize(hopeful.drop("oldest").distinct())
-    return reduce(DataFrame.union, matches, _compare(probes, members, edits))
+    return reduce(DataFrame.union, matches, _compare_uncut(probes, members, edits, bucket_size))
 
 
 def _crowded(probes: DataFrame, members: DataFrame, edits: int, bucket_size: int) -> DataFrame:
     """The probed buckets to cut, with the lengths of their texts' common ``lead`` and ``trail``."""
-
-    def shared_start(text: str) -> str:
-        """What the lowest and the highest text begin with, all between them do."""
-        ends = ", ".join(f"split({end}({text}), '')" for end in ("min", "max"))
-        same = f"array_append(zip_with({ends}, (low, high) -> low <=> high), false)"
-        return f"int(least(array_position({same}, false) - 1, min(length(rest))))"
-
     large = (
         members.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.max(F.length("rest")).alias("longest"))
@@ -109,8 +103,8 @@ def _crowded(probes: DataFrame, members: DataFrame, edits: int, bucket_size: int
         lookup_join(both, large.select("bucket"), "bucket", "left_semi")
         .groupBy("bucket")
         .agg(
-            F.expr(f"{shared_start('rest')} AS lead"),
-            F.expr(f"{shared_start('reverse(rest)')} AS trail"),
+            F.expr(f"{_shared_start('rest')} AS lead"),
+            F.expr(f"{_shared_start('reverse(rest)')} AS trail"),
             F.min(F.length("rest")).alias("shortest"),
             F.bool_or("probing").alias("probed"),
         )
@@ -119,6 +113,13 @@ def _crowded(probes: DataFrame, members: DataFrame, edits: int, bucket_size: int
     )
 
 
+def _shared_start(text: str) -> str:
+    """Aggregate: the length of what the lowest and the highest text, and so all, begin with."""
+    ends = ", ".join(f"split({end}({text}), '')" for end in ("min", "max"))
+    same = f"array_append(zip_with({ends}, (low, high) -> low <=> high), false)"
+    return f"int(least(array_position({same}, false) - 1, min(length({text}))))"
+
+
 def _trim(streets: DataFrame, crowded: DataFrame) -> DataFrame:
     """The streets of the ``crowded`` buckets, without the ends that a whole bucket shares."""
     middle = F.expr("substr(rest, lead + 1, length(rest) - lead - trail)")
@@ -156,6 +157,46 @@ def _cut(streets: DataFrame, edits: int, probing: bool) -> DataFrame:
     )
 
 
+def _compare_uncut(probes: DataFrame, members: DataFrame, edits: int, bucket_size: int) -> DataFrame:
+    """Compare within buckets that are small, or that no cut can make smaller.
+
+    In the latter, streets of one length differ in at most two places. A character there either
+    equals one of the probe's nearby, or costs the same edit whatever it is. So the oldest street
+    with each such choice of characters stands for all the others.
+    """
+    shape = ["bucket", "span"]
+    members = members.withColumn("span", F.length("street"))
+    large = materialize(members.groupBy(shape).count().where(F.col("count") > bucket_size))
+    if large.isEmpty():
+        return _compare(probes, members, edits)
+
+    alike = materialize(lookup_join(members, large, shape, "left_semi"))
+    places = materialize(
+        alike.groupBy(shape).agg(
+            F.expr(f"{_shared_start('street')} + 1 AS first"),
+            F.expr(f"span - {_shared_start('reverse(street)')} AS last"),
+        )
+    )
+    oldest = (
+        _by_characters(lookup_join(alike, places, shape), reach=0)
+        .groupBy("block", "bucket")
+        .agg(F.min("entity_id").alias("entity_id"), F.min_by("street", "entity_id").alias("street"))
+    )
+    asking = _by_characters(lookup_join(probes, places, "bucket"), reach=edits)
+    few = lookup_join(members, large, shape, "left_anti")
+    return _compare(probes, few, edits).union(_compare(asking, oldest, edits))
+
+
+def _by_characters(streets: DataFrame, reach: int) -> DataFrame:
+    """A bucket for each choice, at ``first`` and ``last``, of a character within reach or of any."""
+    for place in ("first", "last"):
+        nearby = (f"substr(street, greatest({place} + {n}, 1), 1)" for n in range(-reach, reach + 1))
+        choices = F.expr(f"explode(array_distinct(array('', {', '.join(nearby)})))")
+        streets = streets.withColumn(f"{place}_character", choices)
+    bucket = F.xxhash64("bucket", "span", "first_character", "last_character")
+    return streets.select(*_SPELLING, bucket.alias("bucket"))
+
+
 def _compare(probes: DataFrame, members: DataFrame, edits: int) -> DataFrame:
     older = members.selectExpr("block", "bucket", "entity_id AS match_id", "street AS older_street")
     distance = F.levenshtein("street", "older_street", edits)

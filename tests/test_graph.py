@@ -20,15 +20,44 @@ def stored_passes(monkeypatch):
     return stored
 
 
-def test_a_long_chain_takes_few_passes_and_an_unreached_ring_ends(spark, stored_passes):
+@pytest.fixture
+def open_nodes(monkeypatch):
+    """How many nodes enter each pass of ``nearest_seed``."""
+    counts, follow = [], graph._follow_links
+    monkeypatch.setattr(graph, "_follow_links", lambda df: counts.append(df.count()) or follow(df))
+    return counts
+
+
+def in_small_batches(spark, rows_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    return session
+
+
+@pytest.mark.parametrize(("chunk_nodes", "passes"), [(1000, 2), (100, 9)])
+def test_a_ladder_advances_half_a_chunk_per_pass_not_a_hop(spark, open_nodes, chunk_nodes, passes):
+    session = in_small_batches(spark, 10)
+    ladder = [(node, max(0, node - step)) for node in range(1, 400) for step in (1, 2)]
+    leaves = [(node, 0) for node in range(1000, 2000)]
+    edges = frame(session, EDGES, ladder + leaves)
+    reached = graph.nearest_seed(edges, ids(session, 0), chunk_nodes)
+    assert rows(reached) == sorted(brute_force.nearest_seeds(ladder + leaves, [0]))
+    assert len(open_nodes) <= passes
+    assert open_nodes[0] > 1000 and max(open_nodes[1:]) < 400
+
+
+def test_a_long_chain_takes_few_passes_and_an_unreached_ring_ends(spark, open_nodes):
+    spark = in_small_batches(spark, 1)
     chain = [(node + 1, node) for node in range(500)]
     ring = list(pairwise([*range(1000, 1007), 1000]))
-    reached = graph.nearest_seed(frame(spark, EDGES, chain + ring), ids(spark, 0))
+    reached = graph.nearest_seed(frame(spark, EDGES, chain + ring), ids(spark, 0), chunk_nodes=1)
     assert rows(reached) == [(node, node, 0) for node in range(501)]
-    assert len(stored_passes) <= 11
+    assert len(open_nodes) <= 10
 
 
-def test_the_nearest_and_then_lowest_seed_wins(spark):
+@pytest.mark.parametrize("chunk_nodes", [20, 2000])
+def test_the_nearest_and_then_lowest_seed_wins(spark, chunk_nodes):
+    spark = in_small_batches(spark, chunk_nodes)
     rng = random.Random(2)
     edges = [
         (node, rng.choice([rng.randrange(1500), node - 1, node - 1]))
@@ -36,7 +65,7 @@ def test_the_nearest_and_then_lowest_seed_wins(spark):
         for _ in range(rng.choice([0, 1, 1, 1, 1, 2, 2, 2]))
     ]
     seeds = rng.sample(range(1500), 120)
-    reached = graph.nearest_seed(frame(spark, EDGES, edges), ids(spark, *seeds))
+    reached = graph.nearest_seed(frame(spark, EDGES, edges), ids(spark, *seeds), chunk_nodes)
     assert rows(reached) == sorted(brute_force.nearest_seeds(edges, seeds))
 
 
@@ -46,8 +75,7 @@ def test_components_are_whole_when_no_task_sees_more_than_a_few_edges(spark, sto
     hub = [(1000, node) for node in range(1001, 1300)]
     sparse = [tuple(rng.sample(range(2000, 2600), 2)) for _ in range(300)]
     edges = chain + hub + sparse
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+    session = in_small_batches(spark, 25)
 
     found = graph.connected_components(frame(session, EDGES, edges), chunk_edges=50)
     groups = brute_force.components(edges)

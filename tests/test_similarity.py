@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from readdress.operators import similarity
 from readdress.operators.similarity import near_duplicate_addresses
 from tests import brute_force
 from tests.support import frame, rows
@@ -42,6 +43,19 @@ def test_streets_that_differ_only_in_the_middle_equal_brute_force(spark):
     assert rows(near_duplicate_addresses(df, bucket_size=4)) == expected
 
 
+def test_streets_that_differ_in_one_character_form_a_linear_number_of_pairs(spark, monkeypatch):
+    pairs, compare = [], similarity._compare
+
+    def counted(probes, members, edits):
+        pairs.append(probes.select("bucket").join(members.select("bucket"), "bucket").count())
+        return compare(probes, members, edits)
+
+    monkeypatch.setattr(similarity, "_compare", counted)
+    df = frame(spark, SCHEMA, [(n, 42, "1", f"calle {chr(0x4E00 + n)} 7") for n in range(2000)])
+    assert rows(near_duplicate_addresses(df)) == [(n, 42, 0, 1) for n in range(1, 2000)]
+    assert sum(pairs) <= 10 * 2000
+
+
 def test_owner_postcode_and_digits_must_agree_and_the_whole_street_counts(spark):
     long = "x" * 3000
     df = frame(
