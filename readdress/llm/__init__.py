@@ -8,10 +8,3 @@ Every operator takes a table with ``doc_id`` and ``text`` and treats odd rows al
 - Other columns are ignored unless an argument names them, so their names cannot clash.
 - An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
