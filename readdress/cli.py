@@ -14,8 +14,18 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from readdress.errors import ReaddressError
-from readdress.plans import backup, migration, purge, rollback, transfer, verification
+from readdress.errors import BadInput, ReaddressError
+from readdress.operators.feed import exported_customers
+from readdress.plans import (
+    backup,
+    external,
+    migration,
+    purge,
+    rollback,
+    script,
+    transfer,
+    verification,
+)
 from readdress.plans.database_commit import commit_to_database
 from readdress.plans.publishing import CHECKS, raise_on_failed_checks
 from readdress.plans.rehearsal import rehearse
@@ -29,12 +39,13 @@ from readdress.schema import (
     FEED_SEPARATOR,
     LEDGER,
     SAVED_ADDRESSES,
+    SAVED_CUSTOMERS,
     SCOPE,
 )
 from readdress.session import get_session
+from readdress.sources import delimited
 from readdress.sources.catalog import Database, Run, drop_run_tables, plain_name
 from readdress.sources.jdbc import JdbcDatabase
-from readdress.sources.scratch import new_folder
 from readdress.sources.tables import scan_table, write_table
 
 Arguments = argparse.Namespace
@@ -46,8 +57,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("readdress").setLevel(logging.INFO)
     # Runs live in the catalog, so commands that follow one another need one that persists.
-    persistent = {"spark.sql.catalogImplementation": "hive"} if "database" in args else {}
-    spark = spark or get_session(settings=persistent)
+    settings = {"spark.sql.catalogImplementation": "hive"} if "database" in args else {}
+    if args.work_dir:
+        settings["spark.checkpoint.dir"] = args.work_dir
+    spark = spark or get_session(settings=settings)
     try:
         args.handler(spark, args)
     except (ReaddressError, AnalysisException) as refusal:
@@ -69,15 +82,23 @@ def _init(spark: SparkSession, args: Arguments) -> None:
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Export the customers that a feed names, and their ids."""
-    customers = Database(spark, args.database).read(CUSTOMERS)
-    transfer.extract_customers(_feed(spark, args), customers, args.out)
+    database, strict = Database(spark, args.database), args.on_reject == "fail"
+    transfer.extract_from_files(database, args.feed, args.out, args.feed_sep, strict)
+
+
+def _script(spark: SparkSession, args: Arguments) -> None:
+    """Write the migration as a transaction script, without connecting to the database."""
+    export = _rows(delimited.read_customer_export(spark, args.export, args.export_sep), args)
+    inputs = _feed(spark, args), exported_customers(export)
+    script.write_migration_script(*inputs, args.for_database, args.out, args.country)
 
 
 def _rehearse(spark: SparkSession, args: Arguments) -> None:
     """Migrate, purge and undo both in a sandbox, leaving the database alone."""
+    feed = _feed(spark, args)
     sandbox = Database.sandbox(spark, Database(spark, args.database).release())
     print(f"rehearsing in database {sandbox.name}, which is kept for inspection")
-    rehearse(sandbox, _feed(spark, args)).show(truncate=False)
+    rehearse(sandbox, feed).show(truncate=False)
 
 
 def _backup(spark: SparkSession, args: Arguments) -> None:
@@ -88,7 +109,7 @@ def _backup(spark: SparkSession, args: Arguments) -> None:
 
 def _migrate(spark: SparkSession, args: Arguments) -> None:
     """Give each buyer of a feed their first address, as both defaults."""
-    options = migration.MigrationOptions(args.country, args.on_reject, args.replace)
+    options = migration.MigrationOptions(args.country, args.on_reject, args.replace, args.start)
     database = Database(spark, args.database)
     run = migration.migrate_files(
         database, args.run_id, args.feed, args.export, options, args.feed_sep, args.export_sep
@@ -119,7 +140,10 @@ def _resume(spark: SparkSession, args: Arguments) -> None:
 def _verify(spark: SparkSession, args: Arguments) -> None:
     """Check the live tables against an earlier migration's ledger and snapshot."""
     database = Database(spark, args.database)
-    kept = map(Run.open(database, args.of).table, (SAVED_ADDRESSES, LEDGER, SCOPE))
+    if args.of:
+        kept = map(Run.open(database, args.of).table, (SAVED_ADDRESSES, LEDGER, SCOPE))
+    else:
+        _, *kept = _external(spark, args)
     run = verification.verify_migration(database, args.run_id, *kept)
     _describe(run)
     raise_on_failed_checks(run)
@@ -128,7 +152,13 @@ def _verify(spark: SparkSession, args: Arguments) -> None:
 def _undo(spark: SparkSession, args: Arguments) -> None:
     """Take a run's changes back. Undo later runs first."""
     database = Database(spark, args.database)
-    _describe(rollback.undo(database, args.run_id, args.of, enforce=args.enforce))
+    if args.of:
+        runs = [rollback.undo(database, args.run_id, args.of, enforce=args.enforce)]
+    else:
+        left = _external(spark, args)
+        runs = external.undo_external_run(database, args.run_id, left, enforce=args.enforce)
+    for run in runs:
+        _describe(run)
 
 
 def _commit(spark: SparkSession, args: Arguments) -> None:
@@ -154,7 +184,24 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
-    return transfer.load_feed(spark, args.feed, new_folder(spark, "reports"), args.feed_sep)
+    return _rows(delimited.read_address_feed(spark, args.feed, args.feed_sep), args)
+
+
+def _rows(delivery: delimited.Delivery, args: Arguments) -> DataFrame:
+    try:
+        transfer.require_readable(delivery.losses())
+    except BadInput as losses:
+        if args.on_reject == "fail":
+            raise
+        print(f"readdress: going on although {losses}", file=sys.stderr)
+    return delivery.rows()
+
+
+def _external(spark: SparkSession, args: Arguments) -> external.ExternalRun:
+    """A bare table name means a table of the command's database."""
+    names = (args.saved_customers, args.saved_addresses, args.ledger)
+    tables = (name if "." in name or "/" in name else f"{args.database}.{name}" for name in names)
+    return external.open_external_run(spark, *tables, args.id_list)
 
 
 def _run(spark: SparkSession, args: Arguments) -> Run:
@@ -170,12 +217,13 @@ def _describe(run: Run) -> None:
     print(f"{run.job} {run.run_id}: {'finished' if run.finished else 'unfinished'}")
     for table in sorted(run.tables().values()):
         print(f"  {table}")
-    for report in filter(run.has, (backup.SNAPSHOT_CHECKS, CHECKS)):
+    for report in filter(run.has, (backup.SNAPSHOT_CHECKS, rollback.FIRST_CHECKS, CHECKS)):
         run.table(report).show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="readdress", description=__doc__)
+    parser.add_argument("--work-dir", help="a shared folder; default: spark.checkpoint.dir")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     database = argparse.ArgumentParser(add_help=False)
@@ -185,6 +233,16 @@ def _parser() -> argparse.ArgumentParser:
     feed = argparse.ArgumentParser(add_help=False)
     feed.add_argument("--feed", required=True, help="a feed file, or a folder of them")
     feed.add_argument("--feed-sep", default=FEED_SEPARATOR)
+    feed.add_argument(
+        "--on-reject", choices=["fail", "skip"], default="fail", help="for input that is unusable"
+    )
+    earlier = argparse.ArgumentParser(add_help=False)
+    which = earlier.add_mutually_exclusive_group(required=True)
+    which.add_argument("--of", metavar="RUN_ID", help="a run of this database")
+    which.add_argument("--id-list", metavar="PATH", help="the saved ids of a run made elsewhere")
+    kept = {"saved-customers": SAVED_CUSTOMERS, "saved-addresses": SAVED_ADDRESSES, "ledger": LEDGER}
+    for option, table in kept.items():
+        earlier.add_argument(f"--{option}", default=table, help="with --id-list: a table or path")
     jdbc = argparse.ArgumentParser(add_help=False)
     jdbc.add_argument("--jdbc-url", required=True)
     jdbc.add_argument("--jdbc-database", required=True, help="the shop's database or schema")
@@ -214,9 +272,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--export", help="customer export files; default: the live customers")
     sub.add_argument("--export-sep", default=EXPORT_SEPARATOR)
     sub.add_argument("--country", default=DEFAULT_COUNTRY)
-    sub.add_argument("--on-reject", choices=["fail", "skip"], default="fail")
+    sub.add_argument("--start", type=int, help="the first new key; default: after the highest")
     sub.add_argument("--replace", action="store_true", help="also delete the old addresses")
 
+    sub = command(_script, feed)
+    sub.add_argument("--export", required=True, help="customer export files")
+    sub.add_argument("--export-sep", default=EXPORT_SEPARATOR)
+    sub.add_argument("--country", default=DEFAULT_COUNTRY)
+    sub.add_argument("--for-database", required=True, help="the database that the script changes")
+    sub.add_argument("--out", required=True, help="a new folder")
+
     sub = command(_purge, run)
     whose = sub.add_mutually_exclusive_group(required=True)
     whose.add_argument("--after", metavar="RUN_ID", help="the migration whose customers to purge")
@@ -228,10 +293,9 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     command(_resume, run)
-    command(_verify, run).add_argument("--of", metavar="RUN_ID", required=True)
+    command(_verify, run, earlier)
 
-    sub = command(_undo, run)
-    sub.add_argument("--of", metavar="RUN_ID", required=True, help="the run to take back")
+    sub = command(_undo, run, earlier)
     sub.add_argument("--enforce", action="store_true", help="publish only if the checks pass")
 
     command(_commit, run, jdbc)

@@ -55,8 +55,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 
 def assert_same(actual: pa.Table, expected: pa.Table) -> None:
-    """Both results have the same columns and the same rows."""
+    """Both results have the same columns, of the same types, and the same rows."""
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert bag(actual) == bag(expected)
 
 

@@ -3,10 +3,19 @@
 import pytest
 
 from readdress.cli import main
-from readdress.schema import ADDRESSES, CUSTOMERS, FEED_HEADERS
+from readdress.plans.migration import SKIP_REJECTS, migrate
+from readdress.plans.purge import purge
+from readdress.schema import (
+    ADDRESSES,
+    CUSTOMERS,
+    FEED_HEADERS,
+    LEDGER,
+    SAVED_ADDRESSES,
+    SAVED_CUSTOMERS,
+)
 from readdress.sources.catalog import Database
 from readdress.sources.tables import table_path
-from tests.support import bag, keys, rows
+from tests.support import bag, ids, keys, rows
 
 
 def test_extract_migrate_purge_undo_and_clean_up(spark, small_shop, tmp_path, capsys):
@@ -42,6 +51,40 @@ def test_extract_migrate_purge_undo_and_clean_up(spark, small_shop, tmp_path, ca
     assert "dropped cli_shop.new_address_ids__june" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", ["extract --out {}/out", "rehearse"])
+def test_a_wrong_separator_fails_the_command(spark, database, tmp_path, capsys, command):
+    (tmp_path / "feed.csv").write_text(";".join(FEED_HEADERS) + "\n1;Norte 1;Azul;7300;\n")
+    options = f"--database {database.name} --feed {tmp_path}/feed.csv --feed-sep ,"
+    assert main(f"{command.format(tmp_path)} {options}".split(), spark) == 1
+    assert "feed.csv (bad_header)" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_run_made_elsewhere_is_checked_and_undone_from_named_tables(
+    spark, database, feed, customers, addresses, tmp_path, capsys
+):
+    june = migrate(database, "june", feed, SKIP_REJECTS)
+    purge(database, "tidy", ids(spark, 2))
+    adopter = Database.sandbox(spark, database.release())
+    (tmp_path / "ids.csv").write_text("CUSTOMER ENTITY IDS:\n1, 2, 5\n\n", "utf-8-sig")
+
+    def run(command, ledger=june.table_name(LEDGER), id_list="ids.csv"):
+        given = (
+            f"{command} --database {adopter.name} --id-list {tmp_path}/{id_list} --ledger {ledger}"
+            f" --saved-customers {june.table_name(SAVED_CUSTOMERS)}"
+            f" --saved-addresses {june.table_name(SAVED_ADDRESSES)}"
+        )
+        return main(given.split(), spark)
+
+    assert run("undo --run-id back", ledger="absent") == 1
+    assert run("undo --run-id back", id_list="absent.csv") == 1
+    assert adopter.release() == database.release()
+    assert run("verify --run-id look") == 1
+    assert "checks failed: new_addresses_added" in capsys.readouterr().err
+    assert run("undo --run-id back --enforce") == 0
+    assert list(map(bag, adopter.read_all(CUSTOMERS, ADDRESSES))) == [bag(customers), bag(addresses)]
+
+
 def test_a_query_writes_its_whole_result(spark, small_shop, tmp_path):
     out = str(tmp_path / "buyers")
     assert main(["query", "distinct_keys", "--tables", small_shop, "--out", out], spark) == 0
