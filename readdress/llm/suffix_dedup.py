@@ -179,25 +179,36 @@ def _anchor_runs(
     """Blocks of runs of windows that share a text and an anchor: first window, count, anchor."""
     edges = np.sort(np.r_[offsets, offsets - min_bytes + 1])
     for base in range(0, len(data) - min_bytes + 1, _HASH_BLOCK):
-        anchors = _anchors(data[base : base + _HASH_BLOCK + min_bytes - 1], min_bytes, anchor_bytes)
+        hashes = _hashes(data[base : base + _HASH_BLOCK + min_bytes - 1], anchor_bytes)
+        anchors = _minima(hashes, min_bytes - anchor_bytes + 1)
         changes = np.r_[True, anchors[1:] != anchors[:-1]]
         changes[edges[slice(*np.searchsorted(edges, [base, base + len(anchors)]))] - base] = True
+        # A run that outlives its anchor holds it twice and may repeat itself, so it counts twice.
+        outlived = np.flatnonzero((hashes[: len(anchors) - 1] == anchors[1:]) & ~changes[1:]) + 1
+        in_run = np.searchsorted(np.flatnonzero(changes), outlived)
+        changes[outlived[np.unique(in_run, return_index=True)[1]]] = True
         firsts = np.flatnonzero(changes)
         runs = np.stack([base + firsts, np.diff(firsts, append=len(anchors)), anchors[firsts]])
         yield runs[:, runs[0] + min_bytes <= offsets[row_of(offsets, runs[0]) + 1]]
 
 
-def _anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> np.ndarray:
-    """Every window's anchor. First the hashes, then their minima, double their reach per step."""
+def _hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every substring of ``size`` bytes, at least 8. Each step doubles their reach."""
     values, reach = eight_bytes(data)[:-7] * GOLDEN, 8
-    while step := min(reach, anchor_bytes - reach):
+    while step := min(reach, size - reach):
         values ^= values >> np.uint64(29)
         values, reach = (values[:-step] * GOLDEN + values[step:]) * GOLDEN, reach + step
-    while step := min(reach - anchor_bytes + 1, min_bytes - reach):
-        values, reach = np.minimum(values[:-step], values[step:]), reach + step
     return values.view(np.int64)
 
 
+def _minima(values: np.ndarray, size: int) -> np.ndarray:
+    """The lowest of every ``size`` neighbouring values."""
+    reach = 1
+    while step := min(reach, size - reach):
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
 def _spell_out(
     strings: pa.Array, rows: np.ndarray, offset: np.ndarray, length: np.ndarray, anchor: np.ndarray
 ) -> dict:

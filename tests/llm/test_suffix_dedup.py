@@ -42,6 +42,13 @@ def test_the_length_is_exact_and_matches_stay_within_a_text(spark):
     assert_exact(spark, texts, 200)
 
 
+def test_a_periodic_stretch_that_repeats_only_itself_is_found(spark):
+    rng = random.Random(3)
+    periods = [f"{n}{rng.randbytes(rng.randrange(1, 70)).hex()}" for n in range(500)]
+    texts = [f"<{(period * 200)[: 200 + len(period) + rng.randrange(-2, 40)]}>" for period in periods]
+    assert_exact(spark, texts, 200)
+
+
 @pytest.mark.parametrize("size", [16, 37])
 def test_tangled_repeats_in_small_crowded_shards(shuffling, size):
     rng = random.Random(size)
