@@ -117,6 +117,6 @@ def _terminals(
             for row in batch.slice(first, _ROWS_AT_A_TIME).to_pylist():
                 if row["slices"] > 1:
                     sliced.add(row["bytes"])
-                spilled = trie.insert(row["bytes"], Copies(row["owner"], row["size"], row["members"]))
-                yield from ((key, copies, False) for key, copies in spilled)
+                new = Copies(row["owner"], row["size"], row["members"])
+                yield from ((key, copies, False) for key, copies in trie.insert(row["bytes"], new))
     yield from ((key, copies, key not in sliced) for key, copies in trie)

@@ -91,7 +91,7 @@ class ItemIndex:
         return shared
 
     def _cut(self, items: np.ndarray, size: int) -> _Pieces:
-        """For each of these items, the ``k + 2`` pieces of ``size`` bytes that are rarest in all."""
+        """Of each of these items, the ``k + 2`` pieces of ``size`` bytes that are rarest."""
         data, offsets = flat_bytes(pa.array(self.items))
         grams = _first_bytes(eight_bytes(data), size)
         _, gram, frequency = np.unique(grams, return_inverse=True, return_counts=True)

@@ -70,12 +70,9 @@ def plan_mix(
         return _fit_source(lengths.sort_by("size"), source.to_pylist()[0], seed)
 
     targets = _targets(cells, weights, budget, max_epochs)
-    quotas = (
-        histogram.groupBy("source")
-        .cogroup(targets.groupBy("source"))
-        .applyInArrow(
-            fit, "source string, size long, source_size long, target double, epochs long, quota long"
-        )
+    by_source = histogram.groupBy("source").cogroup(targets.groupBy("source"))
+    quotas = by_source.applyInArrow(
+        fit, "source string, size long, source_size long, target double, epochs long, quota long"
     )
     earlier = Window.partitionBy("source", "size").orderBy("range")
     open_places = F.col("quota") - F.sum("count").over(earlier) + F.col("count")
@@ -134,7 +131,7 @@ def _knapsack(sizes: np.ndarray, counts: np.ndarray, goal: int, seed: int) -> np
 
 
 def _bundles(sizes: np.ndarray, counts: np.ndarray, seed: int) -> Iterator[tuple[int, int]]:
-    """Each length, in seeded order, as bundles of 1, 2, 4, ... documents that can make any count."""
+    """Each length, in seeded order, as bundles of 1, 2, 4, ... that can make any count."""
     for index in np.random.default_rng(seed).permutation(np.flatnonzero(sizes)):
         left, bundle = int(counts[index]), 1
         while left:
@@ -158,7 +155,7 @@ def _fit_source(lengths: pa.Table, source: dict, seed: int) -> pa.Table:
 
 
 def _targets(cells: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """``source``, ``source_size`` and ``target``: raise the words per weight until all is shared."""
+    """``source``, ``source_size`` and ``target``: raise the level until all is shared."""
     weights = weights.groupBy(_source()).agg(F.max("weight").cast("double").alias("weight"))
     sources = stage(
         cells.groupBy("source")

@@ -40,7 +40,8 @@ def encode_passages(strings: pa.Array, passage_bytes: int) -> tuple[np.ndarray,
     passage = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
 
     def tally(where: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(where * width + values, minlength=len(lengths) * width).reshape(-1, width)
+        cells = np.bincount(where * width + values, minlength=len(lengths) * width)
+        return cells.reshape(-1, width)
 
     classes = _CLASS_OF[data]
     before, after = np.roll(classes, 1), np.roll(classes, -1)

@@ -66,22 +66,14 @@ def fit_quality(
     most ``max_passages``. Null labels are ignored. With no bad example every text scores 1, and
     with only bad examples 0.
     """
-    sample = stage(labelled_sample(docs, labels, label, max_documents))
-    sizes = sample.select("draw", "doc_id", F.octet_length("text")).collect()
-    room, too_long = max_passages, []
-    for _, doc_id, size in sorted(sizes):
-        passages = max(1, -(-size // passage_bytes))
-        if passages > room:
-            too_long.append(doc_id)
-        else:
-            room -= passages
 
     def encode(rows: pa.RecordBatch) -> dict:
         features, counts = encode_passages(rows["text"], passage_bytes)
         return {"features": [part.tobytes() for part in np.split(features, np.cumsum(counts)[:-1])]}
 
-    fitting = sample.where(f"doc_id NOT IN ({', '.join(map(str, too_long))})") if too_long else sample
-    bags = map_slices(fitting, encode, "doc_id long, label int, features binary")
+    sample = stage(labelled_sample(docs, labels, label, max_documents))
+    sample = _within(sample, max_passages, passage_bytes)
+    bags = map_slices(sample, encode, "doc_id long, label int, features binary")
     bags = bags.toArrow().sort_by("doc_id").to_pydict()
     passages = [np.frombuffer(bag, np.float32).reshape(-1, N_FEATURES) for bag in bags["features"]]
     return QualityModel(_train(passages, np.array(bags["label"]) > 0, seed), passage_bytes)
@@ -106,6 +98,17 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
     return scored.where(F.col("score") >= threshold).select("row.*")
 
 
+def _within(sample: DataFrame, room: int, passage_bytes: int) -> DataFrame:
+    """The documents, in the order drawn, for whose passages there is still ``room``."""
+    sizes, too_long = sample.select("draw", "doc_id", F.octet_length("text")).collect(), []
+    for _, doc_id, size in sorted(sizes):
+        if (passages := max(1, -(-size // passage_bytes))) > room:
+            too_long.append(str(doc_id))
+        else:
+            room -= passages
+    return sample.where(f"doc_id NOT IN ({', '.join(too_long)})") if too_long else sample
+
+
 def _forward(weights: Weights, features: np.ndarray, counts: np.ndarray) -> _Pass:
     firsts = np.cumsum(counts) - counts
     encoded = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])

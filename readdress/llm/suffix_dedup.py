@@ -74,12 +74,12 @@ def _shared_fragments(corpus: DataFrame, min_bytes: int) -> DataFrame:
 
     def cut(rows: pa.RecordBatch) -> dict:
         owners, cuts = _cut(rows["bytes"], min_bytes, min_bytes // 2)
-        return {"doc_id": rows["doc_id"].take(owners), "variant": rows["variant"].take(owners)} | cuts
+        return {name: rows[name].take(owners) for name in KEY} | cuts
 
     def spell_out(rows: pa.RecordBatch) -> dict:
         owners, _ = expand(rows["cuts"].value_lengths().to_numpy())
         cuts = (field.to_numpy() for field in rows["cuts"].flatten().flatten())
-        keys = {"doc_id": rows["doc_id"].take(owners), "variant": rows["variant"].take(owners)}
+        keys = {name: rows[name].take(owners) for name in KEY}
         return keys | _spell_out(rows["bytes"], owners, *cuts)
 
     key = "doc_id long, variant int"

@@ -68,7 +68,8 @@ class Vocabulary:
         return self._encoder(self._pattern)
 
     def _encoder(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        ranks = self._ranks
+        return tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def attribute_tokens(

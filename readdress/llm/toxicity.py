@@ -163,7 +163,8 @@ def _train(counts: _Counts, grades: np.ndarray, words: list[str]) -> ToxicityMod
         return np.cumsum(np.r_[weights["start"], weights["steps"]])
 
     def gradient(weights: Weights) -> Weights:
-        bounds, evidence = np.r_[-np.inf, thresholds(weights), np.inf], counts.times(weights["words"])
+        bounds = np.r_[-np.inf, thresholds(weights), np.inf]
+        evidence = counts.times(weights["words"])
         below, upto = sigmoid(bounds[grades] - evidence), sigmoid(bounds[grades + 1] - evidence)
         crowding = 1 / np.expm1(np.diff(bounds))[grades]
         d_lower, d_upper = below + crowding, upto - 1 - crowding

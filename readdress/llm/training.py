@@ -16,7 +16,9 @@ def held_out(fold: int = 2, folds: int = 4) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_documents: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, max_documents: int
+) -> DataFrame:
     """``doc_id``, ``text``, ``label`` and ``draw`` of at most ``max_documents``, by lowest draw.
 
     The draw is a hash of the id, so the sample does not depend on the partitioning. Null and

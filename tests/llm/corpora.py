@@ -84,10 +84,11 @@ def awkward_corpus() -> dict[str, list[dict]]:
         for n, text in enumerate(texts)
     ]
     labels = [
-        {"doc_id": d["doc_id"], "quality": int(d["text"] not in bad), "toxic": int(d["text"] in rude)}
-        for d in docs[:170]
+        {"doc_id": doc["doc_id"], "quality": int(text not in bad), "toxic": int(text in rude)}
+        for doc, text in zip(docs, texts[:170])
     ]
-    labels += [labels[0], {"doc_id": docs[200]["doc_id"]}, {"quality": 0}, {"doc_id": 3, "toxic": 1}]
+    labels += [labels[0], {"doc_id": docs[200]["doc_id"]}, {"quality": 0}]
+    labels.append({"doc_id": 3, "toxic": 1})
     docs += [docs[0], docs[0], docs[165], docs[1] | {"doc_id": None}, {}]
     docs.append(docs[2] | {"text": prose(rng, 90)})
     benchmark = [{"item_id": n, "text": text} for n, text in enumerate([*items, None, "", "Ka."])]
@@ -96,11 +97,11 @@ def awkward_corpus() -> dict[str, list[dict]]:
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Store the three tables, each with all the ``CLASHING`` columns as well."""
-    text, number = pa.string(), pa.int64()
+    text, long = pa.string(), pa.int64()
     layouts = {
-        "documents": {"doc_id": number, "text": text, "lang": text, "source": text, "n_chars": number},
-        "labels": {"doc_id": number, "quality": pa.int32(), "toxic": pa.int32()},
-        "benchmark": {"item_id": number, "text": text},
+        "documents": {"doc_id": long, "text": text, "lang": text, "source": text, "n_chars": long},
+        "labels": {"doc_id": long, "quality": pa.int32(), "toxic": pa.int32()},
+        "benchmark": {"item_id": long, "text": text},
     }
     for name, columns in layouts.items():
         rows = [row | dict.fromkeys(CLASHING, "extra") for row in tables.get(name, [])]

@@ -115,7 +115,7 @@ def test_severity_follows_the_grades_and_is_not_diluted(spark):
         (queries.toxicity_severity, "toxic", "toxic", 0.92),
     ],
 )
-def test_held_out_accuracy_on_generated_documents(spark, larger_tables, query, column, label, least):
+def test_held_out_accuracy(spark, larger_tables, query, column, label, least):
     found = by_id(query(spark, larger_tables).where(held_out()))
     unseen = [row for row in records(larger_tables, "labels") if row["doc_id"] in found]
     assert np.mean([found[row["doc_id"]][column] == row[label] for row in unseen]) >= least

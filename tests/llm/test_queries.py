@@ -15,7 +15,9 @@ from readdress.llm.token_counts import Vocabulary
 from tests.llm import brute_force
 from tests.support import assert_same, bag, records, run_sql
 
-pytestmark = pytest.mark.parametrize("tables", ["generated_tables", "awkward_corpus", "empty_corpus"])
+FOLDERS = ["generated_tables", "awkward_corpus", "empty_corpus"]
+
+pytestmark = pytest.mark.parametrize("tables", FOLDERS)
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +92,7 @@ def test_exact_dedup(result, folder):
 def test_simhash_groups(result, docs):
     prints = [(doc_id, brute_force.simhash(text)) for doc_id, text, _ in docs]
     group = brute_force.components(prints, 4)
-    assert bag(result) == Counter((doc_id, f"{bits:016x}", group[doc_id]) for doc_id, bits in prints)
+    assert bag(result) == Counter((id_, f"{bits:016x}", group[id_]) for id_, bits in prints)
 
 
 def test_source_mix(result, docs):

@@ -41,7 +41,8 @@ def test_ownership_separates_copied_examples_from_live_credentials(shuffling):
 def test_patterns_match_as_they_would_one_at_a_time(spark):
     rng = random.Random(2)
     parts = "token TOKEN toKen ſecret apikey = : ' \" AKIA ABCD1234 0123abcd é 🏠 . x".split()
-    texts = ["token:token:abcdef", *("".join(rng.choices([*parts, " "], k=400)) for _ in range(300))]
+    texts = ["token:token:abcdef"]
+    texts += ["".join(rng.choices([*parts, " "], k=400)) for _ in range(300)]
     texts += ["".join(rng.choices(parts[9:13], k=30)) for _ in range(200)]
     found = by_id(scan_secrets(documents(spark, texts), F.lit("r"), F.lit("o")))
     kinds = set()

@@ -36,7 +36,8 @@ def test_pruning_loses_no_link_and_buckets_stay_apart(bits, distance):
 def test_crowded_buckets_are_split_without_losing_a_link(shuffling):
     prints = list(enumerate(clustered(random.Random(3), 500)))
     signed = [(node, bits - (bits >> 63 << 64)) for node, bits in prints]
-    links = hamming_links(frame(shuffling, "node long, fingerprint long", signed), 4, bucket_rows=16)
+    nodes = frame(shuffling, "node long, fingerprint long", signed)
+    links = hamming_links(nodes, 4, bucket_rows=16)
     found = dict(rows(connected_components(links), "node", "component"))
     assert {node: found.get(node, node) for node, _ in prints} == brute_force.components(prints, 4)
 

@@ -45,7 +45,7 @@ def test_the_length_is_exact_and_matches_stay_within_a_text(spark):
 def test_a_periodic_stretch_that_repeats_only_itself_is_found(spark):
     rng = random.Random(3)
     periods = [f"{n}{rng.randbytes(rng.randrange(1, 70)).hex()}" for n in range(500)]
-    texts = [f"<{(period * 200)[: 200 + len(period) + rng.randrange(-2, 40)]}>" for period in periods]
+    texts = [f"<{(unit * 200)[: 200 + len(unit) + rng.randrange(-2, 40)]}>" for unit in periods]
     assert_exact(spark, texts, 200)
 
 
@@ -54,7 +54,8 @@ def test_tangled_repeats_in_small_crowded_shards(shuffling, size):
     rng = random.Random(size)
     pieces = ["a", "b", "ab" * 9, "a" * 20, "\0", "é", prose(rng, 3), prose(rng, 6)]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(400)]
-    assert_exact(shuffling, texts, size, Sharding(shard_fragments=200, batches_per_shard=5, crowd=3))
+    sharding = Sharding(shard_fragments=200, batches_per_shard=5, crowd=3)
+    assert_exact(shuffling, texts, size, sharding)
 
 
 def test_a_passage_in_every_context_does_not_crowd_one_shard(spark, monkeypatch):

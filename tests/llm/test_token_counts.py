@@ -57,7 +57,8 @@ def test_odd_sections_are_sorted_and_clipped(spark):
 
 
 def test_fields_are_counted_as_the_model_will_see_them(spark):
-    records = frame(spark, "doc_id long, q string, hint string, a string", [(1, "Hel", None, "lo you")])
+    schema = "doc_id long, q string, hint string, a string"
+    records = frame(spark, schema, [(1, "Hel", None, "lo you")])
     joined = join_fields(records, "q", "hint", "a", separator="")
     row = by_id(attribute_tokens(joined, Vocabulary(), F.col("sections")))[1]
     assert [(s["name"], s["tokens"]) for s in row["sections"]] == [("q", 1), ("hint", 0), ("a", 1)]
@@ -67,7 +68,8 @@ def test_fields_are_counted_as_the_model_will_see_them(spark):
 def test_sentences_are_the_default_sections(spark):
     texts = ["Ça va. Hi\nOk! A b", "<|endoftext|>", " " * 1_100_000 + "x"]
     found = by_id(attribute_tokens(documents(spark, texts), Vocabulary()))
-    assert spans_of(found[0]) == [("title", 0, 7), ("title", 7, 10), ("body", 10, 14), ("body", 14, 17)]
+    expected = [("title", 0, 7), ("title", 7, 10), ("body", 10, 14), ("body", 14, 17)]
+    assert spans_of(found[0]) == expected
     assert found[0]["sections"][-1]["tokens"] == 2
     assert found[1]["n_tokens"] > 1
     assert found[2]["n_tokens"] == 1_100_000
