@@ -19,7 +19,7 @@ from readdress.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. A score at the threshold stays; repeated rows fare alike."""
+    """Drop what the classifier rejects. A tie with the threshold stays; repeats fare alike."""
     return keep_good(docs, settings.quality_model(docs, sf_dir), settings.GOOD_ENOUGH)
 
 
