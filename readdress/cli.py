@@ -240,9 +240,10 @@ def _parser() -> argparse.ArgumentParser:
     which = earlier.add_mutually_exclusive_group(required=True)
     which.add_argument("--of", metavar="RUN_ID", help="a run of this database")
     which.add_argument("--id-list", metavar="PATH", help="the saved ids of a run made elsewhere")
-    kept = {"saved-customers": SAVED_CUSTOMERS, "saved-addresses": SAVED_ADDRESSES, "ledger": LEDGER}
-    for option, table in kept.items():
-        earlier.add_argument(f"--{option}", default=table, help="with --id-list: a table or path")
+    named = earlier.add_argument_group("tables or Parquet paths of a run made elsewhere")
+    named.add_argument("--saved-customers", default=SAVED_CUSTOMERS)
+    named.add_argument("--saved-addresses", default=SAVED_ADDRESSES)
+    named.add_argument("--ledger", default=LEDGER)
     jdbc = argparse.ArgumentParser(add_help=False)
     jdbc.add_argument("--jdbc-url", required=True)
     jdbc.add_argument("--jdbc-database", required=True, help="the shop's database or schema")

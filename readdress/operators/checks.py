@@ -24,7 +24,8 @@ VERDICTS = ("plain_verdict", "strict_verdict")
 
 def content_totals(columns: Sequence[str]) -> list[Column]:
     """Aggregates: a table's number of ``rows``, and the sum of their ``hashes``."""
-    return [F.count("*").alias("rows"), total(row_hash(columns).cast("decimal(20,0)")).alias("hashes")]
+    hashes = total(row_hash(columns).cast("decimal(20,0)"))
+    return [F.count("*").alias("rows"), hashes.alias("hashes")]
 
 
 def counts_match(current: DataFrame, backup: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def totals_match(live: Column, backup: DataFrame) -> DataFrame:
     """``counts_match`` where the struct ``live`` already has the source's ``content_totals``."""
     figures = backup.agg(*content_totals(backup.columns)).withColumn("live", live)
     same_count = F.col("live.rows") == F.col("rows")
-    return _judged(figures, same_count, same_count & (F.col("live.hashes") == F.col("hashes"))).select(
+    same_content = same_count & (F.col("live.hashes") == F.col("hashes"))
+    return _judged(figures, same_count, same_content).select(
         F.col("live.rows").alias("live_rows"), F.col("rows").alias("backup_rows"), *VERDICTS
     )
 

@@ -13,7 +13,7 @@ from readdress.operators.stacking import labelled
 
 BUCKET_SIZE = 1000
 
-# Digests are merged 2^14 neighbours at a time. After three levels 64-bit keys leave fewer than that.
+# Digests are merged 2^14 neighbours at a time. After three levels, 64-bit keys leave fewer.
 TREE_BITS, TREE_LEVELS = 14, 3
 
 

@@ -7,7 +7,7 @@ A crowded block is split by the pigeonhole rule of partition-based similarity jo
 "Pass-Join", VLDB 2011): cut a text into k + 1 pieces, and k edits leave one of them whole. Streets
 go to one smaller bucket per piece, and buckets that are still crowded are cut again on the rest of
 the text. What all streets of a bucket begin or end with cannot tell them apart, so it is trimmed
-before each cut. Cutting ends at the latest with k characters left. If a bucket is crowded even then,
+before each cut. Cutting ends at the latest with k characters left. If a bucket is still crowded,
 only its oldest street for each choice of those characters is a candidate. Every candidate is
 verified on the whole street, and no step loses a match.
 """
@@ -157,7 +157,9 @@ def _cut(streets: DataFrame, edits: int, probing: bool) -> DataFrame:
     )
 
 
-def _compare_uncut(probes: DataFrame, members: DataFrame, edits: int, bucket_size: int) -> DataFrame:
+def _compare_uncut(
+    probes: DataFrame, members: DataFrame, edits: int, bucket_size: int
+) -> DataFrame:
     """Compare within buckets that are small, or that no cut can make smaller.
 
     In the latter, streets of one length differ in at most two places. A character there either
@@ -188,9 +190,10 @@ def _compare_uncut(probes: DataFrame, members: DataFrame, edits: int, bucket_siz
 
 
 def _by_characters(streets: DataFrame, reach: int) -> DataFrame:
-    """A bucket for each choice, at ``first`` and ``last``, of a character within reach or of any."""
+    """A bucket per choice, at ``first`` and ``last``, of a character within reach or of any."""
     for place in ("first", "last"):
-        nearby = (f"substr(street, greatest({place} + {n}, 1), 1)" for n in range(-reach, reach + 1))
+        shifts = range(-reach, reach + 1)
+        nearby = (f"substr(street, greatest({place} + {shift}, 1), 1)" for shift in shifts)
         choices = F.expr(f"explode(array_distinct(array('', {', '.join(nearby)})))")
         streets = streets.withColumn(f"{place}_character", choices)
     bucket = F.xxhash64("bucket", "span", "first_character", "last_character")

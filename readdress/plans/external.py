@@ -90,7 +90,7 @@ def _record_state(run: Run, external: ExternalRun) -> None:
     saved_customers, saved_addresses, ledger, scope = external
     customers, addresses = map(run.output, (CUSTOMERS, ADDRESSES))
     offenders = store_offenders(run, customers, ledger, scope)
-    logged = changes.select_rows(addresses.select("entity_id"), changes.ledger_keys(ledger).distinct())
+    logged = changes.select_rows(addresses, changes.ledger_keys(ledger).distinct())
     differing = diff_rows(customers.select("entity_id", *DEFAULTS), saved_customers)
     restored = checks.addresses_restored(addresses, saved_addresses, scope)
     undone = {

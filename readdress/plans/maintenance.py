@@ -91,11 +91,8 @@ def reset_scope(database: Database, run_id: str, saved: DataFrame, scope: DataFr
     plan = run.store(CHANGES, diff.plan_reset(addresses, saved, scope))
     reset = run.store(ADDRESSES, diff.apply_reset(addresses, plan))
     written = plan.where(F.col("action") != "delete").select(addresses.columns)
-    return _publish(
-        run,
-        growth=plan.selectExpr("count_if(action = 'insert') - count_if(action = 'delete')").scalar(),
-        plan_applied=checks.rows_match(reset, written, only=plan),
-    )
+    growth = plan.selectExpr("count_if(action = 'insert') - count_if(action = 'delete')").scalar()
+    return _publish(run, growth, plan_applied=checks.rows_match(reset, written, only=plan))
 
 
 def repair_defaults(database: Database, run_id: str) -> Run:

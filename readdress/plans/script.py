@@ -39,7 +39,7 @@ def migration_statements(
     accepted = with_country(accepted_rows(feed, exported), country_id)
     new = accepted.withColumnRenamed("customer_id", "parent_id").select("src_order", *SUPPLIED)
     owner = F.col("parent_id").cast("string")
-    values = F.concat_ws(", ", *(owner if name == "parent_id" else _text(name) for name in SUPPLIED))
+    values = F.concat_ws(", ", owner, *map(_text, SUPPLIED[1:]))
     insert = f"INSERT INTO {_table(database, ADDRESSES)} ({', '.join(SUPPLIED)}) VALUES ("
     assignments = ", ".join(f"{name} = {_NEW_KEY}" for name in DEFAULTS)
     update = f"UPDATE {_table(database, CUSTOMERS)} SET {assignments} WHERE entity_id = "
@@ -58,7 +58,7 @@ def write_migration_script(
     folder: str,
     country_id: str = DEFAULT_COUNTRY,
 ) -> DataFrame:
-    """Write the script to ``folder/script`` and the exported ids to ``scope``; return its statements.
+    """Write the script to ``folder/script`` and the found ids to ``scope``; return its rows.
 
     ``exported`` has one row per customer. The script's parts are run in the order of their names,
     on one connection. ``ChecksFailed`` is raised unless they hold every byte that they should.
@@ -76,8 +76,8 @@ def write_migration_script(
         script = script.union(spark.range(1).select(F.lit(position), F.lit(text)))
     script.orderBy("position").select("value").write.text(f"{folder}/script")
 
-    parts = spark.read.format("binaryFile").load(f"{folder}/script")
-    if parts.agg(total("length")).first()[0] != script.agg(total(F.octet_length("value") + 1)).first()[0]:
+    written = spark.read.format("binaryFile").load(f"{folder}/script").agg(total("length"))
+    if written.first()[0] != script.agg(total(F.octet_length("value") + 1)).first()[0]:
         raise ChecksFailed(["script_complete"])
     write_scope(exported, f"{folder}/scope")
     return statements

@@ -99,7 +99,8 @@ SELECT entity_id, parent_id, street, telephone,
        if(entity_id IN (SELECT entity_id FROM purged), 'kept', 'restored') AS origin
 FROM customer_address_entity
 UNION ALL
-SELECT (SELECT coalesce(max(entity_id), 0) FROM used) + ledger_id, parent_id, street, telephone, 'new'
+SELECT (SELECT coalesce(max(entity_id), 0) FROM used) + ledger_id,
+       parent_id, street, telephone, 'new'
 FROM new
 """
 

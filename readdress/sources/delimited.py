@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from readdress.schema import EXPORT_HEADERS, EXPORT_SEPARATOR, FEED_HEADERS, FEED_SEPARATOR
 from readdress.sources.listing import list_files
-from readdress.sources.records import COMPRESSED, Dialect, settle_splits
+from readdress.sources.records import COMPRESSED, Dialect, Record, settle_splits
 from readdress.sources.scratch import exists, materialize, qualified_uri
 
 # An optional Parquet table in a delivery's folder: the ``given_name`` to use for a ``file_name``.
@@ -38,7 +38,9 @@ _SUMMARY = (
     "begun_from_outside long, begun_from_inside long, "
     "open_from_outside boolean, open_from_inside boolean"
 )
-_RECORD = "file_name string, record_no long, fault string, missing_headers int, surplus int, raw binary"
+_RECORD = (
+    "file_name string, record_no long, fault string, missing_headers int, surplus int, raw binary"
+)
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class Delivery:
         return self.files().where(F.isnotnull("fault"))
 
     def damaged_records(self) -> DataFrame:
-        """The records that could not be read: their place, their ``fault`` and their ``raw`` bytes."""
+        """The records that could not be read: their place, ``fault`` and ``raw`` bytes."""
         damaged = self.records.where("record_no > 0 AND fault IS NOT NULL")
         return damaged.select("file_name", "record_no", "fault", "raw")
 
@@ -77,7 +79,7 @@ class Delivery:
         return self.records.where(F.col("fault") != EMPTY).select("file_name", "record_no", "fault")
 
     def file_report(self) -> DataFrame:
-        """Per file its ``status``, and how many sound records are shorter or longer than the header."""
+        """Per file its ``status``, and its sound records: all, too short and too long."""
         file_fault = F.max(F.when(F.col("record_no") == 0, F.col("fault")))
         counts = {
             "records": F.count("surplus"),
@@ -174,16 +176,17 @@ def _read(
     span = split["path"], split["start"], split["end"] or inf, split["inside"]
     begun_here = islice(dialect.records(filesystem, *span), int(split["inside"]), None)
     for number, record in enumerate(begun_here, split["records_before"]):
-        row = {"file_name": split["file_name"], "record_no": number}
-        try:
-            fields = dialect.fields(record.text.decode())
-        except UnicodeDecodeError:
-            row |= {"fault": NOT_UTF8, "raw": record.text}
-        else:
-            if record.closed:
-                row |= {column: fields[at] or None for column, at in places.items() if at < len(fields)}
-                row["surplus"] = len(fields) - len(names)
-            else:
-                row |= {"fault": UNCLOSED_QUOTE, "raw": record.text}
         if number:
-            yield row
+            row = {"file_name": split["file_name"], "record_no": number}
+            yield row | _values(dialect, record, places, len(names))
+
+
+def _values(dialect: Dialect, record: Record, places: dict[str, int], width: int) -> dict:
+    if not record.closed:
+        return {"fault": UNCLOSED_QUOTE, "raw": record.text}
+    try:
+        fields = dialect.fields(record.text.decode())
+    except UnicodeDecodeError:
+        return {"fault": NOT_UTF8, "raw": record.text}
+    values = {column: fields[at] or None for column, at in places.items() if at < len(fields)}
+    return values | {"surplus": len(fields) - width}

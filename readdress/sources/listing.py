@@ -4,8 +4,8 @@ Spark's own listing passes over subfolders and over names that begin with ``_``
 word. A delivery must not lose a file that way.
 """
 
-import posixpath
 from collections.abc import Iterator
+from posixpath import dirname, relpath
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -18,7 +18,7 @@ from readdress.sources.scratch import exists, qualified_uri
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``path``, ``file_name`` (within the folder) and ``size`` of one file, or all of a folder.
 
-    Only Hadoop's own traces are left out: an empty ``_SUCCESS``, and ``.x.crc`` beside a file ``x``.
+    Only Hadoop's own traces are left out: an empty ``_SUCCESS``, and ``.x.crc`` beside ``x``.
     """
     if not exists(spark, path):
         raise BadInput(f"{path} does not exist")
@@ -28,12 +28,12 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
         if (top := filesystem.get_file_info(root)).is_file:
-            root, entries = posixpath.dirname(root), [top]
+            root, entries = dirname(root), [top]
         else:
             entries = filesystem.get_file_info(FileSelector(root, recursive=True))
-        checksums = {f"{posixpath.dirname(entry.path)}/.{entry.base_name}.crc" for entry in entries}
+        checksums = {f"{dirname(entry.path)}/.{entry.base_name}.crc" for entry in entries}
         files = [
-            {"path": entry.path, "file_name": posixpath.relpath(entry.path, root), "size": entry.size}
+            {"path": entry.path, "file_name": relpath(entry.path, root), "size": entry.size}
             for entry in entries
             if entry.is_file and entry.path not in checksums
             if entry.size or entry.base_name != "_SUCCESS"

@@ -113,11 +113,11 @@ def settle_splits(summaries: DataFrame) -> DataFrame:
     """
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    flipped = F.col("flipped")
+    flips, flipped = F.count_if(from_outside & ~from_inside).over(earlier), F.col("flipped")
     forced = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True)
     begun = F.expr("if(inside, begun_from_inside, begun_from_outside)")
     return (
-        summaries.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
+        summaries.withColumn("flipped", flips % 2 == 1)
         .withColumn("inside", F.coalesce(forced.over(earlier), F.lit(False)) != flipped)
         .withColumn("records_before", F.zeroifnull(F.sum(begun).over(earlier)))
     )

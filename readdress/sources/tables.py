@@ -35,7 +35,8 @@ def buckets_of(spark: SparkSession, source: str) -> Buckets | None:
         return None
     (described,) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:t) AS JSON", {"t": source}).collect()
     facts = json.loads(described[0])
-    return Buckets(facts["num_buckets"], facts["bucket_columns"]) if "num_buckets" in facts else None
+    count = facts.get("num_buckets")
+    return Buckets(count, facts["bucket_columns"]) if count else None
 
 
 def table_path(folder: str, name: str) -> str:

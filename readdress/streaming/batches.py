@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from readdress.errors import RunConflict
+from readdress.operators.dedupe import distinct_keys
 from readdress.sources.scratch import glob, temporary_tables
 
 # So many neighbouring segments of one size are merged into the next size.
@@ -135,7 +136,7 @@ class Near:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._keys = [value for (value,) in rows.select(key).dropna().distinct().take(_PUSHED_KEYS + 1)]
+        self._keys = [value for (value,) in distinct_keys(rows, key).take(_PUSHED_KEYS + 1)]
 
     def __call__(self, table: DataFrame, key: str = "entity_id") -> DataFrame:
         if len(self._keys) > _PUSHED_KEYS:

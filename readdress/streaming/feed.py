@@ -77,8 +77,8 @@ class FirstFeedRows(StreamJob):
 
     @staticmethod
     def _merged(rows: DataFrame) -> DataFrame:
-        firsts = first_per_key(rows, "customer_id", "src_order", F.sum("feed_rows").alias("all_rows"))
-        return firsts.drop("feed_rows").withColumnRenamed("all_rows", "feed_rows")
+        firsts = first_per_key(rows, "customer_id", "src_order", F.sum("feed_rows").alias("total"))
+        return firsts.drop("feed_rows").withColumnRenamed("total", "feed_rows")
 
 
 class HourlyQuality(StreamJob):

@@ -82,7 +82,8 @@ def test_a_run_made_elsewhere_is_checked_and_undone_from_named_tables(
     assert run("verify --run-id look") == 1
     assert "checks failed: new_addresses_added" in capsys.readouterr().err
     assert run("undo --run-id back --enforce") == 0
-    assert list(map(bag, adopter.read_all(CUSTOMERS, ADDRESSES))) == [bag(customers), bag(addresses)]
+    assert bag(adopter.read(CUSTOMERS)) == bag(customers)
+    assert bag(adopter.read(ADDRESSES)) == bag(addresses)
 
 
 def test_a_query_writes_its_whole_result(spark, small_shop, tmp_path):

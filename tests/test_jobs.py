@@ -304,7 +304,8 @@ def test_undoing_both_at_once_records_the_verdict_of_each(spark, database, custo
     run = rollback.rollback_migration(
         database, "undo", customers, saved, ledger, ids(spark, 1), restore_deleted=True
     )
-    restored = (run.table(n).where("check_name = 'addresses_restored'") for n in (rollback.FIRST_CHECKS, CHECKS))
+    reports = map(run.table, (rollback.FIRST_CHECKS, CHECKS))
+    restored = (report.where("check_name = 'addresses_restored'") for report in reports)
     assert [check.first().strict_verdict for check in restored] == ["False", "True"]
 
 

@@ -134,9 +134,10 @@ def test_streets_are_told_apart_by_all_their_words(spark, larger_tables):
         "Av. Belgarno Norte 120": True,
         "belgrano norte 120": True,
     }
-    place = "street string, city string, postcode string"
-    known = frame(spark, f"entity_id int, {place}", [(1, "Avenida Belgrano Norte 120", "Azul", "73")])
-    feed = frame(spark, f"src_order int, {place}", [(*row, "Azul", "73") for row in enumerate(streets)])
+    town = {"city": F.lit("Azul"), "postcode": F.lit("7300")}
+    feed = frame(spark, "src_order int, street string", enumerate(streets)).withColumns(town)
+    known = frame(spark, "entity_id int, street string", [(1, "Avenida Belgrano Norte 120")])
+    known = known.withColumns(town)
     pairs = feed.select("src_order", F.lit(1).alias("address_entity_id"))
     scored = same_place.score(same_place.describe_pairs(pairs, feed, known, "src_order"), model)
     assert rows(scored, "src_order", "predicted_same") == list(enumerate(streets.values()))

@@ -28,7 +28,7 @@ def test_the_parts_make_one_transaction_in_feed_order(shuffling, feed, customers
         "INSERT INTO shop.new_address_ids (address_entity_id) VALUES (@new_address_id);",
     ]
     ordered = rows(statements, "position", "insert_sql", "update_sql")
-    assert lines[4:-3] == [line for _, insert, update in ordered for line in (insert, *logging, update)]
+    assert lines[4:-3] == sum(([insert, *logging, update] for _, insert, update in ordered), [])
     assert lines[-2:] == ["-- COMMIT;", "-- ROLLBACK;"]
     assert keys(shuffling.read.parquet(f"{tmp_path}/scope")) == [1, 2, 3, 4, 5]
 
@@ -45,6 +45,7 @@ def test_no_value_or_name_can_end_its_quotes(spark, tmp_path):
 
 def test_an_incomplete_script_is_a_failure(feed, customers, tmp_path, monkeypatch):
     write = DataFrameWriter.text
-    monkeypatch.setattr(DataFrameWriter, "text", lambda own, path: write(own._df.limit(3).write, path))
+    cut_short = feed.sparkSession.sql("SELECT 'START TRANSACTION;'").write
+    monkeypatch.setattr(DataFrameWriter, "text", lambda _, path: write(cut_short, path))
     with pytest.raises(ChecksFailed):
         write_migration_script(feed, customers, "shop", str(tmp_path))
