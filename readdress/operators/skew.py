@@ -7,6 +7,8 @@ rules out the aggregated lookups that most jobs here join to. So hot keys are sa
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +61,9 @@ def lookup_join(
 
 def hot_key_slices(rows: DataFrame, key_hash: Column) -> Column | None:
     """Into how many slices to cut a row's key, 1 unless it is hot. None if no key is hot."""
-    hot = _slices_of_hot_keys(rows, key_hash)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = rows.select(key_hash.alias("key"))
+    hot = _slices_of_hot_keys(_Keys(hashes.semanticHash(), hashes), partitions)
     if not hot:
         return None
     pairs = ", ".join(f"{key}L, {count}" for key, count in hot.items())
@@ -93,10 +97,22 @@ def _fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """Into how many slices to cut each hot key, by the key's hash."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = frequent_keys(rows.select(key_hash), share=_HOT_SIZE / partitions)
+@dataclass(frozen=True)
+class _Keys:
+    """A column of key hashes. Two are equal if their plans compute the same thing."""
+
+    plan: int
+    hashes: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _slices_of_hot_keys(keys: _Keys, partitions: int) -> dict[int, int]:
+    """Into how many slices to cut each hot key, by the key's hash.
+
+    A job joins on the same key of a table many times, so the answer is remembered. A stale one
+    could only spread rows less evenly, never change a result.
+    """
+    hot = frequent_keys(keys.hashes, share=_HOT_SIZE / partitions)
     return {
         key: min(math.ceil(count / all_rows * partitions / _SLICE_SIZE), count)
         for key, count, all_rows in hot.where(F.col("estimated_rows") > 1).collect()

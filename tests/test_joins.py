@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from readdress.operators import skew
 from readdress.operators.membership import any_not_in, filter_scope, not_in_subquery
 from readdress.operators.skew import lookup_join
 from tests.support import bag, frame, ids, keys, physical_plan
@@ -35,6 +36,12 @@ def test_no_task_gets_all_rows_of_a_hot_key(shuffling, hot):
     assert largest_share(lookup_join(rows, lookup, "parent_id", "left")) < 0.2
 
 
+def test_the_hot_keys_of_a_table_are_looked_for_once(shuffling, monkeypatch):
+    lookup_join(*skewed(shuffling, 6), "parent_id")
+    monkeypatch.delattr(skew, "frequent_keys")
+    assert "_salt" in physical_plan(lookup_join(*skewed(shuffling, 6), "parent_id", "left"))
+
+
 def test_a_small_lookup_is_broadcast_and_not_salted(spark):
     plan = physical_plan(lookup_join(*skewed(spark, 42), "parent_id"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
