@@ -1,7 +1,8 @@
 """Grade toxicity by cumulative-link ordinal regression on word counts (McCullagh, 1980).
 
 All grades share one weight per word: ``P(grade > k) = sigmoid(weights . x - thresholds[k])``, with
-ascending thresholds. No weight is negative, so harmless text cannot dilute abuse.
+ascending thresholds. No weight is negative, so harmless text cannot dilute abuse. A word's stems,
+spelled like ``idio-``, count as words too, so that the forms of one word are learned together.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from readdress.llm.arrays import map_slices, plain_words
 from readdress.llm.corpus import stage, texts
 from readdress.llm.training import Weights, adam, labelled_sample, sigmoid
 
+_STEM_SIZES = (4, 5, 7)
 # The G statistic at which a word's link to toxicity has a chance of one in a thousand.
 _SIGNIFICANT = 10.83
 # What a unit of weight costs, in units of one document's log-likelihood.
@@ -93,8 +95,7 @@ def fit_toxicity(
     if refine_at:
         flags = np.minimum(grades, 1)
         abusive = _train(counts, flags, words).weights >= _ABUSIVE
-        uses = np.bincount(counts.row, n * abusive[column], len(ids))
-        grades = flags * (1 + np.digitize(uses, refine_at))
+        grades = flags * (1 + np.digitize(_uses(counts, abusive, words), refine_at))
     return _train(counts, grades, words)
 
 
@@ -110,30 +111,49 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_slices(texts(docs), lambda rows: model.judge(rows["text"]), schema)
 
 
-def _words(strings: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """All words of the texts, after the rows that they come from."""
+def _words(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Every use of a word or stem: its row, and its place in the list of spellings that follows."""
     lists = pc.ascii_split_whitespace(plain_words(strings))
-    return pc.list_parent_indices(lists), lists.flatten()
+    uses = lists.flatten().dictionary_encode()
+    stems = (
+        pc.utf8_rpad(pc.utf8_slice_codeunits(uses.dictionary, 0, size), size + 1, "-")
+        for size in _STEM_SIZES
+    )
+    forms = pa.concat_arrays([uses.dictionary, *stems]).dictionary_encode()
+    places = forms.indices.to_numpy().reshape(1 + len(_STEM_SIZES), -1)[:, uses.indices.to_numpy()]
+    rows = np.tile(pc.list_parent_indices(lists).to_numpy(), len(places))
+    return rows, places.ravel(), forms.dictionary
+
+
+def _counted(rows: np.ndarray, columns: np.ndarray, n_rows: int) -> _Counts:
+    cells, counts = np.unique(rows << 32 | columns, return_counts=True)
+    return _Counts(cells >> 32, cells & 0xFFFFFFFF, counts, n_rows)
 
 
 def _word_counts(strings: pa.Array, vocabulary: list[str]) -> _Counts:
-    rows, words = _words(strings)
-    columns = pc.index_in(words, pa.array(vocabulary, words.type))
-    cells = rows.filter(columns.is_valid()).to_numpy() << 32 | columns.drop_null().to_numpy()
-    cells, counts = np.unique(cells, return_counts=True)
-    return _Counts(cells >> 32, cells & 0xFFFFFFFF, counts, len(strings))
+    rows, places, spellings = _words(strings)
+    known = pc.index_in(spellings, pa.array(vocabulary, spellings.type)).fill_null(-1)
+    columns = known.to_numpy()[places]
+    return _counted(rows[columns >= 0], columns[columns >= 0], len(strings))
+
+
+def _uses(counts: _Counts, marked: np.ndarray, words: list[str]) -> np.ndarray:
+    """How often each document has ``marked`` words, not counting one again for its stems."""
+    stem_sizes = np.array([len(word) - 1 if word.endswith("-") else 0 for word in words])
+    of_size = (marked & (stem_sizes == size) for size in (0, *_STEM_SIZES))
+    weights = (counts.count * chosen[counts.column] for chosen in of_size)
+    return np.max([np.bincount(counts.row, own, counts.n_rows) for own in weights], axis=0)
 
 
 def _telling_words(sample: DataFrame, toxic: int, total: int, max_words: int) -> list[str]:
     """The words that are significantly commoner in the ``toxic`` of ``total`` documents."""
 
     def tally(rows: pa.RecordBatch) -> dict:
-        uses = pa.table(_words(rows["text"]), names=["row", "word"])
-        uses = uses.group_by(["row", "word"], use_threads=False).aggregate([])
-        uses = uses.append_column("toxic", pc.greater(rows["label"], 0).take(uses["row"]))
-        by_word = uses.group_by("word", use_threads=False)
-        sums = by_word.aggregate([("toxic", "sum"), ("toxic", "count")])
-        return {name: sums[name].combine_chunks() for name in sums.column_names}
+        *uses, spellings = _words(rows["text"])
+        held = _counted(*uses, len(rows))
+        in_toxic = held.column[rows["label"].to_numpy()[held.row] > 0]
+        hits, tries = (np.bincount(c, minlength=len(spellings)) for c in (in_toxic, held.column))
+        return {"word": spellings, "hits": hits, "tries": tries}
 
     def likelihood(hits: Column, tries: Column) -> Column:
         terms = (n * F.log(F.try_divide(n, tries)) for n in (hits, tries - hits))
@@ -142,9 +162,9 @@ def _telling_words(sample: DataFrame, toxic: int, total: int, max_words: int) ->
     hits, tries = F.col("hits"), F.col("tries")
     apart = likelihood(hits, tries) + likelihood(toxic - hits, total - tries)
     telling = (
-        map_slices(sample, tally, "word string, toxic_sum long, toxic_count long")
+        map_slices(sample, tally, "word string, hits long, tries long")
         .groupBy("word")
-        .agg(F.sum("toxic_sum").alias("hits"), F.sum("toxic_count").alias("tries"))
+        .agg(F.sum(hits).alias("hits"), F.sum(tries).alias("tries"))
         .withColumn("g", 2 * (apart - likelihood(F.lit(toxic), F.lit(total))))
         .where((hits * total > tries * toxic) & (F.col("g") >= _SIGNIFICANT))
         .orderBy(F.desc("g"), "word")

@@ -96,7 +96,8 @@ def test_severity_follows_the_grades_and_is_not_diluted(spark):
     docs = documents(spark, texts)
     model = fit_toxicity(docs, labelled(spark, "toxic", grades[:600]))
     assert len(model.thresholds) == 3 and np.all(np.diff(model.thresholds) > 0)
-    assert {model.words[n] for n in np.argsort(model.weights)[-4:]} == set(INSULTS)
+    weighty = {word for word, weight in zip(model.words, model.weights) if weight > 1}
+    assert set(INSULTS) <= weighty and {word[:4] for word in weighty} == {i[:4] for i in INSULTS}
 
     found = by_id(score_toxicity(docs, model))
     assert np.mean([abs(found[n]["expected_severity"] - grades[n]) for n in range(600, 900)]) < 0.1
@@ -108,6 +109,13 @@ def test_severity_follows_the_grades_and_is_not_diluted(spark):
     assert np.mean(refined["grade"] == grades[600:]) > 0.95
 
 
+def test_an_insult_seen_with_many_endings_is_known_with_a_new_one(spark):
+    rng = random.Random(4)
+    texts = [f"{prose(rng, 50)} {f'nitwit{n}' if n % 5 == 0 else ''}" for n in range(200)]
+    model = fit_toxicity(documents(spark, texts), labelled(spark, "toxic", [1, 0, 0, 0, 0] * 40))
+    assert model.judge(pa.array(["Nitwits!", prose(rng, 50)]))["grade"].tolist() == [1, 0]
+
+
 @pytest.mark.parametrize(
     ("query", "column", "label", "least"),
     [
