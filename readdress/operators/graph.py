@@ -191,7 +191,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
         merges.append(merge)
         moved = lookup_join(edges, merge.toDF("a", "new_a"), "a", spread_by="b")
         moved = lookup_join(moved, merge.toDF("b", "new_b"), "b", spread_by="a")
-        edges = materialize(_undirected(moved.select("new_a", "new_b")))
+        edges, previous = materialize(_undirected(moved.select("new_a", "new_b"))), edges
+        discard(previous)
         if edges.isEmpty():
             break
 

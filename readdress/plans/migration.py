@@ -216,8 +216,8 @@ def _prepare(run: Run, feed: DataFrame | None, exported: DataFrame | None) -> No
     def settle_new_addresses() -> None:
         known = run.store(EXPORTED, exported) if run.settings["from_export"] else customers
         accepted, _ = split_rejects(run.store(OUTCOMES, partial(classify_feed, feed, known)))
-        numbering = {"country_id": run.settings["country_id"], "first_key": run.settings["start"]}
-        run.store(NEW_ADDRESSES, partial(number_addresses, accepted, addresses, **numbering))
+        number = partial(number_addresses, first_key=run.settings.get("start"))
+        run.store(NEW_ADDRESSES, partial(number, accepted, addresses, run.settings["country_id"]))
 
     snapshots = partial(take_snapshots, run, CUSTOMERS, ADDRESSES)
     concurrently(run.spark, snapshots, settle_new_addresses)

@@ -46,7 +46,7 @@ def materialize(df: DataFrame, **options: str) -> DataFrame:
 
 
 def discard(*tables: DataFrame) -> None:
-    """Free results of ``materialize`` that nothing will read again."""
+    """Free results of ``materialize`` that nothing will read again; leave other tables alone."""
     for table in tables:
         if folder := _folders.pop(table, None):
             filesystem, path = _hadoop_path(table.sparkSession, folder)
@@ -55,12 +55,12 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """``discard``, on leaving the block, everything that was materialized within it."""
+def temporary_tables() -> Iterator[list[DataFrame]]:
+    """List what is materialized within the block, and ``discard`` what is listed at its end."""
     tables: list[DataFrame] = []
     outer = _temporary.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _temporary.reset(outer)
         discard(*tables)
