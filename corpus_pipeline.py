@@ -15,6 +15,7 @@ from readdress.llm.exact_dedup import drop_copies
 from readdress.llm.mixing import apply_mix
 from readdress.llm.quality import keep_good
 from readdress.llm.simhash import drop_near_copies
+from readdress.sources.scratch import discard, temporary_tables
 from readdress.sources.tables import read_table
 
 
@@ -53,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what the last one stored as Parquet."""
+    """Apply the stages to ``documents``. Each reads what the last one stored as Parquet.
+
+    Once a stage's result is stored, its working tables and the result before it are freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        with temporary_tables() as working:
+            docs, previous = stage(step(spark, docs, sf_dir)), docs
+            working.remove(docs)
+        discard(previous)
     return docs
