@@ -142,9 +142,9 @@ def _verify(spark: SparkSession, args: Arguments) -> None:
     database = Database(spark, args.database)
     if args.of:
         kept = map(Run.open(database, args.of).table, (SAVED_ADDRESSES, LEDGER, SCOPE))
+        run = verification.verify_migration(database, args.run_id, *kept)
     else:
-        _, *kept = _external(spark, args)
-    run = verification.verify_migration(database, args.run_id, *kept)
+        run = external.check_external_run(database, args.run_id, _external(spark, args))
     _describe(run)
     raise_on_failed_checks(run)
 
@@ -217,7 +217,8 @@ def _describe(run: Run) -> None:
     print(f"{run.job} {run.run_id}: {'finished' if run.finished else 'unfinished'}")
     for table in sorted(run.tables().values()):
         print(f"  {table}")
-    for report in filter(run.has, (backup.SNAPSHOT_CHECKS, rollback.FIRST_CHECKS, CHECKS)):
+    reports = (backup.SNAPSHOT_CHECKS, rollback.FIRST_CHECKS, CHECKS, external.STATE_CHECKS)
+    for report in filter(run.has, reports):
         run.table(report).show(truncate=False)
 
 

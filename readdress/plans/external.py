@@ -15,7 +15,7 @@ from readdress.operators.counts import row_count
 from readdress.operators.diff import diff_rows
 from readdress.plans import rollback
 from readdress.plans.publishing import record_checks
-from readdress.plans.verification import migration_checks, store_offenders
+from readdress.plans.verification import migration_checks, store_offenders, verify_migration
 from readdress.schema import ADDRESSES, CUSTOMERS, DEFAULTS
 from readdress.sources.catalog import Database, Run
 from readdress.sources.id_lists import read_id_list
@@ -45,9 +45,9 @@ def open_external_run(
 
 def check_external_run(database: Database, run_id: str, external: ExternalRun) -> Run:
     """Record how far the live tables show the run as applied, and how far as undone."""
-    run = Run.start(database, run_id, "verification")
+    _, saved_addresses, ledger, scope = external
+    run = verify_migration(database, run_id, saved_addresses, ledger, scope)
     _record_state(run, external)
-    run.finish()
     return run
 
 
