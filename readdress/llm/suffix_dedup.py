@@ -106,7 +106,8 @@ def _matches(
         fragments.groupBy("digest", "anchor", "bytes").agg(F.sum("copies").alias("copies"))
     )
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(partitions, distinct.count() // sharding.shard_fragments + 1)
+    # Shards land in partitions at random, so there must be several for each to even out.
+    shards = max(8 * partitions, distinct.count() // sharding.shard_fragments + 1)
 
     def search(part: DataFrame) -> DataFrame:
         sharded = part.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
