@@ -120,6 +120,9 @@ def flat_checksums(tables: Mapping[str, DataFrame], key: str, cols: Sequence[str
         .repartition(1)
         .sortWithinPartitions("bucket")
         .mapInArrow(fold, from_arrow_schema(schema))
+        # Spark skips the task if all tables are empty.
+        .agg(*(F.max(name).alias(name) for name in schema.names))
+        .fillna(0)
     )
 
 

@@ -125,9 +125,14 @@ def read_customer_export(spark: SparkSession, path: str, sep: str = EXPORT_SEPAR
     return read_delivery(spark, path, EXPORT_HEADERS, sep)
 
 
+def _split_bytes(spark: SparkSession) -> int:
+    """The size that Spark gives its own scans, ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _splits(files: DataFrame) -> DataFrame:
-    """Byte ranges of the size that Spark gives its own scans. A file's last one has no ``end``."""
-    step = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    """Every file's byte ranges. The last one has no ``end``."""
+    step = _split_bytes(files.sparkSession)
     last_byte = F.when(F.col("path").rlike(COMPRESSED), 0).otherwise(F.col("size") - 1)
     starts = F.sequence(F.lit(0), F.greatest(last_byte, F.lit(0)), F.lit(step))
     end = F.col("start") + step

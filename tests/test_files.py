@@ -53,20 +53,21 @@ def test_records_keep_their_order_when_files_are_read_in_many_blocks(spark, tmp_
 
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 1000])
-def test_stray_quotes_end_records_where_a_sequential_reader_would(spark, tmp_path, split_bytes):
+def test_stray_quotes_end_records_where_a_sequential_reader_would(
+    spark, tmp_path, monkeypatch, split_bytes
+):
     rng, headers = random.Random(split_bytes), {name: name for name in "pqrstuvwxyz"}
     texts = ("".join(rng.choices('aa";;\n', k=60)) + 'z"' for _ in range(300))
     files = {f"{n}.csv": f"{';'.join(headers)}\n{text}" for n, text in enumerate(texts)}
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-    found = delimited.read_delivery(session, deliver(tmp_path / "feed", files), headers, ";").rows()
+    monkeypatch.setattr(delimited, "_split_bytes", lambda _: split_bytes)
+    found = delimited.read_delivery(spark, deliver(tmp_path / "feed", files), headers, ";").rows()
     expected = brute_force.file_rows(as_archive(files), headers, ";")
     assert bag(found.drop("src_order")) == Counter(expected)
 
 
 @pytest.mark.parametrize("split_bytes", [5, 1000])
 def test_bad_files_and_records_are_reported_and_do_not_disturb_the_others(
-    spark, tmp_path, caplog, split_bytes
+    spark, tmp_path, monkeypatch, caplog, split_bytes
 ):
     files = {
         "good.csv": f"{BOM}{HEADER}\r\n1;Calle 5\" ancho\r\n\r\n;;;;;\r\n",
@@ -78,10 +79,9 @@ def test_bad_files_and_records_are_reported_and_do_not_disturb_the_others(
     folder, reports = deliver(tmp_path / "feed", files), str(tmp_path / "reports")
     latin = f"{HEADER}\n1;;Córdoba\n2;;Salta\n".encode("cp1252")
     (tmp_path / "feed" / "latin.csv").write_bytes(latin)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    monkeypatch.setattr(delimited, "_split_bytes", lambda _: split_bytes)
 
-    feed = transfer.load_feed(session, folder, reports)
+    feed = transfer.load_feed(spark, folder, reports)
     assert rows(feed, "file_name", "record_no", "street", "city") == [
         ("good.csv", 1, 'Calle 5" ancho', None),
         ("good.csv", 2, None, None),
@@ -96,7 +96,7 @@ def test_bad_files_and_records_are_reported_and_do_not_disturb_the_others(
         ("unclosed.csv", 2, "unclosed_quote", b'2;"Calle 2'),
     ]
     assert "skipped 2 files" in caplog.text and "skipped 2 damaged records" in caplog.text
-    report = delimited.read_address_feed(session, folder).file_report()
+    report = delimited.read_address_feed(spark, folder).file_report()
     assert rows(report.where("missing_headers = 0")) == [
         ("good.csv", 0, "ok", 2, 1, 1),
         ("header.csv", 0, "no_rows", 0, 0, 0),
