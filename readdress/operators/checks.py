@@ -33,18 +33,20 @@ def counts_match(current: DataFrame, backup: DataFrame) -> DataFrame:
 
     This scans both tables once and shuffles nothing; ``rows_match`` compares key by key.
     """
-    live = current.agg(F.struct(*content_totals(current.columns))).scalar()
+    live = current.agg(*content_totals(current.columns))
     return totals_match(live, backup.select(current.columns))
 
 
-def totals_match(live: Column, backup: DataFrame) -> DataFrame:
-    """``counts_match`` where the struct ``live`` already has the source's ``content_totals``."""
-    figures = backup.agg(*content_totals(backup.columns)).withColumn("live", live)
-    same_count = F.col("live.rows") == F.col("rows")
-    same_content = same_count & (F.col("live.hashes") == F.col("hashes"))
-    return _judged(figures, same_count, same_content).select(
-        F.col("live.rows").alias("live_rows"), F.col("rows").alias("backup_rows"), *VERDICTS
+def totals_match(live: DataFrame, backup: DataFrame) -> DataFrame:
+    """``counts_match`` where the one row ``live`` already has the source's ``content_totals``."""
+    sides = labelled("live", {True: live, False: backup.agg(*content_totals(backup.columns))})
+    figures = sides.selectExpr(
+        "sum(if(live, rows, 0)) AS live_rows",
+        "sum(if(live, 0, rows)) AS backup_rows",
+        "min(hashes) = max(hashes) AS same_hash",
     )
+    same_count = F.col("live_rows") == F.col("backup_rows")
+    return _judged(figures, same_count, same_count & F.col("same_hash")).drop("same_hash")
 
 
 def rows_match(current: DataFrame, backup: DataFrame, only: DataFrame | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from readdress.concurrency import concurrently
 from readdress.operators.changes import keys_in_scope
@@ -57,4 +56,5 @@ def _snapshot(run: Run, table: str) -> DataFrame:
         return counts_match(source, run.table(name))
     seen = Observation()
     copy = run.store(name, source.observe(seen, *content_totals(source.columns)))
-    return totals_match(F.struct(*(F.lit(v).alias(k) for k, v in seen.get.items())), copy)
+    totals = run.spark.sql("SELECT :rows AS rows, :hashes AS hashes", seen.get)
+    return totals_match(totals, copy)

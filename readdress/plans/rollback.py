@@ -77,8 +77,8 @@ def rollback_purge(
     run = Run.start(database, run_id, PURGE_JOB)
     addresses = run.input(ADDRESSES)
     missing = run.store(RESTORED, changes.purged_addresses(addresses, saved_addresses, scope))
-    restored = run.store(ADDRESSES, addresses.unionByName(missing))
-    run.store(NEXT_KEY, next_id(restored))
+    whole = addresses.unionByName(missing)
+    restored, _ = run.store_all({ADDRESSES: whole, NEXT_KEY: next_id(whole)})
     verdicts = {"addresses_restored": checks.addresses_restored(restored, saved_addresses, scope)}
     publish_if_valid(run, verdicts, enforce=enforce)
     return run

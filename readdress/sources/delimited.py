@@ -16,11 +16,12 @@ from math import inf
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from readdress.functions import total
 from readdress.schema import EXPORT_HEADERS, EXPORT_SEPARATOR, FEED_HEADERS, FEED_SEPARATOR
 from readdress.sources.listing import list_files
 from readdress.sources.records import COMPRESSED, Dialect, Record, settle_splits
@@ -33,6 +34,9 @@ MANIFEST = "_manifest/files"
 EMPTY, BAD_HEADER = "empty", "bad_header"
 UNCLOSED_QUOTE, NOT_UTF8 = "unclosed_quote", "not_utf8"
 
+# A task is started for so many bytes of work, and opening a file counts as so many.
+_TASK_BYTES, _OPENING_BYTES = 16 << 20, 32 << 10
+
 _SPLIT = "path string, file_name string, start long, end long"
 _SUMMARY = (
     "begun_from_outside long, begun_from_inside long, "
@@ -108,8 +112,14 @@ def read_delivery(spark: SparkSession, path: str, headers: Mapping[str, str], se
             .join(names, "file_name", "left")
             .withColumn("file_name", F.coalesce("given_name", "file_name"))
         )
-    scan = partial(_scan_splits, qualified_uri(spark, path))
-    summaries = scan(_splits(files), partial(_summarise, dialect), f"{_SPLIT}, {_SUMMARY}")
+    seen = Observation()
+    work = total(F.col("size") + _OPENING_BYTES).alias("bytes")
+    splits = materialize(_splits(files.observe(seen, work)))
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most, seen.get["bytes"] // _TASK_BYTES + 1)
+
+    scan = partial(_scan_splits, qualified_uri(spark, path), tasks)
+    summaries = scan(splits, partial(_summarise, dialect), f"{_SPLIT}, {_SUMMARY}")
     schema = ", ".join([_RECORD, *(f"{column} string" for column in headers.values())])
     records = scan(settle_splits(summaries), partial(_read, dialect, dict(headers)), schema)
     return Delivery(materialize(records), tuple(headers.values()))
@@ -142,10 +152,14 @@ def _splits(files: DataFrame) -> DataFrame:
 
 
 def _scan_splits(
-    uri: str, splits: DataFrame, scan: Callable[[FileSystem, dict], Iterator[dict]], schema: str
+    uri: str,
+    tasks: int,
+    splits: DataFrame,
+    scan: Callable[[FileSystem, dict], Iterator[dict]],
+    schema: str,
 ) -> DataFrame:
     """Deal the splits out to tasks, and gather the rows that ``scan`` makes of each."""
-    spark, arrow_schema = splits.sparkSession, to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, _ = FileSystem.from_uri(uri)
@@ -153,7 +167,6 @@ def _scan_splits(
         for rows in batched((row for split in own for row in scan(filesystem, split)), 4096):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return splits.repartition(tasks, "path", "start").mapInArrow(run, schema)
 
 

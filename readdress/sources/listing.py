@@ -25,7 +25,9 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     uri = qualified_uri(spark, path)
     schema = pa.schema({"path": pa.string(), "file_name": pa.string(), "size": pa.int64()})
 
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listing(trigger: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark reuses a Python worker only if it has read its input.
+        list(trigger)
         filesystem, root = FileSystem.from_uri(uri)
         if (top := filesystem.get_file_info(root)).is_file:
             root, entries = dirname(root), [top]

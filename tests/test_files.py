@@ -16,6 +16,7 @@ from readdress.schema import FEED_COLUMNS, FEED_HEADERS
 from readdress.sources import delimited
 from readdress.sources.csv_export import export_csv, export_feed, read_exported_csv
 from readdress.sources.id_lists import read_id_list, write_id_list
+from readdress.sources.scratch import materialize
 from tests import brute_force
 from tests.made_up import BOM, ODD_TEXTS, csv_text
 from tests.support import bag, frame, ids, keys, physical_plan, rows
@@ -34,7 +35,8 @@ def as_archive(files):
     return [{"file_name": name, "content": content} for name, content in files.items()]
 
 
-def test_records_keep_their_order_when_files_are_read_in_many_blocks(spark, tmp_path):
+def test_records_keep_their_order_when_files_are_read_in_many_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "_TASK_BYTES", 400)
     rng = random.Random(3)
     values = [*ODD_TEXTS, "a\n" * 200, 'say "a";\n"b"\n', "\n", ""]
     records = [[str(n), *rng.choices(values, k=4)] for n in range(60)]
@@ -135,11 +137,11 @@ def test_an_extract_names_the_blocking_files_and_leaves_no_export(database, tmp_
 
 def test_only_splits_are_shuffled_and_records_are_stored_once(spark, tmp_path, monkeypatch):
     stored = []
-    monkeypatch.setattr(delimited, "materialize", lambda df: stored.append(df) or df)
+    monkeypatch.setattr(delimited, "materialize", lambda df: stored.append(df) or materialize(df))
     feed = delimited.read_address_feed(spark, deliver(tmp_path / "feed", {"a.csv": HEADER})).rows()
-    plan = physical_plan(feed)
-    assert len(stored) == 1
+    (plan,) = (physical_plan(df) for df in stored if "record_no" in df.columns)
     assert "record_no" not in plan[plan.index("Exchange") :]
+    assert "Exchange" not in physical_plan(feed)
 
 
 @pytest.mark.parametrize("values", [(7, -1, 7, None, 2**63 - 1), ()])
