@@ -24,8 +24,9 @@ _STEM_SIZES = (4, 5, 7)
 _SIGNIFICANT = 10.83
 # What a unit of weight costs, in units of one document's log-likelihood.
 _SPARSITY = 0.3
-# The weight from which a word counts as abusive when flags are refined into grades.
-_ABUSIVE = 2.0
+# The weight from which a word counts as abusive when flags are refined into grades. A word shares
+# its weight with its stems.
+_ABUSIVE = 3.0 / (1 + len(_STEM_SIZES))
 _STEPS, _RATE = 600, 0.3
 
 
