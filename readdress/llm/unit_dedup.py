@@ -6,15 +6,18 @@ that every document has costs no more than a rare one.
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import takewhile
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
 from readdress.llm.arrays import GOLDEN, map_slices
 from readdress.llm.corpus import KEY, stage, texts, variant
@@ -27,6 +30,10 @@ PARAGRAPH = r"\n(?:[ \t\r]*\n)+"
 # By code point. None is white space from the last entry on.
 _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 
+# Where a unit occurs first, and the digests of the words to either side of it, nearest first.
+_KEPT = ["kept_doc_id", "kept_variant", "kept_start"]
+_NEIGHBOURS = "before: array<binary>, after: array<binary>"
+
 
 @dataclass(frozen=True)
 class Units:
@@ -43,13 +50,39 @@ class Units:
 
     The words themselves then choose further units, of half that length: one starts wherever a pair
     of words hashes lowest among its neighbours. Equal runs choose equal units, wherever they stand.
-    The words before a run's first such unit and after its last stay.
+    A run's first and last unit then grow, word by word, for as long as their neighbours agree with
+    those of their first occurrence, so that the run goes whole.
     """
 
     def of(self, text: str) -> list[tuple[int, int, bool, bytes]]:
         """Each unit's start, end, whether it is a passage, and its digest."""
         return [*self._separated(text), *(self._passages(text) if self.passage_words else ())]
 
+    def neighbours(self, text: str, starts: list[int]) -> list[tuple[int, list, list]]:
+        """For the passages at these ``starts``: the start, the words before and the words after."""
+        words, firsts = _words(text), np.searchsorted(_word_starts(text), starts).tolist()
+        return [(start, *self._around(words, n)) for start, n in zip(starts, firsts, strict=True)]
+
+    def grown(self, text: str, ends: list[dict]) -> Iterator[tuple[int, int]]:
+        """The spans of the passages that end runs, with the neighbours that repeat as well."""
+        words, starts, size = _words(text), _word_starts(text), self._passage_size
+        for end in ends:
+            first = np.searchsorted(starts, end["start"])
+            before, after = self._around(words, first)
+            begin = first - _agreeing(before, end["before"])
+            if end["kept_here"] is not None:
+                begin = max(begin, np.searchsorted(starts, end["kept_here"]) + size)
+            yield int(starts[begin]), int(starts[first + size + _agreeing(after, end["after"])])
+
+    @property
+    def _passage_size(self) -> int:
+        return self.passage_words // 2 + 1
+
+    def _around(self, words: list[str], first: int) -> list[list[bytes]]:
+        beyond, reach = first + self._passage_size, self.passage_words
+        sides = reversed(words[max(0, first - reach) : first]), words[beyond : beyond + reach]
+        return [list(map(xxh3_64_digest, map(str.encode, side))) for side in sides]
+
     def _separated(self, text: str) -> Iterator[tuple]:
         start = 0
         for end in [*(match.end() for match in re.finditer(self.separator, text)), len(text)]:
@@ -58,16 +91,14 @@ class Units:
             start = end
 
     def _passages(self, text: str) -> Iterator[tuple]:
-        words, size = _words(text), self.passage_words // 2 + 1
+        words, size = _words(text), self._passage_size
         if len(words) < self.passage_words:
             return
         hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64)
         pairs = (hashes[:-1] * GOLDEN + hashes[1:])[: len(words) - size + 1]
         lowest = sliding_window_view(pairs, self.passage_words - size + 1).argmin(axis=1)
-        firsts = np.unique(lowest + np.arange(len(lowest)))
+        firsts, starts = np.unique(lowest + np.arange(len(lowest))), _word_starts(text)
 
-        spaces = _IS_SPACE.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
-        starts = np.append(np.flatnonzero(np.diff(spaces, prepend=True))[::2], len(text))
         ends: dict[bytes, int] = {}
         for first, start, end in np.c_[firsts, starts[firsts], starts[firsts + size]].tolist():
             digest = xxh3_128_digest(" ".join(words[first : first + size]).encode(), seed=1)
@@ -85,7 +116,8 @@ def remove_repeated_units(
     Units are equal if they are after NFC, case folding and collapsing white space. Of equal units
     the first stays: by the document's ``rank`` if given (lowest first, null last), then by id, then
     by position. ``repeats`` lists the others, with ``start`` and ``end`` in code points of the
-    original text, ``is_passage``, and the first one's ``kept_doc_id`` and ``kept_start``.
+    original text, ``is_passage``, and the first one's ``kept_doc_id`` and ``kept_start``. A run that
+    is cut from the end of a line leaves the line break.
 
     A repeated row is the same occurrence again and gets the same result. A null text comes back
     empty, and a long one is read whole. Rows without an id are left out, other columns are ignored,
@@ -107,7 +139,7 @@ def remove_repeated_units(
         .where("count > 1")
         .select("digest", F.col("first").dropFields("rank").alias("first"))
     )
-    kept = [F.col(f"first.{name}").alias(f"kept_{name}") for name in ("doc_id", "start")]
+    kept = [F.col(f"first.{name}").alias(f"kept_{name}") for name in (*KEY, "start")]
     repeat = F.struct("start", "end", "is_passage", *kept)
     repeats = stage(
         lookup_join(found, stage(repeated), "digest", spread_by="doc_id")
@@ -115,26 +147,92 @@ def remove_repeated_units(
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
     )
-    listed = corpus.join(repeats, KEY, "left").select(
-        "doc_id", "text", F.coalesce("repeats", F.array()).alias("repeats")
+    listed = (
+        corpus.join(repeats, KEY, "left")
+        .join(_run_ends(corpus, repeats, units), KEY, "left")
+        .withColumn("repeats", F.transform("repeats", lambda unit: unit.dropFields("kept_variant")))
+        .select("doc_id", "text", F.coalesce("repeats", F.array()).alias("repeats"), "ends")
+    )
+    schema = f"{listed.drop('ends').schema.toDDL()}, removed array<struct<start: int, end: int>>"
+    return map_slices(listed, partial(_cut_out, units), schema)
+
+
+def _run_ends(corpus: DataFrame, repeats: DataFrame, units: Units) -> DataFrame:
+    """By document, the passages that open or close a run, with their first occurrence's neighbours.
+
+    The neighbours are looked up once for each first occurrence, however many documents repeat it.
+    """
+
+    def ends_a_run(passage: Column, nth: Column) -> Column:
+        follows = F.get("passages", nth - 1)["end"] >= passage["start"]
+        is_followed = F.get("passages", nth + 1)["start"] <= passage["end"]
+        return ~(follows & is_followed).eqNullSafe(True)
+
+    def look_up(rows: pa.RecordBatch) -> dict:
+        asked = rows["text"].to_pylist(), rows["starts"].to_pylist()
+        return {"found": list(map(units.neighbours, *asked))}
+
+    ends = stage(
+        repeats.withColumn("passages", F.filter("repeats", lambda unit: unit["is_passage"]))
+        .select(*KEY, F.inline(F.filter("passages", ends_a_run)))
+        .select(*KEY, "start", *_KEPT)
+    )
+    firsts = ends.select(_KEPT).toDF(*KEY, "start").groupBy(KEY)
+    holders = corpus.join(stage(firsts.agg(F.collect_set("start").alias("starts"))), KEY)
+    schema = f"doc_id long, variant int, found array<struct<start: int, {_NEIGHBOURS}>>"
+    neighbours = stage(
+        map_slices(holders, look_up, schema)
+        .select(*KEY, F.inline("found"))
+        .toDF(*_KEPT, "before", "after")
+        .distinct()
+    )
+    same_text = F.expr("doc_id = kept_doc_id AND variant = kept_variant")
+    kept_here = F.when(same_text, F.col("kept_start")).alias("kept_here")
+    return stage(
+        lookup_join(ends, neighbours, _KEPT, spread_by="doc_id")
+        .groupBy(KEY)
+        .agg(F.collect_list(F.struct("start", kept_here, "before", "after")).alias("ends"))
     )
-    schema = f"{listed.schema.toDDL()}, removed array<struct<start: int, end: int>>"
-    return map_slices(listed, _cut_out, schema)
 
 
 def _words(text: str) -> list[str]:
     return unicodedata.normalize("NFC", text).casefold().split()
 
 
-def _cut_out(rows: pa.RecordBatch) -> dict:
+def _word_starts(text: str) -> np.ndarray:
+    """Where each word starts, and last where the text ends."""
+    spaces = _IS_SPACE.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
+    return np.append(np.flatnonzero(np.diff(spaces, prepend=True))[::2], len(text))
+
+
+def _agreeing(ours: list[bytes], theirs: list[bytes]) -> int:
+    return sum(takewhile(bool, map(eq, ours, theirs)))
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _sparing_line_break(text: str, start: int, end: int) -> tuple[int, int]:
+    last_word_end = start + len(text[start:end].rstrip())
+    if start and text[start - 1] != "\n" and "\n" in text[last_word_end:end]:
+        return start, last_word_end
+    return start, end
+
+
+def _cut_out(units: Units, rows: pa.RecordBatch) -> dict:
     remains, removed = [], []
-    for text, repeats in zip(rows["text"].to_pylist(), rows["repeats"].to_pylist(), strict=True):
-        spans = []
-        for repeat in repeats:
-            if spans and repeat["start"] <= spans[-1][1]:
-                spans[-1] = spans[-1][0], max(spans[-1][1], repeat["end"])
-            else:
-                spans.append((repeat["start"], repeat["end"]))
+    for row in rows.to_pylist():
+        text, spans = row["text"], _merged((unit["start"], unit["end"]) for unit in row["repeats"])
+        if row["ends"]:
+            runs = _merged([*spans, *units.grown(text, row["ends"])])
+            spans = [_sparing_line_break(text, *run) for run in runs]
         borders = [0, *(border for span in spans for border in span), len(text)]
         remains.append("".join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True)))
         removed.append(spans)

@@ -28,16 +28,30 @@ def test_the_best_ranked_paragraph_stays_and_short_ones_are_spared(spark):
     assert {found[doc_id]["text"] for doc_id in (1, 2, 4)} == {"Thanks.\n\n"}
 
 
-def test_every_run_of_fifty_words_is_caught_inside_other_lines(spark):
+def test_every_run_of_fifty_words_goes_whole_from_inside_other_lines(shuffling):
     rng = random.Random(1)
-    passages = [prose(rng, 50) for _ in range(100)]
-    texts = [f"{prose(rng, 60)} {passage} {prose(rng, 60)}" for passage in passages * 2]
+    passages = [prose(rng, rng.choice([50, 50, 51, 75, 400])) for _ in range(100)]
+    sides = [(f"{prose(rng, 60)} <{n} ", f"{n}> {prose(rng, 60)}") for n in range(200)]
+    texts = [f"{left}{passage} {right}" for (left, right), passage in zip(sides, passages * 2)]
     texts = [text.replace("\n", " ") for text in texts]
-    units = Units(passage_words=50)
-    found = by_id(remove_repeated_units(documents(spark, [*texts, "la " * 260]), units))
-    for doc_id, passage in enumerate(passages):
+    found = by_id(remove_repeated_units(documents(shuffling, texts), Units(passage_words=50)))
+    for doc_id in range(100):
         assert found[doc_id]["text"] == texts[doc_id]
-        (span,) = found[doc_id + 100]["removed"]
-        gone = texts[doc_id + 100][span["start"] : span["end"]]
-        assert len(gone.split()) >= 26 and gone.strip() in passage.replace("\n", " ")
-    assert found[200]["removed"] == [{"start": 3 * 26, "end": 3 * 234}]
+        assert found[doc_id + 100]["text"] == "".join(sides[doc_id + 100]).replace("\n", " ")
+
+
+def test_a_growing_run_spares_its_first_occurrence_and_the_line_break(spark):
+    rng = random.Random(2)
+    twice, shared, refrain = (" ".join(prose(rng, words).split()) for words in (70, 60, 9))
+    texts = [
+        "la " * 260,
+        f"{twice} {twice} end",
+        f"{refrain} " * 30,
+        shared,
+        f"🏠 {shared.upper()}\r\n  next line",
+    ]
+    found = by_id(remove_repeated_units(documents(spark, texts), Units(passage_words=50)))
+    assert found[0]["removed"] == [{"start": 3 * 26, "end": 3 * 260}]
+    assert found[1]["text"] == f"{twice} end"
+    assert texts[2].startswith(found[2]["text"]) and 26 <= len(found[2]["text"].split()) < 26 + 9
+    assert [found[doc_id]["text"] for doc_id in (3, 4)] == [shared, "🏠 \r\n  next line"]
