@@ -1,12 +1,13 @@
 """Group near copies by SimHash (Charikar, 2002), with an exact join on the Hamming distance.
 
-Fingerprints within ``d`` bits agree on at least one of any ``d + 1`` disjoint blocks of bits.
-Spark deals them into buckets by these blocks, and each bucket is joined to itself as a binary trie.
+Fingerprints within ``d`` bits agree on at least ``k`` of any ``d + k`` disjoint blocks of bits.
+Spark deals them into buckets by such blocks, and each bucket is joined to itself as a binary trie.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import islice, repeat
+from itertools import combinations, count, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from readdress.operators.graph import connected_components
 from readdress.operators.skew import lookup_join
 
 _SHINGLES_AT_A_TIME = 60_000
+# The first deal uses no more masks than this. Buckets that stay too large are dealt again.
+_MOST_MASKS = 256
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4, seed: int = 42) -> DataFrame:
@@ -72,7 +75,7 @@ def hamming_links(nodes: DataFrame, max_distance: int, bucket_rows: int = 2048)
     vary in it, so no task meets a large bucket and no link is lost.
     """
     blocks, small = max_distance + 1, []
-    whole = nodes.sparkSession.range(1).select(_blocks(F.lit(-1).cast("long"), blocks)).first()[0]
+    whole = first_masks(nodes.count(), max_distance, bucket_rows)
     masks = F.array(*(F.lit(mask).cast("long") for mask in whole))
     rows = nodes.withColumns({"bucket": F.lit(0), "masks": masks})
     while True:
@@ -101,17 +104,33 @@ def hamming_links(nodes: DataFrame, max_distance: int, bucket_rows: int = 2048)
     )
 
 
-def _blocks(bits: Column, count: int) -> Column:
-    """Deal the set ``bits`` in turn to ``count`` masks."""
+def first_masks(n_prints: int, max_distance: int, bucket_rows: int) -> list[int]:
+    """Masks such that fingerprints within ``max_distance`` agree under at least one of them.
+
+    Each joins as few blocks as give evenly spread fingerprints buckets of ``bucket_rows`` (Manku,
+    Jain and Das Sarma, 2007). At a distance of four, 50 billion fingerprints are dealt 35 times
+    this way; one block at a time, they would be dealt 5, then 25, then 125 times.
+    """
+    for agreeing in count(1):
+        n_blocks = max_distance + agreeing
+        blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
+        masks = list(map(sum, combinations(blocks, agreeing)))
+        fits = n_prints >> min(map(int.bit_count, masks)) <= bucket_rows
+        if fits or comb(n_blocks + 1, max_distance) > _MOST_MASKS:
+            return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _blocks(bits: Column, n_blocks: int) -> Column:
+    """Deal the set ``bits`` in turn to ``n_blocks`` masks."""
     places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get(bits, place) == 1)
     one = F.lit(1).cast("long")
 
     def mask(block: Column) -> Column:
-        own = F.filter(places, lambda _, turn: turn % count == block)
+        own = F.filter(places, lambda _, turn: turn % n_blocks == block)
         values = F.transform(own, lambda place: F.call_function("shiftleft", one, place))
         return F.aggregate(values, one - 1, lambda total, value: total.bitwiseOR(value))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), mask)
+    return F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), mask)
 
 
 def _link_buckets(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,14 @@
 """The trie join finds the groups that comparing all pairs would."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from readdress.llm import simhash
 from readdress.llm.hamming_trie import near_groups
-from readdress.llm.simhash import fingerprints, hamming_links
+from readdress.llm.simhash import fingerprints, first_masks, hamming_links
 from readdress.operators.graph import connected_components
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose
@@ -33,15 +35,35 @@ def test_pruning_loses_no_link_and_buckets_stay_apart(bits, distance):
     assert dict(enumerate(leaders.tolist())) == expected
 
 
-def test_crowded_buckets_are_split_without_losing_a_link(shuffling):
+def assert_links_are_whole(spark, bucket_rows):
     prints = list(enumerate(clustered(random.Random(3), 500)))
     signed = [(node, bits - (bits >> 63 << 64)) for node, bits in prints]
-    nodes = frame(shuffling, "node long, fingerprint long", signed)
-    links = hamming_links(nodes, 4, bucket_rows=16)
+    nodes = frame(spark, "node long, fingerprint long", signed)
+    links = hamming_links(nodes, 4, bucket_rows)
     found = dict(rows(connected_components(links), "node", "component"))
     assert {node: found.get(node, node) for node, _ in prints} == brute_force.components(prints, 4)
 
 
+def test_crowded_buckets_are_split_without_losing_a_link(shuffling):
+    assert_links_are_whole(shuffling, bucket_rows=16)
+
+
+@pytest.mark.parametrize(
+    ("n_prints", "n_masks"), [(0, 5), (10**6, 5), (10**9, 15), (5 * 10**10, 35), (2**63, 210)]
+)
+def test_any_four_flips_spare_one_mask(n_prints, n_masks):
+    masks = np.array(first_masks(n_prints, 4, 2048)).view(np.uint64)
+    flips = np.fromiter(map(sum, combinations([1 << bit for bit in range(64)], 4)), np.uint64)
+    for mask in masks:
+        flips = flips[flips & mask != 0]
+    assert (len(masks), len(flips)) == (n_masks, 0)
+
+
+def test_the_masks_of_a_huge_corpus_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "first_masks", lambda _, *rest: first_masks(5 * 10**10, *rest))
+    assert_links_are_whole(spark, bucket_rows=2048)
+
+
 def test_a_dense_cluster_gives_a_linear_number_of_edges(spark):
     nodes = spark.range(4096).selectExpr("id AS node", "id AS fingerprint")
     assert 4095 <= hamming_links(nodes, 4).count() < 5 * 4096
