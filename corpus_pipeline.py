@@ -4,8 +4,14 @@ A stage takes ``(spark, docs, sf_dir)`` and returns rows of ``docs`` with all th
 whatever those are called. ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``.
 Every stage reads long texts whole, takes a null text for an empty one, leaves out rows without a
 ``doc_id``, passes other nulls through, and gives no rows for no rows.
+
+As a job, ``spark-submit corpus_pipeline.py --tables IN --out OUT`` keeps every stage's result and
+goes on after the last complete one when it is started again.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from readdress.llm import settings
@@ -14,7 +20,9 @@ from readdress.llm.decontamination import decontaminate
 from readdress.llm.exact_dedup import drop_copies
 from readdress.llm.mixing import apply_mix
 from readdress.llm.quality import keep_good
+from readdress.llm.resumable import run_stages
 from readdress.llm.simhash import drop_near_copies
+from readdress.session import get_session
 from readdress.sources.scratch import discard, temporary_tables
 from readdress.sources.tables import read_table
 
@@ -65,3 +73,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             working.remove(docs)
         discard(previous)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job, and print each stage's name, number of rows and folder as it ends."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="where the stages' results are kept")
+    given = parser.parse_args(arguments)
+    for stored in run_stages(get_session(), STAGES, given.tables, given.out):
+        outcome = "reused" if stored.reused else "written"
+        print(stored.name, stored.docs.count(), outcome, stored.path, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()
