@@ -147,9 +147,10 @@ def remove_repeated_units(
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
     )
+    # The lists of many copies compress so well that Spark would take them for fit to broadcast.
     listed = (
-        corpus.join(repeats, KEY, "left")
-        .join(_run_ends(corpus, repeats, units), KEY, "left")
+        corpus.join(repeats.hint("merge"), KEY, "left")
+        .join(_run_ends(corpus, repeats, units).hint("merge"), KEY, "left")
         .withColumn("repeats", F.transform("repeats", lambda unit: unit.dropFields("kept_variant")))
         .select("doc_id", "text", F.coalesce("repeats", F.array()).alias("repeats"), "ends")
     )
