@@ -55,6 +55,23 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """32 bits for each word, from all its bytes, eight at a time."""
+    words, nth = expand(-(-lengths // 8))
+    unused = 8 * np.maximum(0, 8 * (nth + 1) - lengths[words])
+    parts = eight_bytes(data)[starts[words] + 8 * nth] << unused.astype(np.uint64)
+    mixed = (parts ^ parts >> np.uint64(32)) * GOLDEN * (2 * nth + 1).astype(np.uint64)
+    return (np.add.reduceat(mixed, np.flatnonzero(nth == 0)) >> np.uint64(32)).astype(np.int64)
+
+
+def minima(values: np.ndarray, size: int) -> np.ndarray:
+    """The lowest of every ``size`` neighbouring values."""
+    reach = 1
+    while step := min(reach, size - reach):
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For groups of these sizes, each element's group and its position within the group."""
     groups = np.repeat(np.arange(len(counts)), counts)

@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 import numpy as np
 import pyarrow as pa
 
-from readdress.llm.arrays import GOLDEN, eight_bytes, expand, flat_bytes
+from readdress.llm.arrays import expand, flat_bytes, word_hashes
 
 # Classes of ASCII characters, white space first. Other symbols and non-ASCII bytes are two more.
 _CLASSES = (" \t", "\n\r\v\f", ascii_lowercase, ascii_uppercase, digits, ".,;:'\"()-", "!?")
@@ -50,7 +50,7 @@ def encode_passages(strings: pa.Array, passage_bytes: int) -> tuple[np.ndarray,
 
     starts = np.flatnonzero((classes > 1) & (before <= 1))
     word_lengths = np.flatnonzero((classes > 1) & (after <= 1)) + 1 - starts
-    home, words = passage[starts].astype(np.int64), _word_hashes(data, starts, word_lengths)
+    home, words = passage[starts].astype(np.int64), word_hashes(data, starts, word_lengths)
     bands = tally(home, np.digitize(word_lengths, _LENGTH_BANDS), len(_LENGTH_BANDS) + 1)
     buckets = tally(home, words >> (32 - _WORD_BUCKET_BITS), 2**_WORD_BUCKET_BITS)
     placed = home << 32 | words
@@ -64,12 +64,3 @@ def encode_passages(strings: pa.Array, passage_bytes: int) -> tuple[np.ndarray,
         lengths[:, None] / passage_bytes,
     ]
     return np.hstack(features, dtype=np.float32), counts
-
-
-def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """32 bits for each word, from all its bytes, eight at a time."""
-    words, nth = expand(-(-lengths // 8))
-    unused = 8 * np.maximum(0, 8 * (nth + 1) - lengths[words])
-    parts = eight_bytes(data)[starts[words] + 8 * nth] << unused.astype(np.uint64)
-    mixed = (parts ^ parts >> np.uint64(32)) * GOLDEN * (2 * nth + 1).astype(np.uint64)
-    return (np.add.reduceat(mixed, np.flatnonzero(nth == 0)) >> np.uint64(32)).astype(np.int64)

@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from readdress.llm.arrays import GOLDEN, eight_bytes, expand, flat_bytes, map_slices, nest, row_of
+from readdress.llm.arrays import (
+    GOLDEN,
+    eight_bytes,
+    expand,
+    flat_bytes,
+    map_slices,
+    minima,
+    nest,
+    row_of,
+)
 from readdress.llm.corpus import KEY, stage, texts, variant
 from readdress.llm.suffix_index import SuffixIndex
 from readdress.operators.skew import lookup_join
@@ -181,7 +190,7 @@ def _anchor_runs(
     edges = np.sort(np.r_[offsets, offsets - min_bytes + 1])
     for base in range(0, len(data) - min_bytes + 1, _HASH_BLOCK):
         hashes = _hashes(data[base : base + _HASH_BLOCK + min_bytes - 1], anchor_bytes)
-        anchors = _minima(hashes, min_bytes - anchor_bytes + 1)
+        anchors = minima(hashes, min_bytes - anchor_bytes + 1)
         changes = np.r_[True, anchors[1:] != anchors[:-1]]
         changes[edges[slice(*np.searchsorted(edges, [base, base + len(anchors)]))] - base] = True
         # A run that outlives its anchor holds it twice and may repeat itself, so it counts twice.
@@ -202,14 +211,6 @@ def _hashes(data: np.ndarray, size: int) -> np.ndarray:
     return values.view(np.int64)
 
 
-def _minima(values: np.ndarray, size: int) -> np.ndarray:
-    """The lowest of every ``size`` neighbouring values."""
-    reach = 1
-    while step := min(reach, size - reach):
-        values, reach = np.minimum(values[:-step], values[step:]), reach + step
-    return values
-
-
 def _spell_out(
     strings: pa.Array, rows: np.ndarray, offset: np.ndarray, length: np.ndarray, anchor: np.ndarray
 ) -> dict:

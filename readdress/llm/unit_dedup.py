@@ -9,17 +9,14 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import takewhile
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
-from readdress.llm.arrays import GOLDEN, map_slices
+from readdress.llm.arrays import GOLDEN, expand, map_slices, minima, row_of, word_hashes
 from readdress.llm.corpus import KEY, stage, texts, variant
 from readdress.operators.skew import lookup_join
 
@@ -32,7 +29,7 @@ _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 
 # Where a unit occurs first, and the digests of the words to either side of it, nearest first.
 _KEPT = ["kept_doc_id", "kept_variant", "kept_start"]
-_NEIGHBOURS = "before: array<binary>, after: array<binary>"
+_NEIGHBOURS = "before: binary, after: binary"
 
 
 @dataclass(frozen=True)
@@ -54,11 +51,18 @@ class Units:
     those of their first occurrence, so that the run goes whole.
     """
 
-    def of(self, text: str) -> list[tuple[int, int, bool, bytes]]:
-        """Each unit's start, end, whether it is a passage, and its digest."""
-        return [*self._separated(text), *(self._passages(text) if self.passage_words else ())]
+    def of(self, strings: list[str]) -> list[list[tuple[int, int, bool, bytes]]]:
+        """By text, each unit's start, end, whether it is a passage, and its digest."""
+        found = [list(self._separated(text)) for text in strings]
+        ends: dict[tuple[int, bytes], int] = {}
+        for row, start, end, digest in self._passages(strings) if self.passage_words else ():
+            # In periodic text a passage overlaps itself, and must not erase its first occurrence.
+            if start >= ends.get((row, digest), 0):
+                ends[row, digest] = end
+                found[row].append((start, end, True, digest))
+        return found
 
-    def neighbours(self, text: str, starts: list[int]) -> list[tuple[int, list, list]]:
+    def neighbours(self, text: str, starts: list[int]) -> list[tuple[int, bytes, bytes]]:
         """For the passages at these ``starts``: the start, the words before and the words after."""
         words, firsts = _words(text), np.searchsorted(_word_starts(text), starts).tolist()
         return [(start, *self._around(words, n)) for start, n in zip(starts, firsts, strict=True)]
@@ -78,10 +82,10 @@ class Units:
     def _passage_size(self) -> int:
         return self.passage_words // 2 + 1
 
-    def _around(self, words: list[str], first: int) -> list[list[bytes]]:
+    def _around(self, words: list[str], first: int) -> list[bytes]:
         beyond, reach = first + self._passage_size, self.passage_words
         sides = reversed(words[max(0, first - reach) : first]), words[beyond : beyond + reach]
-        return [list(map(xxh3_64_digest, map(str.encode, side))) for side in sides]
+        return [b"".join(map(xxh3_64_digest, map(str.encode, side))) for side in sides]
 
     def _separated(self, text: str) -> Iterator[tuple]:
         start = 0
@@ -90,22 +94,33 @@ class Units:
                 yield start, end, False, xxh3_128_digest(" ".join(words).encode())
             start = end
 
-    def _passages(self, text: str) -> Iterator[tuple]:
-        words, size = _words(text), self._passage_size
-        if len(words) < self.passage_words:
+    def _passages(self, strings: list[str]) -> Iterator[tuple[int, int, int, bytes]]:
+        """Row, start, end and digest. The texts are laid end to end, so one pass serves all."""
+        normal = [" ".join([*_words(text), ""]).encode() for text in strings]
+        counts = np.array([words.count(b" ") for words in normal])
+        if not np.any(counts >= self.passage_words):
             return
-        hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64)
-        pairs = (hashes[:-1] * GOLDEN + hashes[1:])[: len(words) - size + 1]
-        lowest = sliding_window_view(pairs, self.passage_words - size + 1).argmin(axis=1)
-        firsts, starts = np.unique(lowest + np.arange(len(lowest))), _word_starts(text)
-
-        ends: dict[bytes, int] = {}
-        for first, start, end in np.c_[firsts, starts[firsts], starts[firsts + size]].tolist():
-            digest = xxh3_128_digest(" ".join(words[first : first + size]).encode(), seed=1)
-            # In periodic text a passage overlaps itself, and must not erase its first occurrence.
-            if start >= ends.get(digest, 0):
-                ends[digest] = end
-                yield start, end, True, digest
+        data = np.frombuffer(plain := b"".join(normal), np.uint8)
+        borders = np.r_[0, np.flatnonzero(data == ord(" ")) + 1]
+        firsts = self._chosen(word_hashes(data, borders[:-1], np.diff(borders)), counts)
+        beyond = firsts + self._passage_size
+
+        starts = _word_starts(" ".join(strings))
+        bases = np.cumsum([0, *(len(text) + 1 for text in strings)])
+        rows = row_of(bases, starts[firsts])
+        ends = np.minimum(starts[beyond], bases[rows + 1] - 1) - bases[rows]
+        places = np.c_[rows, starts[firsts] - bases[rows], ends, borders[firsts], borders[beyond]]
+        for row, start, end, low, high in places.tolist():
+            yield row, start, end, xxh3_128_digest(plain[low:high], 1)
+
+    def _chosen(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The words at which passages start, given all words' hashes and each text's count."""
+        pairs = (hashes << 32 | np.roll(hashes, -1)).view(np.uint64) * GOLDEN
+        placed = pairs.view(np.int64) >> 32 << 32 | np.arange(len(pairs))
+        lowest = minima(placed, self.passage_words - self._passage_size + 1) & 0xFFFFFFFF
+        rows, nth = expand(np.maximum(0, counts - self.passage_words + 1))
+        chosen = lowest[(np.cumsum(counts) - counts)[rows] + nth]
+        return chosen[np.diff(chosen, prepend=-1) > 0]
 
 
 def remove_repeated_units(
@@ -116,8 +131,8 @@ def remove_repeated_units(
     Units are equal if they are after NFC, case folding and collapsing white space. Of equal units
     the first stays: by the document's ``rank`` if given (lowest first, null last), then by id, then
     by position. ``repeats`` lists the others, with ``start`` and ``end`` in code points of the
-    original text, ``is_passage``, and the first one's ``kept_doc_id`` and ``kept_start``. A run that
-    is cut from the end of a line leaves the line break.
+    original text, ``is_passage``, and the first one's ``kept_doc_id`` and ``kept_start``. A run
+    that is cut from the end of a line leaves the line break.
 
     A repeated row is the same occurrence again and gets the same result. A null text comes back
     empty, and a long one is read whole. Rows without an id are left out, other columns are ignored,
@@ -127,7 +142,7 @@ def remove_repeated_units(
     corpus = texts(docs, variant(), F.coalesce(rank, F.lit(float("nan"))).alias("rank"))
     hashed = map_slices(
         corpus,
-        lambda rows: {"units": list(map(units.of, rows["text"].to_pylist()))},
+        lambda rows: {"units": units.of(rows["text"].to_pylist())},
         "doc_id long, variant int, rank double, "
         "units array<struct<start: int, end: int, is_passage: boolean, digest: binary>>",
     )
@@ -206,8 +221,11 @@ def _word_starts(text: str) -> np.ndarray:
     return np.append(np.flatnonzero(np.diff(spaces, prepend=True))[::2], len(text))
 
 
-def _agreeing(ours: list[bytes], theirs: list[bytes]) -> int:
-    return sum(takewhile(bool, map(eq, ours, theirs)))
+def _agreeing(ours: bytes, theirs: bytes) -> int:
+    """How many words two strings of word digests begin with alike."""
+    words = min(len(ours), len(theirs)) // 8
+    differ = np.frombuffer(ours, np.uint64, words) != np.frombuffer(theirs, np.uint64, words)
+    return differ.argmax() if differ.any() else words
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

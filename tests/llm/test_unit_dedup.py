@@ -28,6 +28,13 @@ def test_the_best_ranked_paragraph_stays_and_short_ones_are_spared(spark):
     assert {found[doc_id]["text"] for doc_id in (1, 2, 4)} == {"Thanks.\n\n"}
 
 
+def test_a_text_gives_the_same_units_whatever_stands_beside_it():
+    rng, units = random.Random(3), Units(passage_words=50)
+    odd = ["", " \n", "la " * 90, "la " * 90, "e\u0301\u00a0Straße\u2028🏠\0 " * 40, "x" * 999]
+    texts = [*odd, *(prose(rng, words) for words in (49, 50, 51, 300, 50)), *odd]
+    assert units.of(texts) == [units.of([text])[0] for text in texts]
+
+
 def test_every_run_of_fifty_words_goes_whole_from_inside_other_lines(shuffling):
     rng = random.Random(1)
     passages = [prose(rng, rng.choice([50, 50, 51, 75, 400])) for _ in range(100)]
