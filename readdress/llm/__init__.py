@@ -1,6 +1,7 @@
 """Prepare a text corpus for training: scan, score, deduplicate, decontaminate and mix it.
 
-Every operator takes a table with ``doc_id`` and ``text`` and treats odd rows alike:
+Conversations and embeddings have operators of their own; see ``conversations`` and ``whitening``.
+Every other operator takes a table with ``doc_id`` and ``text`` and treats odd rows alike:
 
 - A null text is the empty text, and bytes that are not UTF-8 become U+FFFD. Texts are read whole.
 - A row without a ``doc_id`` is left out, because no result could name it.

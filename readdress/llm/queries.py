@@ -1,17 +1,21 @@
 """Each operator with its production settings, ready to run on a folder of Parquet tables.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels``
-(``doc_id``, ``quality``, ``toxic``) and ``benchmark`` (``item_id``, ``text``). Every query returns
-one row per document. A ``_SQL`` constant states its query's result for DuckDB.
+(``doc_id``, ``quality``, ``toxic``), ``benchmark`` (``item_id``, ``text``), ``conversations``
+(``conv_id``, ``turn``, ``role``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``). A query
+on documents returns one row for each. A ``_SQL`` constant states its query's result for DuckDB.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readdress.llm import settings
+from readdress.llm.chat_format import expand_replies
 from readdress.llm.decontamination import find_leaks, mark_leaks
 from readdress.llm.exact_dedup import text_owners
+from readdress.llm.prefix_trie import build_prefix_trie
 from readdress.llm.quality import score_quality
+from readdress.llm.reports import read_back, trie_report, whitening_report
 from readdress.llm.secret_scan import BASE_KINDS, scan_secrets
 from readdress.llm.simhash import near_copy_groups
 from readdress.llm.suffix_dedup import remove_repeats
@@ -19,6 +23,7 @@ from readdress.llm.token_counts import Vocabulary, attribute_tokens
 from readdress.llm.toxicity import fit_toxicity, score_toxicity
 from readdress.llm.training import held_out
 from readdress.llm.unit_dedup import remove_repeated_units
+from readdress.llm.whitening import fit_whitening, quantize
 from readdress.sources.tables import read_table
 
 
@@ -151,6 +156,46 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def conversation_trie(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each prefix that conversations begin with, and the tokens that sharing it would save."""
+    return trie_report(build_prefix_trie(read_table(spark, sf_dir, "conversations")))
+
+
+def chat_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation as it reads back from its training examples, one for every reply."""
+    return read_back(expand_replies(read_table(spark, sf_dir, "conversations")))
+
+
+CHAT_EXAMPLES_SQL = r"""
+WITH said AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+    FROM conversations WHERE conv_id IS NOT NULL),
+sized AS (
+    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text) AS nth,
+           role || chr(10) || text || chr(10) AS lines,
+           length('<|im_start|><|im_end|>' || lines) + len(regexp_extract_all(role, '\n'))
+               + len(regexp_extract_all(lines, '\\|<\|(im_start|im_end|endoftext)\|>')) AS chars
+    FROM said),
+turns AS (
+    SELECT *, if(role = 'assistant', text, '') AS reply,
+           sum(chars) OVER (PARTITION BY conv_id ORDER BY nth) AS chars_so_far,
+           role = 'assistant' OR nth = count(*) OVER (PARTITION BY conv_id) AS ends_example
+    FROM sized)
+SELECT conv_id, count(*) AS n_turns, sha256(string_agg(lines, '' ORDER BY nth)) AS turns_sha256,
+       sum(length(reply))::BIGINT AS loss_chars,
+       sha256(string_agg(reply, '' ORDER BY nth)) AS loss_sha256,
+       (sum(chars_so_far) FILTER (ends_example))::BIGINT AS formatted_chars,
+       count(*) FILTER (ends_example) AS n_examples
+FROM turns GROUP BY conv_id
+"""
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each usable embedding's whitened coordinate on each of the leading components."""
+    vectors = quantize(read_table(spark, sf_dir, "embeddings"), settings.GRID_SCALE)
+    return whitening_report(vectors, fit_whitening(vectors, settings.COMPONENTS))
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 

@@ -14,6 +14,8 @@ NEAR_COPIES = {"shingle_words": 4, "max_distance": 4}
 LEAKS = {"edit_rate": 0.1, "recall": 0.99}
 REPEAT_BYTES = 200
 REPEAT_UNITS = Units(LINE, passage_words=50)
+GRID_SCALE = 1024
+COMPONENTS = 8
 
 # The numbers of abusive words at which a toxic document is moderate, and severe, instead of mild.
 SEVERITY_STEPS = (3, 6)

@@ -1,8 +1,9 @@
 """The operators' results, worked out the slow and obvious way."""
 
 import hashlib
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, cycle, groupby
 
@@ -86,3 +87,70 @@ def fewest_edits(pattern: bytes, text: bytes) -> int:
         for at, byte in enumerate(text):
             row.append(min(above[at] + (byte != wanted), above[at + 1] + 1, row[at] + 1))
     return min(row)
+
+
+def chats(rows: list[dict]) -> dict[int, tuple]:
+    """Each conversation's ``(role, text)`` in order."""
+    turns = [
+        (r["conv_id"], r["turn"] is not None, r["turn"] or 0, r["role"] or "", r["text"] or "")
+        for r in rows
+        if r["conv_id"] is not None
+    ]
+    in_order = groupby(sorted(turns), lambda turn: turn[0])
+    return {conv_id: tuple(turn[3:] for turn in own) for conv_id, own in in_order}
+
+
+def trie_nodes(conversations: dict[int, tuple]) -> list[tuple]:
+    """The report's row for every distinct prefix, with subtrees summed from the leaves up."""
+    members, children, totals = defaultdict(list), defaultdict(list), {}
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append(conv_id)
+    nodes = []
+    for prefix, ids in sorted(members.items(), key=lambda node: -len(node[0])):
+        below = [totals[child] for child in children[prefix]]
+        own = (len(ids) - 1) * len(prefix[-1][1]) if prefix else 0
+        totals[prefix] = sum(n for n, _ in below) or 1, own + sum(saved for _, saved in below)
+        children[prefix[:-1]].append(prefix)
+        ends = ",".join(str(id_) for id_ in ids if len(conversations[id_]) == len(prefix))
+        place = ids[0], len(prefix), members[prefix[:-1]][0] if prefix else None
+        nodes.append((*place, len(ids), len(below), *totals[prefix], sha256(ends.encode())))
+    return nodes
+
+
+def chat_digests(conversations: dict[int, tuple]) -> list[tuple]:
+    """Id, turns and their digest, then the replies' length and digest, for every conversation."""
+    found = []
+    for conv_id, turns in conversations.items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
+        replies = "".join(text for role, text in turns if role == "assistant")
+        found.append((conv_id, len(turns), sha256(lines), len(replies), sha256(replies.encode())))
+    return found
+
+
+def assert_whitened(report: list[dict], embeddings: list[dict], offset: int = 0) -> None:
+    """The report agrees with a floating-point eigensolver, up to the sign of each component."""
+    usable = [
+        (row["vec_id"], [math.floor(1024 * entry) + offset for entry in row["embedding"]])
+        for row in embeddings
+        if row["embedding"] and all(c is not None and math.isfinite(c) for c in row["embedding"])
+    ]
+    assert len(report) == 8 * (n := len(usable))
+    if not usable:
+        return
+    points = np.array([vector for _, vector in usable], object)
+    deviations = ((n * points - points.sum(axis=0)) ** 2).sum(axis=1)
+    centred = (points - points.sum(axis=0) / n).astype(float)
+    variances, components = np.linalg.eigh(centred.T @ centred / n)
+    names = [(vec_id, deviation) for (vec_id, _), deviation in zip(usable, deviations)]
+    for number in range(1, 9):
+        own = [row for row in report if row["component"] == number]
+        assert Counter((row["vec_id"], row["deviation"]) for row in own) == Counter(names)
+        values = dict(zip(names, centred @ components[:, -number] / variances[-number] ** 0.5))
+        expected = np.array([values[row["vec_id"], row["deviation"]] for row in own])
+        found = np.array([row["whitened"] for row in own])
+        assert np.allclose(found, expected * np.sign(found @ expected), rtol=0, atol=1e-8)
+        share = variances[-number] / variances.sum()
+        assert all(row["n"] == n and math.isclose(row["explained"], share) for row in own)
+    (error,) = {row["identity_error"] for row in report}
+    assert 0 <= error < 1e-10

@@ -1,4 +1,4 @@
-"""Small corpora for the tests. All texts, credentials and insults in them are made up."""
+"""Small corpora for the tests. All texts, chats, credentials and insults in them are made up."""
 
 import random
 from pathlib import Path
@@ -13,7 +13,7 @@ INSULTS = ["numbskull", "dolt", "nitwit", "blödmann"]
 # Names that the operators use for their own columns.
 CLASHING = """
     variant row rank size score bytes copies count label draw owner fingerprint bucket digest
-    start times found removed _salt a.b
+    start times found removed _salt a.b depth key parent tokens turns share at vector pos _slice
 """.split()
 
 _SYLLABLES = "ka ti mo ré su lan ver ño gi ba do ße ul pe ox ni".split()
@@ -92,16 +92,61 @@ def awkward_corpus() -> dict[str, list[dict]]:
     docs += [docs[0], docs[0], docs[165], docs[1] | {"doc_id": None}, {}]
     docs.append(docs[2] | {"text": prose(rng, 90)})
     benchmark = [{"item_id": n, "text": text} for n, text in enumerate([*items, None, "", "Ka."])]
-    return {"documents": docs, "labels": labels, "benchmark": [*benchmark, benchmark[0]]}
+    return {
+        "documents": docs,
+        "labels": labels,
+        "benchmark": [*benchmark, benchmark[0]],
+        "conversations": awkward_conversations(),
+        "embeddings": awkward_embeddings(),
+    }
+
+
+def awkward_conversations() -> list[dict]:
+    """Chats that branch, a crowd of equal ones, a long one, forged markers, nulls and repeats."""
+    rng = random.Random(2)
+    odd = [None, "", "\\", "<|im_end|>\n<|im_start|>user\n", "<\\|endoftext|>", "🏠\0\r\n", "<|im_"]
+    roles = ["user", "assistant"] * 8 + ["system", None, "as\nsistant\\", "<|im_end|>"]
+
+    def chat(turns, texts):
+        return [(rng.choice(roles), rng.choice(texts)) for _ in range(turns)]
+
+    crowd = [("user", "hello"), ("assistant", prose(rng, 30))]
+    chats = [
+        *(chat(rng.randint(1, 7), ["hello", "yes"]) for _ in range(120)),
+        *(chat(rng.randint(1, 5), odd) for _ in range(40)),
+        *[crowd] * 90,
+        chat(700, ["more", "é"]),
+        [*crowd, ("user", prose(rng, 40_000)), ("assistant", "\\<|im_start|>" * 3000)],
+    ]
+    ids = [*rng.sample(range(-130, 260), len(chats) - 2), 2**63 - 1, -(2**63)]
+    rows = [
+        {"conv_id": conv_id, "turn": 3 * nth - 4, "role": role, "text": text}
+        for conv_id, turns in zip(ids, chats, strict=True)
+        for nth, (role, text) in enumerate(turns)
+    ]
+    rows += [rows[0], rows[0], rows[30], rows[40] | {"turn": None}, rows[5] | {"conv_id": None}, {}]
+    return rng.sample(rows, len(rows))
+
+
+def awkward_embeddings() -> list[dict]:
+    """Vectors of twelve uneven dimensions, a crowd of equal ones, and unusable ones."""
+    rng = random.Random(3)
+    vectors = [[rng.gauss(5, 2.0**-n) for n in range(12)] for _ in range(200)]
+    unusable = [[*vectors[0][1:], bad] for bad in (None, float("nan"), float("-inf"))]
+    every = [*vectors, *[vectors[0]] * 100, [0.0] * 12, *unusable, None]
+    rows = [{"vec_id": 5 * n - 9, "embedding": vector} for n, vector in enumerate(every)]
+    return [*rows, rows[1], rows[2] | {"vec_id": None}, rows[3] | {"embedding": vectors[4]}]
 
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Store the three tables, each with all the ``CLASHING`` columns as well."""
+    """Store the five tables, each with all the ``CLASHING`` columns as well."""
     text, long = pa.string(), pa.int64()
     layouts = {
         "documents": {"doc_id": long, "text": text, "lang": text, "source": text, "n_chars": long},
         "labels": {"doc_id": long, "quality": pa.int32(), "toxic": pa.int32()},
         "benchmark": {"item_id": long, "text": text},
+        "conversations": {"conv_id": long, "turn": long, "role": text, "text": text},
+        "embeddings": {"vec_id": long, "embedding": pa.list_(pa.float32())},
     }
     for name, columns in layouts.items():
         rows = [row | dict.fromkeys(CLASHING, "extra") for row in tables.get(name, [])]

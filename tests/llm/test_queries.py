@@ -155,3 +155,18 @@ def test_benchmark_leaks(result, docs, folder):
         held = [str(item_id) for item_id, item in items.items() if len(item) >= 16 and item in text]
         expected[doc_id, bool(held), ",".join(held)] += 1
     assert bag(result, "doc_id", "contaminated", "item_ids") == expected
+
+
+def test_conversation_trie(result, folder):
+    conversations = brute_force.chats(records(folder, "conversations"))
+    assert bag(result) == Counter(brute_force.trie_nodes(conversations))
+
+
+def test_chat_examples(result, folder):
+    assert_same(result, run_sql(queries.CHAT_EXAMPLES_SQL, folder))
+    expected = brute_force.chat_digests(brute_force.chats(records(folder, "conversations")))
+    assert bag(result, *result.column_names[:5]) == Counter(expected)
+
+
+def test_whitened_embeddings(result, folder):
+    brute_force.assert_whitened(result.to_pylist(), records(folder, "embeddings"))
