@@ -130,14 +130,19 @@ def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the lines that came earlier in the corpus, and where they stood."""
+    """Each document without the lines and 50-word runs that came earlier, and where they stood.
+
+    A code point that lies in both a line and a passage counts for both, and once in ``n_removed``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
     return remove_repeated_units(docs, settings.REPEAT_UNITS).select(
         "doc_id",
-        _count(F.array_remove("repeats.is_passage", True)).alias("n_repeated_lines"),
-        _count(F.array_remove("repeats.is_passage", False)).alias("n_repeated_passages"),
+        _count(F.col("repeats")).alias("n_repeated_lines"),
+        _count(F.col("passages")).alias("n_repeated_passages"),
         _covered("removed").alias("n_removed"),
+        _covered("repeats").alias("n_removed_in_lines"),
+        _covered("passages").alias("n_removed_in_passages"),
         F.array_join(spans, ",").alias("removed_spans"),
         "text",
     )

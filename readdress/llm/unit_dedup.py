@@ -1,35 +1,44 @@
-"""Remove repeated lines or paragraphs, keeping each where it occurs first.
+"""Remove repeated lines, paragraphs and pasted passages, keeping each where it occurs first.
 
 Only digests and offsets are grouped, and the first occurrence is a partial aggregate, so a line
-that every document has costs no more than a rare one.
+that every document has costs no more than a rare one. The texts go through a single shuffle.
+
+Passages are grouped as whole stretches (see ``word_runs``): if a stretch came earlier, so did all
+its runs. Single runs are compared only where different stretches share an anchor, which is at the
+edges of what was pasted.
 """
 
 import re
-import unicodedata
+import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
-from readdress.llm.arrays import GOLDEN, expand, map_slices, minima, row_of, word_hashes
+from readdress.llm.arrays import map_slices
 from readdress.llm.corpus import KEY, stage, texts, variant
+from readdress.llm.word_runs import normal_words, runs_of, word_starts
 from readdress.operators.skew import lookup_join
+from readdress.sources.scratch import discard
 
 # What ends a line, and what ends a paragraph: a line break followed by blank lines.
 LINE = r"\n"
 PARAGRAPH = r"\n(?:[ \t\r]*\n)+"
 
-# By code point. None is white space from the last entry on.
-_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
+# What makes two units equal. For a line or paragraph, the anchor is the other half of its digest.
+_CONTENT = ["anchor", "digest", "is_passage"]
+
+# The occurrences of one run are first narrowed down in so many groups.
+_SALTS = 4096
 
-# Where a unit occurs first, and the digests of the words to either side of it, nearest first.
-_KEPT = ["kept_doc_id", "kept_variant", "kept_start"]
-_NEIGHBOURS = "before: binary, after: binary"
+_PLACE = "doc_id long, variant int, rank double"
+_UNIT = "start int, end int, anchor long, digest long"
+_SPANS = "array<struct<start: int, end: int>>"
 
 
 @dataclass(frozen=True)
@@ -43,189 +52,144 @@ class Units:
     """Shorter units always stay, as do blank ones."""
 
     passage_words: int | None = None
-    """Also catch any run of this many words that was pasted into the middle of other lines.
+    """Also treat every run of exactly this many words as a unit, wherever it starts.
 
-    The words themselves then choose further units, of half that length: one starts wherever a pair
-    of words hashes lowest among its neighbours. Equal runs choose equal units, wherever they stand.
-    A run's first and last unit then grow, word by word, for as long as their neighbours agree with
-    those of their first occurrence, so that the run goes whole.
+    So a repeated passage of at least that length goes whole, even from the middle of other lines,
+    and a shorter one never does. A run that overlaps its own first occurrence, as in periodic
+    text, spares the words of that occurrence.
     """
 
-    def of(self, strings: list[str]) -> list[list[tuple[int, int, bool, bytes]]]:
-        """By text, each unit's start, end, whether it is a passage, and its digest."""
+    def of(self, strings: list[str]) -> list[list[tuple[int, int, int, int, bool]]]:
+        """By text, the start, end and ``_CONTENT`` of each separated unit and each stretch."""
         found = [list(self._separated(text)) for text in strings]
-        ends: dict[tuple[int, bytes], int] = {}
-        for row, start, end, digest in self._passages(strings) if self.passage_words else ():
-            # In periodic text a passage overlaps itself, and must not erase its first occurrence.
-            if start >= ends.get((row, digest), 0):
-                ends[row, digest] = end
-                found[row].append((start, end, True, digest))
+        if self.passage_words:
+            stretches = runs_of(strings, self.passage_words).stretches()
+            for row, start, end, anchor, digest, _ in np.column_stack(stretches).tolist():
+                found[row].append((start, end, anchor, digest, True))
         return found
 
-    def neighbours(self, text: str, starts: list[int]) -> list[tuple[int, bytes, bytes]]:
-        """For the passages at these ``starts``: the start, the words before and the words after."""
-        words, firsts = _words(text), np.searchsorted(_word_starts(text), starts).tolist()
-        return [(start, *self._around(words, n)) for start, n in zip(starts, firsts, strict=True)]
-
-    def grown(self, text: str, ends: list[dict]) -> Iterator[tuple[int, int]]:
-        """The spans of the passages that end runs, with the neighbours that repeat as well."""
-        words, starts, size = _words(text), _word_starts(text), self._passage_size
-        for end in ends:
-            first = np.searchsorted(starts, end["start"])
-            before, after = self._around(words, first)
-            begin = first - _agreeing(before, end["before"])
-            if end["kept_here"] is not None:
-                begin = max(begin, np.searchsorted(starts, end["kept_here"]) + size)
-            yield int(starts[begin]), int(starts[first + size + _agreeing(after, end["after"])])
-
-    @property
-    def _passage_size(self) -> int:
-        return self.passage_words // 2 + 1
-
-    def _around(self, words: list[str], first: int) -> list[bytes]:
-        beyond, reach = first + self._passage_size, self.passage_words
-        sides = reversed(words[max(0, first - reach) : first]), words[beyond : beyond + reach]
-        return [b"".join(map(xxh3_64_digest, map(str.encode, side))) for side in sides]
-
     def _separated(self, text: str) -> Iterator[tuple]:
         start = 0
         for end in [*(match.end() for match in re.finditer(self.separator, text)), len(text)]:
-            if (words := _words(text[start:end])) and len(words) >= self.min_words:
-                yield start, end, False, xxh3_128_digest(" ".join(words).encode())
+            if (words := normal_words(text[start:end])) and len(words) >= self.min_words:
+                halves = struct.unpack("<2q", xxh3_128_digest(" ".join(words).encode()))
+                yield start, end, *halves, False
             start = end
 
-    def _passages(self, strings: list[str]) -> Iterator[tuple[int, int, int, bytes]]:
-        """Row, start, end and digest. The texts are laid end to end, so one pass serves all."""
-        normal = [" ".join([*_words(text), ""]).encode() for text in strings]
-        counts = np.array([words.count(b" ") for words in normal])
-        if not np.any(counts >= self.passage_words):
-            return
-        data = np.frombuffer(plain := b"".join(normal), np.uint8)
-        borders = np.r_[0, np.flatnonzero(data == ord(" ")) + 1]
-        firsts = self._chosen(word_hashes(data, borders[:-1], np.diff(borders)), counts)
-        beyond = firsts + self._passage_size
-
-        starts = _word_starts(" ".join(strings))
-        bases = np.cumsum([0, *(len(text) + 1 for text in strings)])
-        rows = row_of(bases, starts[firsts])
-        ends = np.minimum(starts[beyond], bases[rows + 1] - 1) - bases[rows]
-        places = np.c_[rows, starts[firsts] - bases[rows], ends, borders[firsts], borders[beyond]]
-        for row, start, end, low, high in places.tolist():
-            yield row, start, end, xxh3_128_digest(plain[low:high], 1)
-
-    def _chosen(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The words at which passages start, given all words' hashes and each text's count."""
-        pairs = (hashes << 32 | np.roll(hashes, -1)).view(np.uint64) * GOLDEN
-        placed = pairs.view(np.int64) >> 32 << 32 | np.arange(len(pairs))
-        lowest = minima(placed, self.passage_words - self._passage_size + 1) & 0xFFFFFFFF
-        rows, nth = expand(np.maximum(0, counts - self.passage_words + 1))
-        chosen = lowest[(np.cumsum(counts) - counts)[rows] + nth]
-        return chosen[np.diff(chosen, prepend=-1) > 0]
-
 
 def remove_repeated_units(
     docs: DataFrame, units: Units = Units(), rank: Column | None = None
 ) -> DataFrame:
-    """``doc_id``, the ``text`` without its ``repeats``, and the stretches that were ``removed``.
+    """``doc_id``, the remaining ``text``, and the ``repeats`` and ``passages`` it has lost.
 
     Units are equal if they are after NFC, case folding and collapsing white space. Of equal units
     the first stays: by the document's ``rank`` if given (lowest first, null last), then by id, then
-    by position. ``repeats`` lists the others, with ``start`` and ``end`` in code points of the
-    original text, ``is_passage``, and the first one's ``kept_doc_id`` and ``kept_start``. A run
-    that is cut from the end of a line leaves the line break.
+    by position. All spans have a ``start`` and an ``end`` in code points of the original text:
+
+    - ``repeats`` are the lines or paragraphs that went, with the first one's ``kept_doc_id`` and
+      ``kept_start``.
+    - ``passages`` are the longest stretches that repeated runs cover, with the white space after
+      them. One that is cut from the end of a line leaves the line break.
+    - ``removed`` is both together; they may overlap.
 
     A repeated row is the same occurrence again and gets the same result. A null text comes back
     empty, and a long one is read whole. Rows without an id are left out, other columns are ignored,
     and no rows give no rows.
     """
     rank = (F.lit(0) if rank is None else rank).cast("double")
-    corpus = texts(docs, variant(), F.coalesce(rank, F.lit(float("nan"))).alias("rank"))
-    hashed = map_slices(
-        corpus,
-        lambda rows: {"units": units.of(rows["text"].to_pylist())},
-        "doc_id long, variant int, rank double, "
-        "units array<struct<start: int, end: int, is_passage: boolean, digest: binary>>",
-    )
-    found = stage(hashed.select(*KEY, "rank", F.inline("units")))
+    ranked = texts(docs, variant(), F.coalesce(rank, F.lit(float("nan"))).alias("rank"))
+    corpus, suspects = ranked.drop("rank"), _units_with_shared_anchors(ranked, units)
+    firsts = stage(suspects.groupBy(_CONTENT).agg(F.min(_occurrence()).alias("first")))
+    later = stage(_later(lookup_join(suspects, firsts, _CONTENT, spread_by="doc_id")))
+    if units.passage_words:
+        later = later.union(_later(_contested_runs(corpus, firsts, units.passage_words)))
+    discard(suspects, firsts)
 
-    repeated = (
-        found.groupBy("digest")
-        .agg(F.min(F.struct("rank", *KEY, "start")).alias("first"), F.count("*").alias("count"))
-        .where("count > 1")
-        .select("digest", F.col("first").dropFields("rank").alias("first"))
-    )
-    kept = [F.col(f"first.{name}").alias(f"kept_{name}") for name in (*KEY, "start")]
-    repeat = F.struct("start", "end", "is_passage", *kept)
-    repeats = stage(
-        lookup_join(found, stage(repeated), "digest", spread_by="doc_id")
-        .where(F.struct(*KEY, "start") != F.col("first"))
-        .groupBy(KEY)
-        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
-    )
     # The lists of many copies compress so well that Spark would take them for fit to broadcast.
-    listed = (
-        corpus.join(repeats.hint("merge"), KEY, "left")
-        .join(_run_ends(corpus, repeats, units).hint("merge"), KEY, "left")
-        .withColumn("repeats", F.transform("repeats", lambda unit: unit.dropFields("kept_variant")))
-        .select("doc_id", "text", F.coalesce("repeats", F.array()).alias("repeats"), "ends")
-    )
-    schema = f"{listed.drop('ends').schema.toDDL()}, removed array<struct<start: int, end: int>>"
-    return map_slices(listed, partial(_cut_out, units), schema)
+    listed = later.groupBy(KEY).agg(F.sort_array(F.collect_set("unit")).alias("units"))
+    marked = corpus.join(listed.hint("merge"), KEY, "left")
+    repeats = "array<struct<start: int, end: int, kept_doc_id: long, kept_start: int>>"
+    schema = f"doc_id long, text string, repeats {repeats}, passages {_SPANS}, removed {_SPANS}"
+    return map_slices(marked, partial(_cut_out, units), schema)
+
 
+def _units_with_shared_anchors(ranked: DataFrame, units: Units) -> DataFrame:
+    """Most units occur once. Counting anchors rules them out before anything is ranked."""
+    schema = f"{_PLACE}, units array<struct<{_UNIT}, is_passage boolean>>"
+    hashed = map_slices(ranked, lambda rows: {"units": units.of(rows["text"].to_pylist())}, schema)
+    found = stage(hashed.select(*KEY, "rank", F.inline("units")))
+    suspects = stage(_sharing_an_anchor(found))
+    discard(found)
+    return suspects
 
-def _run_ends(corpus: DataFrame, repeats: DataFrame, units: Units) -> DataFrame:
-    """By document, the passages that open or close a run, with their first occurrence's neighbours.
 
-    The neighbours are looked up once for each first occurrence, however many documents repeat it.
-    """
+def _sharing_an_anchor(units: DataFrame) -> DataFrame:
+    shared = units.groupBy("anchor").count().where("count > 1").select("anchor")
+    return lookup_join(units, shared, "anchor", "left_semi", spread_by="doc_id")
 
-    def ends_a_run(passage: Column, nth: Column) -> Column:
-        follows = F.get("passages", nth - 1)["end"] >= passage["start"]
-        is_followed = F.get("passages", nth + 1)["start"] <= passage["end"]
-        return ~(follows & is_followed).eqNullSafe(True)
 
-    def look_up(rows: pa.RecordBatch) -> dict:
-        asked = rows["text"].to_pylist(), rows["starts"].to_pylist()
-        return {"found": list(map(units.neighbours, *asked))}
+def _contested_runs(corpus: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
+    """The runs of those first stretches whose anchor another one has, each with an earlier copy.
 
-    ends = stage(
-        repeats.withColumn("passages", F.filter("repeats", lambda unit: unit["is_passage"]))
-        .select(*KEY, F.inline(F.filter("passages", ends_a_run)))
-        .select(*KEY, "start", *_KEPT)
-    )
-    firsts = ends.select(_KEPT).toDF(*KEY, "start").groupBy(KEY)
-    holders = corpus.join(stage(firsts.agg(F.collect_set("start").alias("starts"))), KEY)
-    schema = f"doc_id long, variant int, found array<struct<start: int, {_NEIGHBOURS}>>"
-    neighbours = stage(
-        map_slices(holders, look_up, schema)
-        .select(*KEY, F.inline("found"))
-        .toDF(*_KEPT, "before", "after")
-        .distinct()
-    )
-    same_text = F.expr("doc_id = kept_doc_id AND variant = kept_variant")
-    kept_here = F.when(same_text, F.col("kept_start")).alias("kept_here")
-    return stage(
-        lookup_join(ends, neighbours, _KEPT, spread_by="doc_id")
+    Nothing here is stored, so that Spark reuses the one shuffle of ``corpus``.
+    """
+
+    def spell_out(rows: pa.RecordBatch) -> dict:
+        owners, strings = rows["stretches"].value_parent_indices(), rows["text"].to_pylist()
+        ranks, starts, ends = (field.to_numpy() for field in rows["stretches"].flatten().flatten())
+        runs = runs_of([strings[n][a:b] for n, a, b in zip(owners.to_numpy(), starts, ends)], size)
+        found = runs._asdict() | {name: rows[name].take(owners.take(runs.row)) for name in KEY}
+        moved = {edge: found[edge] + starts[runs.row] for edge in ("start", "end")}
+        return found | moved | {"rank": ranks[runs.row]}
+
+    contested = stage(
+        _sharing_an_anchor(firsts.where("is_passage").select("anchor", "first.*"))
         .groupBy(KEY)
-        .agg(F.collect_list(F.struct("start", kept_here, "before", "after")).alias("ends"))
+        .agg(F.collect_list(F.struct("rank", "start", "end")).alias("stretches"))
     )
+    runs = map_slices(corpus.join(contested.hint("merge"), KEY), spell_out, f"{_PLACE}, {_UNIT}")
+
+    # Only the first of each salted group goes on to meet those of the other groups.
+    salt = F.pmod(F.hash(*KEY), F.lit(_SALTS))
+    runs = runs.withColumns({"first": _occurrence(), "is_passage": F.lit(True)})
+    for group in (salt, F.when(_occurrence() != F.col("first"), salt)):
+        copies = Window.partitionBy("anchor", "digest", group)
+        runs = runs.withColumn("first", F.min("first").over(copies))
+    return runs
 
 
-def _words(text: str) -> list[str]:
-    return unicodedata.normalize("NFC", text).casefold().split()
+def _occurrence() -> Column:
+    return F.struct("rank", *KEY, "start", "end")
 
 
-def _word_starts(text: str) -> np.ndarray:
-    """Where each word starts, and last where the text ends."""
-    spaces = _IS_SPACE.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
-    return np.append(np.flatnonzero(np.diff(spaces, prepend=True))[::2], len(text))
+def _later(units: DataFrame) -> DataFrame:
+    """``KEY`` and ``unit`` of the occurrences that are not their own ``first``."""
+    kept = (F.col("first")[name].alias(f"kept_{name}") for name in ("doc_id", "start"))
+    here = F.expr("doc_id = first.doc_id AND variant = first.variant")
+    unit = F.struct("start", "end", *kept, "is_passage", here.alias("kept_here")).alias("unit")
+    return units.where(~here | (F.col("start") != F.col("first.start"))).select(*KEY, unit)
 
 
-def _agreeing(ours: bytes, theirs: bytes) -> int:
-    """How many words two strings of word digests begin with alike."""
-    words = min(len(ours), len(theirs)) // 8
-    differ = np.frombuffer(ours, np.uint64, words) != np.frombuffer(theirs, np.uint64, words)
-    return differ.argmax() if differ.any() else words
+def _cut_out(units: Units, rows: pa.RecordBatch) -> dict:
+    made = {"text": [], "repeats": [], "passages": [], "removed": []}
+    for text, own in zip(rows["text"].to_pylist(), rows["units"].to_pylist()):
+        repeats = [unit for unit in own or () if not unit["is_passage"]]
+        runs = [unit for unit in own or () if unit["is_passage"]]
+        covered = _merged(_beyond_their_first(text, runs, units.passage_words))
+        passages = [_sparing_line_break(text, *span) for span in covered]
+        removed = _merged([*passages, *((unit["start"], unit["end"]) for unit in repeats)])
+        borders = [0, *(border for span in removed for border in span), len(text)]
+        rest = "".join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True))
+        for column, value in zip(made.values(), (rest, repeats, passages, removed)):
+            column.append(value)
+    return made
+
+
+def _beyond_their_first(text: str, runs: list[dict], size: int) -> Iterator[tuple[int, int]]:
+    starts = word_starts(text) if any(run["kept_here"] for run in runs) else None
+    for run in runs:
+        spared = run["kept_here"] and starts[starts.searchsorted(run["kept_start"]) + size]
+        yield max(run["start"], int(spared)), run["end"]
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -243,16 +207,3 @@ def _sparing_line_break(text: str, start: int, end: int) -> tuple[int, int]:
     if start and text[start - 1] != "\n" and "\n" in text[last_word_end:end]:
         return start, last_word_end
     return start, end
-
-
-def _cut_out(units: Units, rows: pa.RecordBatch) -> dict:
-    remains, removed = [], []
-    for row in rows.to_pylist():
-        text, spans = row["text"], _merged((unit["start"], unit["end"]) for unit in row["repeats"])
-        if row["ends"]:
-            runs = _merged([*spans, *units.grown(text, row["ends"])])
-            spans = [_sparing_line_break(text, *run) for run in runs]
-        borders = [0, *(border for span in spans for border in span), len(text)]
-        remains.append("".join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True)))
-        removed.append(spans)
-    return {"text": remains, "removed": removed}

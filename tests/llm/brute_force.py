@@ -3,9 +3,10 @@
 import hashlib
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, cycle, groupby
+from itertools import batched, combinations, compress, cycle, groupby
 
 import numpy as np
 import xxhash
@@ -48,6 +49,37 @@ def repeats(texts: list[str], size: int) -> list[tuple[list[tuple[int, int]], by
     return results
 
 
+def repeated_units(texts: list[str], size: int) -> list[tuple[list, list, list, str]]:
+    """Per text in order of rank: its repeated lines and passages, both together, and the rest."""
+
+    def normal(text):
+        return tuple(unicodedata.normalize("NFC", text).casefold().split())
+
+    def spans(marked):
+        return list(batched(np.flatnonzero(np.diff(marked, prepend=False, append=False)), 2))
+
+    seen_lines, first_runs, results = set(), {}, []
+    for number, text in enumerate(texts):
+        words, gone = list(re.finditer(r"\S+\s*", text)), np.zeros(len(text), bool)
+        spelled = normal(text)
+        for at in range(len(words) - size + 1):
+            first_text, first_at = first_runs.setdefault(spelled[at : at + size], (number, at))
+            for word in words[max(at, first_at + size) if first_text == number else at : at + size]:
+                gone[word.start() : word.end()] = True
+        for start, end in spans(gone):
+            bare = start + len(text[start:end].rstrip())
+            if text[start - 1 : start] not in ("", "\n") and "\n" in text[bare:end]:
+                gone[bare:end] = False
+        passages, lines = spans(gone), []
+        for line in re.finditer(r"[^\n]+\n?", text):
+            if line[0].split() and normal(line[0]) in seen_lines:
+                lines.append(line.span())
+                gone[line.start() : line.end()] = True
+            seen_lines.add(normal(line[0]))
+        results.append((lines, passages, spans(gone), "".join(compress(text, ~gone))))
+    return results
+
+
 def simhash(text: str, width: int = 4) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [words[at : at + width] for at in range(max(len(words) - width + 1, bool(words)))]

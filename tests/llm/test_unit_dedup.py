@@ -1,12 +1,15 @@
 """Repeated units go, their first occurrence stays, and offsets refer to the original text."""
 
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from readdress.llm.unit_dedup import PARAGRAPH, Units, remove_repeated_units
+from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 
 def test_lines_are_compared_in_normal_form_and_cut_at_their_own_offsets(shuffling):
@@ -14,8 +17,8 @@ def test_lines_are_compared_in_normal_form_and_cut_at_their_own_offsets(shufflin
     found = by_id(remove_repeated_units(documents(shuffling, texts)))
     assert [found[doc_id]["text"] for doc_id in range(4)] == [texts[0], "🏠\n\nown\n", "", ""]
     assert [tuple(repeat.values()) for repeat in found[1]["repeats"]] == [
-        (2, 18, False, 0, 8),
-        (23, 26, False, 1, 19),
+        (2, 18, 0, 8),
+        (23, 26, 1, 19),
     ]
 
 
@@ -47,7 +50,7 @@ def test_every_run_of_fifty_words_goes_whole_from_inside_other_lines(shuffling):
         assert found[doc_id + 100]["text"] == "".join(sides[doc_id + 100]).replace("\n", " ")
 
 
-def test_a_growing_run_spares_its_first_occurrence_and_the_line_break(spark):
+def test_a_run_spares_its_first_occurrence_and_the_line_break(spark):
     rng = random.Random(2)
     twice, shared, refrain = (" ".join(prose(rng, words).split()) for words in (70, 60, 9))
     texts = [
@@ -58,7 +61,37 @@ def test_a_growing_run_spares_its_first_occurrence_and_the_line_break(spark):
         f"🏠 {shared.upper()}\r\n  next line",
     ]
     found = by_id(remove_repeated_units(documents(spark, texts), Units(passage_words=50)))
-    assert found[0]["removed"] == [{"start": 3 * 26, "end": 3 * 260}]
+    assert found[0]["removed"] == [{"start": 3 * 50, "end": 3 * 260}]
     assert found[1]["text"] == f"{twice} end"
-    assert texts[2].startswith(found[2]["text"]) and 26 <= len(found[2]["text"].split()) < 26 + 9
+    assert texts[2].startswith(found[2]["text"]) and len(found[2]["text"].split()) == 50
     assert [found[doc_id]["text"] for doc_id in (3, 4)] == [shared, "🏠 \r\n  next line"]
+
+
+def test_a_run_that_is_one_word_too_short_always_stays(spark):
+    rng = random.Random(4)
+    shared = [" ".join(prose(rng, words).split()) for words in (30, 40, 49) * 20]
+    texts = [f"{f'a{n} ' * 30}{run}{f' b{n}' * 30}" for n, run in enumerate(shared * 2)]
+    found = by_id(remove_repeated_units(documents(spark, texts), Units(passage_words=50)))
+    assert [found[doc_id]["text"] for doc_id in range(len(texts))] == texts
+
+
+@pytest.mark.parametrize("size", [1, 6, 11])
+def test_spans_and_text_equal_brute_force_where_runs_overlap_in_every_way(shuffling, size):
+    rng = random.Random(size)
+    words = ["a ", "A ", "b ", "b  ", "é ", "e\u0301\n", "b\n\n"]
+    texts = ["".join(rng.choices(words, k=rng.randrange(120))) for _ in range(150)]
+    result = remove_repeated_units(documents(shuffling, texts), Units(passage_words=size))
+    found = [
+        (*([span[:2] for span in spans] for spans in row[2:]), row.text)
+        for row in result.orderBy("doc_id").collect()
+    ]
+    assert found == brute_force.repeated_units(texts, size)
+
+
+def test_the_texts_are_shuffled_once_and_no_list_is_broadcast(spark, generated_tables):
+    docs = spark.read.parquet(f"{generated_tables}/documents.parquet")
+    result = remove_repeated_units(docs, Units(passage_words=50))
+    result.collect()
+    plan = physical_plan(result).split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan.*text#", plan)) == 1
+    assert "ReusedExchange" in plan and "Broadcast" not in plan
