@@ -3,8 +3,12 @@
 The embedding is that of Chakraborty, Goldenberg and Koucký (2016). A walk copies the byte under it
 and moves on, or stays, by a coin that depends on the step and the byte. Walks over two similar
 strings fall out of step at an edit and soon back into step, so their outputs mostly agree.
+
+They agree in whole stretches, and under many edits in short ones only. So each key samples its
+positions from one *band* of neighbouring steps, and every band of the output has a key.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +16,12 @@ import numpy as np
 # Each walk takes its coins from one bit of the same random numbers.
 MAX_WALKS = 63
 
-_KEYS_PER_WALK = 16
-_BYTES_AT_A_TIME = 8 << 20
+_BYTES_AT_A_TIME = 2 << 20
 
 
 @dataclass(frozen=True)
 class WalkHash:
-    """``walks`` embeddings, each sampled several times at ``samples`` random positions."""
+    """``walks`` embeddings, each sampled at ``samples`` random positions in every band."""
 
     walks: int
     samples: int
@@ -36,26 +39,35 @@ class WalkHash:
             heads += coins[step].take(under) >> walk & 1
         return output
 
-    def keys(self, strings: list[bytes]) -> np.ndarray:
-        """Hash keys by string, walk and repetition. Similar strings of one length share some."""
-        shape = (self.walks, _KEYS_PER_WALK, self.samples)
-        places = np.random.default_rng([self.seed, 1]).random(shape)
+    def keys(self, strings: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of hash keys, each after the number of its string. Similar strings share some.
+
+        There is a key for every walk and band. A band that reaches beyond its string has none,
+        unless it is the first.
+        """
+        random, band = np.random.default_rng([self.seed, 1]), self.samples * 3 // 2
+        sampled = random.permuted(np.tile(np.arange(band) < self.samples, (MAX_WALKS, 1)), axis=1)
+        weights = (random.integers(1 << 32, size=sampled.shape, dtype=np.uint32) | 1) * sampled
         lengths = np.array(list(map(len, strings)), np.int64)
-        keys = np.zeros((len(strings), *shape[:2]), np.uint32)
 
         waiting = np.argsort(-lengths)
         while len(waiting):
-            width = lengths[waiting[0]]
+            width = max(lengths[waiting[0]], band)
             some, waiting = np.split(waiting, [_BYTES_AT_A_TIME // (2 * width * self.walks) + 1])
             padded = np.array([strings[index] for index in some], f"S{width}")
             output = self.embed(padded.view(np.uint8).reshape(-1, width))
-            lanes = np.arange(output[0].size).reshape(len(some), self.walks, 1)
-            key = np.zeros_like(keys[some])
-            for place in np.moveaxis(places, 2, 0):
-                steps = (2 * lengths[some, None, None] * place).astype(np.int64)
-                key = key * np.uint32(257) + output.take(steps * lanes.size + lanes)
-            keys[some] = key
-        return keys
+            bands = output[: len(output) // band * band].reshape(-1, band, *output.shape[1:])
+            keys = np.einsum("bsnw,ws->bnw", bands, weights[: self.walks])
+            within = bands[:, -1] != 0
+            within[0] = True
+            nth, string, walk = np.nonzero(within)
+            yield some[string], keys[within] + (nth * MAX_WALKS + walk).astype(np.uint32)
+
+
+def may_hold(pattern: bytes, text: bytes, edits: int) -> bool:
+    """False only if ``fewest_edits`` exceeds ``edits``, which would leave one more piece intact."""
+    size = len(pattern) // (edits + 1)
+    return any(pattern[nth * size : (nth + 1) * size] in text for nth in range(edits + 1))
 
 
 def fewest_edits(pattern: bytes, text: bytes) -> int:

@@ -1,24 +1,29 @@
 """Find benchmark items in a corpus, also where they were edited.
 
-The corpus is scanned once per block of the benchmark and never shuffled. Item-sized windows are
-embedded by random walks (``cgk``), matched by sampled keys, and verified by exact edit distance.
+Item-sized windows (``windows``) are embedded by random walks (``cgk``). Their sampled keys are
+looked up in hash tables of the items (``item_index``), and exact edit distance confirms what those
+name. The tables are built by tasks, block by block. The corpus is never shuffled, and one scan
+serves as many blocks as fit a stated size.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readdress.llm.arrays import map_slices, plain_words
 from readdress.llm.corpus import KEY, stage, texts, variant, without
 from readdress.llm.item_index import ItemIndex
+from readdress.llm.windows import Haystack
+from readdress.sources.scratch import discard
 
 _LEAK = "doc_id long, variant int, item_id long, edits int"
 
-# Longer items are searched in equal parts of at most this size, which bounds the length of a walk.
-_PART_BYTES = 1024
+# A block holds about so many bytes of items at most.
+_BLOCK_BYTES = 1 << 20
 
 
 def find_leaks(
@@ -27,29 +32,45 @@ def find_leaks(
     *,
     edit_rate: float = 0.1,
     recall: float = 0.99,
-    min_item_bytes: int = 16,
+    exact_below: int = 16,
     block_items: int = 4096,
+    scan_bytes: int = 256 << 20,
     seed: int = 0,
 ) -> DataFrame:
-    """``doc_id``, ``variant``, ``item_id`` and the fewest ``edits`` for each item in a document.
+    """``doc_id``, ``variant``, ``item_id`` and ``edits`` for each item that a document holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Both sides are compared as UTF-8 in lower case, with
-    one blank between words and no punctuation. A document holds an item if a substring of it is
-    within ``edit_rate`` edits per byte of the item. Unedited items are always found and nothing is
-    reported wrongly; copies that use up all their edits are found at about the rate ``recall``.
-
-    Any one part of an item over 1 KB counts. Null items, and those under ``min_item_bytes``, which
-    would match by chance, match nothing; nor do null or empty documents. Long documents are read
-    whole. Tasks carry about ``block_items`` parts at a time. Repeated rows and items are reported
-    once. Rows without an id are left out, other columns are ignored, and no rows give no rows.
+    one blank between words and no punctuation. A document holds an item, however long, if a
+    substring of it is within ``edit_rate`` edits per byte of the whole item. An item of fewer than
+    ``exact_below`` bytes would match that way by chance, and must stand unedited, as whole words.
+
+    Nothing is reported wrongly, and ``edits`` is exact for the nearest copy that was found. Copies
+    that use up all their edits, in whatever pattern, are found at the rate ``recall`` or better;
+    where no hash can promise that, the search fails.
+
+    Tasks index about ``block_items`` each, and a scan carries up to ``scan_bytes`` of their tables.
+    Null items and those without a word match nothing, nor do null or empty documents. Long
+    documents are read whole. Repeated rows and items are reported once, and items without an id as
+    one item whose id is null. Documents without an id are left out, other columns are ignored, and
+    no rows give no rows.
     """
-    if not 0 <= edit_rate <= 0.25 or min_item_bytes < 4:
-        raise ValueError("edit_rate must lie between 0 and 0.25, and min_item_bytes be at least 4")
+    if not 0 <= edit_rate <= 0.25 or not 0 < recall < 1:
+        raise ValueError("edit_rate must lie from 0 to 0.25, and recall between 0 and 1")
+
+    def index(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("item", "ascending"), ("item_id", "ascending")]).to_pydict()
+        items, rate = block["item"], edit_rate
+        if not block["size_class"][0]:
+            items, rate = [b" %b " % item for item in items], 0
+        tables = block["item_id"], ItemIndex(items, rate, recall, seed)
+        return pa.table({"tables": [cloudpickle.dumps(tables)]})
+
+    items = stage(_normal_items(benchmark))
+    blocks = _blocks(items, exact_below, block_items).groupBy("size_class", "block")
+    indexed = stage(blocks.applyInArrow(index, "tables binary"))
     corpus = texts(docs, variant())
-    found = [
-        stage(_search(corpus, ids, ItemIndex(items, edit_rate, recall, seed)))
-        for ids, items in _blocks(benchmark, min_item_bytes, block_items)
-    ]
+    found = [stage(_search(corpus, tables)) for tables in _per_scan(indexed, scan_bytes)]
+    discard(items, indexed)
     leaks = reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], _LEAK)])
     return leaks.groupBy(*KEY, "item_id").agg(F.min("edits").alias("edits"))
 
@@ -70,44 +91,57 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> Da
     return without(docs, find_leaks(docs, benchmark, **options))
 
 
-def _blocks(
-    benchmark: DataFrame, min_item_bytes: int, block_items: int
-) -> Iterator[tuple[list[int], list[bytes]]]:
-    """Ids and normalised parts of the items, one block of bounded size at a time."""
-
-    def cut(rows: pa.RecordBatch) -> dict:
-        items = plain_words(rows["text"]).cast(pa.large_binary()).to_pylist()
-        return {"parts": [_parts(item) if len(item) >= min_item_bytes else [] for item in items]}
-
+def _normal_items(benchmark: DataFrame) -> DataFrame:
+    """The distinct ``item_id`` and ``item`` of the items that have a word."""
     items = benchmark.where(F.isnotnull("text")).select(
         F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")
     )
-    parts = stage(
-        map_slices(items, cut, "item_id long, parts array<binary>")
-        .select("item_id", F.explode("parts").alias("part"))
-        .distinct()
-    )
-    blocks = -(-parts.count() // block_items)
-    for number in range(blocks):
-        block = parts.where(F.pmod(F.xxhash64("item_id", "part"), F.lit(blocks)) == number)
-        if len(block := block.toArrow().sort_by("part")):
-            yield block["item_id"].to_pylist(), block["part"].to_pylist()
-
-
-def _parts(item: bytes) -> list[bytes]:
-    count = -(-len(item) // _PART_BYTES)
-    return [item[n * len(item) // count : (n + 1) * len(item) // count] for n in range(count)]
-
+    schema = "item_id long, item binary"
+    plain = map_slices(items, lambda rows: {"item": plain_words(rows["text"])}, schema)
+    return plain.where(F.length("item") > 0).distinct()
+
+
+def _blocks(items: DataFrame, exact_below: int, block_items: int) -> DataFrame:
+    """Add ``size_class``, the bits of an item's length or 0 if it is short, and its ``block``."""
+    size = F.length("item")
+    size_class = F.when(size < exact_below, 0).otherwise(F.length(F.bin(size)))
+    classed = items.withColumn("size_class", size_class)
+    needed = F.ceil(F.greatest(F.count("*") / block_items, F.sum(size) / _BLOCK_BYTES))
+    # There are 32 classes at most.
+    counts = F.broadcast(classed.groupBy("size_class").agg(needed.alias("blocks")))
+    block = F.pmod(F.xxhash64("item_id", "item"), F.col("blocks"))
+    # A number of partitions is named, or Spark would give all the small blocks to one task.
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = classed.join(counts, "size_class").withColumn("block", block)
+    return dealt.repartition(partitions, "size_class", "block")
+
+
+def _per_scan(indexed: DataFrame, scan_bytes: int) -> Iterator[list[bytes]]:
+    """The blocks' tables, as many at a time as fit ``scan_bytes``."""
+    carried = []
+    for (tables,) in indexed.toLocalIterator():
+        if carried and sum(map(len, carried)) + len(tables) > scan_bytes:
+            yield carried
+            carried = []
+        carried.append(tables)
+    if carried:
+        yield carried
+
+
+def _search(corpus: DataFrame, carried: list[bytes]) -> DataFrame:
+    packed, blocks = list(carried), []
 
-def _search(corpus: DataFrame, item_ids: list[int], index: ItemIndex) -> DataFrame:
     def search(rows: pa.RecordBatch) -> dict:
-        found = index.search(plain_words(rows["text"]))
-        holders = pa.array([row for row, _ in found], pa.int64())
-        return {
-            "doc_id": rows["doc_id"].take(holders),
-            "variant": rows["variant"].take(holders),
-            "item_id": [item_ids[item] for _, item in found],
-            "edits": list(found.values()),
-        }
+        while packed:
+            blocks.append(cloudpickle.loads(packed.pop()))
+        haystack = Haystack(plain_words(rows["text"]).cast(pa.large_binary()).to_pylist())
+        found = [
+            (row, item_ids[item], edits)
+            for item_ids, index in blocks
+            for (row, item), edits in index.search(haystack).items()
+        ]
+        holders, item_id, edits = zip(*found) if found else [()] * 3
+        keys = {name: rows[name].take(pa.array(holders, pa.int64())) for name in KEY}
+        return keys | {"item_id": item_id, "edits": edits}
 
     return map_slices(corpus, search, _LEAK, slice_bytes=2 << 20)

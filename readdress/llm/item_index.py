@@ -1,139 +1,150 @@
-"""One block of benchmark items, prepared so that a task can search its texts for them."""
+"""Hash tables over one block of benchmark items, in which a task looks up its windows."""
 
-from dataclasses import replace
-from typing import NamedTuple
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
 
-from readdress.llm.arrays import GOLDEN, eight_bytes, expand, flat_bytes, row_of
-from readdress.llm.cgk import MAX_WALKS, WalkHash, fewest_edits
+from readdress.llm.arrays import expand
+from readdress.llm.cgk import WalkHash, fewest_edits, may_hold
+from readdress.llm.windows import Haystack, WindowPlacer
 
-_TRIALS = 400
-_MOST_SAMPLES, _FEWEST_WALKS = 5, 4
+# Walks and samples per key, in the order in which they are tried: selective keys first.
+_SETTINGS = [(walks, samples) for samples in (14, 12, 10, 8, 6, 4) for walks in (4, 8, 16)]
+_SETTINGS += [(42, 4), (42, 2)]
 
+# Trials take so many bytes of a longer item. Its further bytes only add keys.
+_TRIAL_BYTES = 1024
 
-class _Pieces(NamedTuple):
-    """Pieces of one size, sorted by their bytes, and a hashed set that rules out other bytes."""
-
-    size: int
-    values: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
-    sieve: np.ndarray
+_INSERT, _SUBSTITUTE, _DELETE = range(3)
 
 
 class ItemIndex:
-    """Finds the ``items`` in texts, allowing ``edit_rate`` edits per byte of an item.
+    """Finds ``items`` of similar length in texts, allowing ``edit_rate`` edits per byte of each.
 
-    Embedding a window at every byte would cost thousands of steps per byte. But ``k`` edits leave
-    two of any ``k + 2`` disjoint pieces intact, so windows are placed only where two pieces occur
-    in step, which loses nothing. The hash then picks the windows that are verified exactly. It gets
-    as many walks as it needs to find ``recall`` of trial copies that use up all their edits.
+    A window's keys name the candidate items, and exact edit distance confirms or rejects them.
     """
 
     def __init__(self, items: list[bytes], edit_rate: float, recall: float, seed: int = 0):
         self.items = items
-        self._lengths = np.array(list(map(len, items)))
-        self._budgets = (self._lengths * edit_rate).astype(np.int64)
-        sizes = np.clip(self._lengths // (self._budgets + 2), 1, 8)
-        self._pieces = [self._cut(np.flatnonzero(sizes == size), size) for size in np.unique(sizes)]
-        self._calibrate(recall, seed)
-
-    def search(self, strings: pa.Array) -> dict[tuple[int, int], int]:
-        """The fewest edits, by row and item, for the items that the rows hold."""
-        rows, items, starts = self.place_windows(strings)
-        texts = strings.cast(pa.large_binary()).to_pylist()
-        collide = self.collisions(texts, rows, items, starts).any(axis=1)
+        self.hash = calibrate(items, edit_rate, recall, seed)
+        self._edits = _allowed_edits(items, edit_rate)
+        self._placer = WindowPlacer(items, self._edits)
+        owners, keys = map(np.concatenate, zip(*self.hash.keys(items)))
+        order = np.argsort(keys)
+        self._keys, self._owners = keys[order], owners[order].astype(np.min_scalar_type(len(items)))
+
+    def search(self, haystack: Haystack) -> dict[tuple[int, int], int]:
+        """By text and item, the fewest edits of the copies that are found."""
         found = {}
-        for row, item, start in np.column_stack([rows, items, starts])[collide].tolist():
-            budget = int(self._budgets[item])
-            if best := found.get((row, item), budget + 1):
-                end = start + self._lengths[item] + 2 * budget
-                edits = fewest_edits(self.items[item], texts[row][max(0, start - 2 * budget) : end])
-                if edits < best:
-                    found[row, item] = edits
+        for windows in self._placer.place(haystack):
+            for (row, item), starts in self._candidates(haystack, windows).items():
+                for stretch in self._stretches(haystack.texts[row], item, starts):
+                    best = found.get((row, item), int(self._edits[item]) + 1)
+                    if best and may_hold(self.items[item], stretch, best - 1):
+                        if (edits := fewest_edits(self.items[item], stretch)) < best:
+                            found[row, item] = edits
         return found
 
-    def place_windows(self, strings: pa.Array) -> np.ndarray:
-        """Row, item and start of the item-sized windows to hash. They may overhang their text."""
-        data, offsets = flat_bytes(strings)
-        grams, hits = eight_bytes(data), []
-        for pieces in self._pieces:
-            values = _first_bytes(grams, pieces.size)
-            at = np.flatnonzero(pieces.sieve.take(_slots(values, len(pieces.sieve))))
-            first = np.searchsorted(pieces.values, values[at])
-            hit, nth = expand(np.searchsorted(pieces.values, values[at], "right") - first)
-            piece, rows = first[hit] + nth, row_of(offsets, at[hit])
-            starts = at[hit] - offsets[rows] - pieces.offsets[piece]
-            hits.append([rows * len(self.items) + pieces.items[piece], starts, piece])
-
-        pairs, starts, piece = np.concatenate(hits, axis=1)
-        order = np.lexsort((starts, pairs))
-        pairs, starts, piece = pairs[order], starts[order], piece[order]
-        rows, items = np.divmod(pairs, len(self.items))
-        near = (np.diff(pairs) == 0) & (np.diff(starts) <= self._budgets[items[1:]])
-        in_step = np.flatnonzero(near & (np.diff(piece) != 0))
-        return np.unique(np.stack([rows, items, starts])[:, np.r_[in_step, in_step + 1]], axis=1)
-
-    def collisions(
-        self, texts: list[bytes], rows: np.ndarray, items: np.ndarray, starts: np.ndarray
-    ) -> np.ndarray:
-        """By window and walk, whether the window shares a hash key with its item."""
-        shared = np.zeros((len(rows), self.hash.walks), bool)
-        spans = np.column_stack([rows, starts, starts + self._lengths[items]])
-        for some in np.array_split(np.arange(len(rows)), len(rows) // 4096 + 1):
-            windows = [
-                (bytes(max(0, -start)) + texts[row][max(0, start) : end]).ljust(end - start, b"\0")
-                for row, start, end in spans[some].tolist()
-            ]
-            shared[some] = (self.hash.keys(windows) == self._keys[items[some]]).any(axis=2)
-        return shared
-
-    def _cut(self, items: np.ndarray, size: int) -> _Pieces:
-        """Of each of these items, the ``k + 2`` pieces of ``size`` bytes that are rarest."""
-        data, offsets = flat_bytes(pa.array(self.items))
-        grams = _first_bytes(eight_bytes(data), size)
-        _, gram, frequency = np.unique(grams, return_inverse=True, return_counts=True)
-        owners, nth = expand(self._lengths[items] // size)
-        owners = items[owners]
-        at = offsets[owners] + nth * size
-        at = at[np.lexsort((frequency[gram[at]], owners))][nth < self._budgets[owners] + 2]
-        at = at[np.argsort(grams[at])]
-        owners, sieve = row_of(offsets, at), np.zeros(64 << len(at).bit_length(), bool)
-        sieve[_slots(grams[at], len(sieve))] = True
-        return _Pieces(size, grams[at], owners, at - offsets[owners], sieve)
-
-    def _calibrate(self, recall: float, seed: int) -> None:
-        """Choose the most selective keys, then the fewest walks, that reach ``recall``."""
-        random = np.random.default_rng(seed)
-        tried = np.resize(random.permutation(len(self.items)), _TRIALS)
-        copies = [_mutate(self.items[item], self._budgets[item], random) for item in tried]
-        windows = self.place_windows(pa.array(copies))
-        rows, items, starts = windows[:, windows[1] == tried[windows[0]]]
-        for samples in range(_MOST_SAMPLES, 0, -1):
-            self.hash = WalkHash(MAX_WALKS, samples, seed)
-            self._keys = self.hash.keys(self.items)
-            found = np.zeros((_TRIALS, MAX_WALKS), bool)
-            np.logical_or.at(found, rows, self.collisions(copies, rows, items, starts))
-            reached = np.logical_or.accumulate(found, axis=1).mean(axis=0)
-            if reached[-1] >= recall:
-                break
-        walks = int(np.clip(np.searchsorted(reached, recall) + 1, _FEWEST_WALKS, MAX_WALKS))
-        self.hash, self._keys = replace(self.hash, walks=walks), self._keys[:, :walks].copy()
-
-
-def _first_bytes(grams: np.ndarray, size: int) -> np.ndarray:
-    return grams & np.uint64((1 << 8 * int(size)) - 1)
-
-
-def _slots(values: np.ndarray, slots: int) -> np.ndarray:
-    return (values * GOLDEN >> np.uint64(65 - slots.bit_length())).view(np.int64)
-
-
-def _mutate(item: bytes, edits: int, random: np.random.Generator) -> bytes:
-    """The item after so many random insertions, deletions and substitutions."""
-    for kind, where, which in random.random((edits, 3)):
-        at, byte = int(where * len(item)), item[int(which * len(item)) :][:1]
-        item = item[:at] + (b"" if kind < 1 / 3 else byte) + item[at + int(kind < 2 / 3) :]
-    return item
+    def look_up(self, windows: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The numbers of each window and item that share a key."""
+        for numbers, keys in self.hash.keys(windows):
+            first = np.searchsorted(self._keys, keys)
+            hit, nth = expand(np.searchsorted(self._keys, keys, "right") - first)
+            pairs = np.unique(numbers[hit] * len(self.items) + self._owners[first[hit] + nth])
+            yield from (divmod(pair, len(self.items)) for pair in pairs.tolist())
+
+    def _candidates(self, haystack: Haystack, windows: np.ndarray) -> dict[tuple, list[int]]:
+        """By text and item, where the windows start that name it. Equal ones are hashed once."""
+        alike, candidates = defaultdict(lambda: defaultdict(list)), defaultdict(list)
+        for row, start, length in windows.tolist():
+            alike[haystack.window(row, start, length)][row].append(start)
+        places = list(alike.values())
+        for window, item in self.look_up(list(alike)):
+            for row, starts in places[window].items():
+                candidates[row, item] += starts
+        return candidates
+
+    def _stretches(self, text: bytes, item: int, starts: list[int]) -> Iterator[bytes]:
+        """Where copies near these ``starts`` would lie. No byte is in two stretches."""
+        slack = 2 * int(self._edits[item])
+        size, spans = len(self.items[item]) + slack, []
+        for start in sorted(starts):
+            if spans and start - slack <= spans[-1][1]:
+                spans[-1][1] = start + size
+            else:
+                spans.append([start - slack, start + size])
+        # The blanks around the text are there only for items that ask for word borders.
+        edge = int(not self.items[item].startswith(b" "))
+        return (text[max(edge, begin) : min(len(text) - edge, end)] for begin, end in spans)
+
+
+def calibrate(items: list[bytes], edit_rate: float, recall: float, seed: int = 0) -> WalkHash:
+    """The most selective hash that finds ``recall`` of the copies that use up all their edits.
+
+    That must hold for insertions, deletions, substitutions and their mixture alike, be they
+    scattered, evenly spaced or bunched. A setting passes if it misses none of ``3 / (1 - recall)``
+    trials of each pattern, and then gets half as many walks again. It is an error if none passes.
+    """
+    random = np.random.default_rng(seed)
+    trials = math.ceil(3 / (1 - recall))
+    tried = [items[index][:_TRIAL_BYTES] for index in random.permutation(len(items))[:trials]]
+    edits = _allowed_edits(tried, edit_rate)
+    if not edits.any():
+        return WalkHash(*_SETTINGS[0], seed)
+
+    kinds = [[_INSERT], [_SUBSTITUTE], [_DELETE], [_INSERT, _SUBSTITUTE, _DELETE]]
+    plans = list(product(np.arange(trials) % len(tried), kinds, (_scattered, _spaced, _bunched)))
+    copies = Haystack([_edited(tried[n], edits[n], *pattern, random) for n, *pattern in plans])
+    originals = np.array([n for n, *_ in plans])
+    windows = np.vstack([*WindowPlacer(tried, edits).place(copies)])
+    windows = windows[windows[:, 2] == np.array(list(map(len, tried)))[originals[windows[:, 0]]]]
+
+    def missed_by(setting: WalkHash, given: np.ndarray) -> np.ndarray:
+        """The windows of those copies of which none shares a key with its original."""
+        known = np.sort(np.concatenate([n << 32 | keys for n, keys in setting.keys(tried)]))
+        found, waiting = np.zeros(len(plans), bool), random.permutation(given)
+        while len(waiting := waiting[~found[waiting[:, 0]]]):
+            some, waiting = np.split(waiting, [len(plans)])
+            for numbers, keys in setting.keys([copies.window(*place) for place in some.tolist()]):
+                asked = originals[copy := some[numbers, 0]] << 32 | keys
+                found[copy[known.take(known.searchsorted(asked), mode="clip") == asked]] = True
+        return given[~found[given[:, 0]]]
+
+    # More walks only add keys, so they are tried on what fewer walks of the same kind missed.
+    missed = defaultdict(lambda: windows)
+    for walks, samples in _SETTINGS:
+        missed[samples] = missed_by(WalkHash(walks, samples, seed), missed[samples])
+        if not len(missed[samples]):
+            return WalkHash(walks * 3 // 2, samples, seed)
+    raise ValueError(f"no hash reaches a recall of {recall} at an edit rate of {edit_rate}")
+
+
+def _allowed_edits(items: list[bytes], edit_rate: float) -> np.ndarray:
+    return np.array([int(len(item) * edit_rate) for item in items])
+
+
+def _scattered(length: int, edits: int, random: np.random.Generator) -> np.ndarray:
+    return random.permutation(length)[:edits]
+
+
+def _spaced(length: int, edits: int, random: np.random.Generator) -> np.ndarray:
+    return ((np.arange(edits) + random.random()) * length / max(edits, 1)).astype(int)
+
+
+def _bunched(length: int, edits: int, random: np.random.Generator) -> np.ndarray:
+    return np.arange(edits) + random.integers(length - edits + 1)
+
+
+def _edited(
+    item: bytes, edits: int, kinds: list[int], spread: Callable, random: np.random.Generator
+) -> bytes:
+    """The item with an edit of one of these ``kinds`` at each place that ``spread`` picks."""
+    data, places = np.frombuffer(item, np.uint8), spread(len(item), edits, random)
+    chosen = random.choice(kinds, edits)
+    # Before each of the item's bytes stands a foreign one, which only an edit brings in.
+    kept = np.tile([False, True], (len(data), 1))
+    kept[places] = np.column_stack([chosen != _DELETE, chosen == _INSERT])
+    return np.column_stack([random.permutation(data), data])[kept].tobytes()

@@ -1,12 +1,15 @@
 """Edited benchmark items are found at the promised rate, and nothing else is. All are made up."""
 
 import random
+import time
 
 import numpy as np
 import pytest
 
+from readdress.llm import decontamination, item_index
 from readdress.llm.cgk import WalkHash, fewest_edits
 from readdress.llm.decontamination import find_leaks
+from readdress.llm.windows import Haystack
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose
 from tests.support import frame, rows
@@ -65,6 +68,73 @@ def test_case_punctuation_edges_and_long_items(spark):
         item[:80],
         item[80:],
         long_item[1500:4000],
+        f"{long_item[:2000]}{'q' * 300}{long_item[2000:]}",
     ]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, [item, long_item, None, "a"]))
-    assert rows(leaks, "doc_id", "item_id") == [(0, 0), (1, 0), (2, 0), (5, 1)]
+    assert rows(leaks, "doc_id", "item_id") == [(0, 0), (1, 0), (2, 0), (6, 1)]
+    assert rows(leaks.where("item_id = 1"), "edits") == [(300,)]
+
+
+def test_short_items_stand_as_whole_words_and_may_lack_an_id(spark):
+    texts = ["Quiz: who wrote FAUST", "who wrote faustus", "who wrote fast", "Yes.", "eyes", "?"]
+    items = [(1, "Who wrote Faust?"), (None, "yes"), (None, "Yes!"), (2, "?")]
+    leaks = find_leaks(documents(spark, texts), frame(spark, "item_id long, text string", items))
+    assert rows(leaks, "doc_id", "item_id", "edits") == [(0, 1, 0), (3, None, 0)]
+
+
+def spaced_edits(item, change):
+    """``item`` with every tenth character replaced by what ``change`` makes of it."""
+    return "".join(change(c) if n % 10 == 9 else c for n, c in enumerate(item))
+
+
+def test_every_pattern_of_edits_reaches_the_target_against_all_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [plain(rng, words) for words in range(4, 54, 2)]
+    patterns = [
+        lambda item: spaced_edits(item, lambda c: ""),
+        lambda item: spaced_edits(item, lambda c: c + rng.choice("aeiq")),
+        lambda item: spaced_edits(item, lambda c: rng.choice("aeiq")),
+        lambda item: spaced_edits(item, lambda c: rng.choice(["", f"q{c}"])),
+        lambda item: item[len(item) // 10 :],
+        lambda item: edited(rng, item, len(item) // 9 + 2),
+    ]
+    texts = [f"{plain(rng, 3)} {p(item)} {plain(rng, 3)}" for p in patterns for item in items]
+    texts = [" ".join(text.split()) for text in texts]
+    expected = {
+        (doc_id, item_id, edits)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (edits := fewest_edits(item.encode(), text.encode())) <= len(item) // 10
+    }
+    scans, search = [], decontamination._search
+    monkeypatch.setattr(decontamination, "_search", lambda *a: scans.append(1) or search(*a))
+    tables = documents(spark, texts), benchmark(spark, items)
+
+    found = rows(find_leaks(*tables), "doc_id", "item_id", "edits")
+    assert set(found) <= expected and len(found) >= 0.99 * len(expected) > 120
+    assert len(scans) == 1
+    assert rows(find_leaks(*tables, scan_bytes=5 << 20), "doc_id", "item_id", "edits") == found
+    assert len(scans) > 2
+
+
+def test_items_are_chosen_by_their_keys_alone(monkeypatch):
+    rng = random.Random(6)
+    items = [plain(rng, 60)[:200].encode() for _ in range(20)]
+    index = item_index.ItemIndex(items, 0.1, 0.9)
+    assert (0, 7) in index.look_up([spaced_edits(items[7].decode(), lambda c: "q").encode()])
+    assert len(index.search(Haystack(items))) == 20
+    monkeypatch.setattr(index, "look_up", lambda windows: [])
+    assert not index.search(Haystack(items))
+
+
+def test_a_target_out_of_reach_is_an_error(monkeypatch):
+    monkeypatch.setattr(item_index, "_SETTINGS", [(1, 30)])
+    with pytest.raises(ValueError, match="no hash reaches"):
+        item_index.calibrate([plain(random.Random(7), 8).encode()], 0.1, 0.9)
+
+
+def test_a_megabyte_of_one_word_takes_seconds():
+    item = b"the table reads " + b"0 " * 60 + b"and that is all there is to it"
+    index, started = item_index.ItemIndex([item], 0.1, 0.9), time.process_time()
+    assert index.search(Haystack([b"0 " * 500_000 + item[1:]])) == {(0, 0): 1}
+    assert time.process_time() - started < 20

@@ -47,7 +47,8 @@ def test_links_that_are_not_one_list_are_refused(spark, links, block_runs):
 
 def test_a_small_trie_by_hand(spark):
     hello, short, long = ("user", "hi there"), ("assistant", "yes"), ("assistant", "a b c")
-    chats = {5: [hello, short], 3: [hello, long, hello], 8: [hello, long], 9: [("u", "serhi there")]}
+    other = ("u", "serhi there")
+    chats = {5: [hello, short], 3: [hello, long, hello], 8: [hello, long], 9: [other]}
     turns = [(id_, n, *turn) for id_, own in chats.items() for n, turn in enumerate(own)]
     roster = frame(spark, "conv_id long", [(2,), (2,), (5,), (None,)])
     trie = build_prefix_trie(frame(spark, TURNS, turns), roster, F.size(F.split("text", " ")))

@@ -143,16 +143,26 @@ def test_line_dedup(result, docs):
         for row in result.to_pylist()
     )
 
+    in_order, whole = sorted(again), {}
+    for doc, (lines, passages, both, rest) in zip(
+        in_order, brute_force.repeated_units([text for _, text in in_order], 50)
+    ):
+        sizes = (sum(end - start for start, end in spans) for spans in (both, lines, passages))
+        listed = ",".join(f"{start}:{end}" for start, end in both)
+        whole[doc] = doc[0], len(lines), len(passages), *sizes, listed, rest
+    assert bag(result) == Counter(whole[doc_id, text] for doc_id, text, _ in docs)
+
 
 def test_benchmark_leaks(result, docs, folder):
     def plain(text):
         return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
 
     items = {row["item_id"]: plain(row["text"]) for row in records(folder, "benchmark")}
+    sought = {id_: item if len(item) >= 16 else f" {item} " for id_, item in items.items() if item}
     expected = Counter()
     for doc_id, text, _ in docs:
-        text = plain(text)
-        held = [str(item_id) for item_id, item in items.items() if len(item) >= 16 and item in text]
+        text = f" {plain(text)} "
+        held = [str(item_id) for item_id, item in sought.items() if item in text]
         expected[doc_id, bool(held), ",".join(held)] += 1
     assert bag(result, "doc_id", "contaminated", "item_ids") == expected
 
