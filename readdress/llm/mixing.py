@@ -4,7 +4,7 @@ A source is taken in full as often as its target allows. What remains is a subse
 the source's histogram of document lengths, which is small however many documents it counts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readdress.llm.corpus import KEY, pick, stage, texts, variant
+from readdress.llm.knapsack import fit_budget
 from readdress.operators.keys import assign_ids
 
-# The part of a budget that is left to the knapsack. The rest is drawn evenly from all lengths.
-_KNAPSACK_WORDS = 1 << 16
-
 
 def word_count() -> Column:
     """How many runs of characters other than ASCII white space ``text`` has."""
@@ -45,7 +43,7 @@ def plan_mix(
     The sources share ``budget`` times the size of all documents by ``weights``, a table of
     ``source`` and ``weight``. No ``target`` exceeds ``max_epochs`` times its source's size; the
     excess goes to the others. ``size`` is a document's length in tokens, by default in words. Each
-    source's copies add up to its rounded target, or come as near as the knapsack can.
+    source's copies add up to its rounded target, or come as near as any choice of documents.
 
     Among documents of one length ``seed`` decides, then the id, so reruns agree. The null source is
     a source, and one without a weight gets nothing. Null and empty texts have size 0 and no copies,
@@ -92,53 +90,6 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return pick(docs, plan, "copies")
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
-    """How many of the ``counts`` documents of each size to take, to come nearest to ``budget``.
-
-    ``sizes`` ascend. All but the last part of a large budget is drawn in proportion to the counts,
-    which keeps the source's mix of lengths and the knapsack's table small.
-    """
-    taken, total = np.zeros_like(counts), int(sizes @ counts)
-    bulk, seen, used = max(0, budget - _KNAPSACK_WORDS), 0, 0
-    for index in np.flatnonzero(sizes)[::-1]:
-        size, count = int(sizes[index]), int(counts[index])
-        seen += size * count
-        taken[index] = share = min(count, (bulk * seen // total - used) // size)
-        used += share * size
-    return taken + _knapsack(sizes, counts - taken, budget - used, seed)
-
-
-def _knapsack(sizes: np.ndarray, counts: np.ndarray, goal: int, seed: int) -> np.ndarray:
-    """Bounded subset sum: counts whose total is nearest to ``goal``, the lower one in a tie."""
-    # For every sum, the bundle that first reached it. Sums over twice the goal lose to zero.
-    reached, last_bundle = np.zeros(2 * goal + 1, bool), np.zeros(2 * goal + 1, np.int32)
-    reached[0] = True
-    bundles = list(_bundles(sizes, counts, seed))
-    for number, (index, count) in enumerate(bundles):
-        if reached[goal]:
-            break
-        words = sizes[index] * count
-        new = np.flatnonzero(reached[:-words] & ~reached[words:]) + words
-        reached[new], last_bundle[new] = True, number
-
-    sums, taken = np.flatnonzero(reached), np.zeros_like(counts)
-    total = sums[np.argmin(np.abs(sums - goal))]
-    while total:
-        index, count = bundles[last_bundle[total]]
-        taken[index] += count
-        total -= sizes[index] * count
-    return taken
-
-
-def _bundles(sizes: np.ndarray, counts: np.ndarray, seed: int) -> Iterator[tuple[int, int]]:
-    """Each length, in seeded order, as bundles of 1, 2, 4, ... that can make any count."""
-    for index in np.random.default_rng(seed).permutation(np.flatnonzero(sizes)):
-        left, bundle = int(counts[index]), 1
-        while left:
-            yield index, min(bundle, left)
-            left, bundle = max(0, left - bundle), 2 * bundle
-
-
 def _fit_source(lengths: pa.Table, source: dict, seed: int) -> pa.Table:
     sizes, counts = lengths["size"].to_numpy(), lengths["count"].to_numpy()
     epochs, rest = divmod(round(source["target"]), source["source_size"] or 1)

@@ -5,9 +5,12 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from readdress.llm.mixing import apply_mix, fit_budget, plan_mix
+from readdress.llm import knapsack
+from readdress.llm.knapsack import fit_budget
+from readdress.llm.mixing import apply_mix, plan_mix
 from tests.support import bag, frame
 
 
@@ -23,6 +26,28 @@ def test_the_knapsack_finds_the_nearest_sum():
         assert abs(sizes @ taken - budget) == min(abs(total - budget) for total in sums)
 
 
+@pytest.mark.parametrize("table_bits", [22, 6])
+def test_long_documents_and_large_budgets_get_the_nearest_sum_too(monkeypatch, table_bits):
+    monkeypatch.setattr(knapsack, "_TABLE_BITS", table_bits)
+    rng, cases = random.Random(2), [([2392, 12034, 15630, 17977], [3, 6, 1, 4], 160_686)]
+    for _ in range(150):
+        sizes, counts = sorted(rng.sample(range(2000, 20_000), 4)), rng.choices(range(1, 8), k=4)
+        cases.append((sizes, counts, rng.randrange(np.dot(sizes, counts))))
+    for sizes, counts, budget in cases:
+        taken = fit_budget(np.array(sizes), np.array(counts), budget)
+        sums = np.array([*product(*(range(count + 1) for count in counts))]) @ sizes
+        assert np.all((0 <= taken) & (taken <= counts))
+        assert abs(taken @ sizes - budget) == np.abs(sums - budget).min()
+
+
+@pytest.mark.parametrize(("beyond", "miss"), [(0, 0), (300, 148), (701, 1), (1900, 148), (152, 0)])
+def test_a_huge_source_of_nearly_one_length_comes_as_near_as_it_can(beyond, miss):
+    sizes, counts = np.array([700, 1500, 2048]), np.array([1, 1, 10**10])
+    budget = 2048 * 9 * 10**9 + beyond
+    assert abs(sizes @ fit_budget(sizes, counts, budget) - budget) == miss
+    assert abs(sizes @ knapsack.nearest_sum(sizes, counts, budget) - budget) == miss
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
     sizes = np.arange(5000)
     counts = 10**10 // (sizes + 1)
