@@ -30,6 +30,7 @@ from readdress.llm.arrays import (
 from readdress.llm.corpus import KEY, stage, texts, variant
 from readdress.llm.suffix_index import SuffixIndex
 from readdress.operators.skew import lookup_join
+from readdress.sources.scratch import discard
 
 # Windows that are hashed at a time, few enough to stay in the processor's cache.
 _HASH_BLOCK = 1 << 15
@@ -65,13 +66,14 @@ def remove_repeats(
     corpus = texts(docs, variant()).select(*KEY, F.col("text").cast("binary").alias("bytes"))
     fragments = _shared_fragments(corpus, min_bytes)
     longer_anchors = [min_bytes * 7 // 8, min_bytes]
-    matches = (
+    matches = stage(
         _matches(fragments.withColumn("copies", F.lit(1)), min_bytes, longer_anchors, sharding)
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("matches"))
     )
+    discard(fragments)
     return map_slices(
-        corpus.join(stage(matches), KEY, "left"),
+        _with_lists(corpus, matches, "left"),
         _cut_out,
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
         sized_by="bytes",
@@ -99,8 +101,16 @@ def _shared_fragments(corpus: DataFrame, min_bytes: int) -> DataFrame:
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(F.struct("offset", "length", "anchor"))).alias("cuts"))
     )
-    schema = f"{key}, {_FRAGMENT}"
-    return stage(map_slices(corpus.join(wanted, KEY), spell_out, schema, sized_by="bytes"))
+    discard(cuts)
+    holders = _with_lists(corpus, wanted, "inner")
+    fragments = stage(map_slices(holders, spell_out, f"{key}, {_FRAGMENT}", sized_by="bytes"))
+    discard(wanted)
+    return fragments
+
+
+def _with_lists(corpus: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """The lists of many copies compress so well that Spark would take them for fit to broadcast."""
+    return corpus.join(lists.hint("merge"), KEY, how)
 
 
 def _matches(
@@ -127,15 +137,18 @@ def _matches(
 
     crowded = distinct.groupBy("anchor").count().where(F.col("count") > sharding.crowd)
     if not longer_anchors or (crowded := stage(crowded.select("anchor"))).isEmpty():
-        found = search(distinct)
+        found = stage(search(distinct))
     else:
         side = partial(lookup_join, distinct, crowded, "anchor", spread_by="digest")
         pieces = stage(_cut_again(side("left_semi"), min_bytes, longer_anchors[0]))
         in_pieces = _matches(pieces, min_bytes, longer_anchors[1:], sharding)
-        found = search(side("left_anti")).union(in_pieces.select("parent", "start", "end"))
+        in_parents = in_pieces.select("parent", "start", "end")
+        found = stage(search(side("left_anti")).union(in_parents))
+        discard(pieces)
+    discard(distinct, crowded)
 
     places = fragments.drop("anchor", "bytes", "copies")
-    return lookup_join(places, stage(found), "digest", spread_by=places.columns[0]).withColumns(
+    return lookup_join(places, found, "digest", spread_by=places.columns[0]).withColumns(
         {end: F.col(end) + F.col("offset") for end in ("start", "end")}
     )
 

@@ -7,10 +7,13 @@ import numpy as np
 import pytest
 
 from readdress.llm import suffix_dedup
+from readdress.llm.corpus import stage
 from readdress.llm.suffix_dedup import Sharding, remove_repeats
 from readdress.llm.suffix_index import SuffixIndex
+from readdress.sources.scratch import exists, temporary_tables
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose
+from tests.support import physical_plan
 
 
 def assert_exact(spark, texts, size, sharding=Sharding()):
@@ -71,3 +74,20 @@ def test_a_passage_in_every_context_does_not_crowd_one_shard(spark, monkeypatch)
     passage = prose(rng, 40)
     texts = [f"{prose(rng, 40)} {passage} {prose(rng, 40)}" for _ in range(300)]
     assert_exact(spark, texts, 200, Sharding(crowd=20))
+
+
+def test_no_list_per_document_is_broadcast_and_spent_steps_are_freed(spark, monkeypatch):
+    plans = []
+
+    def store(df):
+        plans.append(physical_plan(df))
+        return stage(df)
+
+    monkeypatch.setattr(suffix_dedup, "stage", store)
+    copies = documents(spark, [prose(random.Random(1), 90)] * 50)
+    with temporary_tables() as stored:
+        plans.append(physical_plan(remove_repeats(copies)))
+        kept = [table.columns[-1] for table in stored if exists(spark, table.inputFiles()[0])]
+    assert kept == ["end", "matches"]
+    with_texts = [plan for plan in plans if "Join" in plan and "LocalTableScan" in plan]
+    assert len(with_texts) == 2 and not any("Broadcast" in plan for plan in with_texts)
