@@ -5,7 +5,7 @@ ascending thresholds. No weight is negative, so harmless text cannot dilute abus
 spelled like ``idio-``, count as words too, so that the forms of one word are learned together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 
 from readdress.llm.arrays import map_slices, plain_words
 from readdress.llm.corpus import stage, texts
-from readdress.llm.training import Weights, adam, labelled_sample, sigmoid
+from readdress.llm.ordinal import fit_ordinal
+from readdress.llm.training import labelled_sample, sigmoid
+from readdress.sources.scratch import temporary_tables
 
 _STEM_SIZES = (4, 5, 7)
 # The G statistic at which a word's link to toxicity has a chance of one in a thousand.
 _SIGNIFICANT = 10.83
-# What a unit of weight costs, in units of one document's log-likelihood.
-_SPARSITY = 0.3
 # The weight from which a word counts as abusive when flags are refined into grades. A word shares
 # its weight with its stems.
-_ABUSIVE = 3.0 / (1 + len(_STEM_SIZES))
-_STEPS, _RATE = 600, 0.3
+_ABUSIVE = 1.5 / (1 + len(_STEM_SIZES))
 
 
 class _Counts(NamedTuple):
@@ -68,36 +67,45 @@ def fit_toxicity(
     *,
     refine_at: Sequence[int] = (),
     max_documents: int = 20_000,
-    max_words: int = 2048,
 ) -> ToxicityModel:
     """Learn from ``labels`` whose grades run from 0, harmless, upwards.
 
     Where they only flag documents, ``refine_at`` makes grades of the flags: a first fit finds the
     abusive words, and a flagged document rises a grade at each of these numbers of them.
 
-    Training sees a hashed sample of at most ``max_documents``, and their counts of the at most
-    ``max_words`` words most tied to toxicity. Null labels are ignored. Without a toxic example
-    every text gets severity 0.
+    Training sees a hashed sample of at most ``max_documents``, which stays on the executors, and
+    every word that is significantly tied to toxicity. Where toxic documents are the fewer, each
+    counts by the fourth root of how many harmless ones there are to it. Null labels are ignored.
+    Without a toxic example every text gets severity 0.
     """
     sample = stage(labelled_sample(docs, labels, label, max_documents))
-    known = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
-    ids, grades = known["doc_id"].to_numpy(), known["label"].to_numpy()
-    words = _telling_words(sample, int((grades > 0).sum()), len(grades), max_words)
+    toxic, total = sample.agg(F.count_if(F.col("label") > 0), F.count("*")).first()
+    words = _telling_words(sample, toxic, total)
+    emphasis = max(1.0, (total - toxic) / max(toxic, 1)) ** 0.25
 
-    def count(rows: pa.RecordBatch) -> dict:
-        found = _word_counts(rows["text"], words)
-        return {"doc_id": rows["doc_id"].take(found.row), "word": found.column, "n": found.count}
+    def trained(grade: Callable[[np.ndarray, _Counts], np.ndarray]) -> ToxicityModel:
+        def describe(rows: pa.RecordBatch) -> dict:
+            counts = _word_counts(rows["text"], words)
+            borders = np.searchsorted(counts.row, np.arange(len(rows) + 1)).astype(np.int32)
+            return {
+                "grade": grade(rows["label"].to_numpy(), counts),
+                "features": pa.ListArray.from_arrays(borders, counts.column),
+                "values": pa.ListArray.from_arrays(borders, np.log1p(counts.count)),
+            }
 
-    cells = map_slices(sample, count, "doc_id long, word int, n int").toArrow()
-    cells = cells.sort_by([("doc_id", "ascending"), ("word", "ascending")])
-    doc_ids, column, n = (values.to_numpy() for values in cells.columns)
-    counts = _Counts(np.searchsorted(ids, doc_ids), column, n, len(ids))
+        with temporary_tables():
+            schema = "grade int, features array<int>, values array<double>"
+            rows = stage(map_slices(sample, describe, schema))
+            return ToxicityModel(words, *fit_ordinal(rows, len(words), emphasis))
 
-    if refine_at:
-        flags = np.minimum(grades, 1)
-        abusive = _train(counts, flags, words).weights >= _ABUSIVE
-        grades = flags * (1 + np.digitize(_uses(counts, abusive, words), refine_at))
-    return _train(counts, grades, words)
+    if not refine_at:
+        return trained(lambda labels, _: labels)
+    abusive = trained(lambda labels, _: np.minimum(labels, 1)).weights >= _ABUSIVE
+
+    def refined(labels: np.ndarray, counts: _Counts) -> np.ndarray:
+        return np.minimum(labels, 1) * (1 + np.digitize(_uses(counts, abusive, words), refine_at))
+
+    return trained(refined)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -146,7 +154,7 @@ def _uses(counts: _Counts, marked: np.ndarray, words: list[str]) -> np.ndarray:
     return np.max([np.bincount(counts.row, own, counts.n_rows) for own in weights], axis=0)
 
 
-def _telling_words(sample: DataFrame, toxic: int, total: int, max_words: int) -> list[str]:
+def _telling_words(sample: DataFrame, toxic: int, total: int) -> list[str]:
     """The words that are significantly commoner in the ``toxic`` of ``total`` documents."""
 
     def tally(rows: pa.RecordBatch) -> dict:
@@ -170,31 +178,4 @@ def _telling_words(sample: DataFrame, toxic: int, total: int, max_words: int) ->
         .where((hits * total > tries * toxic) & (F.col("g") >= _SIGNIFICANT))
         .orderBy(F.desc("g"), "word")
     )
-    return [row.word for row in telling.take(max_words)]
-
-
-def _train(counts: _Counts, grades: np.ndarray, words: list[str]) -> ToxicityModel:
-    """Maximum likelihood. The thresholds are a start and steps that stay positive."""
-    top = int(grades.max(initial=0))
-    if not top:
-        return ToxicityModel([], np.zeros(0), np.zeros(0))
-    features = np.log1p(counts.count)
-
-    def thresholds(weights: Weights) -> np.ndarray:
-        return np.cumsum(np.r_[weights["start"], weights["steps"]])
-
-    def gradient(weights: Weights) -> Weights:
-        bounds = np.r_[-np.inf, thresholds(weights), np.inf]
-        evidence = counts.times(weights["words"])
-        below, upto = sigmoid(bounds[grades] - evidence), sigmoid(bounds[grades + 1] - evidence)
-        crowding = 1 / np.expm1(np.diff(bounds))[grades]
-        d_lower, d_upper = below + crowding, upto - 1 - crowding
-        d_bounds = np.bincount(grades, d_lower, top + 2) + np.bincount(grades + 1, d_upper, top + 2)
-        d_steps = np.cumsum(d_bounds[top:0:-1])[::-1]
-        d_evidence = -(d_lower + d_upper)[counts.row]
-        d_words = np.bincount(counts.column, features * d_evidence, len(words)) + _SPARSITY
-        return {"words": d_words, "start": d_steps[:1], "steps": d_steps[1:]}
-
-    start = {"words": np.zeros(len(words)), "start": np.ones(1), "steps": np.ones(top - 1)}
-    fitted = adam(start, gradient, _STEPS, _RATE, lowest={"words": 0.0, "steps": 1e-3})
-    return ToxicityModel(words, fitted["words"], thresholds(fitted))
+    return telling.select("word").toArrow()["word"].to_pylist()

@@ -45,20 +45,15 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def adam(
-    weights: Weights,
-    gradient: Callable[[Weights], Weights],
-    steps: int,
-    rate: float,
-    lowest: dict[str, float] | None = None,
+    weights: Weights, gradient: Callable[[Weights], Weights], steps: int, rate: float
 ) -> Weights:
-    """Minimise by Adam (Kingma and Ba, 2015) with a falling rate, keeping to ``lowest`` values."""
-    weights, lowest = dict(weights), lowest or {}
+    """Minimise by Adam (Kingma and Ba, 2015) with a falling rate."""
+    weights = dict(weights)
     mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step in range(1, steps + 1):
         pace = rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, slope in gradient(weights).items():
             mean[name] = 0.9 * mean[name] + 0.1 * slope
             square[name] = 0.99 * square[name] + 0.01 * slope**2
-            moved = weights[name] - pace * mean[name] / (np.sqrt(square[name]) + 1e-10)
-            weights[name] = np.maximum(moved, lowest.get(name, -np.inf))
+            weights[name] = weights[name] - pace * mean[name] / (np.sqrt(square[name]) + 1e-10)
     return weights

@@ -1,15 +1,18 @@
 """Both classifiers learn what their labels mark, on held-out rows. The insults are made up."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from readdress.llm import quality, queries
+from readdress.llm import ordinal, quality, queries
 from readdress.llm.passages import N_FEATURES, encode_passages
-from readdress.llm.toxicity import fit_toxicity, score_toxicity
+from readdress.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from readdress.llm.training import held_out, labelled_sample
 from readdress.sources.tables import read_table
 from tests.llm.corpora import INSULTS, by_id, documents, junk, prose
@@ -127,3 +130,68 @@ def test_held_out_accuracy(spark, larger_tables, query, column, label, least):
     found = by_id(query(spark, larger_tables).where(held_out()))
     unseen = [row for row in records(larger_tables, "labels") if row["doc_id"] in found]
     assert np.mean([found[row["doc_id"]][column] == row[label] for row in unseen]) >= least
+
+
+def test_nine_in_ten_held_out_toxic_documents_are_found(spark, larger_tables):
+    folder = larger_tables.replace("sf0.01", "sf0.1")
+    found = by_id(queries.toxicity_severity(spark, folder).where(held_out()))
+    unseen = [row for row in records(folder, "labels") if row["doc_id"] in found]
+    flagged = np.array([found[row["doc_id"]]["toxic"] for row in unseen])
+    toxic = np.array([row["toxic"] == 1 for row in unseen])
+    assert flagged[toxic].mean() >= 0.9 and flagged[~toxic].mean() <= 0.01
+
+
+def logistic(x):
+    return 1 / (1 + math.exp(-x))
+
+
+def test_quality_scores_equal_a_plain_forward_pass(spark):
+    rng, shapes = np.random.default_rng(1), quality._train([], np.array([], bool), 0)
+    w = {name: rng.normal(0, 0.5, values.shape) for name, values in shapes.items()}
+    texts = [None, "x", *(make(random.Random(n), 99 * n) for make in (prose, junk) for n in (1, 3))]
+    found = by_id(quality.score_quality(documents(spark, texts), quality.QualityModel(w, 128)))
+
+    for doc_id, text in enumerate(texts):
+        votes = []
+        for passage in encode_passages(pa.array([text or ""]), 128)[0].tolist():
+            units = zip(w["encoder"].T, w["encoder_bias"])
+            hidden = [math.tanh(math.sumprod(passage, own) + bias) for own, bias in units]
+            gated = [
+                math.tanh(math.sumprod(hidden, signal)) * logistic(math.sumprod(hidden, gate))
+                for signal, gate in zip(w["signal"].T, w["gate"].T)
+            ]
+            weight = math.exp(math.sumprod(gated, w["attention"]))
+            votes.append((weight, math.sumprod(hidden, w["output"])))
+        pooled = math.sumprod(*zip(*votes)) / sum(weight for weight, _ in votes)
+        assert found[doc_id]["score"] == pytest.approx(logistic(pooled + w["output_bias"][0]))
+
+
+def test_toxicity_scores_equal_a_plain_count_of_words_and_stems(spark):
+    weights = {"dolt": 2.0, "nitw-": 1.5, "blödm-": 0.7, "ka------": 0.1, "absent": 9.0}
+    model = ToxicityModel(list(weights), np.array(list(weights.values())), np.array([1.0, 3.0]))
+    rng = random.Random(5)
+    texts = [f"{prose(rng, 90)} {'!'.join(rng.choices(INSULTS, k=n)).upper()}" for n in range(12)]
+    found = by_id(score_toxicity(documents(spark, texts), model))
+
+    for doc_id, text in enumerate(texts):
+        words = re.findall(r"\w+", text.lower())
+        uses = Counter(words + [word[:n].ljust(n + 1, "-") for word in words for n in (4, 5, 7)])
+        evidence = sum(weight * math.log1p(uses[word]) for word, weight in weights.items())
+        above = [logistic(evidence - threshold) for threshold in (1, 3)]
+        expected = [doc_id, sum(above), above[0], sum(chance >= 0.5 for chance in above)]
+        assert list(found[doc_id].values()) == pytest.approx(expected)
+
+
+def test_more_words_than_move_in_one_step_are_all_learned(monkeypatch):
+    words = 40
+    grades = [1 + n % 2 for n in range(words)] * 4 + [0] * 200
+    features = [[n % words] if grade else [] for n, grade in enumerate(grades)]
+    values = [[1.0] * len(own) for own in features]
+    rows = pa.record_batch({"grade": grades, "features": features, "values": values})
+
+    def fitted(block):
+        monkeypatch.setattr(ordinal, "_BLOCK", block)
+        return ordinal.minimise(lambda *at: ordinal.row_sums(rows, 1, *at), words, np.full(2, 80))
+
+    for point in (fitted(words), fitted(12)):
+        assert np.digitize(point[:words], point[words:]).tolist() == grades[:words]
