@@ -115,7 +115,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality, by a model that never saw the labels of the held-out ones."""
     docs = read_table(spark, sf_dir, "documents")
     predicted = (F.col("score") >= settings.GOOD_ENOUGH).cast("int").alias("predicted")
-    scored = score_quality(docs, settings.quality_model(docs, sf_dir))
+    scored = score_quality(docs, settings.quality_model(spark, sf_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
 

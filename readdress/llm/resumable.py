@@ -6,12 +6,14 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from readdress.sources.scratch import glob, qualified_uri, temporary_tables
-from readdress.sources.tables import read_table
+from readdress.sources.scratch import exists, glob, temporary_tables
+from readdress.sources.tables import read_table, table_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_INPUTS = ("documents", "labels", "benchmark")
 _WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -25,16 +27,20 @@ class Stored(NamedTuple):
 
 
 def run_stages(
-    spark: SparkSession, stages: Sequence[tuple[str, Stage]], tables: str, out: str
+    spark: SparkSession,
+    stages: Sequence[tuple[str, Stage]],
+    tables: str,
+    out: str,
+    settings: str = "",
 ) -> Iterator[Stored]:
     """Apply ``stages`` to the ``documents`` in ``tables``, and keep every result under ``out``.
 
     Each attempt at a stage writes a new folder, named after the result that it read. A complete
     one is reused and a half-written one is passed over; nothing is overwritten or deleted. When a
-    stage runs again, so do all after it. Results are told apart by the path of ``tables`` and the
-    stages' names alone, so take a new ``out`` when the data or the settings change.
+    stage runs again, so do all after it. So do all stages once an input file's name, size or
+    time has changed, or the text ``settings``, which should spell out what else they depend on.
     """
-    docs, origin = read_table(spark, tables, "documents"), qualified_uri(spark, tables)
+    docs, origin = read_table(spark, tables, "documents"), f"{_version(spark, tables)} {settings}"
     for number, (name, step) in enumerate(stages, 1):
         folder = f"{out.rstrip('/')}/{number}_{name}"
         source = hashlib.sha256(origin.encode()).hexdigest()[:16]
@@ -47,3 +53,10 @@ def run_stages(
                 result.write.options(**_WRITE_OPTIONS).parquet(f"{folder}/{origin}")
         docs = spark.read.parquet(path := f"{folder}/{origin}")
         yield Stored(name, docs, path, reused=bool(complete))
+
+
+def _version(spark: SparkSession, tables: str) -> int:
+    """A hash of the listing of the input files. None of them is opened."""
+    paths = [path for name in _INPUTS if exists(spark, path := table_path(tables, name))]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -26,9 +26,9 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~held_out())
 
 
-def quality_model(docs: DataFrame, folder: str) -> QualityModel:
-    """The classifier that ``docs`` and the folder's training labels give."""
-    return fit_quality(docs, training_labels(docs.sparkSession, folder))
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The classifier that the folder's documents and training labels give."""
+    return fit_quality(read_table(spark, folder, "documents"), training_labels(spark, folder))
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:

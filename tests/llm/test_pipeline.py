@@ -1,5 +1,6 @@
 """Each stage does its own job on awkward input, and the stages fit together."""
 
+import random
 import re
 from collections import Counter
 
@@ -9,7 +10,8 @@ import corpus_pipeline
 from readdress.llm import queries
 from readdress.sources.tables import read_table
 from tests.llm import brute_force
-from tests.support import bag, records
+from tests.llm.corpora import documents, junk, prose
+from tests.support import bag, keys, records
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +42,15 @@ def test_the_quality_stage_drops_what_the_classifier_rejects(kept_by, spark, awk
     assert len(scores) - 55 <= kept.total() <= len(scores) - 40
 
 
+def test_the_quality_stage_also_filters_documents_that_have_no_labels(spark, awkward_corpus):
+    rng = random.Random(9)
+    unlabelled = documents(spark, [prose(rng, 200), junk(rng, 200)] * 5).selectExpr(
+        "doc_id + 900000 AS doc_id", "text"
+    )
+    kept = corpus_pipeline.filter_quality(spark, unlabelled, awkward_corpus)
+    assert keys(kept, "doc_id") == list(range(900_000, 900_010, 2))
+
+
 def test_the_exact_stage_keeps_the_last_copy_once(kept_by, given):
     in_order = sorted(given, key=lambda row: row[0])
     last = {(text or "").encode().lower(): (doc_id, text) for doc_id, text in in_order}

@@ -3,15 +3,17 @@
 The awkward tables run without broadcasts, which takes the paths that large tables take.
 """
 
+import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from tokenizers import Tokenizer
 
 from readdress.llm import queries
-from readdress.llm.token_counts import Vocabulary
+from readdress.llm.secret_scan import looks_live
 from tests.llm import brute_force
 from tests.support import assert_same, bag, records, run_sql
 
@@ -58,7 +60,7 @@ def docs(folder):
     return [(r["doc_id"], r["text"] or "", r["source"]) for r in rows if r["doc_id"] is not None]
 
 
-def test_secret_ownership(result, docs):
+def test_secret_ownership(result, docs, folder):
     expected = Counter()
     for doc_id, text, _ in docs:
         found = brute_force.secrets(text)
@@ -67,6 +69,17 @@ def test_secret_ownership(result, docs):
         expected[doc_id, *counts, brute_force.sha256(listed.encode()), listed] += 1
     assert bag(result, *result.column_names[:6]) == expected
 
+    holders, verdicts = defaultdict(set), Counter()
+    for row in records(folder, "documents"):
+        for _, start, end in brute_force.secrets(row["doc_id"] is not None and row["text"] or ""):
+            holders[row["text"][start:end]].add((row["source"], row["lang"]))
+    for doc_id, text, _ in docs:
+        values = [text[start:end] for _, start, end in brute_force.secrets(text)]
+        owners = {value: len({owner for owner, _ in holders[value]}) for value in values}
+        live = sum(owners[value] == 1 and looks_live(value) for value in values)
+        verdicts[doc_id, live, sum(owners[v] >= 3 and len(holders[v]) >= 5 for v in values)] += 1
+    assert bag(result, "doc_id", "n_live", "n_example") == verdicts
+
 
 def test_suffix_array_dedup(result, docs):
     answers = brute_force.repeats([text for _, text, _ in docs], 200)
@@ -77,16 +90,26 @@ def test_suffix_array_dedup(result, docs):
 
 
 def test_token_attribution(result, docs):
-    vocabulary = Vocabulary()
-    expected = Counter((doc_id, len(vocabulary.token_sizes(text))) for doc_id, text, _ in docs)
+    second = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = Counter(
+        (doc_id, len(second.encode(text, add_special_tokens=False))) for doc_id, text, _ in docs
+    )
     assert bag(result, "doc_id", "n_tokens") == expected
     for row in result.to_pylist():
         assert row["title_tokens"] + row["body_tokens"] == row["n_tokens"]
         assert sum(section["tokens"] for section in row["sections"]) == row["n_tokens"]
 
 
-def test_exact_dedup(result, folder):
+def test_exact_dedup(result, docs, folder):
     assert_same(result, run_sql(queries.EXACT_DEDUP_SQL, folder))
+    copies = defaultdict(list)
+    for doc_id, text, _ in docs:
+        copies[text.encode().lower()].append(doc_id)
+    assert bag(result) == Counter(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), brute_force.sha256(text))
+        for text, ids in copies.items()
+        for doc_id in ids
+    )
 
 
 def test_simhash_groups(result, docs):

@@ -55,3 +55,15 @@ def test_other_tables_get_results_of_their_own_even_if_empty(spark, corpus_of, t
     *_, empty = run_stages(spark, STAGES, corpus_of(0), str(tmp_path))
     assert not empty.reused and empty.docs.isEmpty()
     assert empty.docs.schema == full.docs.schema
+
+
+def test_changed_settings_or_data_are_not_answered_from_old_results(spark, corpus_of, tmp_path):
+    tables = corpus_of(3)
+
+    def run(settings):
+        (stored,) = run_stages(spark, STAGES[:1], tables, str(tmp_path), settings)
+        return stored.reused, set(by_id(stored.docs))
+
+    assert [run("a"), run("b"), run("a")] == [(False, {0, 2}), (False, {0, 2}), (True, {0, 2})]
+    corpora.write(Path(tables), {"documents": [{"doc_id": 4}]})
+    assert run("a") == (False, {4})
