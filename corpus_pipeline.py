@@ -10,6 +10,7 @@ goes on after the last complete one when it is started again.
 """
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,11 @@ from readdress.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. A tie with the threshold stays; repeats fare alike."""
-    return keep_good(docs, settings.quality_model(docs, sf_dir), settings.GOOD_ENOUGH)
+    """Drop what the classifier rejects. A tie with the threshold stays; repeats fare alike.
+
+    It is trained on the labelled documents of ``sf_dir``, so ``docs`` need no labels of their own.
+    """
+    return keep_good(docs, settings.quality_model(spark, sf_dir), settings.GOOD_ENOUGH)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,7 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
     parser.add_argument("--out", required=True, help="where the stages' results are kept")
     given = parser.parse_args(arguments)
-    for stored in run_stages(get_session(), STAGES, given.tables, given.out):
+    spelled_out = inspect.getsource(settings)
+    for stored in run_stages(get_session(), STAGES, given.tables, given.out, spelled_out):
         outcome = "reused" if stored.reused else "written"
         print(stored.name, stored.docs.count(), outcome, stored.path, sep="\t", flush=True)
 
