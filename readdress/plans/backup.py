@@ -22,9 +22,15 @@ SNAPSHOT_CHECKS = "snapshot_checks"
 
 
 def take_snapshots(run: Run, *tables: str) -> None:
-    """Snapshot the run's input ``tables``; fail unless counts and content hashes match."""
-    checks = concurrently(run.spark, *(partial(_snapshot, run, table) for table in tables))
-    require_checks(run, dict(zip(tables, checks)), SNAPSHOT_CHECKS)
+    """Snapshot the run's input ``tables``; fail unless counts and content hashes match.
+
+    The snapshot of a table that is stored by range shares its folders, so no row is copied.
+    """
+    shared = {table: ranged for table in tables if (ranged := run.ranged_input(table))}
+    run.store_all({SNAPSHOT_OF[table]: ranged for table, ranged in shared.items()})
+    if copied := [table for table in tables if table not in shared]:
+        checks = concurrently(run.spark, *(partial(_snapshot, run, table) for table in copied))
+        require_checks(run, dict(zip(copied, checks)), SNAPSHOT_CHECKS)
 
 
 def back_up(database: Database, run_id: str, scope: DataFrame | None = None) -> Run:

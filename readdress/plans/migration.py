@@ -163,11 +163,11 @@ def prepare_migration(
 
 def stage_addresses(run: Run) -> DataFrame:
     """Store the next address table of a prepared run, without publishing it."""
-
-    def next_addresses() -> DataFrame:
-        return changes.insert_addresses(_kept_addresses(run), run.table(NEW_ADDRESSES))
-
-    return run.store(ADDRESSES, next_addresses)
+    new = run.table(NEW_ADDRESSES)
+    keys = new.select("entity_id")
+    if run.settings["replace"]:
+        keys = keys.union(changes.keys_in_scope(run.input(ADDRESSES), changes.owners_of(new)))
+    return run.change(ADDRESSES, keys, lambda rows: changes.insert_addresses(_kept(run, rows), new))
 
 
 def resume_migration(
@@ -227,7 +227,8 @@ def _complete(run: Run) -> Run:
     addresses, offenders = concurrently(
         run.spark, partial(stage_addresses, run), partial(_stage_defaults, run)
     )
-    verdicts = migration_checks(offenders, addresses, _kept_addresses(run), run.table(LEDGER))
+    kept = _kept(run, run.input(ADDRESSES))
+    verdicts = migration_checks(offenders, addresses, kept, run.table(LEDGER))
     if run.settings["replace"]:
         verdicts["all_have_one_address"] = checks.all_have_one_address(addresses, run.table(SCOPE))
     publish_if_valid(run, verdicts)
@@ -241,19 +242,16 @@ def _stage_defaults(run: Run) -> DataFrame:
         found = run.table(EXPORTED).select("entity_id")
     else:
         found = found_customers(run.table(OUTCOMES))
-    customers, ledger, scope, _ = run.store_all(
-        {
-            CUSTOMERS: changes.repoint_defaults(run.input(CUSTOMERS), new),
-            LEDGER: changes.ledger_of(new),
-            SCOPE: changes.owners_of(new),
-            FOUND: found,
-        }
+    owners = changes.owners_of(new)
+    customers, (ledger, scope, _) = concurrently(
+        run.spark,
+        partial(run.change, CUSTOMERS, owners, partial(changes.repoint_defaults, new=new)),
+        partial(run.store_all, {LEDGER: changes.ledger_of(new), SCOPE: owners, FOUND: found}),
     )
     return store_offenders(run, customers, ledger, scope)
 
 
-def _kept_addresses(run: Run) -> DataFrame:
-    addresses = run.input(ADDRESSES)
+def _kept(run: Run, addresses: DataFrame) -> DataFrame:
     if run.settings["replace"]:
         return changes.delete_superseded(addresses, run.table(NEW_ADDRESSES))
     return addresses

@@ -12,7 +12,7 @@ from readdress.plans.publishing import require_checks
 from readdress.plans.purge import purge
 from readdress.plans.rollback import undo
 from readdress.schema import ADDRESSES, CUSTOMERS, SCOPE
-from readdress.sources.catalog import Database, drop_run_tables
+from readdress.sources.catalog import Database, Run, drop_run_tables
 
 
 def rehearse(sandbox: Database, feed: DataFrame) -> DataFrame:
@@ -22,26 +22,25 @@ def rehearse(sandbox: Database, feed: DataFrame) -> DataFrame:
     ``ChecksFailed`` is raised. The ledger and the snapshots are dropped at the end. Stages are
     published, so rehearse in a ``Database.sandbox``, not in the database that readers use.
     """
-    customers, addresses = start = sandbox.read_all(CUSTOMERS, ADDRESSES)
-    states = {}
-
-    def note(run):
-        states[run.run_id] = sandbox.read_all(CUSTOMERS, ADDRESSES)
-        return run
+    runs = there_and_back(sandbox, feed)
+    for run in runs[:2]:
+        drop_run_tables(run)
+    start = runs[0].inputs(CUSTOMERS, ADDRESSES)
+    states = {run.run_id: (run.output(CUSTOMERS), run.output(ADDRESSES)) for run in runs}
+    return labelled("stage", {stage: _drift(*state, *start) for stage, state in states.items()})
 
-    migration = note(migrate(sandbox, "migrate", feed, SKIP_REJECTS))
-    purging = note(purge(sandbox, "purge", migration.table(SCOPE)))
-    note(undo(sandbox, "undo_purge", purging.run_id, enforce=True))
-    last = note(undo(sandbox, "undo_migration", migration.run_id, enforce=True))
 
+def there_and_back(sandbox: Database, feed: DataFrame) -> list[Run]:
+    """The four runs of a rehearsal, after the last was confirmed to equal the start row for row."""
+    migration = migrate(sandbox, "migrate", feed, SKIP_REJECTS)
+    purging = purge(sandbox, "purge", migration.table(SCOPE))
+    restoring = undo(sandbox, "undo_purge", purging.run_id, enforce=True)
+    last = undo(sandbox, "undo_migration", migration.run_id, enforce=True)
     back_at_start = {
-        CUSTOMERS: rows_match(last.table(CUSTOMERS), customers),
-        ADDRESSES: rows_match(last.table(ADDRESSES), addresses),
+        name: rows_match(last.table(name), migration.input(name)) for name in (CUSTOMERS, ADDRESSES)
     }
     require_checks(last, back_at_start, "final_checks")
-    for run in (migration, purging):
-        drop_run_tables(run)
-    return labelled("stage", {stage: _drift(*state, *start) for stage, state in states.items()})
+    return [migration, purging, restoring, last]
 
 
 def _drift(

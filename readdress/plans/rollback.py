@@ -4,8 +4,11 @@ Only what the undone run touched is put back; everything else that happened sinc
 against the snapshots therefore fail if the shop has moved on, so by default they are only recorded.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from readdress.concurrency import concurrently
 from readdress.errors import RunConflict
 from readdress.operators import changes, checks
 from readdress.operators.keys import next_id
@@ -34,25 +37,32 @@ def rollback_migration(
     *,
     restore_deleted: bool = False,
     enforce: bool = False,
+    undoing: Run | None = None,
 ) -> Run:
     """Bring back the scope's saved defaults and delete the ledger's addresses.
 
     With ``restore_deleted`` the scope's missing addresses are put back first, which undoes a purge
     or a replacing migration in the same publication. That step's own verdict is recorded in
     ``first_checks``. With ``enforce`` a failed check of the final tables stops the publication.
+    ``undoing`` is the run that left the four tables, if it was one of this database.
     """
     run = Run.start(database, run_id, MIGRATION_JOB)
-    customers, addresses = run.inputs(CUSTOMERS, ADDRESSES)
+    _, addresses = run.inputs(CUSTOMERS, ADDRESSES)
+    missing = addresses.limit(0)
     if restore_deleted:
         missing = run.store(RESTORED, changes.purged_addresses(addresses, saved_addresses, scope))
-        addresses = addresses.unionByName(missing)
-        put_back = checks.addresses_restored(addresses, saved_addresses, scope)
+        put_back = checks.addresses_restored(addresses.unionByName(missing), saved_addresses, scope)
         record_checks(run, {"addresses_restored": put_back}, FIRST_CHECKS)
-    addresses, customers = run.store_all(
-        {
-            ADDRESSES: changes.delete_by_ids(addresses, ledger),
-            CUSTOMERS: changes.restore_defaults(customers, saved_customers, scope),
-        }
+
+    def old_addresses(rows: DataFrame) -> DataFrame:
+        return changes.delete_by_ids(rows.unionByName(missing), ledger)
+
+    keys = changes.ledger_keys(ledger).union(missing.select("entity_id"))
+    old_defaults = partial(changes.restore_defaults, backup=saved_customers, scope=scope)
+    addresses, customers = concurrently(
+        run.spark,
+        partial(run.change, ADDRESSES, keys, old_addresses, undoing),
+        partial(run.change, CUSTOMERS, scope, old_defaults, undoing),
     )
     verdicts = {
         "checksums_match": checks.checksums_match(customers, saved_customers),
@@ -72,13 +82,17 @@ def rollback_purge(
     scope: DataFrame,
     *,
     enforce: bool = False,
+    undoing: Run | None = None,
 ) -> Run:
     """Put the scope's missing addresses back under their old keys; record the next free key."""
     run = Run.start(database, run_id, PURGE_JOB)
     addresses = run.input(ADDRESSES)
     missing = run.store(RESTORED, changes.purged_addresses(addresses, saved_addresses, scope))
-    whole = addresses.unionByName(missing)
-    restored, _ = run.store_all({ADDRESSES: whole, NEXT_KEY: next_id(whole)})
+    restored, _ = concurrently(
+        run.spark,
+        partial(run.change, ADDRESSES, missing, lambda rows: rows.unionByName(missing), undoing),
+        partial(run.store, NEXT_KEY, next_id(addresses.unionByName(missing))),
+    )
     verdicts = {"addresses_restored": checks.addresses_restored(restored, saved_addresses, scope)}
     publish_if_valid(run, verdicts, enforce=enforce)
     return run
@@ -104,11 +118,13 @@ def undo(database: Database, run_id: str, undone_id: str, *, enforce: bool = Fal
 
     if undone.job == purge.JOB:
         saved, scope = undone.table(SAVED_ADDRESSES), undone.table(SCOPE)
-        run = rollback_purge(database, run_id, saved, scope, enforce=enforce)
+        run = rollback_purge(database, run_id, saved, scope, enforce=enforce, undoing=undone)
     elif undone.job in (migration.JOB, backlog.JOB):
         kept = map(undone.table, (SAVED_CUSTOMERS, SAVED_ADDRESSES, LEDGER, SCOPE))
         replaced = undone.settings.get("replace", False)
-        run = rollback_migration(database, run_id, *kept, restore_deleted=replaced, enforce=enforce)
+        run = rollback_migration(
+            database, run_id, *kept, restore_deleted=replaced, enforce=enforce, undoing=undone
+        )
     else:
         run = Run.start(database, run_id, "reversal")
         database.switch(undone.new_release, undone.old_release)

@@ -6,6 +6,8 @@ catalog operation. Until then, and forever if it fails, readers see the old tabl
 
 Each run keeps its state in the view ``journal__<run id>``, so another application that shares
 the catalog can resume it, undo it or clean up after it. One run may publish at a time.
+
+For a table that is stored by key range, the catalog table is the listing of its ranges.
 """
 
 from __future__ import annotations
@@ -17,14 +19,16 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from readdress.concurrency import concurrently
 from readdress.errors import BadInput, ForeignTable, RunConflict
 from readdress.schema import LEDGER, SNAPSHOT_OF
-from readdress.sources.scratch import new_folder
-from readdress.sources.tables import buckets_of, scan_table, snapshot_table
+from readdress.sources.ranges import RangedTable
+from readdress.sources.scratch import new_folder, temporary_tables
+from readdress.sources.tables import buckets_of, open_table, rows_of, scan_table, snapshot_table
 
 # Words joined by single underscores. Two underscores separate the parts of a table name.
 _NAME = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
@@ -37,7 +41,7 @@ _SOURCE_OF = {snapshot: table for table, snapshot in SNAPSHOT_OF.items()}
 # How the journal's entries begin for a table that was stored, and for one that was dropped since.
 _TABLE, _DROPPED = "table.", "dropped."
 
-Stage = DataFrame | Callable[[], DataFrame]
+Stage = DataFrame | RangedTable | Callable[[], DataFrame | RangedTable]
 
 
 class Database:
@@ -110,7 +114,7 @@ class Run:
         self.run_id = plain_name(run_id)
         self._journal = _Record(self.spark, f"{database.name}.journal__{run_id}")
         self._entries: dict[str, str] = {}
-        self._scans: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame | RangedTable] = {}
         self._lock = threading.Lock()
 
     @classmethod
@@ -182,7 +186,7 @@ class Run:
         """A live table as it was when the run started."""
         if table not in self.old_release:
             raise BadInput(f"{self.database.name} has no table {table}")
-        return self._scan(self.old_release[table])
+        return rows_of(self._open(self.old_release[table]))
 
     def inputs(self, *tables: str) -> list[DataFrame]:
         """Several inputs, listed side by side."""
@@ -192,6 +196,15 @@ class Run:
         """A live table as the run leaves it."""
         return self.table(table) if self.has(table) else self.input(table)
 
+    def ranged_input(self, table: str) -> RangedTable | None:
+        """The version of a live table that the run started from, if it is stored by range."""
+        return self._ranged(self.old_release.get(table))
+
+    def ranged_versions(self, table: str) -> tuple[RangedTable, RangedTable] | None:
+        """A live table after the run and before it, if both are stored in the same ranges."""
+        after, before = self._ranged(self.new_release.get(table)), self.ranged_input(table)
+        return (after, before) if after and before and after.width == before.width else None
+
     def later_runs(self) -> list[Run]:
         """The runs whose changes the live tables hold on top of this one's.
 
@@ -226,7 +239,7 @@ class Run:
         """A table that the run stored."""
         if _DROPPED + name in self._entries:
             raise RunConflict(f"{name} of run {self.run_id} has been cleaned up")
-        return self._scan(self.table_name(name))
+        return rows_of(self._open(self.table_name(name)))
 
     def target(self, name: str) -> str:
         """The catalog name under which this attempt writes the table ``name``."""
@@ -234,21 +247,56 @@ class Run:
         suffix = "" if attempt == "1" else f"__{attempt}"
         return f"{self.database.name}.{plain_name(name)}__{self.run_id}{suffix}"
 
+    def folder(self, name: str) -> str:
+        """Where this attempt writes the ranges of the table ``name``."""
+        database, table = self.target(name).split(".")
+        return f"{unquote(self.spark.catalog.getDatabase(database).locationUri)}/{table}.ranges"
+
     def store(self, name: str, stage: Stage, partition_by: str | None = None) -> DataFrame:
         """Store ``stage`` under ``name``, unless an earlier attempt did; return what is stored.
 
         Pass a function where merely building the DataFrame runs Spark jobs. A live table's next
-        version and its snapshot keep its buckets, which spare later runs a shuffle.
+        version and its snapshot keep its buckets, which spare later runs a shuffle. If it is stored
+        by range, its next version shares every range that stays the same.
         """
         if not self.has(name):
-            target = self.target(name)
-            df = stage if isinstance(stage, DataFrame) else stage()
-            source = self.old_release.get(_SOURCE_OF.get(name, name))
-            buckets = buckets_of(self.spark, source) if source else None
-            self._scans[target] = snapshot_table(df, target, partition_by, buckets)
+            target, made = self.target(name), stage() if callable(stage) else stage
+            if isinstance(made, DataFrame) and (ranged := self.ranged_input(name)):
+                made = ranged.replaced(made, self.folder(name))
+            if isinstance(made, RangedTable):
+                snapshot_table(made.listing(), target)
+            else:
+                source = self.old_release.get(_SOURCE_OF.get(name, name))
+                buckets = buckets_of(self.spark, source) if source else None
+                self._opened[target] = snapshot_table(made, target, partition_by, buckets)
             self._note(_TABLE + name, target)
         return self.table(name)
 
+    def change(
+        self,
+        table: str,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        undoing: Run | None = None,
+    ) -> DataFrame:
+        """``store`` the ``change`` of a live table, which affects no rows but those of ``keys``.
+
+        Of a table that is stored by range only the ranges of those keys are read. If the change is
+        ``undoing`` a run, the ranges that are still as that run left them are not even read.
+        """
+        if not (ranged := self.ranged_input(table)):
+            return self.store(table, partial(change, self.input(table)))
+
+        def next_version() -> RangedTable:
+            start, remaining = ranged, keys
+            step = undoing and undoing.ranged_versions(table)
+            if step and step[0].width == ranged.width:
+                start, remaining = ranged.rewound(keys, *step)
+            return start.changed(remaining, change, self.folder(table))
+
+        with temporary_tables():
+            return self.store(table, next_version)
+
     def store_all(self, stages: Mapping[str, Stage]) -> list[DataFrame]:
         """Store independent stages side by side."""
         return concurrently(self.spark, *(partial(self.store, *item) for item in stages.items()))
@@ -276,10 +324,14 @@ class Run:
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         return present
 
-    def _scan(self, source: str) -> DataFrame:
-        if source not in self._scans:
-            self._scans[source] = scan_table(self.spark, source)
-        return self._scans[source]
+    def _open(self, source: str) -> DataFrame | RangedTable:
+        if source not in self._opened:
+            self._opened[source] = open_table(self.spark, source)
+        return self._opened[source]
+
+    def _ranged(self, source: str | None) -> RangedTable | None:
+        opened = source and self._open(source)
+        return opened if isinstance(opened, RangedTable) else None
 
     def _note(self, key: str, value: str) -> None:
         with self._lock:

@@ -72,10 +72,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def literal_path(location: str) -> str:
+    """``location`` for a reader that would take some of its characters for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match ``pattern``, on any file system that Spark can use."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    filesystem, path = _hadoop_path(spark, f"{literal}/{pattern}")
+    filesystem, path = _hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readdress.concurrency import concurrently
 from readdress.errors import SnapshotExists
 from readdress.schema import LEDGER_SCHEMA
+from readdress.sources.ranges import RangedTable
 from readdress.sources.scratch import exists
 
 
@@ -19,9 +20,20 @@ class Buckets(NamedTuple):
     columns: list[str]
 
 
+def open_table(spark: SparkSession, source: str) -> DataFrame | RangedTable:
+    """What lies at ``source``: plain rows, or the listing of a table that is stored by range."""
+    stored = spark.read.parquet(source) if "/" in source else spark.table(source)
+    return RangedTable.from_listing(stored) or stored
+
+
+def rows_of(table: DataFrame | RangedTable) -> DataFrame:
+    """All rows of an opened table."""
+    return table.rows if isinstance(table, RangedTable) else table
+
+
 def scan_table(spark: SparkSession, source: str) -> DataFrame:
     """Read a Parquet path (anything with a slash) or a catalog table such as ``shop.orders``."""
-    return spark.read.parquet(source) if "/" in source else spark.table(source)
+    return rows_of(open_table(spark, source))
 
 
 def table_exists(spark: SparkSession, source: str) -> bool:
