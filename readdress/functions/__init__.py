@@ -16,6 +16,7 @@ from readdress.functions.values import (
     bucket_of,
     empty_if_missing,
     folded,
+    micros,
     null_if_missing,
     parse_id,
     total,
@@ -32,6 +33,7 @@ __all__ = [
     "differs",
     "empty_if_missing",
     "folded",
+    "micros",
     "null_cells",
     "null_if_missing",
     "parse_id",

@@ -43,6 +43,12 @@ def ascii_digits(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
+def micros(time: ColumnOrName) -> Column:
+    """A time without a zone as microseconds since 1970, whatever the session's zone."""
+    elapsed = as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return (elapsed.cast("decimal(20, 6)") * 1_000_000).cast("long")
+
+
 def bucket_of(key: str, size: int) -> Column:
     """The floor of ``key / size``, in integers so that all 64 bits and the sign count."""
     return F.expr(f"`{key}` div {size:d} - if(`{key}` % {size:d} < 0, 1, 0)")

@@ -9,6 +9,7 @@ from readdress.operators.changes import own_billing_addresses
 from readdress.operators.checksums import compare_buckets, flat_checksums
 from readdress.operators.counts import scope_holdings
 from readdress.operators.stacking import labelled
+from readdress.operators.subtotals import counts_by_level, rollup_levels
 from readdress.plans import verification
 from readdress.plans.publishing import CHECKS
 from readdress.queries import sql
@@ -338,3 +339,22 @@ SELECT logged.*, parent_id,
             WHEN {sql.in_scope("parent_id")} THEN 'ok' ELSE 'out_of_scope' END AS status
 FROM logged LEFT JOIN customer_address_entity ON entity_id = address_entity_id
 """
+
+
+def address_counts_by_place(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Live against saved addresses by country, region and city, with subtotals and the total."""
+    live, saved = read_tables(spark, sf_dir, ADDRESSES, SAVED_ADDRESSES)
+    levels = rollup_levels(["total", "country", "region", "city"], ["country_id", "region", "city"])
+    counts = counts_by_level({"live_rows": live, "backup_rows": saved}, levels)
+    return counts.withColumn("growth", F.col("live_rows") - F.col("backup_rows"))
+
+
+ADDRESS_COUNTS_BY_PLACE_SQL = f"""
+SELECT CASE grouping(country_id, region, city)
+           WHEN 0 THEN 'city' WHEN 1 THEN 'region' WHEN 3 THEN 'country' ELSE 'total' END AS level,
+       country_id, region, city, {sql.count("live")} AS live_rows,
+       {sql.count("NOT live")} AS backup_rows, live_rows - backup_rows AS growth
+FROM (SELECT *, true AS live FROM customer_address_entity
+      UNION ALL SELECT *, false FROM backup_customer_address_entity)
+GROUP BY ROLLUP (country_id, region, city)
+"""

@@ -102,6 +102,18 @@ firsts AS (
     SELECT * FROM feed WHERE customer_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY src_order) = 1)"""
 
+SESSIONS = """
+timed AS (
+    SELECT src_order, customer_id, submitted_at,
+           submitted_at > INTERVAL 30 MINUTES + lag(submitted_at)
+               OVER (PARTITION BY customer_id ORDER BY submitted_at) AS after_pause,
+           submitted_at + INTERVAL 2 HOURS <= max(submitted_at) OVER (ORDER BY src_order) AS is_late
+    FROM feed WHERE customer_id IS NOT NULL AND submitted_at IS NOT NULL),
+in_sessions AS (
+    SELECT *, count(*) FILTER (after_pause)
+               OVER (PARTITION BY customer_id ORDER BY submitted_at) AS session
+    FROM timed)"""
+
 CONTACTS = f"""
 contacts AS (
     SELECT entity_id AS customer_id, {values("firstname", "lastname", "phone_number")}

@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from readdress.queries import sql
 from readdress.queries.feeds import EXTRACT_CUSTOMERS_SQL
-from readdress.schema import ADDRESSES, CUSTOMERS, DEFAULTS, EXPORT, FEED, LEDGER, PLACE, SCOPE
+from readdress.schema import (
+    ADDRESSES,
+    ALLOWED_DELAY,
+    CUSTOMERS,
+    DEFAULTS,
+    EXPORT,
+    FEED,
+    LEDGER,
+    PLACE,
+    SCOPE,
+    SESSION_GAP,
+)
 from readdress.sources.tables import read_table, read_tables, write_table
 from readdress.streaming.changes import ContinuousMigration, LedgerConfirmation, PurgeRequests
 from readdress.streaming.feed import (
@@ -18,6 +29,7 @@ from readdress.streaming.feed import (
     HourlyQuality,
 )
 from readdress.streaming.replay import replay
+from readdress.streaming.sessions import BuyerSessions
 
 
 def stream_migrate_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,3 +141,18 @@ FROM asked r LEFT JOIN customer_entity c ON c.entity_id = r.entity_id
 LEFT JOIN customer_address_entity a ON parent_id = r.entity_id
 GROUP BY r.entity_id, requests
 """
+
+
+def stream_buyer_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group arriving rows into buyers' sessions, late ones too. Returns all, closed or open."""
+    make_job = partial(BuyerSessions, spark, gap=SESSION_GAP, delay=ALLOWED_DELAY)
+    job = replay(make_job, read_table(spark, sf_dir, FEED), order="src_order")
+    return job.sessions().drop("is_open")
+
+
+STREAM_BUYER_SESSIONS_SQL = f"""
+WITH {sql.FEED}, {sql.SESSIONS}
+SELECT customer_id, min(submitted_at) AS first_at, max(submitted_at) AS last_at,
+       min(src_order) AS first_src_order, count(*) AS feed_rows, {sql.count("is_late")} AS late_rows
+FROM in_sessions GROUP BY customer_id, session
+"""

@@ -1,5 +1,7 @@
 """Names and formats of the shop's tables and of the files that feed them."""
 
+from datetime import timedelta
+
 CUSTOMERS = "customer_entity"
 ADDRESSES = "customer_address_entity"
 SAVED_CUSTOMERS = "backup_customer_entity"
@@ -59,3 +61,7 @@ DEFAULT_COUNTRY = "AR"
 
 # A phone number with fewer digits is too short to tell customers apart.
 MIN_PHONE_DIGITS = 8
+
+# A longer pause ends a buyer's session, and a row that lags this far behind the feed is late.
+SESSION_GAP = timedelta(minutes=30)
+ALLOWED_DELAY = timedelta(hours=2)

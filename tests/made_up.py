@@ -189,6 +189,8 @@ class _AwkwardShop:
             "updated_at": self.time(),
             "region_id": self.rng.choice([1, 2, None]),
             "delivery_instructions": self.text(None),
+            "country_id": ["AR", "ar", None][key % 3],
+            "region": ["Salta", None, "", "NULL", "Salta "][key % 5],
         }
 
     def drifted(self, rows, make):

@@ -28,7 +28,7 @@ def test_every_fold_equals_the_plain_window(uneven, by, inclusive, descending):
     along = F.desc if descending else F.asc
     plain = Window.partitionBy(by).orderBy(along("time"), along("id"))
     plain = plain.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    expected = uneven.withColumns({name: f(value).over(plain) for name, (f, value) in folds.items()})
+    expected = uneven.withColumns({name: f(v).over(plain) for name, (f, v) in folds.items()})
 
     options = {"ties": ["id"], "inclusive": inclusive, "descending": descending}
     assert bag(running(uneven, by, ["time"], folds, **options)) == bag(expected)

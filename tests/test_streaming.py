@@ -1,7 +1,7 @@
 """Streaming jobs give the same result whatever the batch boundaries, crashes and replays."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -20,6 +20,7 @@ from readdress.streaming.feed import (
     HourlyQuality,
 )
 from readdress.streaming.replay import Inbox
+from readdress.streaming.sessions import BuyerSessions
 from tests.support import bag, frame, ids, keys, rows
 
 
@@ -169,3 +170,33 @@ def test_a_late_batch_reads_few_paths_and_leaves_no_working_table(
     assert inserted == [(n + 1, 16 + n, n, "first") for n in range(40)]
     assert max(map(len, scans)) <= 7
     assert set(working_tables()) <= before
+
+
+def test_sessions_close_leave_the_state_and_are_mended_by_late_rows(spark, run_with_crash):
+    def at(minutes):
+        return datetime(2025, 6, 2) + timedelta(minutes=minutes)
+
+    batches = [
+        [(1, "1", 0), (2, "1", 60), (3, "2", 61), (4, "3", 130), (5, "3", 70), (6, "2", 220)],
+        # Row 7 joins two closed sessions, row 8 a closed and an open one. Row 9 is just in time.
+        [(7, "01", 30), (8, "3", 100), (9, "4", 100.0001), (10, "x", 9000)],
+        [(11, "2", 250.0001), (12, "5", 900), (13, "2", -50)],
+    ]
+    columns = "src_order long, buyer_id string, submitted_at timestamp_ntz"
+    deliveries = [frame(spark, columns, [(*row[:2], at(row[2])) for row in own]) for own in batches]
+    settings = {"gap": timedelta(minutes=30), "delay": timedelta(hours=2)}
+    job = run_with_crash(BuyerSessions, deliveries, **settings)
+
+    assert rows(job.sessions()) == [
+        (1, at(0), at(60), 1, 3, 1, False),
+        (2, at(-50), at(-50), 13, 1, 1, False),
+        (2, at(61), at(61), 3, 1, 0, False),
+        (2, at(220), at(220), 6, 1, 0, False),
+        (2, at(250.0001), at(250.0001), 11, 1, 0, False),
+        (3, at(70), at(130), 4, 3, 1, False),
+        (4, at(100.0001), at(100.0001), 9, 1, 0, False),
+        (5, at(900), at(900), 12, 1, 0, True),
+    ]
+    assert rows(job.late_rows.read()) == [(7, "01", at(30)), (8, "3", at(100)), (13, "2", at(-50))]
+    closed = [keys(job.changes.before(batches), "first_src_order") for batches in (1, 2)]
+    assert closed == [[1, 2, 3, 5], [1, 3]]
