@@ -40,9 +40,9 @@ def migration_statements(
     new = accepted.withColumnRenamed("customer_id", "parent_id").select("src_order", *SUPPLIED)
     owner = F.col("parent_id").cast("string")
     values = F.concat_ws(", ", owner, *map(_text, SUPPLIED[1:]))
-    insert = f"INSERT INTO {_table(database, ADDRESSES)} ({', '.join(SUPPLIED)}) VALUES ("
+    insert = f"INSERT INTO {qualified(database, ADDRESSES)} ({', '.join(SUPPLIED)}) VALUES ("
     assignments = ", ".join(f"{name} = {_NEW_KEY}" for name in DEFAULTS)
-    update = f"UPDATE {_table(database, CUSTOMERS)} SET {assignments} WHERE entity_id = "
+    update = f"UPDATE {qualified(database, CUSTOMERS)} SET {assignments} WHERE entity_id = "
     return assign_ids(new, 1, "src_order", name="position").select(
         "parent_id",
         "position",
@@ -63,32 +63,37 @@ def write_migration_script(
     ``exported`` has one row per customer. The script's parts are run in the order of their names,
     on one connection. ``ChecksFailed`` is raised unless they hold every byte that they should.
     """
-    spark, ledger = feed.sparkSession, _table(database, LEDGER)
+    spark, ledger = feed.sparkSession, qualified(database, LEDGER)
     statements = migration_statements(feed, exported, database, country_id)
     log_key = F.lit(
         f"SET {_NEW_KEY} = LAST_INSERT_ID();\n"
         f"INSERT INTO {ledger} (address_entity_id) VALUES ({_NEW_KEY});"
     )
-    steps = F.concat_ws("\n", "insert_sql", log_key, "update_sql", F.lit("")).alias("value")
+    steps = F.concat_ws("\n", "insert_sql", log_key, "update_sql", F.lit("")).alias("statement")
     ends = [(0, _OPENING.format(ledger=ledger)), (2**63 - 1, _CLOSING)]
     script = statements.select("position", steps)
     for position, text in ends:
         script = script.union(spark.range(1).select(F.lit(position), F.lit(text)))
-    script.orderBy("position").select("value").write.text(f"{folder}/script")
-
-    written = spark.read.format("binaryFile").load(f"{folder}/script").agg(total("length"))
-    if written.first()[0] != script.agg(total(F.octet_length("value") + 1)).first()[0]:
-        raise ChecksFailed(["script_complete"])
+    write_script(script, f"{folder}/script")
     write_scope(exported, f"{folder}/scope")
     return statements
 
 
-def _text(column: str) -> Column:
-    """A text literal, or ``NULL``."""
-    doubled = F.regexp_replace(column, r'(["\\])', "$1$1")
-    return F.coalesce(F.concat(F.lit('"'), doubled, F.lit('"')), F.lit("NULL"))
+def write_script(script: DataFrame, path: str) -> None:
+    """Write each ``statement`` and a line break by ``position``; fail unless all bytes arrived."""
+    script.orderBy("position").select("statement").write.text(path)
+    written = script.sparkSession.read.format("binaryFile").load(path).agg(total("length"))
+    if written.first()[0] != script.agg(total(F.octet_length("statement") + 1)).first()[0]:
+        raise ChecksFailed(["script_complete"])
 
 
-def _table(database: str, table: str) -> str:
+def qualified(database: str, table: str) -> str:
+    """A table's name in a statement. The database's name is quoted if it has to be."""
     plain = re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database)
     return f"{database}.{table}" if plain else f"`{database.replace('`', '``')}`.{table}"
+
+
+def _text(column: str) -> Column:
+    """A text literal, or ``NULL``."""
+    doubled = F.regexp_replace(column, r'(["\\])', "$1$1")
+    return F.coalesce(F.concat(F.lit('"'), doubled, F.lit('"')), F.lit("NULL"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from readdress.functions import parse_id
 from readdress.operators.feed import customer_lookup
-from readdress.plans import script, transfer
+from readdress.plans import script, transfer, undo_scripts
 from readdress.queries import sql
 from readdress.schema import (
     ADDRESS_COLUMNS,
@@ -110,3 +110,36 @@ SELECT parent_id, ledger_id AS position,
            || 'default_shipping = @new_address_id WHERE entity_id = ' || parent_id || ';' update_sql
 FROM new
 """
+
+
+def write_undo_scripts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the scripts to back up, check, roll back and clean up. Returns all but the checks."""
+    scope = read_table(spark, sf_dir, EXPORT).select(parse_id("entity_id").alias("entity_id"))
+    written = undo_scripts.write_undo_scripts(scope, "shop", new_folder(spark, "undo_scripts"))
+    return written.where(F.col("script").isin(*undo_scripts.CHANGING_SCRIPTS))
+
+
+WRITE_UNDO_SCRIPTS_SQL = f"""
+WITH {sql.EXPORTED},
+lists AS (
+    SELECT nth // 1000 + 1 AS position, string_agg(customer_id, ', ' ORDER BY customer_id) AS ids
+    FROM (SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS nth FROM exported)
+    GROUP BY position),
+live(position, name) AS (VALUES (1, 'customer_entity'), (2, 'customer_address_entity'))
+SELECT 'backup' AS script, position,
+       printf('CREATE TABLE shop.backup_%s AS SELECT * FROM shop.%s;', name, name) AS statement
+FROM live
+UNION ALL
+SELECT 'rollback', position,
+       'UPDATE shop.customer_entity c JOIN shop.backup_customer_entity b'
+           || ' ON c.entity_id = b.entity_id SET c.default_billing = b.default_billing,'
+           || ' c.default_shipping = b.default_shipping WHERE c.entity_id IN (' || ids || ');'
+FROM lists
+UNION ALL
+SELECT 'rollback', count(*) + 1,
+       'DELETE FROM shop.customer_address_entity'
+           || ' WHERE entity_id IN (SELECT address_entity_id FROM shop.new_address_ids);'
+FROM lists
+UNION ALL SELECT 'cleanup', 1, 'DROP TABLE shop.new_address_ids;'
+UNION ALL SELECT 'cleanup', position + 1, printf('DROP TABLE shop.backup_%s;', name) FROM live
+"""
