@@ -18,17 +18,22 @@ class BadInput(ReaddressError):
 class UnreadableFiles(BadInput):
     """Part of a delivery cannot be read, so a result would be too small.
 
-    ``losses`` is the whole list, of which the message names the first entries.
+    ``losses`` is the whole list, which is also stored as CSV at ``listed_at``. The message names
+    its first entries and that folder.
     """
 
-    def __init__(self, losses: DataFrame):
+    def __init__(self, losses: DataFrame, listed_at: str):
         first = losses.orderBy("file_name", "record_no").take(_NAMED_LOSSES)
         places = (
             f"{name} record {number} ({fault})" if number else f"{name} ({fault})"
             for name, number, fault in first
         )
-        super().__init__(f"{losses.count()} files or records cannot be read: {', '.join(places)}")
+        super().__init__(
+            f"{losses.count()} files or records cannot be read: {', '.join(places)};"
+            f" all are listed in {listed_at}"
+        )
         self.losses = losses
+        self.listed_at = listed_at
 
 
 class FeedRejected(ReaddressError):

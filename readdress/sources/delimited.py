@@ -2,7 +2,8 @@
 
 Spark's CSV source binds every file of a folder to one header, cannot tell a missing field from an
 empty one, and gives a whole file to one task once quoted line breaks are allowed. Here each task
-scans byte ranges and binds them to their file's header, so one huge file is as parallel as many.
+cuts byte ranges into records and binds them to their file's header, so one huge file is as parallel
+as many. Spark's own expressions then split the records into fields.
 
 Files are UTF-8, with or without a BOM, with LF or CRLF line ends. Every file is read or reported,
 whatever its name, and so is every record: a damaged one is set aside without its neighbours.
@@ -11,20 +12,22 @@ whatever its name, and so is every record: a damaged one is set aside without it
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, islice
-from math import inf
+from itertools import chain, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from readdress.functions import total
 from readdress.schema import EXPORT_HEADERS, EXPORT_SEPARATOR, FEED_HEADERS, FEED_SEPARATOR
+from readdress.sources.byte_ranges import COMPRESSED, OpenFile
 from readdress.sources.listing import list_files
-from readdress.sources.records import COMPRESSED, Dialect, Record, settle_splits
+from readdress.sources.records import SUMMARY, Dialect, Lines, settle_splits
 from readdress.sources.scratch import exists, materialize, qualified_uri
 
 # An optional Parquet table in a delivery's folder: the ``given_name`` to use for a ``file_name``.
@@ -37,14 +40,21 @@ UNCLOSED_QUOTE, NOT_UTF8 = "unclosed_quote", "not_utf8"
 # A task is started for so many bytes of work, and opening a file counts as so many.
 _TASK_BYTES, _OPENING_BYTES = 16 << 20, 32 << 10
 
-_SPLIT = "path string, file_name string, start long, end long"
-_SUMMARY = (
-    "begun_from_outside long, begun_from_inside long, "
-    "open_from_outside boolean, open_from_inside boolean"
-)
-_RECORD = (
-    "file_name string, record_no long, fault string, missing_headers int, surplus int, raw binary"
-)
+# No split is longer than this, and no task gets more than about this.
+_SPLIT_BYTES, _MOST_TASK_BYTES = 32 << 20, 256 << 20
+
+_SPLIT = {"path": pa.string(), "file_name": pa.string(), "start": pa.int64(), "end": pa.int64()}
+_RECORD = {
+    "file_name": pa.string(),
+    "record_no": pa.int64(),
+    "fault": pa.string(),
+    "missing_headers": pa.int32(),
+    "raw": pa.binary(),
+    "places": pa.list_(pa.int32()),
+    "width": pa.int32(),
+}
+
+Opener = Callable[[], OpenFile]
 
 
 @dataclass(frozen=True)
@@ -112,17 +122,23 @@ def read_delivery(spark: SparkSession, path: str, headers: Mapping[str, str], se
             .join(names, "file_name", "left")
             .withColumn("file_name", F.coalesce("given_name", "file_name"))
         )
-    seen = Observation()
+    step, seen = _split_bytes(spark), Observation()
+    is_split = (F.col("size") > step) | (F.col("path").rlike(COMPRESSED) & (F.col("size") > 0))
     work = total(F.col("size") + _OPENING_BYTES).alias("bytes")
-    splits = materialize(_splits(files.observe(seen, work)))
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most, seen.get["bytes"] // _TASK_BYTES + 1)
-
+    files = materialize(files.observe(seen, work, F.count_if(is_split).alias("split_files")))
+    usual, size = int(spark.conf.get("spark.sql.shuffle.partitions")), seen.get["bytes"]
+    tasks = max(min(usual, size // _TASK_BYTES + 1), size // _MOST_TASK_BYTES)
     scan = partial(_scan_splits, qualified_uri(spark, path), tasks)
-    summaries = scan(splits, partial(_summarise, dialect), f"{_SPLIT}, {_SUMMARY}")
-    schema = ", ".join([_RECORD, *(f"{column} string" for column in headers.values())])
-    records = scan(settle_splits(summaries), partial(_read, dialect, dict(headers)), schema)
-    return Delivery(materialize(records), tuple(headers.values()))
+
+    whole = "0L AS start", "size AS end", "0L AS records_before", "size AS header_end"
+    splits = files.where(~is_split).selectExpr("path", "file_name", *whole)
+    if seen.get["split_files"]:
+        starts = _split_starts(files.where(is_split), step)
+        summaries = scan(starts, partial(_summarise, dialect, step), _SPLIT | SUMMARY)
+        splits = splits.union(settle_splits(summaries).select(splits.columns))
+    records = scan(splits, partial(_cut_records, dialect, list(headers)), _RECORD)
+    columns = tuple(headers.values())
+    return Delivery(materialize(_with_values(records, dialect, columns)), columns)
 
 
 def read_address_feed(spark: SparkSession, path: str, sep: str = FEED_SEPARATOR) -> Delivery:
@@ -136,75 +152,119 @@ def read_customer_export(spark: SparkSession, path: str, sep: str = EXPORT_SEPAR
 
 
 def _split_bytes(spark: SparkSession) -> int:
-    """The size that Spark gives its own scans, ``spark.sql.files.maxPartitionBytes``."""
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    """The size that Spark gives its own scans, or less: a split is held in memory as a whole."""
+    return min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _SPLIT_BYTES)
 
 
-def _splits(files: DataFrame) -> DataFrame:
-    """Every file's byte ranges. The last one has no ``end``."""
-    step = _split_bytes(files.sparkSession)
+def _split_starts(files: DataFrame, step: int) -> DataFrame:
     last_byte = F.when(F.col("path").rlike(COMPRESSED), 0).otherwise(F.col("size") - 1)
-    starts = F.sequence(F.lit(0), F.greatest(last_byte, F.lit(0)), F.lit(step))
-    end = F.col("start") + step
-    return files.withColumn("start", F.explode(starts)).select(
-        "path", "file_name", "start", F.when(end <= last_byte, end).alias("end")
-    )
+    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(step)))
+    return files.select("path", "file_name", starts.alias("start"))
 
 
 def _scan_splits(
     uri: str,
     tasks: int,
     splits: DataFrame,
-    scan: Callable[[FileSystem, dict], Iterator[dict]],
-    schema: str,
+    scan: Callable[[Opener, Iterator[dict]], Iterator[dict]],
+    columns: dict[str, pa.DataType],
 ) -> DataFrame:
-    """Deal the splits out to tasks, and gather the rows that ``scan`` makes of each."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """Deal the splits out to tasks, where ``scan`` turns those of a file into batches."""
+    schema = pa.schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, _ = FileSystem.from_uri(uri)
-        own = (split for batch in batches for split in batch.to_pylist())
-        for rows in batched((row for split in own for row in scan(filesystem, split)), 4096):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        dealt = (split for batch in batches for split in batch.to_pylist())
+        for path, own in groupby(dealt, itemgetter("path")):
+            for made in scan(partial(OpenFile, filesystem, path), own):
+                yield pa.record_batch(made, schema=schema)
 
-    return splits.repartition(tasks, "path", "start").mapInArrow(run, schema)
+    place = F.when(~F.col("path").rlike(COMPRESSED), F.col("start"))
+    dealt = splits.repartition(tasks, "path", place).sortWithinPartitions("path", "start")
+    return dealt.mapInArrow(run, from_arrow_schema(schema))
 
 
-def _summarise(dialect: Dialect, filesystem: FileSystem, split: dict) -> Iterator[dict]:
-    """Nothing depends on how a file's last split ends, so that one is not read for it."""
-    span = split["path"], split["start"], split["end"]
-    yield split | (dialect.summary(filesystem, *span) if split["end"] else {})
-
-
-def _read(
-    dialect: Dialect, headers: dict[str, str], filesystem: FileSystem, split: dict
+def _summarise(
+    dialect: Dialect, step: int, open_file: Opener, splits: Iterator[dict]
 ) -> Iterator[dict]:
-    first = next(dialect.records(filesystem, split["path"], 0, inf), None)
-    header = first.text.decode(errors="replace") if first else ""
-    names = dialect.fields(header)
-    missing = sum(name not in names for name in headers)
-    usable = first and first.closed and not missing and not dialect.has_stray_text(header)
-    if split["start"] == 0:
-        fault = None if usable else BAD_HEADER if first else EMPTY
-        yield split | {"record_no": 0, "fault": fault, "missing_headers": missing}
-    if not usable:
-        return
-
-    places = {column: names.index(name) for name, column in headers.items()}
-    span = split["path"], split["start"], split["end"] or inf, split["inside"]
-    begun_here = islice(dialect.records(filesystem, *span), int(split["inside"]), None)
-    for number, record in enumerate(begun_here, split["records_before"]):
-        if number:
-            row = {"file_name": split["file_name"], "record_no": number}
-            yield row | _values(dialect, record, places, len(names))
-
-
-def _values(dialect: Dialect, record: Record, places: dict[str, int], width: int) -> dict:
-    if not record.closed:
-        return {"fault": UNCLOSED_QUOTE, "raw": record.text}
-    try:
-        fields = dialect.fields(record.text.decode())
-    except UnicodeDecodeError:
-        return {"fault": NOT_UTF8, "raw": record.text}
-    values = {column: fields[at] or None for column, at in places.items() if at < len(fields)}
-    return values | {"surplus": len(fields) - width}
+    file = open_file()
+    for split in splits:
+        blocks = file.lines(split["start"], step)
+        if split["start"] == 0:
+            # A compressed file may turn out to be empty, and must still be reported.
+            blocks = chain([next(blocks, (0, b""))], blocks)
+        for start, data in blocks:
+            span = {"start": start, "end": start + len(data)}
+            row = split | span | Lines(dialect, data, start).summary()
+            yield {name: [value] for name, value in row.items()}
+
+
+def _cut_records(
+    dialect: Dialect, wanted: list[str], open_file: Opener, splits: Iterator[dict]
+) -> Iterator[dict]:
+    """Each record's ``raw`` bytes, with the ``places`` of the wanted fields among ``width``."""
+    file, header = open_file(), None
+    for split in splits:
+        start, before = split["start"], split["records_before"]
+        raw, unclosed = Lines(dialect, file.read(start, split["end"]), start).records()
+        if header is None:
+            first = raw, unclosed
+            if before or not len(raw):
+                first = _opening(dialect, open_file(), split["header_end"])
+            header = _bind_header(dialect, wanted, *first)
+        if start == 0:
+            yield _record_batch(split | header, record_no=[0])
+        if header["fault"]:
+            return
+        data = slice(int(before == 0), None)
+        if len(numbers := np.arange(before, before + len(raw))[data]):
+            faults = pc.if_else(unclosed[data], UNCLOSED_QUOTE, None)
+            alike = split | header | {"missing_headers": None}
+            yield _record_batch(alike, record_no=numbers, raw=raw[data], fault=faults)
+
+
+def _opening(dialect: Dialect, file: OpenFile, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """The file's first records. At least the very first, which ends before ``limit``, is whole."""
+    data = b""
+    while (size := 8 * len(data) + _OPENING_BYTES) < limit:
+        data += file.read(len(data), size)
+        found = Lines(dialect, data[: data.rfind(b"\n") + 1], 0).records(closes_later=True)
+        if len(found[0]) > 1:
+            return found
+    return Lines(dialect, data + file.read(len(data), limit), 0).records()
+
+
+def _bind_header(dialect: Dialect, wanted: list[str], raw: pa.Array, unclosed: np.ndarray) -> dict:
+    if not len(raw):
+        return {"fault": EMPTY, "missing_headers": len(wanted)}
+    names, is_sound = dialect.names(raw[0].as_py().decode(errors="replace"))
+    if (missing := sum(name not in names for name in wanted)) or unclosed[0] or not is_sound:
+        return {"fault": BAD_HEADER, "missing_headers": missing}
+    places = [names.index(name) for name in wanted]
+    return {"fault": None, "missing_headers": 0, "places": places, "width": len(names)}
+
+
+def _record_batch(alike: dict, **columns) -> dict:
+    """These ``columns``, and the others of ``_RECORD`` with their value in ``alike``, or null."""
+    size = len(columns["record_no"])
+    for name in _RECORD.keys() - columns.keys():
+        columns[name] = pa.repeat(pa.scalar(alike.get(name), _RECORD[name]), size)
+    return columns
+
+
+def _with_values(records: DataFrame, dialect: Dialect, columns: tuple[str, ...]) -> DataFrame:
+    """Split the sound records into ``columns``, and keep the ``raw`` bytes of the others."""
+    text, is_sound = F.col("raw").cast("string"), F.isnull("fault")
+    undecodable = F.when(~F.is_valid_utf8(text), NOT_UTF8)
+    checked = records.withColumn("fault", F.coalesce("fault", undecodable))
+    fields = {name: F.get("fields", F.col("places")[nth]) for nth, name in enumerate(columns)}
+    split = checked.withColumn("fields", F.when(is_sound, dialect.fields(text))).withColumns(fields)
+    return split.select(
+        "file_name",
+        "record_no",
+        "fault",
+        "missing_headers",
+        (F.array_size("fields") - F.col("width")).alias("surplus"),
+        F.when(~is_sound, F.col("raw")).alias("raw"),
+        *(F.when(~F.col(c).isin("", '""'), dialect.value(F.col(c))).alias(c) for c in columns),
+    )

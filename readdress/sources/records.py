@@ -1,148 +1,182 @@
-"""Find the records in a byte range of a CSV file, so that one file can be read by many tasks.
+"""Tell where the records of a CSV file begin, so that one file can be read by many tasks.
 
 A field in double quotes may hold separators, line breaks and doubled quotes; any other quote or
-backslash is data. So whether a line begins a record depends on all lines before it. Each split is
-therefore summed up twice, as if it began ``outside`` and as if it began ``inside`` a quoted field,
-and ``settle_splits`` works out from these summaries which is true. No line is ever shuffled.
+backslash is data. A record runs over several lines only if all of it is well formed, with nothing
+between a closing quote and the next separator. Otherwise the line that leaves a quote open is a
+damaged record by itself, and the lines after it are read afresh.
+
+So whether a line begins a record depends on the lines before and after it. Each split of a file is
+summed up for every way in which it may begin and go on, and ``settle_splits`` works out from those
+summaries which is true. Lines are judged by Arrow kernels, and none is ever shuffled.
 """
 
-import io
 import re
-from collections import deque
-from collections.abc import Iterator
-from typing import NamedTuple
+from functools import cached_property
+from itertools import product
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Files that cannot be entered in the middle.
-COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
-
-# A quote that is still open after this many bytes counts as unclosed.
-MAX_RECORD_BYTES = 64 << 20
+from readdress.schema import BOM
 
-_BOM = "\N{ZERO WIDTH NO-BREAK SPACE}".encode()
+SUMMARY = {
+    "begun": pa.list_(pa.int64()),
+    "ends_inside": pa.list_(pa.bool_()),
+    "closes": pa.bool_(),
+    "decided_at": pa.int64(),
+}
 
 # An opening quote and the text after it, up to but without the closing quote.
 _QUOTED_TEXT = '"(?:[^"]++|"")*+'
 
 
-class Record(NamedTuple):
-    """A record's bytes without their line end. One that is not ``closed`` is a single line."""
-
-    text: bytes
-    closed: bool
-    last_line_at: int
-
-
 class Dialect:
-    """CSV with the separator ``sep``."""
+    """CSV with the separator ``sep``. A field is an optional quoted part and anything after it."""
 
     def __init__(self, sep: str):
         if len(sep) != 1 or not sep.isascii() or sep in '"\r\n':
             raise ValueError(f"{sep!r} cannot separate fields")
-        mark = re.escape(sep)
-        closed_field = f'(?:{_QUOTED_TEXT}"[^{mark}]*+|[^"{mark}][^{mark}]*+|)'
-        self._sep = sep
-        self._left_open = re.compile(f"(?:{closed_field}{mark})*+{_QUOTED_TEXT}".encode())
-        self._field = re.compile(f'(?:({_QUOTED_TEXT})")?([^{mark}]*+){mark}')
-
-    def fields(self, record: str) -> list[str]:
-        """Split a record. A field is an optional quoted part, then anything up to the separator."""
-        if '"' not in record:
-            return record.split(self._sep)
-        parts = self._field.findall(record + self._sep)
-        return [quoted[1:].replace('""', '"') + rest for quoted, rest in parts]
-
-    def has_stray_text(self, record: str) -> bool:
-        """Whether a closing quote is followed by anything but the separator."""
-        return any(map(all, self._field.findall(record + self._sep)))
-
-    def records(
-        self, filesystem: FileSystem, path: str, start: int, end: float, inside: bool = False
-    ) -> Iterator[Record]:
-        """The records whose first line starts from ``start`` up to ``end``; empty lines are none.
-
-        If the split begins ``inside`` quotes, the first one stands for the rest of that record.
+        self._sep, self._mark = sep, (mark := f"\\x{ord(sep):02x}")
+        self._field = f'(?:({_QUOTED_TEXT})")?([^{mark}]*+)'
+
+        text, bare = '(?:[^"]|"")*', f'(?:[^"{mark}][^{mark}]*)?'
+        sound = f'(?:"{text}"|{bare})'
+        # What a line does that begins outside quotes ...
+        self.leaves_open = f'(?:(?:"{text}")?{bare}{mark})*"{text}'
+        self.opens = f'(?:{sound}{mark})*"{text}'
+        # ... and one that begins inside them. All but the first pattern ask for sound quoting.
+        self.goes_on = f'{text}(?:"{mark}{self.opens})?'
+        self.closes = f'{text}"(?:{mark}{sound})*\\r?\\n?'
+
+    def names(self, header: str) -> tuple[list[str], bool]:
+        """The fields of a header, and whether its quoting is sound."""
+        parts = re.findall(self._field + self._mark, header + self._sep)
+        names = [quoted[1:].replace('""', '"') + rest for quoted, rest in parts]
+        return names, not any(map(all, parts))
+
+    def fields(self, record: Column) -> Column:
+        """The fields of a record as they are written."""
+        ended = F.concat(record, F.lit(self._sep))
+        with_quotes = F.regexp_extract_all(ended, F.lit(f"({self._field}){self._mark}"), 1)
+        return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, self._mark))
+
+    def value(self, field: Column) -> Column:
+        """The text that a field stands for."""
+        quoted, rest = (F.regexp_extract(field, self._field, group) for group in (1, 2))
+        unquoted = F.concat(F.replace(F.substr(quoted, F.lit(2)), F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+class Lines:
+    """Whole lines of a file, which begin at the byte ``start``."""
+
+    def __init__(self, dialect: Dialect, data: bytes, start: int):
+        self._dialect, self._data, self._start = dialect, np.frombuffer(data, np.uint8), start
+        first = len(BOM.encode()) if start == 0 and data.startswith(BOM.encode()) else 0
+        breaks = np.flatnonzero(self._data[:-1] == ord("\n")) + 1
+        self._borders = np.concatenate([[first], breaks, [len(data)]])
+        self._ends = self._borders[1:].copy()
+        for byte in b"\n\r":
+            rest = np.flatnonzero(self._ends > self._borders[:-1])
+            self._ends[rest] -= self._data[self._ends[rest] - 1] == byte
+        self._is_empty = self._ends == self._borders[:-1]
+
+    def records(self, closes_later: bool = False) -> tuple[pa.Array, np.ndarray]:
+        """The records without their line ends, and which of them leave a quote open.
+
+        The lines must begin outside quotes. Empty ones between records are passed over.
         """
-        lines = _Lines(filesystem, path, start)
-        open_until = 0
-        for at, line in lines:
-            if inside:
-                inside = at < end and self._ends_open(b'"' + line)
-                if not inside:
-                    yield Record(b"", True, at)
-                continue
-            if at >= end:
-                return
-            closed, rest = not self._ends_open(line), []
-            if not closed and at >= open_until:
-                for following in lines:
-                    rest.append(following)
-                    closed = not self._ends_open(b'"' + following[1])
-                    if closed or following[0] - at > MAX_RECORD_BYTES:
-                        break
-                if rest and not closed:
-                    lines.put_back(rest)
-                    open_until, rest = rest[-1][0], []
-            whole = line + b"".join(more for _, more in rest) if rest else line
-            if text := whole.removesuffix(b"\n").removesuffix(b"\r"):
-                yield Record(text, closed, rest[-1][0] if rest else at)
-
-    def summary(self, filesystem: FileSystem, path: str, start: int, end: int) -> dict:
-        """For either way a split may begin: the records begun in it, and if it ends in quotes."""
-        figures = {}
-        for state, inside in {"outside": False, "inside": True}.items():
-            begun, last_line_at = -inside, start
-            for record in self.records(filesystem, path, start, end, inside):
-                begun, last_line_at = begun + 1, record.last_line_at
-            figures[f"begun_from_{state}"] = max(0, begun)
-            figures[f"open_from_{state}"] = last_line_at >= end
+        inside = self._inside(False, closes_later)
+        firsts = np.flatnonzero(~inside[:-1])
+        ends = self._ends[np.append(firsts[1:], len(self._ends)) - 1]
+        firsts, ends = firsts[~self._is_empty[firsts]], ends[~self._is_empty[firsts]]
+        spans = np.column_stack([self._borders[firsts], ends])
+        with_gaps = self._cut(np.append(spans, len(self._data)))
+        unclosed = self._matching(self._dialect.leaves_open)[firsts] & ~inside[firsts + 1]
+        return with_gaps.take(2 * np.arange(len(firsts))), unclosed
+
+    def summary(self) -> dict:
+        """The columns of ``SUMMARY``.
+
+        ``begun`` counts the records that begin here, by whether the lines begin inside quotes and
+        by whether a quote that they leave open will be closed soundly. ``ends_inside`` goes by the
+        first and assumes the second. ``closes`` says whether the first line that does not simply go
+        on with an open quote closes it soundly, and ``decided_at`` where that line ends.
+        """
+        cases = [self._inside(*case) for case in product((False, True), repeat=2)]
+        figures = dict.fromkeys(SUMMARY) | {
+            "begun": [np.sum(~inside[:-1] & ~self._is_empty) for inside in cases],
+            "ends_inside": [inside[-1] for inside in cases[1::2]],
+        }
+        for line in np.flatnonzero(~self._goes_on)[:1]:
+            figures["closes"] = self._closes[line]
+            figures["decided_at"] = self._start + self._borders[line + 1]
         return figures
 
-    def _ends_open(self, line: bytes) -> bool:
-        return b'"' in line and self._left_open.fullmatch(line) is not None
+    @cached_property
+    def _opens(self) -> np.ndarray:
+        return self._matching(self._dialect.opens)
+
+    @cached_property
+    def _goes_on(self) -> np.ndarray:
+        return self._matching(self._dialect.goes_on)
+
+    @cached_property
+    def _closes(self) -> np.ndarray:
+        return self._matching(self._dialect.closes)
+
+    def _inside(self, at_first: bool, closes_later: bool) -> np.ndarray:
+        """Whether a quote is open before each line, and after the last."""
+        if not at_first and not self._opens.any():
+            return np.zeros(len(self._borders), bool)
+        verdicts = np.append(self._closes[~self._goes_on], closes_later)
+        will_close = verdicts[np.cumsum(~self._goes_on)]
+        from_outside, from_inside = self._opens & will_close, self._goes_on & will_close
+
+        flipped = np.cumsum(from_outside & ~from_inside) % 2 == 1
+        forcing = (from_outside == from_inside) * np.arange(1, len(self._borders))
+        forced = np.append(at_first, from_outside != flipped)[np.maximum.accumulate(forcing)]
+        return np.append(at_first, forced != flipped)
+
+    def _matching(self, pattern: str) -> np.ndarray:
+        found = pc.match_substring_regex(self._cut(self._borders), f"\\A(?:{pattern})\\z")
+        return found.to_numpy(zero_copy_only=False)
+
+    def _cut(self, borders: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
 
 
 def settle_splits(summaries: DataFrame) -> DataFrame:
-    """Add to each split whether it begins ``inside`` quotes, and the ``records_before`` it.
+    """Move each split's ``start`` and ``end`` to the borders of the records that begin in it.
+
+    Also adds the ``records_before`` it, and a ``header_end`` before which its file's first record
+    lies. Splits in which no record begins go, but for a file's first.
 
-    A split keeps the state, flips it or forces it. So the state before a split is the one forced
-    last, or else outside, flipped as often as it has been since.
+    Like a line, a split keeps the state, flips it or forces it. So the state before a split is the
+    one forced last, or else outside, flipped as often as it has been since.
     """
-    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
+    file = Window.partitionBy("path")
+    earlier, later = (
+        file.orderBy(along("start")).rowsBetween(Window.unboundedPreceding, -1)
+        for along in (F.asc, F.desc)
+    )
+    closes_later = F.coalesce(F.last("closes", ignorenulls=True).over(later), F.lit(False))
+    decided_later = F.last("decided_at", ignorenulls=True).over(later)
+    from_outside, from_inside = (F.col("ends_inside")[n] & F.col("closes_later") for n in (0, 1))
     flips, flipped = F.count_if(from_outside & ~from_inside).over(earlier), F.col("flipped")
     forced = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True)
-    begun = F.expr("if(inside, begun_from_inside, begun_from_outside)")
+    begun = F.expr("begun[2 * int(inside) + int(closes_later)]")
+    end = F.expr("if(ends_inside[int(inside)] AND closes_later, decided_later, end)")
     return (
-        summaries.withColumn("flipped", flips % 2 == 1)
+        summaries.withColumns({"closes_later": closes_later, "decided_later": decided_later})
+        .withColumn("flipped", flips % 2 == 1)
         .withColumn("inside", F.coalesce(forced.over(earlier), F.lit(False)) != flipped)
         .withColumn("records_before", F.zeroifnull(F.sum(begun).over(earlier)))
+        .withColumn("header_end", F.zeroifnull(F.min(F.when(begun > 0, end)).over(file)))
+        .where((begun > 0) | (F.col("start") == 0))
+        .withColumns({"start": F.expr("if(inside, decided_at, start)"), "end": end})
     )
-
-
-class _Lines:
-    """The lines of a file that start at or after a byte, each after its offset."""
-
-    def __init__(self, filesystem: FileSystem, path: str, start: int):
-        self._again: deque[tuple[int, bytes]] = deque()
-        if start:
-            self._file = io.BufferedReader(filesystem.open_input_file(path), 1 << 20)
-            self._at = self._file.seek(start - 1) + len(self._file.readline())
-        else:
-            self._file, self._at = io.BufferedReader(filesystem.open_input_stream(path), 1 << 20), 0
-
-    def __iter__(self) -> "_Lines":
-        return self
-
-    def __next__(self) -> tuple[int, bytes]:
-        if self._again:
-            return self._again.popleft()
-        at, line = self._at, next(self._file)
-        self._at += len(line)
-        return at, line if at else line.removeprefix(_BOM)
-
-    def put_back(self, lines: list[tuple[int, bytes]]) -> None:
-        self._again.extendleft(reversed(lines))

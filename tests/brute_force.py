@@ -28,6 +28,23 @@ def csv_records(content, sep):
     return [record for record in csv.reader(lines, delimiter=sep) if record]
 
 
+def records_or_damage(content, sep):
+    """Each record's fields, or None for a line whose open quote leads to no well-formed record."""
+    lines, found = io.StringIO(content, newline="\n").readlines(), []
+    while lines:
+        reader = csv.reader([lines[0], "and on"], delimiter=sep)
+        fields, used = next(reader), 1
+        if reader.line_num > 1:
+            reader = csv.reader(lines, delimiter=sep, strict=True)
+            try:
+                fields, used = next(reader), reader.line_num
+            except csv.Error:
+                fields = None
+        found.append(fields)
+        del lines[:used]
+    return [fields for fields in found if fields != []]
+
+
 def file_rows(files, headers, sep):
     """(file name, record number, *values) in delivery order."""
     rows = []

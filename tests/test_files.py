@@ -12,12 +12,13 @@ from readdress.errors import BadInput, UnreadableFiles
 from readdress.operators.feed import exported_customers
 from readdress.plans import transfer
 from readdress.plans.migration import DAMAGED_RECORDS, NEW_ADDRESSES, SKIP_REJECTS, migrate_files
-from readdress.schema import FEED_COLUMNS, FEED_HEADERS
+from readdress.queries.inputs import sandbox
+from readdress.schema import CUSTOMERS, FEED_COLUMNS, FEED_HEADERS
 from readdress.sources import delimited
 from readdress.sources.csv_export import export_csv, export_feed, read_exported_csv
 from readdress.sources.id_lists import read_id_list, write_id_list
 from readdress.sources.scratch import materialize
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.made_up import BOM, ODD_TEXTS, csv_text
 from tests.support import bag, frame, ids, keys, physical_plan, rows
 
@@ -62,9 +63,59 @@ def test_stray_quotes_end_records_where_a_sequential_reader_would(
     texts = ("".join(rng.choices('aa";;\n', k=60)) + 'z"' for _ in range(300))
     files = {f"{n}.csv": f"{';'.join(headers)}\n{text}" for n, text in enumerate(texts)}
     monkeypatch.setattr(delimited, "_split_bytes", lambda _: split_bytes)
-    found = delimited.read_delivery(spark, deliver(tmp_path / "feed", files), headers, ";").rows()
-    expected = brute_force.file_rows(as_archive(files), headers, ";")
-    assert bag(found.drop("src_order")) == Counter(expected)
+    folder = deliver(tmp_path / "feed", files)
+    for name, content in [*files.items()][:30]:
+        files[f"{name}.gz"] = content = f"\n\n{content}"
+        (tmp_path / "feed" / f"{name}.gz").write_bytes(gzip.compress(content.encode()))
+    found = delimited.read_delivery(spark, folder, headers, ";")
+
+    sound, damaged = Counter(), Counter()
+    for name, content in files.items():
+        for number, fields in enumerate(brute_force.records_or_damage(content, ";")[1:], 1):
+            if fields is None:
+                damaged[name, number, "unclosed_quote"] += 1
+            else:
+                named = dict(zip(headers, fields))
+                sound[name, number, *(named.get(title) or None for title in headers)] += 1
+    assert bag(found.rows().drop("src_order")) == sound
+    assert bag(found.losses()) == damaged
+
+
+@pytest.mark.parametrize("split_bytes", [37, 1 << 20])
+def test_a_stray_quote_costs_one_record_although_a_quote_follows(
+    spark, tmp_path, monkeypatch, split_bytes
+):
+    streets = {2: '"Calle 2', 50: '""', 100: '"Calle 100"'}
+    lines = [f"{n};{streets.get(n, 'Calle')};Azul;7300;15" for n in range(1, 101)]
+    folder = deliver(tmp_path / "feed", {"a.csv": "\n".join([HEADER, *lines])})
+    buyers = {CUSTOMERS: [(n, "Ana", "Paz") for n in range(1, 101)]}
+    database = sandbox(spark, made_up.write(tmp_path, buyers))
+    monkeypatch.setattr(delimited, "_split_bytes", lambda _: split_bytes)
+
+    with pytest.raises(UnreadableFiles, match=r"^1 .* a.csv record 2 \(unclosed_quote\)"):
+        migrate_files(database, "june", folder)
+    run = migrate_files(database, "june", folder, options=SKIP_REJECTS)
+    assert keys(run.table(NEW_ADDRESSES), "parent_id") == [1, *range(3, 101)]
+
+
+def test_records_and_headers_may_be_longer_than_many_splits(spark, tmp_path):
+    street, title = f"{'x' * 999_999}\n" * 68, "a long\ntitle " * 9000
+    content = f'{HEADER};"{title}"\n1;"{street}";Azul\n2;Calle 2;Salta\n'
+    feed = delimited.read_address_feed(spark, deliver(tmp_path / "feed", {"a.csv": content}))
+    found = feed.rows().selectExpr("record_no", "length(street)", "city")
+    assert rows(found) == [(1, len(street), "Azul"), (2, 7, "Salta")]
+
+
+def test_a_refusal_lists_every_blocking_file(spark, tmp_path):
+    files = {f"{n:03d}.csv": "City\nAzul\n" for n in range(250)}
+    folder = deliver(tmp_path / "feed", files)
+    (tmp_path / "feed" / "nothing.gz").write_bytes(gzip.compress(b""))
+    delivery = delimited.read_address_feed(spark, folder)
+    assert keys(delivery.skipped_files(), "file_name") == [*files, "nothing.gz"]
+    with pytest.raises(UnreadableFiles) as refusal:
+        transfer.require_readable(delivery.losses())
+    assert str(refusal.value).endswith(refusal.value.listed_at)
+    assert keys(spark.read.csv(refusal.value.listed_at, header=True), "file_name") == list(files)
 
 
 @pytest.mark.parametrize("split_bytes", [5, 1000])
