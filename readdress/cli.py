@@ -14,16 +14,21 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from readdress.errors import BadInput, ReaddressError
+from readdress.errors import BadInput, ReaddressError, RunConflict
 from readdress.operators.feed import exported_customers
+from readdress.operators.summaries import fingerprints
 from readdress.plans import (
     backup,
+    change_log,
+    exchange,
     external,
     migration,
     purge,
+    ranging,
     rollback,
     script,
     transfer,
+    undo_scripts,
     verification,
 )
 from readdress.plans.database_commit import commit_to_database
@@ -80,17 +85,29 @@ def _init(spark: SparkSession, args: Arguments) -> None:
     Database.create(spark, args.database, tables, args.location)
 
 
+def _split(spark: SparkSession, args: Arguments) -> None:
+    """Store both tables by key range, so that later runs write only the ranges that they change."""
+    _describe(ranging.split_into_ranges(Database(spark, args.database), args.run_id, args.width))
+
+
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Export the customers that a feed names, and their ids."""
     database, strict = Database(spark, args.database), args.on_reject == "fail"
     transfer.extract_from_files(database, args.feed, args.out, args.feed_sep, strict)
 
 
+def _fetch(spark: SparkSession, args: Arguments) -> None:
+    """Export the customers that a feed names straight from the relational database."""
+    transfer.extract_from_database(_feed(spark, args), _jdbc(spark, args), args.out)
+
+
 def _script(spark: SparkSession, args: Arguments) -> None:
-    """Write the migration as a transaction script, without connecting to the database."""
+    """Write the migration, its backup, checks and rollback as scripts for an administrator."""
     export = _rows(delimited.read_customer_export(spark, args.export, args.export_sep), args)
     inputs = _feed(spark, args), exported_customers(export)
     script.write_migration_script(*inputs, args.for_database, args.out, args.country)
+    found = scan_table(spark, f"{args.out}/scope")
+    undo_scripts.write_undo_scripts(found, args.for_database, args.out)
 
 
 def _rehearse(spark: SparkSession, args: Arguments) -> None:
@@ -173,8 +190,39 @@ def _cleanup(spark: SparkSession, args: Arguments) -> None:
 
 
 def _status(spark: SparkSession, args: Arguments) -> None:
-    """Show a run's state, tables and checks."""
-    _describe(_run(spark, args))
+    """Show a run's state, tables and checks, and the key ranges that it changed."""
+    _describe(run := _run(spark, args))
+    if (ranges := ranging.range_report(run)) is not None:
+        ranges.groupBy("table_name", "reused").agg({"*": "count", "changed_rows": "sum"}).show()
+
+
+def _summarize(spark: SparkSession, args: Arguments) -> None:
+    """At one site, answer what a reconciliation asks about the table there. No row leaves it."""
+    prints = fingerprints(scan_table(spark, args.table), args.columns)
+    exchange.Exchange(spark, args.exchange).answer(args.side, prints)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Find the differing keys from both sites' summaries, or ask the sites for more."""
+    state = exchange.Exchange(spark, args.exchange)
+    if not state.settle():
+        raise RunConflict("not settled yet; run summarize at both sites, then this again")
+    state.verdict().show()
+    (write_table(state.differences(), args.out) if args.out else state.differences()).show()
+
+
+def _log(spark: SparkSession, args: Arguments) -> None:
+    """Store a table's changes since its backup as patches."""
+    tables = [scan_table(spark, source) for source in (args.table, args.backup)]
+    log = change_log.record_changes(*tables, args.out)
+    if args.prove:
+        change_log.prove_log(log, *tables, args.out)
+
+
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Apply stored patches to a table, forwards to recover it or backwards to undo them."""
+    inputs = (scan_table(spark, source) for source in (args.table, args.log))
+    change_log.replay_log(*inputs, args.out, backwards=args.backwards, force=args.force)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -266,7 +314,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--addresses", required=True, help="a Parquet path or a catalog table")
     sub.add_argument("--location", help="where runs store their tables; default: the warehouse")
 
+    sub = command(_split, run)
+    sub.add_argument("--width", required=True, type=int, help="keys per range, such as 2000000")
+
     command(_extract, database, feed).add_argument("--out", required=True, help="a new folder")
+    command(_fetch, jdbc, feed).add_argument("--out", required=True, help="a new folder")
     command(_rehearse, database, feed)
     command(_backup, run).add_argument("--scope", help="a table of entity_id; default: everyone")
 
@@ -304,6 +356,29 @@ def _parser() -> argparse.ArgumentParser:
     command(_cleanup, run)
     command(_status, run)
 
+    sub = command(_summarize)
+    sub.add_argument("--exchange", required=True, help="the folder that passes between the sites")
+    sub.add_argument("--side", required=True, choices=exchange.SIDES)
+    sub.add_argument("--table", required=True, help="a Parquet path or a catalog table")
+    sub.add_argument("--columns", nargs="+", help="what to compare; default: all columns")
+
+    sub = command(_reconcile)
+    sub.add_argument("--exchange", required=True, help="the folder that passes between the sites")
+    sub.add_argument("--out", help="a new folder for the differing keys")
+
+    sub = command(_log)
+    sub.add_argument("--table", required=True, help="a Parquet path or a catalog table")
+    sub.add_argument("--backup", required=True, help="a Parquet path or a catalog table")
+    sub.add_argument("--out", required=True, help="a new folder; the patches go to its log")
+    sub.add_argument("--prove", action="store_true", help="rebuild both tables and compare them")
+
+    sub = command(_replay)
+    sub.add_argument("--table", required=True, help="a Parquet path or a catalog table")
+    sub.add_argument("--log", required=True, help="the stored patches")
+    sub.add_argument("--out", required=True, help="a new folder")
+    sub.add_argument("--backwards", action="store_true", help="undo the patches")
+    sub.add_argument("--force", action="store_true", help="overwrite cells that changed since")
+
     sub = command(_query)
     queries = all_queries()
     sub.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -1,17 +1,20 @@
 """The transaction script is whole, in order, and safe for any text. The customers are made up."""
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from readdress.cli import main
 from readdress.errors import ChecksFailed
 from readdress.plans.script import write_migration_script
-from readdress.schema import EXPORT_HEADERS, FEED_HEADERS
-from tests.support import keys, rows
+from readdress.plans.undo_scripts import write_undo_scripts
+from readdress.schema import ADDRESSES, CUSTOMERS, EXPORT_HEADERS, FEED_HEADERS
+from readdress.sources.tables import table_path
+from tests.support import ids, keys, rows
 
 
-def script_in(folder):
-    return b"".join(part.read_bytes() for part in sorted(folder.glob("script/part-*"))).decode()
+def script_in(folder, name="script"):
+    return b"".join(part.read_bytes() for part in sorted(folder.glob(f"{name}/part-*"))).decode()
 
 
 def test_the_parts_make_one_transaction_in_feed_order(shuffling, feed, customers, tmp_path):
@@ -41,11 +44,45 @@ def test_no_value_or_name_can_end_its_quotes(spark, tmp_path):
     script = script_in(tmp_path)
     assert "INSERT INTO `my ``shop```.customer_address_entity" in script
     assert '''(7, "a\\\\""); --\nb", NULL, NULL, "AR", "Ana", "D'Angelo", "1");''' in script
+    assert "c.entity_id IN (7);\nDELETE FROM `my ``shop```." in script_in(tmp_path, "rollback")
 
 
 def test_an_incomplete_script_is_a_failure(feed, customers, tmp_path, monkeypatch):
     write = DataFrameWriter.text
-    cut_short = feed.sparkSession.sql("SELECT 'START TRANSACTION;'").write
-    monkeypatch.setattr(DataFrameWriter, "text", lambda _, path: write(cut_short, path))
+    cut_short = feed.sparkSession.sql("SELECT 'START TRANSACTION;'")
+    monkeypatch.setattr(DataFrameWriter, "text", lambda _, path: write(cut_short.write, path))
     with pytest.raises(ChecksFailed):
         write_migration_script(feed, customers, "shop", str(tmp_path))
+    with pytest.raises(ChecksFailed):
+        write_undo_scripts(customers, "shop", str(tmp_path))
+
+
+def test_undo_scripts_are_in_order_and_their_checks_tell_good_from_bad(
+    shuffling, small_shop, tmp_path
+):
+    scope = ids(shuffling, 3, None, 1, 1, *range(100, 140))
+    written = write_undo_scripts(scope, "shop", str(tmp_path), ids_per_statement=2)
+    restoring = rows(written.where("script = 'rollback'"), "position", "statement")
+    assert list(enumerate(script_in(tmp_path, "rollback").splitlines(), 1)) == restoring
+    assert len(restoring) == 22 and restoring[0][1].endswith("IN (1, 3);")
+
+    shop = duckdb.connect()
+    shop.execute("CREATE SCHEMA shop; CREATE MACRO crc32(text) AS hash(text)")
+    for name in (CUSTOMERS, ADDRESSES):
+        shop.execute(f"CREATE TABLE shop.{name} AS FROM '{table_path(small_shop, name)}'")
+
+    def failures(name):
+        results = (shop.sql(line).fetchall()[0] for line in script_in(tmp_path, name).splitlines())
+        return [check for check, passed, *_ in results if not passed]
+
+    shop.execute(script_in(tmp_path, "backup"))
+    assert failures("check_backup") == []
+    shop.execute("CREATE TABLE shop.new_address_ids AS SELECT 16 AS address_entity_id")
+    migrate = "UPDATE shop.customer_entity SET default_billing = 16, default_shipping = 16 WHERE"
+    shop.execute(f"{migrate} entity_id = 1")
+    assert failures("check_migration") == ["default_addresses", "new_addresses_added"]
+    shop.execute(f"{migrate} entity_id = 3; INSERT INTO shop.{ADDRESSES} (entity_id) VALUES (16)")
+    assert failures("check_migration") == []
+    assert failures("check_rollback") == ["checksums_match", "counts_match"]
+    shop.execute(script_in(tmp_path, "cleanup"))
+    assert len(shop.sql("FROM duckdb_tables()").fetchall()) == 2
