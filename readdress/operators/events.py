@@ -10,7 +10,7 @@ TIMELINE = ("_time", "_rank", "_id")
 
 
 class Events(NamedTuple):
-    """Rows that each belong to a ``key`` and a ``time``, and have a unique ``id``.
+    """Rows that each belong to a ``key`` and a ``time``, and have a unique integer ``id``.
 
     A row whose key or time is null matches nothing.
     """

@@ -20,6 +20,12 @@ _SLICE, _GIVEN = "_slice", "_given"
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 8
 
+# A cut must keep its microseconds, or it could not part the rows of one instant.
+_EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 class Fold(NamedTuple):
     """A ``value`` and its ``aggregate``, which must skip nulls and also merge its own results.
@@ -101,7 +107,7 @@ def _slice_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Co
         places.sample(fraction=min(1.0, wanted / max(df.count(), 1)), seed=0)
         .orderBy("place")
         .limit(2 * wanted)
-        .select("place._group", F.to_json("place"))
+        .select("place._group", F.to_json("place", _EXACT_TIMES))
         .collect()
     )
     cuts = [

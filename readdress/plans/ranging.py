@@ -16,12 +16,14 @@ from readdress.schema import ADDRESSES, CUSTOMERS
 from readdress.sources.catalog import Database, Run
 from readdress.sources.ranges import RangedTable
 
+JOB = "split"
+
 _TABLES = (CUSTOMERS, ADDRESSES)
 
 
 def split_into_ranges(database: Database, run_id: str, width: int) -> Run:
     """Publish both tables in ranges of ``width`` keys. This is their last whole rewrite."""
-    run = Run.start(database, run_id, "split", {"width": width})
+    run = Run.start(database, run_id, JOB, {"width": width})
     inputs = dict(zip(_TABLES, run.inputs(*_TABLES)))
     run.store_all(
         {name: partial(RangedTable.write, inputs[name], width, run.folder(name)) for name in inputs}

@@ -12,7 +12,7 @@ from readdress.concurrency import concurrently
 from readdress.errors import RunConflict
 from readdress.operators import changes, checks
 from readdress.operators.keys import next_id
-from readdress.plans import backlog, migration, purge
+from readdress.plans import backlog, migration, purge, ranging
 from readdress.plans.publishing import publish_if_valid, record_checks
 from readdress.schema import ADDRESSES, CUSTOMERS, LEDGER, SAVED_ADDRESSES, SAVED_CUSTOMERS, SCOPE
 from readdress.sources.catalog import Database, Run
@@ -135,7 +135,7 @@ def undo(database: Database, run_id: str, undone_id: str, *, enforce: bool = Fal
 
 def _builds_on(later: Run, earlier: Run) -> bool:
     """Whether undoing ``earlier`` would damage, or be spoiled by, the work of a ``later`` run."""
-    if later.undone_by or later.job in (MIGRATION_JOB, PURGE_JOB):
+    if later.undone_by or later.job in (MIGRATION_JOB, PURGE_JOB, ranging.JOB):
         return False
     if later.job not in _SCOPED_JOBS:
         return True

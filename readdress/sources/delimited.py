@@ -41,7 +41,7 @@ UNCLOSED_QUOTE, NOT_UTF8 = "unclosed_quote", "not_utf8"
 _TASK_BYTES, _OPENING_BYTES = 16 << 20, 32 << 10
 
 # No split is longer than this, and no task gets more than about this.
-_SPLIT_BYTES, _MOST_TASK_BYTES = 32 << 20, 256 << 20
+_SPLIT_BYTES, _MOST_TASK_BYTES = 16 << 20, 256 << 20
 
 _SPLIT = {"path": pa.string(), "file_name": pa.string(), "start": pa.int64(), "end": pa.int64()}
 _RECORD = {

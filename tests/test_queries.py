@@ -5,12 +5,13 @@ The awkward tables run without broadcasts, which takes the salted paths that lar
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from readdress import schema
 from readdress.queries import all_queries
-from tests import brute_force
+from tests import brute_force, brute_force_history
 from tests.support import assert_same, bag, records, run_sql
 
 QUERIES = all_queries()
@@ -49,11 +50,11 @@ INEXACT = sorted(set(QUERIES) - set(WITH_SQL) - set(BRUTE_FORCE))
 @pytest.fixture(scope="module")
 def results(request):
     """The selected tests' results. Small queries mostly wait, so several run at once."""
-    cases = [
+    cases = dict.fromkeys(
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
         if item.module is request.module and "results" in item.fixturenames
-    ]
+    )
 
     def compute(name, session, folder):
         return QUERIES[name].run(session, folder).toArrow()
@@ -80,6 +81,13 @@ def test_equals_brute_force(request, results, name, tables):
     assert bool(expected) == (tables != "empty_tables")
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(brute_force_history, name)])
+@pytest.mark.parametrize("tables", SESSION_FOR)
+def test_equals_its_definition_in_plain_python(request, results, name, tables):
+    read = partial(records, request.getfixturevalue(tables))
+    assert bag(results[name, tables].result()) == Counter(getattr(brute_force_history, name)(read))
+
+
 @pytest.mark.parametrize("name", INEXACT)
 @pytest.mark.parametrize("tables", ["empty_tables"])
 def test_estimates_and_models_make_nothing_of_nothing(results, name, tables):

@@ -10,7 +10,7 @@ from readdress.cli import main
 from readdress.errors import BadInput, ChecksFailed
 from readdress.operators.changes import delete_rows
 from readdress.plans import maintenance, migration, purge, rollback
-from readdress.plans.ranging import range_report
+from readdress.plans.ranging import range_report, split_into_ranges
 from readdress.schema import ADDRESSES, CUSTOMERS, SAVED_ADDRESSES
 from readdress.sources import ranges
 from readdress.sources.catalog import Database, drop_run_tables
@@ -81,6 +81,14 @@ def test_an_undo_rewrites_only_the_ranges_that_a_later_run_shares(ranged, databa
     }
 
 
+def test_a_run_from_before_the_split_can_still_be_undone(spark, database, addresses):
+    purge.purge(database, "tidy", ids(spark, 4))
+    split_into_ranges(database, "once", 2)
+    report = range_report(rollback.undo(database, "back", "tidy", enforce=True))
+    assert rows(report.where("NOT reused")) == [(ADDRESSES, 7, 2, 1, False)]
+    assert bag(database.read(ADDRESSES)) == bag(addresses)
+
+
 def test_any_job_shares_the_ranges_that_it_leaves_alone(spark, ranged, home, addresses, capsys):
     saved = addresses.withColumn("city", F.lit("Azul"))
     maintenance.reset_scope(ranged, "reset", saved, ids(spark, 2))

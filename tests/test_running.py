@@ -42,6 +42,13 @@ def test_no_task_holds_much_of_a_hot_key(uneven):
     assert "Broadcast" not in physical_plan(counted)
 
 
+def test_the_rows_of_one_instant_are_spread_too(shuffling):
+    crowd = shuffling.range(4000).selectExpr("id", "TIMESTAMP_NTZ '2025-06-02 10:00:00.000007' at")
+    counted = running(crowd, [], ["at", "id"], {"nth": Fold(F.sum, F.lit(1))})
+    per_task = bag(counted.where("nth = id + 1").select(F.spark_partition_id()))
+    assert per_task.total() == 4000 and max(per_task.values()) < 4000 / 3
+
+
 def test_even_keys_take_a_plain_window(shuffling):
     even = shuffling.range(5000).withColumn("key", F.col("id") % 2500)
     counted = running(even, ["key"], ["id"], {"nth": Fold(F.sum, F.lit(1))})
