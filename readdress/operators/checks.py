@@ -39,7 +39,12 @@ def counts_match(current: DataFrame, backup: DataFrame) -> DataFrame:
 
 def totals_match(live: DataFrame, backup: DataFrame) -> DataFrame:
     """``counts_match`` where the one row ``live`` already has the source's ``content_totals``."""
-    sides = labelled("live", {True: live, False: backup.agg(*content_totals(backup.columns))})
+    return totals_agree(live, backup.agg(*content_totals(backup.columns)))
+
+
+def totals_agree(live: DataFrame, backup: DataFrame) -> DataFrame:
+    """``counts_match`` from one row of ``content_totals`` for each side."""
+    sides = labelled("live", {True: live, False: backup})
     figures = sides.selectExpr(
         "sum(if(live, rows, 0)) AS live_rows",
         "sum(if(live, 0, rows)) AS backup_rows",

@@ -66,7 +66,7 @@ def rollback_migration(
     )
     verdicts = {
         "checksums_match": checks.checksums_match(customers, saved_customers),
-        "counts_match": checks.counts_match(addresses, saved_addresses),
+        "counts_match": _counts_match(run, saved_addresses, undoing),
     }
     if restore_deleted:
         restored = checks.addresses_restored(addresses, saved_addresses, scope)
@@ -133,6 +133,14 @@ def undo(database: Database, run_id: str, undone_id: str, *, enforce: bool = Fal
     return run
 
 
+def _counts_match(run: Run, saved_addresses: DataFrame, undoing: Run | None) -> DataFrame:
+    """Between tables that are stored by range, this check reads only their listings."""
+    versions = run.ranged_versions(ADDRESSES)
+    if versions and undoing and (saved := undoing.ranged_input(ADDRESSES)):
+        return checks.totals_agree(versions[0].totals(), saved.totals())
+    return checks.counts_match(run.table(ADDRESSES), saved_addresses)
+
+
 def _builds_on(later: Run, earlier: Run) -> bool:
     """Whether undoing ``earlier`` would damage, or be spoiled by, the work of a ``later`` run."""
     if later.undone_by or later.job in (MIGRATION_JOB, PURGE_JOB, ranging.JOB):

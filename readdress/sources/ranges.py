@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from readdress.errors import BadInput, ChecksFailed
-from readdress.functions import bucket_of, differs
+from readdress.functions import bucket_of, differs, total
 from readdress.operators.changes import delete_rows, select_rows
 from readdress.operators.checks import content_totals
 from readdress.operators.dedupe import distinct_keys
@@ -73,6 +73,10 @@ class RangedTable:
         """The whole table."""
         return self._scan(self.ranges)
 
+    def totals(self) -> DataFrame:
+        """The table's ``content_totals``, from those that were taken as each range was stored."""
+        return self.ranges.agg(*(total(name).alias(name) for name in ("rows", "hashes")))
+
     def rows_in(self, wanted: DataFrame) -> DataFrame:
         """The rows of each ``key_range`` in ``wanted``. No other range is opened."""
         return self._scan(self.ranges.join(wanted, RANGE, "left_semi"))

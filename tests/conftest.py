@@ -58,6 +58,12 @@ def larger_tables():
     return _generated("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_tables():
+    """Generated tables with enough rows to measure the recall of a rare class on."""
+    return _generated("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory):
     return made_up.write(tmp_path_factory.mktemp("awkward"), made_up.awkward_shop())
