@@ -17,6 +17,8 @@ import numpy as np
 MAX_WALKS = 63
 
 _BYTES_AT_A_TIME = 2 << 20
+# After so many steps a walk is far along its string, and its coins may repeat.
+_COIN_STEPS = 4096
 
 
 @dataclass(frozen=True)
@@ -30,13 +32,14 @@ class WalkHash:
     def embed(self, strings: np.ndarray) -> np.ndarray:
         """The walks over rows of zero-padded bytes, by step, row and walk: two steps per byte."""
         steps = 2 * strings.shape[1]
-        coins = np.random.default_rng([self.seed, 0]).integers(1 << MAX_WALKS, size=(steps, 256))
+        random = np.random.default_rng([self.seed, 0])
+        coins = random.integers(1 << MAX_WALKS, size=(min(steps, _COIN_STEPS), 256))
         tape, walk = np.pad(strings, ((0, 0), (0, steps // 2))).ravel(), np.arange(self.walks)
         heads = np.repeat(np.arange(len(strings))[:, None] * steps, self.walks, axis=1)
         output = np.empty((steps, *heads.shape), np.uint8)
         for step in range(steps):
             output[step] = under = tape.take(heads)
-            heads += coins[step].take(under) >> walk & 1
+            heads += coins[step % _COIN_STEPS].take(under) >> walk & 1
         return output
 
     def keys(self, strings: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

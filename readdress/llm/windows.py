@@ -1,7 +1,7 @@
 """Where in a text it is worth placing an item-sized window.
 
-Embedding a window at every byte would cost thousands of steps per byte. But ``k`` edits leave two
-of any ``k + 2`` disjoint pieces of an item intact. So windows are placed only where two pieces
+Embedding a window at every byte would cost thousands of steps per byte. But ``k`` edits leave ``n``
+of any ``k + n`` disjoint pieces of an item intact. So windows are placed only where ``n`` pieces
 occur in step, which passes over no copy. Which item a window holds, if any, its hash keys tell.
 """
 
@@ -18,6 +18,8 @@ _SIEVE_BITS = 21
 _HITS_AT_A_TIME = 1 << 19
 # The pieces of an edited copy imply many nearby starts. At most twice this many get a window.
 _STARTS_PER_COPY = 16
+# Two pieces must be in step. Of a long item many are by chance, so it takes one per so many bytes.
+_BYTES_PER_WITNESS = 128
 
 
 class Haystack:
@@ -48,8 +50,10 @@ class WindowPlacer:
     def __init__(self, items: list[bytes], edits: np.ndarray):
         data, offsets = flat_bytes(pa.array(items))
         self._lengths, self._edits = lengths, _ = np.diff(offsets), edits
+        self._witnesses = np.where(edits > 0, np.maximum(2, lengths // _BYTES_PER_WITNESS), 2)
+        pieces = edits + self._witnesses
         # Without edits the two pieces may overlap, and are the item's first and last bytes.
-        sizes = np.clip(np.where(edits > 0, lengths // (edits + 2), lengths), 1, 8)
+        sizes = np.clip(np.where(edits > 0, lengths // pieces, lengths), 1, 8)
         owners, nth = expand(np.where(edits > 0, lengths // sizes, 2))
         within = nth * np.where(edits > 0, sizes, lengths - sizes)[owners]
         values = _first_bytes(eight_bytes(data)[offsets[owners] + within], sizes[owners])
@@ -57,7 +61,7 @@ class WindowPlacer:
         self._sizes = np.unique(sizes).tolist()
         every = np.sort(np.concatenate([_first_bytes(eight_bytes(data), n) for n in self._sizes]))
         frequency = np.searchsorted(every, values, "right") - np.searchsorted(every, values)
-        rarest = np.lexsort((frequency, owners))[nth < edits[owners] + 2]
+        rarest = np.lexsort((frequency, owners))[nth < pieces[owners]]
         rarest = rarest[np.argsort(values[rarest], stable=True)]
         self._values, self._owners, self._within = values[rarest], owners[rarest], within[rarest]
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
@@ -79,16 +83,23 @@ class WindowPlacer:
             hit, nth = expand(count[some])
             rows = row_of(haystack.offsets, at[some])
             places = at[some] - haystack.offsets[rows]
-            yield self._in_step(rows[hit], places[hit], first[some][hit] + nth)
+            yield self._in_step(haystack, rows[hit], places[hit], first[some][hit] + nth)
 
-    def _in_step(self, rows: np.ndarray, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """The windows that two different pieces of one item imply, give or take its edits."""
+    def _in_step(
+        self, haystack: Haystack, rows: np.ndarray, places: np.ndarray, pieces: np.ndarray
+    ) -> np.ndarray:
+        """The windows that enough different pieces of one item imply, give or take its edits."""
         owners, starts = self._owners[pieces], places - self._within[pieces]
+        beyond = starts + self._lengths[owners] - np.diff(haystack.offsets)[rows]
+        hits = np.flatnonzero(np.maximum(-starts, beyond) <= self._edits[owners])
         lines = (rows * len(self._lengths) + owners << 33) + starts
-        order = np.argsort(lines, stable=True)
-        near = np.diff(lines[order]) <= self._edits[owners[order[1:]]]
-        paired = near & (np.diff(pieces[order]) != 0)
-        hits = order[np.union1d(np.flatnonzero(paired), np.flatnonzero(paired) + 1)]
+        hits = hits[np.argsort(lines[hits], stable=True)]
+
+        # Each hit opens a band of those that are in step with it.
+        ends = np.searchsorted(lines[hits], lines[hits] + self._edits[owners[hits]], "right")
+        changes = np.cumsum(np.diff(pieces[hits], prepend=-1) != 0)
+        enough = changes[ends - 1] - changes + 1 >= self._witnesses[owners[hits]]
+        hits = hits[np.arange(len(hits)) < np.maximum.accumulate(ends * enough)]
 
         _, distinct, votes = np.unique(lines[hits], return_index=True, return_counts=True)
         hits = hits[distinct][np.argsort(-votes, stable=True)]

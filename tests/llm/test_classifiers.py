@@ -132,10 +132,9 @@ def test_held_out_accuracy(spark, larger_tables, query, column, label, least):
     assert np.mean([found[row["doc_id"]][column] == row[label] for row in unseen]) >= least
 
 
-def test_nine_in_ten_held_out_toxic_documents_are_found(spark, larger_tables):
-    folder = larger_tables.replace("sf0.01", "sf0.1")
-    found = by_id(queries.toxicity_severity(spark, folder).where(held_out()))
-    unseen = [row for row in records(folder, "labels") if row["doc_id"] in found]
+def test_nine_in_ten_held_out_toxic_documents_are_found(spark, largest_tables):
+    found = by_id(queries.toxicity_severity(spark, largest_tables).where(held_out()))
+    unseen = [row for row in records(largest_tables, "labels") if row["doc_id"] in found]
     flagged = np.array([found[row["doc_id"]]["toxic"] for row in unseen])
     toxic = np.array([row["toxic"] == 1 for row in unseen])
     assert flagged[toxic].mean() >= 0.9 and flagged[~toxic].mean() <= 0.01

@@ -9,7 +9,7 @@ import pytest
 from readdress.llm import decontamination, item_index
 from readdress.llm.cgk import WalkHash, fewest_edits
 from readdress.llm.decontamination import find_leaks
-from readdress.llm.windows import Haystack
+from readdress.llm.windows import Haystack, WindowPlacer
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose
 from tests.support import frame, rows
@@ -138,3 +138,12 @@ def test_a_megabyte_of_one_word_takes_seconds():
     index, started = item_index.ItemIndex([item], 0.1, 0.9), time.process_time()
     assert index.search(Haystack([b"0 " * 500_000 + item[1:]])) == {(0, 0): 1}
     assert time.process_time() - started < 20
+
+
+def test_a_very_long_item_gets_no_windows_by_chance():
+    rng = random.Random(8)
+    item, other = (prose(rng, words).encode() for words in (5000, 50_000))
+    haystack = Haystack([other, item[:20_000], other[:9] + item + other[:9]])
+    placer = WindowPlacer([item], np.array([len(item) // 10]))
+    assert {row for windows in placer.place(haystack) for row, _, _ in windows} == {2}
+    assert item_index.ItemIndex([item], 0.1, 0.9).search(haystack) == {(2, 0): 0}
