@@ -2,7 +2,7 @@
 
 The loss of a row of grade ``g`` is that of two logistic regressions, "above threshold ``g``" and
 "not above the next", plus a term for the gap between the two. Tasks sum the loss, its gradient and
-a block of its curvature. The driver sees only those sums, and takes a Newton step within the block.
+a block of its curvature. Only those sums are collected, for a Newton step within the block.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -19,9 +19,9 @@ from readdress.llm.training import sigmoid
 _SPARSITY, _SHRINKAGE = 0.3, 0.05
 
 # So many weights move in one step: those in use, or else those that would gain most.
-_BLOCK = 768
+_BLOCK = 512
 _ROWS_AT_A_TIME = 2048
-# No more tasks than this send their sums to the driver.
+# The rows are a bounded sample, which no more tasks than this need share.
 _MOST_TASKS = 16
 # A fit ends when a step promises to gain less log-likelihood than this.
 _TOLERANCE = 0.05
@@ -117,8 +117,13 @@ def _summed(
                 flat += np.concatenate(row_sums(some, emphasis, point, width, block), axis=None)
         yield pa.record_batch({"sums": [flat.tobytes()]})
 
-    parts = sorted(part for (part,) in rows.mapInArrow(total, "sums binary").collect())
-    loss, gradient, curvature = np.split(sum(map(np.frombuffer, parts)), [1, 1 + len(point)])
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = sorted(part for batch in batches for part in batch["sums"].to_pylist())
+        yield pa.record_batch({"sums": [sum(map(np.frombuffer, parts)).tobytes()]})
+
+    per_task = rows.mapInArrow(total, "sums binary")
+    [(summed,)] = per_task.repartition(1).mapInArrow(merge, "sums binary").collect()
+    loss, gradient, curvature = np.split(np.frombuffer(summed), [1, 1 + len(point)])
     return Sums(loss.item(), gradient, curvature.reshape(len(block), -1))
 
 
