@@ -2,7 +2,7 @@
 
 Vectors are put on an integer grid, so their moments are exact: any partitioning, and any retry,
 gives the same model to the last bit, and a mean far from zero cancels without loss. One scan fits
-and one applies. Only a matrix of dimensions by dimensions is shuffled and reaches the driver.
+and one applies. Only a matrix of dimensions by dimensions is shuffled and collected.
 """
 
 from collections import defaultdict
