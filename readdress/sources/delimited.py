@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -122,17 +122,15 @@ def read_delivery(spark: SparkSession, path: str, headers: Mapping[str, str], se
             .join(names, "file_name", "left")
             .withColumn("file_name", F.coalesce("given_name", "file_name"))
         )
-    step, seen = _split_bytes(spark), Observation()
+    step, usual = _split_bytes(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
     is_split = (F.col("size") > step) | (F.col("path").rlike(COMPRESSED) & (F.col("size") > 0))
-    work = total(F.col("size") + _OPENING_BYTES).alias("bytes")
-    files = materialize(files.observe(seen, work, F.count_if(is_split).alias("split_files")))
-    usual, size = int(spark.conf.get("spark.sql.shuffle.partitions")), seen.get["bytes"]
+    size, any_split = files.agg(total(F.col("size") + _OPENING_BYTES), F.bool_or(is_split)).first()
     tasks = max(min(usual, size // _TASK_BYTES + 1), size // _MOST_TASK_BYTES)
     scan = partial(_scan_splits, qualified_uri(spark, path), tasks)
 
     whole = "0L AS start", "size AS end", "0L AS records_before", "size AS header_end"
     splits = files.where(~is_split).selectExpr("path", "file_name", *whole)
-    if seen.get["split_files"]:
+    if any_split:
         starts = _split_starts(files.where(is_split), step)
         summaries = scan(starts, partial(_summarise, dialect, step), _SPLIT | SUMMARY)
         splits = splits.union(settle_splits(summaries).select(splits.columns))

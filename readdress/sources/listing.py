@@ -1,46 +1,61 @@
-"""Every file under a folder, listed by a task.
+"""Every file under a folder, listed by tasks, one level of subfolders at a time.
 
-Spark's own listing passes over subfolders and over names that begin with ``_`` or ``.``, without a
-word. A delivery must not lose a file that way.
+Spark's own listing passes over names that begin with ``_`` or ``.``, and its scans over empty
+files, without a word. A delivery must not lose a file that way.
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 from posixpath import dirname, relpath
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from readdress.errors import BadInput
-from readdress.sources.scratch import exists, qualified_uri
+from readdress.sources.scratch import exists, materialize, qualified_uri
+
+# A subfolder has no size.
+_ENTRY = pa.schema({"path": pa.string(), "file_name": pa.string(), "size": pa.int64()})
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``path``, ``file_name`` (within the folder) and ``size`` of one file, or all of a folder.
 
-    Only Hadoop's own traces are left out: an empty ``_SUCCESS``, and ``.x.crc`` beside ``x``.
+    Only Hadoop's own traces are left out: an empty ``_SUCCESS``, and ``.x.crc`` beside ``x``. The
+    result is stored, so it stays the same when files arrive later.
     """
     if not exists(spark, path):
         raise BadInput(f"{path} does not exist")
-    uri = qualified_uri(spark, path)
-    schema = pa.schema({"path": pa.string(), "file_name": pa.string(), "size": pa.int64()})
-
-    def listing(trigger: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark reuses a Python worker only if it has read its input.
-        list(trigger)
-        filesystem, root = FileSystem.from_uri(uri)
-        if (top := filesystem.get_file_info(root)).is_file:
-            root, entries = dirname(root), [top]
+    listing = partial(_entries, qualified_uri(spark, path))
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+    while True:
+        seen, is_folder = Observation(), F.isnull("size")
+        entries = folders.mapInArrow(listing, from_arrow_schema(_ENTRY))
+        level = materialize(entries.observe(seen, F.count_if(is_folder).alias("folders")))
+        levels.append(level.where(~is_folder))
+        if not (count := seen.get["folders"]):
+            return reduce(DataFrame.union, levels)
+        folders = level.where(is_folder).repartition(min(count, most_tasks), "path")
+
+
+def _entries(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each ``path``. The empty path stands for ``uri`` itself."""
+    filesystem, root = FileSystem.from_uri(uri)
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        if not path and (top := filesystem.get_file_info(root)).is_file:
+            base, entries = dirname(root), [top]
         else:
-            entries = filesystem.get_file_info(FileSelector(root, recursive=True))
-        checksums = {f"{dirname(entry.path)}/.{entry.base_name}.crc" for entry in entries}
-        files = [
-            {"path": entry.path, "file_name": relpath(entry.path, root), "size": entry.size}
-            for entry in entries
-            if entry.is_file and entry.path not in checksums
-            if entry.size or entry.base_name != "_SUCCESS"
+            base, entries = root, filesystem.get_file_info(FileSelector(path or root))
+        checksums = {f".{entry.base_name}.crc" for entry in entries}
+        folders = [entry for entry in entries if entry.type == FileType.Directory]
+        files = [entry for entry in entries if entry.is_file and entry.base_name not in checksums]
+        found = [
+            {"path": entry.path, "file_name": relpath(entry.path, base), "size": entry.size}
+            for entry in folders + files
+            if entry.size != 0 or entry.base_name != "_SUCCESS"
         ]
-        yield from pa.Table.from_pylist(files, schema).to_batches(10_000)
-
-    one_task = spark.range(1, numPartitions=1)
-    return one_task.mapInArrow(listing, "path string, file_name string, size long")
+        yield from pa.Table.from_pylist(found, _ENTRY).to_batches(10_000)

@@ -154,7 +154,7 @@ class RangedTable:
         return keys.select(_range(self.width)).distinct()
 
     def _scan(self, ranges: DataFrame) -> DataFrame:
-        """One path per range reaches the driver, as one per file does in any scan."""
+        """One path per range is collected, as one per file is for any scan."""
         spark = ranges.sparkSession
         if paths := [literal_path(path) for (path,) in ranges.select("location").collect()]:
             return spark.read.schema(self.schema).parquet(*paths)
