@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from readdress.errors import BadInput, ReaddressError, RunConflict
 from readdress.operators.feed import exported_customers
@@ -193,7 +194,8 @@ def _status(spark: SparkSession, args: Arguments) -> None:
     """Show a run's state, tables and checks, and the key ranges that it changed."""
     _describe(run := _run(spark, args))
     if (ranges := ranging.range_report(run)) is not None:
-        ranges.groupBy("table_name", "reused").agg({"*": "count", "changed_rows": "sum"}).show()
+        figures = F.count("*").alias("ranges"), F.sum("changed_rows").alias("changed_rows")
+        ranges.groupBy("table_name", "reused").agg(*figures).show(truncate=False)
 
 
 def _summarize(spark: SparkSession, args: Arguments) -> None:
