@@ -4,7 +4,7 @@ A *window* is ``min_bytes`` bytes of a text, and its *anchor* the lowest hash am
 of a fixed size. Neighbouring windows mostly share their anchor and form one *fragment*. Equal
 windows have equal anchors, so Spark can shard the fragments by anchor without losing a match, and
 need not ship a fragment whose anchor occurs once. Each shard's fragments then go, batch by batch,
-into a ``SuffixIndex``.
+into a ``SuffixIndex``. ``suffix_store`` keeps such an index between runs.
 """
 
 from collections.abc import Iterator, Sequence
@@ -61,30 +61,49 @@ def remove_repeats(
     ones are read whole. Rows without an id are left out, other columns are ignored, and no rows
     give no rows.
     """
+    first_anchor, *longer_anchors = anchor_sizes(min_bytes)
+    corpus = as_bytes(docs)
+    fragments = _shared_fragments(corpus, min_bytes, first_anchor)
+    singles = fragments.withColumn("copies", F.lit(1))
+    remaining = without_matches(corpus, _matches(singles, min_bytes, longer_anchors, sharding))
+    discard(fragments)
+    return remaining
+
+
+def anchor_sizes(min_bytes: int) -> list[int]:
+    """The size of the anchors that cut a text, and then of those that cut crowded fragments."""
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
-    corpus = texts(docs, variant()).select(*KEY, F.col("text").cast("binary").alias("bytes"))
-    fragments = _shared_fragments(corpus, min_bytes)
-    longer_anchors = [min_bytes * 7 // 8, min_bytes]
-    matches = stage(
-        _matches(fragments.withColumn("copies", F.lit(1)), min_bytes, longer_anchors, sharding)
-        .groupBy(KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("matches"))
-    )
-    discard(fragments)
+    return [min_bytes // 2, min_bytes * 7 // 8, min_bytes]
+
+
+def as_bytes(docs: DataFrame) -> DataFrame:
+    """``KEY`` and the UTF-8 ``bytes`` of every document."""
+    return texts(docs, variant()).select(*KEY, F.col("text").cast("binary").alias("bytes"))
+
+
+def fragments_of(strings: pa.Array, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, dict]:
+    """Each fragment's row in ``strings``, and its ``offset``, ``anchor``, ``bytes``, ``digest``."""
+    owners, cuts = _cut(strings, min_bytes, anchor_bytes)
+    return owners, _spell_out(strings, owners, **cuts)
+
+
+def without_matches(corpus: DataFrame, matches: DataFrame) -> DataFrame:
+    """Cut ``matches`` (``KEY``, ``start``, ``end``), which may overlap, out of ``as_bytes``."""
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("matches")
     return map_slices(
-        _with_lists(corpus, matches, "left"),
+        _with_lists(corpus, stage(matches.groupBy(KEY).agg(spans)), "left"),
         _cut_out,
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
         sized_by="bytes",
     )
 
 
-def _shared_fragments(corpus: DataFrame, min_bytes: int) -> DataFrame:
+def _shared_fragments(corpus: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     """The fragments whose anchor occurs more than once. Until that is known, no bytes move."""
 
     def cut(rows: pa.RecordBatch) -> dict:
-        owners, cuts = _cut(rows["bytes"], min_bytes, min_bytes // 2)
+        owners, cuts = _cut(rows["bytes"], min_bytes, anchor_bytes)
         return {name: rows[name].take(owners) for name in KEY} | cuts
 
     def spell_out(rows: pa.RecordBatch) -> dict:
@@ -155,9 +174,9 @@ def _matches(
 
 def _cut_again(fragments: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     def cut(rows: pa.RecordBatch) -> dict:
-        owners, cuts = _cut(rows["bytes"], min_bytes, anchor_bytes)
+        owners, pieces = fragments_of(rows["bytes"], min_bytes, anchor_bytes)
         parents = {"parent": rows["digest"].take(owners), "copies": rows["copies"].take(owners)}
-        return parents | _spell_out(rows["bytes"], owners, **cuts)
+        return parents | pieces
 
     schema = f"parent binary, copies long, {_FRAGMENT}"
     return map_slices(fragments, cut, schema, sized_by="bytes")
