@@ -6,6 +6,7 @@ conversation's length, are made after that and never shuffled. All of it runs in
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -82,6 +83,7 @@ def expand_replies(
     train_on_end: bool = False,
     keep_unanswered: bool = True,
     task_bytes: int = 8 << 20,
+    per_conversation: Callable[[DataFrame], DataFrame] = lambda examples: examples,
 ) -> DataFrame:
     """One example per reply: ``conv_id``, ``n_turns``, ``is_whole``, ``text`` and its loss mask.
 
@@ -94,6 +96,9 @@ def expand_replies(
     A conversation must fit into a row, as its last example does. If its examples exceed about
     ``task_bytes``, it is first copied to several tasks, which share them out.
 
+    To aggregate or rank the examples by ``conv_id``, pass that step as ``per_conversation``, whose
+    result is then returned. It needs no shuffle for the conversations that stayed in one task.
+
     Null roles and texts are empty, an empty reply has an empty mask, and long texts stay whole.
     Turns follow ``turn``, null first, then role and text; a repeated row is a further turn. Rows
     without a ``conv_id`` are left out, other columns are ignored, and no rows give no rows.
@@ -105,7 +110,27 @@ def expand_replies(
         .groupBy("conv_id")
         .agg(in_order.alias("turns"), F.sum(F.octet_length("text") + 1).alias("bytes"))
     )
-    rendered = _shared_out(talks, task_bytes).select(
+    short, long = (
+        per_conversation(_examples(part, template, reply_role, train_on_end, keep_unanswered))
+        for part in _shared_out(talks, task_bytes)
+    )
+    return short.union(long)
+
+
+def trained_text(template: ChatTemplate = ChatTemplate()) -> Column:
+    """What lies under an example's loss mask, unescaped."""
+    start, end = (F.col(name).cast("int") for name in ("loss_start", "loss_end"))
+    return template.unescape(F.substring("text", start + 1, end - start))
+
+
+def _examples(
+    talks: DataFrame,
+    template: ChatTemplate,
+    reply_role: str,
+    train_on_end: bool,
+    keep_unanswered: bool,
+) -> DataFrame:
+    rendered = talks.select(
         "conv_id",
         "share",
         "shares",
@@ -134,14 +159,8 @@ def expand_replies(
     )
 
 
-def trained_text(template: ChatTemplate = ChatTemplate()) -> Column:
-    """What lies under an example's loss mask, unescaped."""
-    start, end = (F.col(name).cast("int") for name in ("loss_start", "loss_end"))
-    return template.unescape(F.substring("text", start + 1, end - start))
-
-
-def _shared_out(talks: DataFrame, task_bytes: int) -> DataFrame:
-    """Each conversation once for every ``share`` of its ``shares``. Only long ones move again."""
+def _shared_out(talks: DataFrame, task_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The short conversations where they are, and each long one in all of its ``shares``."""
     # About every other turn is a reply, whose example holds half of the conversation on average.
     example_bytes = F.col("bytes") * F.size("turns") / 4
     shares = F.least(F.ceil(example_bytes / task_bytes), F.size("turns")).cast("int")
@@ -150,4 +169,4 @@ def _shared_out(talks: DataFrame, task_bytes: int) -> DataFrame:
     long = sized.where("shares > 1").withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
     # A number of partitions is named, or Spark would merge them again by their small input.
     partitions = int(talks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return short.union(long.repartition(partitions, "conv_id", "share"))
+    return short, long.repartition(partitions, "conv_id", "share")

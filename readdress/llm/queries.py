@@ -168,7 +168,7 @@ def conversation_trie(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def chat_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each conversation as it reads back from its training examples, one for every reply."""
-    return read_back(expand_replies(read_table(spark, sf_dir, "conversations")))
+    return expand_replies(read_table(spark, sf_dir, "conversations"), per_conversation=read_back)
 
 
 CHAT_EXAMPLES_SQL = r"""

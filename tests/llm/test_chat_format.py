@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readdress.llm.chat_format import ChatTemplate, expand_replies, trained_text
+from readdress.llm.reports import read_back
 from tests.support import bag, frame, physical_plan, rows
 
 
@@ -73,3 +74,18 @@ def test_a_long_conversation_is_expanded_by_several_tasks(shuffling):
     per_task = bag(shared.where("conv_id = 0").select(F.spark_partition_id()))
     assert per_task.total() == 151 and max(per_task.values()) < 60
     assert not re.search("Python|Arrow", physical_plan(shared))
+
+
+def test_a_step_per_conversation_shuffles_only_the_examples_of_long_ones(shuffling):
+    long = [("assistant" if n % 2 else "user", f"turn {n}") for n in range(101)]
+    turns = conversations(shuffling, long, long[:2], long[:5], [(None, None)])
+    shuffles = []
+
+    def summarize(examples):
+        summary = read_back(examples)
+        shuffles.append(physical_plan(summary).count("Exchange"))
+        return summary
+
+    summaries = expand_replies(turns, task_bytes=2_000, per_conversation=summarize)
+    assert bag(summaries) == bag(read_back(expand_replies(turns)))
+    assert shuffles == [1, 3]
