@@ -52,7 +52,7 @@ from readdress.session import get_session
 from readdress.sources import delimited
 from readdress.sources.catalog import Database, Run, drop_run_tables, plain_name
 from readdress.sources.jdbc import JdbcDatabase
-from readdress.sources.tables import scan_table, write_table
+from readdress.sources.tables import scan_table, unshared_rows, write_table
 
 Arguments = argparse.Namespace
 
@@ -215,9 +215,9 @@ def _reconcile(spark: SparkSession, args: Arguments) -> None:
 
 def _log(spark: SparkSession, args: Arguments) -> None:
     """Store a table's changes since its backup as patches."""
-    tables = [scan_table(spark, source) for source in (args.table, args.backup)]
-    log = change_log.record_changes(*tables, args.out)
+    log = change_log.record_changes(*unshared_rows(spark, args.table, args.backup), args.out)
     if args.prove:
+        tables = (scan_table(spark, source) for source in (args.table, args.backup))
         change_log.prove_log(log, *tables, args.out)
 
 

@@ -13,6 +13,25 @@ from readdress.functions import any_of
 from readdress.operators.dedupe import distinct_keys
 from readdress.operators.skew import lookup_join
 
+# Up to so many keys are handed to a scan, which then skips the files and pages without them.
+_PUSHED_KEYS = 1000
+
+
+class Near:
+    """Narrows large tables to a few integer keys, so that a join's cost follows their number.
+
+    Too many keys for that leave the tables whole. A join to them gives the same result.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._keys = [value for (value,) in distinct_keys(rows, key).take(_PUSHED_KEYS + 1)]
+
+    def __call__(self, table: DataFrame, key: str = "entity_id") -> DataFrame:
+        if len(self._keys) > _PUSHED_KEYS:
+            return table
+        listed = ", ".join(f"{value}L" for value in self._keys)
+        return table.where(f"`{key}` IN ({listed})" if listed else F.lit(False))
+
 
 def filter_scope(df: DataFrame, col: str, scope: DataFrame, **spreading) -> DataFrame:
     """The rows whose ``col`` is an ``entity_id`` of ``scope``, each once."""

@@ -166,7 +166,9 @@ def stage_addresses(run: Run) -> DataFrame:
     new = run.table(NEW_ADDRESSES)
     keys = new.select("entity_id")
     if run.settings["replace"]:
-        keys = keys.union(changes.keys_in_scope(run.input(ADDRESSES), changes.owners_of(new)))
+        owners = changes.owners_of(new)
+        owned = run.input_near(ADDRESSES, "parent_id", owners)
+        keys = keys.union(changes.keys_in_scope(owned, owners))
     return run.change(ADDRESSES, keys, lambda rows: changes.insert_addresses(_kept(run, rows), new))
 
 

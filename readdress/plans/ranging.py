@@ -1,33 +1,41 @@
 """Store a database's tables by key range, and report which ranges a run had to write.
 
 From then on every job writes only the ranges that it changes, its snapshots copy no rows, and an
-undo mostly just points back to the ranges as they were.
+undo mostly just points back to the ranges as they were. Addresses are indexed by owner, so a purge
+and its undo also read and check only the ranges that hold addresses of their scope.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from readdress.concurrency import concurrently
+from readdress.functions import bucket_of
+from readdress.operators.changes import keys_in_scope
 from readdress.operators.checks import counts_match
 from readdress.operators.stacking import labelled
 from readdress.plans.publishing import publish_if_valid
 from readdress.schema import ADDRESSES, CUSTOMERS
 from readdress.sources.catalog import Database, Run
-from readdress.sources.ranges import RangedTable
+from readdress.sources.ranges import RANGE, RangedTable
+from readdress.sources.scratch import materialize
 
 JOB = "split"
 
 _TABLES = (CUSTOMERS, ADDRESSES)
+_INDEXED = {ADDRESSES: "parent_id"}
 
 
 def split_into_ranges(database: Database, run_id: str, width: int) -> Run:
     """Publish both tables in ranges of ``width`` keys. This is their last whole rewrite."""
     run = Run.start(database, run_id, JOB, {"width": width})
     inputs = dict(zip(_TABLES, run.inputs(*_TABLES)))
-    run.store_all(
-        {name: partial(RangedTable.write, inputs[name], width, run.folder(name)) for name in inputs}
-    )
+
+    def split(name: str) -> RangedTable:
+        return RangedTable.write(inputs[name], width, run.folder(name), _INDEXED.get(name))
+
+    run.store_all({name: partial(split, name) for name in inputs})
     publish_if_valid(run, {name: counts_match(inputs[name], run.table(name)) for name in inputs})
     return run
 
@@ -42,3 +50,20 @@ def range_report(run: Run) -> DataFrame | None:
         return None
     reports = (partial(after.changes_since, before) for after, before in versions.values())
     return labelled("table_name", dict(zip(versions, concurrently(run.spark, *reports))))
+
+
+def scope_footprint(addresses: RangedTable, scope: DataFrame) -> DataFrame:
+    """Per ``key_range``: its rows, whether a job on ``scope`` opens it, and the scope's rows."""
+    opened = materialize(addresses.ranges_with("parent_id", scope).select(RANGE))
+    owned = keys_in_scope(addresses.rows_in(opened), scope)
+    counts = owned.groupBy(bucket_of("entity_id", addresses.width).alias(RANGE)).count()
+    return (
+        addresses.ranges.join(opened.withColumn("opened", F.lit(True)), RANGE, "left")
+        .join(counts, RANGE, "left")
+        .select(
+            RANGE,
+            F.col("rows").alias("row_count"),
+            F.isnotnull("opened").alias("opened"),
+            F.zeroifnull("count").alias("scope_rows"),
+        )
+    )

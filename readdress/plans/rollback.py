@@ -86,13 +86,19 @@ def rollback_purge(
 ) -> Run:
     """Put the scope's missing addresses back under their old keys; record the next free key."""
     run = Run.start(database, run_id, PURGE_JOB)
-    addresses = run.input(ADDRESSES)
+    highest = addresses = run.input(ADDRESSES)
+    if ranged := run.ranged_input(ADDRESSES):
+        if undoing and undoing.ranged_input(ADDRESSES):
+            saved_addresses = undoing.input_near(ADDRESSES, "parent_id", scope)
+        saved_keys = changes.keys_in_scope(saved_addresses, scope)
+        highest, addresses = ranged.last_rows(), run.input_near(ADDRESSES, "entity_id", saved_keys)
     missing = run.store(RESTORED, changes.purged_addresses(addresses, saved_addresses, scope))
-    restored, _ = concurrently(
+    concurrently(
         run.spark,
         partial(run.change, ADDRESSES, missing, lambda rows: rows.unionByName(missing), undoing),
-        partial(run.store, NEXT_KEY, next_id(addresses.unionByName(missing))),
+        partial(run.store, NEXT_KEY, next_id(highest.unionByName(missing))),
     )
+    restored = run.output_near(ADDRESSES, "parent_id", scope)
     verdicts = {"addresses_restored": checks.addresses_restored(restored, saved_addresses, scope)}
     publish_if_valid(run, verdicts, enforce=enforce)
     return run

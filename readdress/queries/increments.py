@@ -9,7 +9,7 @@ from readdress.operators.patches import patched_cells
 from readdress.operators.stacking import labelled
 from readdress.plans.change_log import prove_log, record_changes
 from readdress.plans.exchange import Exchange, reconcile
-from readdress.plans.ranging import range_report, split_into_ranges
+from readdress.plans.ranging import range_report, scope_footprint, split_into_ranges
 from readdress.plans.rehearsal import there_and_back
 from readdress.queries import sql
 from readdress.queries.inputs import sandbox
@@ -20,8 +20,10 @@ from readdress.schema import (
     DEFAULTS,
     FEED,
     SAVED_ADDRESSES,
+    SCOPE,
     SNAPSHOT_OF,
 )
+from readdress.sources.ranges import RangedTable
 from readdress.sources.scratch import new_folder
 from readdress.sources.tables import read_table, read_tables
 
@@ -67,6 +69,21 @@ FROM staged GROUP BY stage, table_name, key_range
 """
 
 
+def scope_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the addresses by key range, and show which ranges a job on the scope would open."""
+    addresses, scope = read_tables(spark, sf_dir, ADDRESSES, SCOPE)
+    stored = RangedTable.write(addresses, RANGE_WIDTH, new_folder(spark, "ranges"), "parent_id")
+    return scope_footprint(stored, scope)
+
+
+SCOPE_RANGES_SQL = f"""
+SELECT {sql.bucket("entity_id", RANGE_WIDTH)} AS key_range, count(*) AS row_count,
+       bool_or(in_scope) AS opened, {sql.count("in_scope")} AS scope_rows
+FROM (SELECT entity_id, {sql.in_scope("parent_id")} AS in_scope FROM customer_address_entity)
+GROUP BY key_range
+"""
+
+
 def reconcile_from_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the keys that differ from the backups by exchanging summaries instead of rows.
 

@@ -28,7 +28,14 @@ from readdress.errors import BadInput, ForeignTable, RunConflict
 from readdress.schema import LEDGER, SNAPSHOT_OF
 from readdress.sources.ranges import RangedTable
 from readdress.sources.scratch import new_folder, temporary_tables
-from readdress.sources.tables import buckets_of, open_table, rows_of, scan_table, snapshot_table
+from readdress.sources.tables import (
+    buckets_of,
+    open_table,
+    rows_near,
+    rows_of,
+    scan_table,
+    snapshot_table,
+)
 
 # Words joined by single underscores. Two underscores separate the parts of a table name.
 _NAME = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
@@ -184,9 +191,7 @@ class Run:
 
     def input(self, table: str) -> DataFrame:
         """A live table as it was when the run started."""
-        if table not in self.old_release:
-            raise BadInput(f"{self.database.name} has no table {table}")
-        return rows_of(self._open(self.old_release[table]))
+        return rows_of(self._open_in(self.old_release, table))
 
     def inputs(self, *tables: str) -> list[DataFrame]:
         """Several inputs, listed side by side."""
@@ -196,6 +201,14 @@ class Run:
         """A live table as the run leaves it."""
         return self.table(table) if self.has(table) else self.input(table)
 
+    def input_near(self, table: str, column: str, ids: DataFrame) -> DataFrame:
+        """``input``, without any key range in which ``column`` is none of ``ids``."""
+        return rows_near(self._open_in(self.old_release, table), column, ids)
+
+    def output_near(self, table: str, column: str, ids: DataFrame) -> DataFrame:
+        """``output``, without any key range in which ``column`` is none of ``ids``."""
+        return rows_near(self._open_in(self.new_release, table), column, ids)
+
     def ranged_input(self, table: str) -> RangedTable | None:
         """The version of a live table that the run started from, if it is stored by range."""
         return self._ranged(self.old_release.get(table))
@@ -329,6 +342,11 @@ class Run:
             self._opened[source] = open_table(self.spark, source)
         return self._opened[source]
 
+    def _open_in(self, release: Mapping[str, str], table: str) -> DataFrame | RangedTable:
+        if table not in release:
+            raise BadInput(f"{self.database.name} has no table {table}")
+        return self._open(release[table])
+
     def _ranged(self, source: str | None) -> RangedTable | None:
         opened = source and self._open(source)
         return opened if isinstance(opened, RangedTable) else None

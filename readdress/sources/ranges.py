@@ -5,6 +5,10 @@ small *listing* of where each of its ranges lies. The next version lists new fol
 that changed and the old ones for all others, and a snapshot is just a copy of the listing.
 
 Keys are unique, so a range has at most ``width`` rows and none can be hot.
+
+One more column, such as the owner, can be *indexed*. Beside the ranges that it writes, each change
+then leaves a sorted table of which of them hold which values. Its entries name the range's folder,
+so they hold for every version that lists that folder, and no change or undo has to update them.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from readdress.operators.changes import delete_rows, select_rows
 from readdress.operators.checks import content_totals
 from readdress.operators.dedupe import distinct_keys
 from readdress.operators.diff import diff_rows
+from readdress.operators.membership import Near, filter_scope
 from readdress.operators.stacking import labelled
 from readdress.sources.scratch import literal_path, materialize
 
@@ -31,6 +36,9 @@ RANGE = "key_range"
 # A listing carries its table's layout under this name, in the metadata of its ``RANGE`` column.
 _LAYOUT = "readdress.ranges"
 
+# The index of the ranges in a folder lies beside it, under its name with this ending.
+_INDEX = ".index"
+
 
 @dataclass(frozen=True, eq=False)
 class RangedTable:
@@ -41,9 +49,13 @@ class RangedTable:
 
     width: int
     schema: StructType
+    indexed: str | None = None
+    """An integer column by which ranges can be found too."""
 
     @classmethod
-    def write(cls, rows: DataFrame, width: int, folder: str) -> RangedTable:
+    def write(
+        cls, rows: DataFrame, width: int, folder: str, indexed: str | None = None
+    ) -> RangedTable:
         """Store ``rows`` in the new ``folder``, in ranges of ``width`` keys.
 
         A full range should make a file of some hundred megabytes.
@@ -52,7 +64,7 @@ class RangedTable:
             raise ValueError("a range must be at least one key wide")
         if not rows.where(F.isnull("entity_id")).isEmpty():
             raise BadInput("a row without an entity_id belongs to no range")
-        return cls(_write_ranges(rows, width, folder), width, rows.schema)
+        return cls(_write_ranges(rows, width, folder, indexed), width, rows.schema, indexed)
 
     @classmethod
     def from_listing(cls, listing: DataFrame) -> RangedTable | None:
@@ -60,18 +72,20 @@ class RangedTable:
         layout = RANGE in listing.columns and listing.schema[RANGE].metadata.get(_LAYOUT)
         if not layout:
             return None
-        ranges = listing.withMetadata(RANGE, {})
-        return cls(ranges, layout["width"], StructType.fromDDL(layout["schema"]))
+        ranges, schema = listing.withMetadata(RANGE, {}), StructType.fromDDL(layout["schema"])
+        return cls(ranges, layout["width"], schema, layout.get("indexed"))
 
     def listing(self) -> DataFrame:
         """What to store in order to keep this version."""
         layout = {"width": self.width, "schema": self.schema.toDDL()}
+        if self.indexed:
+            layout["indexed"] = self.indexed
         return self.ranges.withMetadata(RANGE, {_LAYOUT: layout})
 
     @cached_property
     def rows(self) -> DataFrame:
         """The whole table."""
-        return self._scan(self.ranges)
+        return _scan(self.ranges, self.schema)
 
     def totals(self) -> DataFrame:
         """The table's ``content_totals``, from those that were taken as each range was stored."""
@@ -79,7 +93,31 @@ class RangedTable:
 
     def rows_in(self, wanted: DataFrame) -> DataFrame:
         """The rows of each ``key_range`` in ``wanted``. No other range is opened."""
-        return self._scan(self.ranges.join(wanted, RANGE, "left_semi"))
+        return _scan(self.ranges.join(wanted, RANGE, "left_semi"), self.schema)
+
+    def ranges_with(self, column: str, ids: DataFrame) -> DataFrame:
+        """The listed ranges in which ``column`` may be an ``entity_id`` of ``ids``.
+
+        For the indexed column these are exactly the ranges that hold one. For a column that is
+        neither that nor the key they are all ranges.
+        """
+        if column == "entity_id":
+            return self.ranges.join(self._ranges_of(ids), RANGE, "left_semi")
+        if column != self.indexed:
+            return self.ranges
+        beside = F.regexp_replace("location", f"/{RANGE}=[^/]*$", _INDEX).alias("location")
+        schema = StructType([self.schema[column]]).add("location", "string")
+        index = Near(ids, "entity_id")(_scan(self.ranges.select(beside).distinct(), schema), column)
+        holding = filter_scope(index, column, ids, spread_by="location").select("location")
+        return self.ranges.join(holding.distinct(), "location", "left_semi")
+
+    def last_rows(self) -> DataFrame:
+        """The rows of the range that holds the highest key."""
+        return _scan(self.ranges.orderBy(F.desc(RANGE)).limit(1), self.schema)
+
+    def rows_apart_from(self, other: RangedTable) -> DataFrame:
+        """The rows of the ranges that ``other`` does not share. Only they can differ from its."""
+        return _scan(self.ranges.join(other.ranges, "location", "left_anti"), self.schema)
 
     def changed(
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], folder: str
@@ -125,8 +163,7 @@ class RangedTable:
     def changes_since(self, earlier: RangedTable) -> DataFrame:
         """``compare`` with ``changed_rows``, counted in the stored ranges that are not shared."""
         compared = self.compare(earlier)
-        moved = compared.where("NOT reused")
-        edits = diff_rows(self.rows_in(moved), earlier.rows_in(moved))
+        edits = diff_rows(self.rows_apart_from(earlier), earlier.rows_apart_from(self))
         counted = compared.join(edits.groupBy(_range(self.width)).count(), RANGE, "left")
         changed_rows = F.zeroifnull("count").alias("changed_rows")
         return counted.select(RANGE, "row_count", changed_rows, "reused")
@@ -135,12 +172,13 @@ class RangedTable:
         """Rewrite the ranges of ``edits``, and check their totals against the old ones."""
         edits = materialize(edits.select("entity_id", "live", "saved"))
         touched = self._ranges_of(edits)
+        as_stored = [F.col(field.name).cast(field.dataType) for field in self.schema]
         added, removed = (
-            edits.where(F.isnotnull(side)).select(f"{side}.*").select(self.schema.names)
+            edits.where(F.isnotnull(side)).select(f"{side}.*").select(as_stored)
             for side in ("live", "saved")
         )
         rows = delete_rows(self.rows_in(touched), edits).union(added)
-        written = _write_ranges(rows, self.width, folder)
+        written = _write_ranges(rows, self.width, folder, self.indexed)
 
         due = self.ranges.join(touched, RANGE, "left_semi").drop("location")
         held = written.drop("location").union(_totals(removed, self.width))
@@ -153,12 +191,13 @@ class RangedTable:
     def _ranges_of(self, keys: DataFrame) -> DataFrame:
         return keys.select(_range(self.width)).distinct()
 
-    def _scan(self, ranges: DataFrame) -> DataFrame:
-        """One path per range is collected, as one per file is for any scan."""
-        spark = ranges.sparkSession
-        if paths := [literal_path(path) for (path,) in ranges.select("location").collect()]:
-            return spark.read.schema(self.schema).parquet(*paths)
-        return spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
+
+def _scan(folders: DataFrame, schema: StructType) -> DataFrame:
+    """One ``location`` per folder is collected, as one path per file is for any scan."""
+    spark = folders.sparkSession
+    if paths := [literal_path(path) for (path,) in folders.select("location").collect()]:
+        return spark.read.schema(schema).parquet(*paths)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def _range(width: int) -> Column:
@@ -169,10 +208,13 @@ def _totals(rows: DataFrame, width: int) -> DataFrame:
     return rows.groupBy(_range(width)).agg(*content_totals(rows.columns))
 
 
-def _write_ranges(rows: DataFrame, width: int, folder: str) -> DataFrame:
-    """Write one sorted file per range, and list what is then found in ``folder``."""
+def _write_ranges(rows: DataFrame, width: int, folder: str, indexed: str | None) -> DataFrame:
+    """Write one sorted file per range, and index and list what is then found in ``folder``."""
     placed = rows.select("*", _range(width)).repartition(RANGE)
     placed.sortWithinPartitions(RANGE, "entity_id").write.partitionBy(RANGE).parquet(folder)
     stored = rows.sparkSession.read.schema(placed.schema).parquet(literal_path(folder))
     location = F.concat(F.lit(f"{folder}/{RANGE}="), RANGE)
+    if indexed:
+        entries = stored.select(indexed, RANGE).dropna().distinct().orderBy(indexed, RANGE)
+        entries.select(indexed, location.alias("location")).write.parquet(folder + _INDEX)
     return materialize(_totals(stored.drop(RANGE), width).withColumn("location", location))

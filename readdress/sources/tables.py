@@ -31,6 +31,21 @@ def rows_of(table: DataFrame | RangedTable) -> DataFrame:
     return table.rows if isinstance(table, RangedTable) else table
 
 
+def rows_near(table: DataFrame | RangedTable, column: str, ids: DataFrame) -> DataFrame:
+    """At least the rows whose ``column`` is an ``entity_id`` of ``ids``; if ranged, their ranges."""
+    if isinstance(table, RangedTable):
+        return table.rows_in(table.ranges_with(column, ids))
+    return table
+
+
+def unshared_rows(spark: SparkSession, one: str, other: str) -> list[DataFrame]:
+    """Two versions of a table, each without the key ranges that both share and so agree on."""
+    tables = [open_table(spark, source) for source in (one, other)]
+    if all(isinstance(table, RangedTable) for table in tables):
+        return [table.rows_apart_from(partner) for table, partner in zip(tables, tables[::-1])]
+    return list(map(rows_of, tables))
+
+
 def scan_table(spark: SparkSession, source: str) -> DataFrame:
     """Read a Parquet path (anything with a slash) or a catalog table such as ``shop.orders``."""
     return rows_of(open_table(spark, source))

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from readdress.errors import RunConflict
-from readdress.operators.dedupe import distinct_keys
+from readdress.operators.membership import Near
 from readdress.sources.scratch import glob, temporary_tables
 
 # So many neighbouring segments of one size are merged into the next size.
 _FAN_IN = 4
 
-# Up to so many keys are handed to a scan, which then skips the files and pages without them.
-_PUSHED_KEYS = 1000
-
 
 class BatchTable:
     """A table to which every batch of a stream appends, in order, counting from 0.
@@ -68,7 +65,7 @@ class BatchTable:
             raise RunConflict(f"no batch has been stored in {self._segments.folder} yet")
         return stored
 
-    def unseen(self, batch_id: int, rows: DataFrame, near: "Near") -> DataFrame:
+    def unseen(self, batch_id: int, rows: DataFrame, near: Near) -> DataFrame:
         """Those of ``rows``, one per key, whose key no earlier batch has stored."""
         if (earlier := self.before(batch_id)) is None:
             return rows
@@ -129,22 +126,6 @@ class Segments:
         return f"{first:010d}-{size}"
 
 
-class Near:
-    """Narrows large tables to the integer keys of one batch, so that its cost follows its size.
-
-    A batch with too many keys for that leaves the tables whole. Its joins give the same result.
-    """
-
-    def __init__(self, rows: DataFrame, key: str):
-        self._keys = [value for (value,) in distinct_keys(rows, key).take(_PUSHED_KEYS + 1)]
-
-    def __call__(self, table: DataFrame, key: str = "entity_id") -> DataFrame:
-        if len(self._keys) > _PUSHED_KEYS:
-            return table
-        listed = ", ".join(f"{value}L" for value in self._keys)
-        return table.where(f"`{key}` IN ({listed})" if listed else F.lit(False))
-
-
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its outputs in one shared folder.
 

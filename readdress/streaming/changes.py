@@ -20,10 +20,11 @@ from readdress.operators.feed import (
     project_feed,
 )
 from readdress.operators.keys import next_id
+from readdress.operators.membership import Near
 from readdress.operators.skew import lookup_join
 from readdress.schema import DEFAULT_COUNTRY, SUPPLIED
 from readdress.sources.scratch import materialize
-from readdress.streaming.batches import Near, StreamJob
+from readdress.streaming.batches import StreamJob
 
 
 class ContinuousMigration(StreamJob):

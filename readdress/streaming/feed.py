@@ -18,8 +18,9 @@ from readdress.operators.feed import (
     with_customer_id,
 )
 from readdress.operators.membership import flag_listed
+from readdress.operators.membership import Near
 from readdress.schema import PLACE
-from readdress.streaming.batches import Near, StreamJob
+from readdress.streaming.batches import StreamJob
 
 
 class CustomerExtract(StreamJob):

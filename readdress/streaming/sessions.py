@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from readdress.concurrency import concurrently
 from readdress.errors import RunConflict
+from readdress.operators.membership import Near
 from readdress.operators.sessions import (
     SESSION,
     flag_late,
@@ -22,7 +23,7 @@ from readdress.operators.sessions import (
 )
 from readdress.operators.stacking import labelled
 from readdress.sources.scratch import materialize
-from readdress.streaming.batches import Near, StreamJob
+from readdress.streaming.batches import StreamJob
 
 
 class BuyerSessions(StreamJob):

@@ -15,7 +15,7 @@ from readdress.schema import ADDRESSES, CUSTOMERS, SAVED_ADDRESSES
 from readdress.sources import ranges
 from readdress.sources.catalog import Database, drop_run_tables
 from readdress.sources.ranges import RangedTable
-from readdress.sources.tables import scan_table, table_path
+from readdress.sources.tables import rows_near, scan_table, table_path
 from tests.support import bag, frame, ids, keys, rows
 
 
@@ -60,6 +60,52 @@ def test_purging_one_customer_writes_one_range_and_its_undo_none(spark, ranged,
     assert {path: path.read_bytes() for path in files_of(ranged.read(ADDRESSES))} == contents
 
 
+def test_a_purge_its_log_and_its_undo_open_no_range_of_other_owners(
+    spark, ranged, home, addresses, tmp_path
+):
+    others = [
+        *home.glob(f"{ADDRESSES}__once.ranges/key_range=[56]/*.parquet"),
+        *home.glob(f"{CUSTOMERS}__once.ranges/key_range=[01]/*.parquet"),
+    ]
+    contents = {path: path.read_bytes() for path in others}
+    assert len(contents) == 4
+    # Deliberately damaged, to show that they are never read.
+    for path in contents:
+        path.write_bytes(b"unreadable")
+
+    run = purge.purge(ranged, "tidy", ids(spark, 4))
+    versions = f"--table {run.new_release[ADDRESSES]} --backup {run.old_release[ADDRESSES]}"
+    assert main(f"log {versions} --out {tmp_path}/tidy".split(), spark) == 0
+    log = scan_table(spark, f"{tmp_path}/tidy/log")
+    assert rows(log, "entity_id", "action") == [(15, "delete")]
+    back = rollback.undo(ranged, "back", "tidy", enforce=True)
+    assert rows(back.table(rollback.NEXT_KEY)) == [(16,)]
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert bag(ranged.read(ADDRESSES)) == bag(addresses)
+
+
+def test_each_version_finds_an_owner_in_its_own_ranges(shuffling, tmp_path):
+    given = [(-3, 7), (1, 7), (2, 8), (11, None), (25, 8), (31, 2**63 - 1)]
+    owned = frame(shuffling, "entity_id long, owner long", given)
+    before = RangedTable.write(owned, 10, f"{tmp_path}/a [1]", "owner")
+    after = before.changed(
+        ids(shuffling, 1, 11), lambda old: old.withColumn("owner", F.lit(9)), f"{tmp_path}/a [2]"
+    )
+
+    def ranges_of(version, *owners):
+        return keys(version.ranges_with("owner", ids(shuffling, *owners)), "key_range")
+
+    assert [ranges_of(version, 7, 7, None) for version in (before, after)] == [[-1, 0], [-1]]
+    assert [ranges_of(version, 9) for version in (before, after)] == [[], [0, 1]]
+    assert ranges_of(after, 2**63 - 1, *range(9, 2000)) == [0, 1, 3] and ranges_of(after) == []
+    assert keys(rows_near(after, "owner", ids(shuffling, 8))) == [1, 2, 25]
+
+    unindexed = RangedTable.write(owned, 10, f"{tmp_path}/plain")
+    assert bag(rows_near(unindexed, "owner", ids(shuffling, 8))) == bag(owned)
+
+
 def test_an_undo_rewrites_only_the_ranges_that_a_later_run_shares(ranged, database, home, feed):
     for shop in (ranged, database):
         migration.migrate(shop, "first", feed.where("buyer_id IN ('1', '2')"))
