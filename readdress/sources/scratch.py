@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The folders that ``materialize`` made, by the table that reads them. No others are ever deleted.
+# The folders that ``materialize`` made, by the table that reads them. ``discard`` takes no others.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
 
@@ -66,6 +66,20 @@ def temporary_tables() -> Iterator[list[DataFrame]]:
         discard(*tables)
 
 
+class OwnTable:
+    """A Parquet folder that this very object has made, and may therefore remove again.
+
+    Making it fails if ``folder`` exists, so nothing that was there before can be removed.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str):
+        rows.write.mode("errorifexists").parquet(folder)
+        self._filesystem, self._path = _hadoop_path(rows.sparkSession, folder)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     filesystem, path = _hadoop_path(spark, location)

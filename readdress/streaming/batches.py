@@ -10,11 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from readdress.errors import RunConflict
 from readdress.operators.membership import Near
-from readdress.sources.scratch import glob, temporary_tables
+from readdress.sources.scratch import OwnTable, exists, glob, temporary_tables
 
 # So many neighbouring segments of one size are merged into the next size.
 _FAN_IN = 4
 
+# For how many batches Spark keeps its own superseded state. Segments are kept as long.
+_RETAINED = "spark.sql.streaming.minBatchesToRetain"
+
 
 class BatchTable:
     """A table to which every batch of a stream appends, in order, counting from 0.
@@ -42,10 +45,10 @@ class BatchTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch, and return the rows that count for it."""
-        stored, end, size = self._segments.write(batch_id, 1, rows), batch_id + 1, _FAN_IN
+        stored, end, size = self._write(batch_id, 1, rows), batch_id + 1, _FAN_IN
         while end % size == 0:
             merged = self._combined(self._paths(end - size, size))
-            self._segments.write(end - size, size, merged.orderBy(self._key))
+            self._write(end - size, size, merged.orderBy(self._key))
             size *= _FAN_IN
         return stored
 
@@ -71,6 +74,11 @@ class BatchTable:
             return rows
         return rows.join(near(earlier, self._key).select(self._key), self._key, "left_anti")
 
+    def _write(self, first: int, size: int, rows: DataFrame) -> DataFrame:
+        merged_size = size * _FAN_IN
+        merged_by = first - first % merged_size + merged_size - 1
+        return self._segments.write(first, size, rows, merged_by)
+
     def _paths(self, first: int, size: int) -> Iterator[str]:
         """The segment of ``size`` batches from ``first`` or, until it is merged, its parts."""
         if path := self._segments.find(first, size):
@@ -78,33 +86,48 @@ class BatchTable:
         elif size > 1:
             for part in range(first, first + size, size // _FAN_IN):
                 yield from self._paths(part, size // _FAN_IN)
+        else:
+            raise RunConflict(f"{self._segments.folder} does not hold batch {first} on its own")
 
     def _combined(self, paths: Iterator[str]) -> DataFrame:
         return self._reduce(self._segments.scan(*paths))
 
 
 class Segments:
-    """Tables kept as ``<folder>/<first batch>-<batches>/<attempt>``, each written at least once."""
+    """Tables kept as ``<folder>/<first batch>-<batches>/<attempt>``, each written at least once.
+
+    A superseded segment is freed ``spark.sql.streaming.minBatchesToRetain`` batches later, which is
+    as long as a reader may take. Only what this object wrote is ever freed, so the last segments
+    from before a restart stay.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.folder = folder
         self._schema = None
+        self._own: list[tuple[int, OwnTable]] = []
 
-    def write(self, first: int, size: int, rows: DataFrame) -> DataFrame:
+    def write(
+        self, first: int, size: int, rows: DataFrame, superseded_by: int | None = None
+    ) -> DataFrame:
         """Store an attempt at a segment, and return the one that counts.
 
+        ``superseded_by`` is the last batch that reads it, by default the next one.
         A replay is written too, because Spark saves a stream's state only as its batch is read.
         """
         name = self._name(first, size)
         attempt = len(glob(self._spark, self.folder, f"{name}/*"))
-        rows.write.parquet(f"{self.folder}/{name}/{attempt:04d}")
+        written = OwnTable(rows, f"{self.folder}/{name}/{attempt:04d}")
+        self._own.append((first + size if superseded_by is None else superseded_by, written))
         self._schema = rows.schema
+        self._free(first + size - 1)
         return self.scan(self.find(first, size))
 
     def batch(self, batch_id: int) -> DataFrame:
         """What one batch stored."""
-        return self.scan(self.find(batch_id, 1))
+        if not (path := self.find(batch_id, 1)):
+            raise RunConflict(f"{self.folder} does not hold batch {batch_id}")
+        return self.scan(path)
 
     def find(self, first: int, size: int) -> str | None:
         """The path of the segment's first finished attempt, if there is one."""
@@ -113,14 +136,28 @@ class Segments:
 
     def count_batches(self) -> int:
         """How many batches are stored, found by bisection instead of listing them all."""
+
+        def is_untouched(batch_id: int) -> bool:
+            # Freeing a segment removes its attempts, and leaves the folder that held them.
+            return not exists(self._spark, f"{self.folder}/{self._name(batch_id, 1)}")
+
         limit = 1
-        while self.find(limit, 1):
+        while not is_untouched(limit):
             limit *= 2
-        return bisect_left(range(limit), True, limit // 2, key=lambda n: not self.find(n, 1))
+        begun = bisect_left(range(limit), True, limit // 2, key=is_untouched)
+        return begun - 1 if begun and not self.find(begun - 1, 1) else begun
 
     def scan(self, *paths: str) -> DataFrame:
         return self._spark.read.load(list(paths), "parquet", self._schema)
 
+    def _free(self, batch_id: int) -> None:
+        """Spark begins a batch only after committing the last, which is then never replayed."""
+        settled = batch_id - max(1, int(self._spark.conf.get(_RETAINED)))
+        for superseded_by, table in self._own:
+            if superseded_by <= settled:
+                table.remove()
+        self._own = [entry for entry in self._own if entry[0] > settled]
+
     @staticmethod
     def _name(first: int, size: int) -> str:
         return f"{first:010d}-{size}"

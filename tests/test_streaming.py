@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from readdress.errors import RunConflict
 from readdress.operators.dedupe import last_per_key
 from readdress.schema import DEFAULTS, LEDGER_SCHEMA
 from readdress.sources import scratch
@@ -146,6 +147,40 @@ def test_compaction_bounds_what_a_reader_merges(spark, tmp_path):
     assert segments == {f"{0:010d}-4", f"{4:010d}-1"}
 
 
+@pytest.fixture
+def forgetful(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.minBatchesToRetain", "1")
+    return session
+
+
+def segments_in(folder):
+    names = {marker.parts[-3] for marker in folder.glob("*/*/_SUCCESS")}
+    return sorted(tuple(map(int, name.split("-"))) for name in names)
+
+
+def test_merged_segments_are_freed_once_no_replay_needs_them(forgetful, tmp_path):
+    BatchTable(forgetful, str(tmp_path), "entity_id").append(0, ids(forgetful, 0))
+    table = BatchTable(forgetful, str(tmp_path), "entity_id")
+    for batch_id in [1, 2, 3, 3, 4, 5, 6, 7, 7, 8]:
+        table.append(batch_id, ids(forgetful, batch_id))
+        assert keys(table.before(batch_id)) == list(range(batch_id))
+    # The first segment was written by another instance, and so is left alone.
+    assert segments_in(tmp_path) == [(0, 1), (0, 4), (4, 4), (8, 1)]
+    assert keys(BatchTable(forgetful, str(tmp_path), "entity_id").read()) == list(range(9))
+    with pytest.raises(RunConflict, match="batch 5"):
+        table.before(6)
+
+
+def test_a_state_keeps_what_a_replay_of_its_last_batch_reads(forgetful, tmp_path):
+    state = Segments(forgetful, str(tmp_path))
+    for batch_id in range(6):
+        state.write(batch_id, 1, ids(forgetful, batch_id))
+    assert segments_in(tmp_path) == [(4, 1), (5, 1)] and state.count_batches() == 6
+    with pytest.raises(RunConflict, match="batch 3"):
+        state.batch(3)
+
+
 def test_a_late_batch_reads_few_paths_and_leaves_no_working_table(
     spark, tmp_path, monkeypatch, feed, addresses
 ):
