@@ -213,6 +213,18 @@ def _reconcile(spark: SparkSession, args: Arguments) -> None:
     (write_table(state.differences(), args.out) if args.out else state.differences()).show()
 
 
+def _ship(spark: SparkSession, args: Arguments) -> None:
+    """At the live site, hand over the rows that a settled reconciliation found new or changed."""
+    shipped = exchange.Exchange(spark, args.exchange).ship(scan_table(spark, args.table))
+    print(f"{shipped.count()} rows shipped")
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """At the backup's site, build a backup that equals the live table from the shipped rows."""
+    state = exchange.Exchange(spark, args.exchange)
+    state.refresh(scan_table(spark, args.table), args.out, args.columns)
+
+
 def _log(spark: SparkSession, args: Arguments) -> None:
     """Store a table's changes since its backup as patches."""
     log = change_log.record_changes(*unshared_rows(spark, args.table, args.backup), args.out)
@@ -221,6 +233,11 @@ def _log(spark: SparkSession, args: Arguments) -> None:
         change_log.prove_log(log, *tables, args.out)
 
 
+def _squash(spark: SparkSession, args: Arguments) -> None:
+    """Fold successive logs into one, without the changes that cancel."""
+    change_log.squash_logs([scan_table(spark, log) for log in args.logs], args.out)
+
+
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Apply stored patches to a table, forwards to recover it or backwards to undo them."""
     inputs = (scan_table(spark, source) for source in (args.table, args.log))
@@ -358,15 +375,21 @@ def _parser() -> argparse.ArgumentParser:
     command(_cleanup, run)
     command(_status, run)
 
-    sub = command(_summarize)
-    sub.add_argument("--exchange", required=True, help="the folder that passes between the sites")
+    sites = argparse.ArgumentParser(add_help=False)
+    sites.add_argument("--exchange", required=True, help="the folder that passes between the sites")
+    site = argparse.ArgumentParser(add_help=False, parents=[sites])
+    site.add_argument("--table", required=True, help="a Parquet path or a catalog table")
+
+    sub = command(_summarize, site)
     sub.add_argument("--side", required=True, choices=exchange.SIDES)
-    sub.add_argument("--table", required=True, help="a Parquet path or a catalog table")
     sub.add_argument("--columns", nargs="+", help="what to compare; default: all columns")
 
-    sub = command(_reconcile)
-    sub.add_argument("--exchange", required=True, help="the folder that passes between the sites")
-    sub.add_argument("--out", help="a new folder for the differing keys")
+    command(_reconcile, sites).add_argument("--out", help="a new folder for the differing keys")
+    command(_ship, site)
+
+    sub = command(_refresh, site)
+    sub.add_argument("--columns", nargs="+", help="what was compared; default: all columns")
+    sub.add_argument("--out", required=True, help="a new folder")
 
     sub = command(_log)
     sub.add_argument("--table", required=True, help="a Parquet path or a catalog table")
@@ -374,6 +397,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--out", required=True, help="a new folder; the patches go to its log")
     sub.add_argument("--prove", action="store_true", help="rebuild both tables and compare them")
 
+    sub = command(_squash)
+    sub.add_argument("--logs", required=True, nargs="+", help="stored patches, the oldest first")
+    sub.add_argument("--out", required=True, help="a new folder; the patches go to its log")
+
     sub = command(_replay)
     sub.add_argument("--table", required=True, help="a Parquet path or a catalog table")
     sub.add_argument("--log", required=True, help="the stored patches")

@@ -6,12 +6,15 @@ stayed null is not. An absent row counts as all nulls, its key included. Times k
 microseconds and get no zone. Columns may be numbers, texts, flags, dates and times.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from readdress.functions import differs
 from readdress.operators.diff import pair_rows
+from readdress.operators.stacking import labelled
 
 _OLD, _NEW = "old", "new"
 _JSON_OPTIONS = {
@@ -83,6 +86,46 @@ def patched_cells(log: DataFrame, key: str = "entity_id") -> DataFrame:
     )
 
 
+def compose_patches(logs: Sequence[DataFrame], key: str = "entity_id") -> DataFrame:
+    """One log that does what ``logs`` do in turn, made without reading the table.
+
+    A cell keeps its first old value and its last new one. If those agree it drops out, as does a
+    row that came and went again. A row that went and came back becomes an update.
+    """
+    ends = F.min_by(_OLD, "step").alias(_OLD), F.max_by(_NEW, "step").alias(_NEW)
+    cells = _history(logs, key).groupBy(key, "column_name").agg(*ends).where(differs(_OLD, _NEW))
+    both = F.struct(*(F.parse_json(side).alias(side) for side in (_OLD, _NEW)))
+    names = F.sort_array(F.collect_list(F.struct("column_name", F.to_json(both))))
+    patch = F.transform_values(F.map_from_entries(names), lambda _, cell: F.parse_json(cell))
+    came_or_went = F.when(F.col(_OLD) == "null", "insert").otherwise("delete")
+    action = F.coalesce(F.max(F.when(F.col("column_name") == key, came_or_went)), F.lit("update"))
+    return cells.groupBy(key).agg(action.alias("action"), F.to_json(patch).alias("patch"))
+
+
+def chain_breaks(logs: Sequence[DataFrame], key: str = "entity_id") -> DataFrame:
+    """``key``, ``column_name`` and ``step`` where a log does not start from what earlier ones left.
+
+    Steps count from 0. Such a cell shows that a log is missing, repeated or out of order.
+    """
+    left = F.lag(_NEW).over(Window.partitionBy(key, "column_name").orderBy("step"))
+    cells = _history(logs, key).withColumn("is_break", left != F.col(_OLD))
+    return cells.where("is_break").select(key, "column_name", "step")
+
+
+def _history(logs: Sequence[DataFrame], key: str) -> DataFrame:
+    """The cells of all logs, with their values as JSON. A key has one patch per ``step`` at most.
+
+    Whole patches are shuffled, once, and every grouping of their cells by ``key`` reuses that.
+    """
+    if not logs:
+        raise ValueError("at least one log is needed")
+    patches = labelled("step", dict(enumerate(logs))).repartition(key)
+    cells = F.explode(F.parse_json("patch").cast("map<string, variant>"))
+    sides = (F.to_json(F.variant_get("cell", f"$.{s}", "variant")).alias(s) for s in (_OLD, _NEW))
+    exploded = patches.select(key, "step", cells.alias("column_name", "cell"))
+    return exploded.select(key, "step", "column_name", *sides)
+
+
 def _with_patches(table: DataFrame, log: DataFrame, key: str, how: str) -> DataFrame:
     """Each ``row`` beside its ``patch``, which is parsed once for all its columns."""
     patches = log.select(key, F.parse_json("patch").alias("patch"))

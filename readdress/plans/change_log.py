@@ -1,9 +1,11 @@
 """Keep a table's changes since its backup as a log, and rebuild either state from the other.
 
 A log is as large as the changes, so one full backup and a log for each later day can stand in for
-many full backups. Outputs go to new folders, and the inputs never change.
+many full backups. Squashed into one, those logs reach any day in a single pass over the table.
+Outputs go to new folders, and the inputs never change.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,13 @@ from pyspark.sql import DataFrame
 from readdress.concurrency import concurrently
 from readdress.errors import BadInput, ChecksFailed
 from readdress.operators.checks import rows_match
-from readdress.operators.patches import apply_patches, make_patches, patch_conflicts
+from readdress.operators.patches import (
+    apply_patches,
+    chain_breaks,
+    compose_patches,
+    make_patches,
+    patch_conflicts,
+)
 from readdress.sources.tables import write_table
 
 LOG, FORWARDS, BACKWARDS = "log", "rebuilt_live", "rebuilt_backup"
@@ -22,6 +30,18 @@ def record_changes(live: DataFrame, backup: DataFrame, folder: str) -> DataFrame
     return write_table(make_patches(live, backup), f"{folder}/{LOG}")
 
 
+def squash_logs(logs: Sequence[DataFrame], folder: str) -> DataFrame:
+    """Store in ``folder/log`` one log that does what ``logs`` do, oldest first, and return it.
+
+    Cells in which they do not follow on from each other are listed in ``folder/breaks``, and any of
+    them stops the job. A missing log that shares no cell with the others cannot be noticed here.
+    """
+    listed = f"{folder}/breaks"
+    if breaks := write_table(chain_breaks(logs), listed).count():
+        raise BadInput(f"the logs do not follow on in {breaks} cells; they are listed in {listed}")
+    return write_table(compose_patches(logs), f"{folder}/{LOG}")
+
+
 def prove_log(log: DataFrame, live: DataFrame, backup: DataFrame, folder: str) -> None:
     """Rebuild each table in ``folder`` from the other and ``log``, and compare it row for row.
 

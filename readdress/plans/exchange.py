@@ -1,4 +1,4 @@
-"""Reconcile a live table with a backup at another site, without moving any rows.
+"""Reconcile a live table with a backup at another site, without moving the rows that agree.
 
 All that passes between the sites lies in one folder, which may be shared or copied to and fro:
 
@@ -7,6 +7,8 @@ All that passes between the sites lies in one folder, which may be shared or cop
 3. Each site answers it. ``settle`` decodes the answers, and requests the parts that were too full
    again with twice the room, until none is left.
 4. The keys are stored only once they explain the whole difference between the censuses.
+5. If the backup is to catch up, the live site adds the rows of just those keys (``ship``), and the
+   other site builds a new backup from them (``refresh``).
 
 Every step can be repeated after a crash, and by another application. Nothing is overwritten.
 """
@@ -22,12 +24,15 @@ from readdress.concurrency import concurrently
 from readdress.errors import ChecksFailed, RunConflict
 from readdress.functions import total, verdict
 from readdress.operators import summaries
+from readdress.operators.changes import delete_rows, select_rows
 from readdress.operators.summaries import Shape
 from readdress.sources.scratch import glob, literal_path, materialize, temporary_tables
+from readdress.sources.tables import write_table
 
 SIDES = LIVE, BACKUP = "live", "backup"
 
 _REQUEST, _DECODED, _DIFFERENCES, _VERDICT = "request", "decoded", "differences", "verdict"
+_SHIPPED = "rows"
 
 
 class Exchange:
@@ -92,6 +97,23 @@ class Exchange:
         """One row: whether the tables match, their sizes, and how much was exchanged."""
         return self._read(_VERDICT)
 
+    def ship(self, live: DataFrame) -> DataFrame:
+        """Store the whole live rows that the backup lacks or holds differently, and return them."""
+        return self._store(_SHIPPED, select_rows(live, self.differences().where("in_live")))
+
+    def refresh(self, backup: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:
+        """Write to the new ``path`` what ``backup`` becomes with the shipped rows; return that.
+
+        Nothing is written unless the result has the live table's census, so a table that changed
+        after it was summarised fails. ``columns`` are those that were compared; a row that differs
+        only in others stays as it was saved.
+        """
+        fresh = delete_rows(backup, self.differences()).unionByName(self._read(_SHIPPED))
+        census = summaries.census(summaries.fingerprints(fresh, columns))
+        if summaries.estimate_difference(self._read(f"0/{LIVE}"), census):
+            raise ChecksFailed(["backup_refreshed"])
+        return write_table(fresh, path)
+
     def _conclude(self, steps: int) -> None:
         nothing = self.spark.range(0).selectExpr("id part", "id sign", "id key", "id digest")
         decoded = (self._read(f"{step + 1}/{_DECODED}") for step in range(steps))

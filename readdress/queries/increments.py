@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from readdress.concurrency import concurrently
+from readdress.operators.membership import flag_listed
 from readdress.operators.patches import patched_cells
 from readdress.operators.stacking import labelled
-from readdress.plans.change_log import prove_log, record_changes
+from readdress.plans.change_log import prove_log, record_changes, squash_logs
 from readdress.plans.exchange import Exchange, reconcile
+from readdress.plans.migration import MigrationOptions, migrate
 from readdress.plans.ranging import range_report, scope_footprint, split_into_ranges
 from readdress.plans.rehearsal import there_and_back
 from readdress.queries import sql
@@ -110,6 +112,26 @@ WHERE {sql.changed("l", "b", ["entity_id", *columns])} <> ''
 )
 
 
+def refresh_remote_backup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring the address backup up to date by sending only the rows that summaries show to differ.
+
+    Returns the new backup, and for each row whether it was ``shipped``.
+    """
+    live, backup = read_tables(spark, sf_dir, ADDRESSES, SAVED_ADDRESSES)
+    exchange = Exchange(spark, new_folder(spark, "exchange"))
+    reconcile(exchange, live, backup)
+    shipped = exchange.ship(live).select("entity_id")
+    fresh = exchange.refresh(backup, new_folder(spark, "backup"))
+    return flag_listed(fresh, "entity_id", shipped, "shipped")
+
+
+REFRESH_REMOTE_BACKUP_SQL = f"""
+SELECT l.*, {sql.changed("l", "b", ADDRESS_COLUMNS)} <> '' AS shipped
+FROM customer_address_entity l
+LEFT JOIN backup_customer_address_entity b ON l.entity_id = b.entity_id
+"""
+
+
 def replay_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log the address changes since the backup and replay them both ways. Returns its cells."""
     tables = read_tables(spark, sf_dir, ADDRESSES, SAVED_ADDRESSES)
@@ -124,16 +146,41 @@ def _as_text(cell: str) -> str:
     return f"strftime({cell}, '%Y-%m-%d %H:%M:%S.%f')" if is_time else f"{cell}::VARCHAR"
 
 
-_CELLS = ", ".join(
-    f"['{name}', {_as_text(f'b.{name}')}, {_as_text(f'l.{name}')}]" for name in ADDRESS_COLUMNS
-)
-
-REPLAY_CHANGE_LOG_SQL = f"""
-WITH cells AS (
-    SELECT coalesce(l.entity_id, b.entity_id) AS entity_id, unnest([{_CELLS}]) AS cell,
-           if(b.entity_id IS NULL, 'insert', if(l.entity_id IS NULL, 'delete', 'update')) AS action
-    FROM customer_address_entity l
-    FULL JOIN backup_customer_address_entity b ON l.entity_id = b.entity_id)
+def _changed_cells(live: str, saved: str) -> str:
+    cells = (f"['{c}', {_as_text(f'b.{c}')}, {_as_text(f'l.{c}')}]" for c in ADDRESS_COLUMNS)
+    return f"""
 SELECT entity_id, cell[1] AS column_name, action, cell[2] AS old_value, cell[3] AS new_value
-FROM cells WHERE old_value IS DISTINCT FROM new_value
+FROM (
+    SELECT coalesce(l.entity_id, b.entity_id) AS entity_id, unnest([{", ".join(cells)}]) AS cell,
+           if(b.entity_id IS NULL, 'insert', if(l.entity_id IS NULL, 'delete', 'update')) AS action
+    FROM {live} l FULL JOIN {saved} b ON l.entity_id = b.entity_id)
+WHERE old_value IS DISTINCT FROM new_value
 """
+
+
+REPLAY_CHANGE_LOG_SQL = _changed_cells(ADDRESSES, SAVED_ADDRESSES)
+
+
+def squash_change_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Migrate with replacement, and fold that run's log into the one kept since the backup.
+
+    Returns the cells of the one log that then leads from the backup to the migrated addresses.
+    """
+    live, backup, feed = read_tables(spark, sf_dir, ADDRESSES, SAVED_ADDRESSES, FEED)
+    folder, replacing = new_folder(spark, "logs"), MigrationOptions(on_reject="skip", replace=True)
+    earlier, run = concurrently(
+        spark,
+        partial(record_changes, live, backup, f"{folder}/earlier"),
+        partial(migrate, sandbox(spark, sf_dir), "replace", feed, replacing),
+    )
+    latest = record_changes(run.output(ADDRESSES), live, f"{folder}/latest")
+    return patched_cells(squash_logs([earlier, latest], f"{folder}/both"))
+
+
+SQUASH_CHANGE_LOGS_SQL = f"""
+WITH {sql.MIGRATION},
+replaced AS (
+    SELECT * FROM customer_address_entity ANTI JOIN new USING (parent_id)
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (ledger_id, src_order) FROM new)
+{_changed_cells("replaced", SAVED_ADDRESSES)}"""

@@ -11,6 +11,7 @@ from readdress.schema import (
     DEFAULTS,
     FEED,
     SAVED_ADDRESSES,
+    SCOPE,
     SNAPSHOT_OF,
 )
 from tests.brute_force import number, value
@@ -59,6 +60,18 @@ def reconcile_from_summaries(read):
                 yield table, key, key in live, key in saved
 
 
+def scope_ranges(read):
+    scope = {row["entity_id"] for row in read(SCOPE)} - {None}
+    placed = [(row["entity_id"] // 10_000, row["parent_id"] in scope) for row in read(ADDRESSES)]
+    for part, size in Counter(part for part, _ in placed).items():
+        yield part, size, (part, True) in placed, placed.count((part, True))
+
+
+def refresh_remote_backup(read):
+    saved = by_key(read(SAVED_ADDRESSES))
+    return [(*row.values(), row != saved.get(row["entity_id"])) for row in read(ADDRESSES)]
+
+
 def replay_change_log(read):
     def text(cell):
         if isinstance(cell, datetime):

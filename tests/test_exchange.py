@@ -81,3 +81,19 @@ def test_each_site_runs_its_own_commands(spark, tmp_path, capsys):
     changed = [(key, True, True) for key in range(3)]
     expected = [(-(2**63), True, False), *changed, (4, False, True)]
     assert rows(spark.read.parquet(f"{tmp_path}/keys")) == expected
+
+    refresh = f"refresh --table {tmp_path}/{BACKUP} --out {tmp_path}/fresh"
+    assert run(refresh) == 1 and "has no rows" in capsys.readouterr().err
+    assert run(f"ship --table {tmp_path}/{LIVE}") == 0 and "4 rows" in capsys.readouterr().out
+    assert run(refresh) == 0
+    fresh = spark.read.parquet(f"{tmp_path}/fresh")
+    assert rows(fresh, "entity_id", "a", "b") == sorted(sides[LIVE])
+
+
+def test_a_backup_is_not_refreshed_from_tables_that_have_changed_since(spark, tmp_path):
+    exchange, live = Exchange(spark, f"{tmp_path}/exchange"), table(spark, 100)
+    reconcile(exchange, live, edited(live, 3))
+    assert exchange.ship(live).count() == 3
+    with pytest.raises(ChecksFailed, match="backup_refreshed"):
+        exchange.refresh(edited(live, 4), f"{tmp_path}/fresh")
+    assert rows(exchange.refresh(edited(live, 3), f"{tmp_path}/fresh")) == rows(live)

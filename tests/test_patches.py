@@ -1,16 +1,24 @@
 """Patches hold only what changed, replay both ways, and refuse a table that they do not fit."""
 
 import json
+import random
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from readdress.cli import main
 from readdress.errors import ChecksFailed
-from readdress.operators.patches import apply_patches, make_patches
+from readdress.operators.patches import (
+    apply_patches,
+    chain_breaks,
+    compose_patches,
+    make_patches,
+    patched_cells,
+)
 from readdress.plans.change_log import prove_log
-from tests.support import bag, frame, rows
+from tests.support import bag, frame, physical_plan, rows
 
 COLUMNS = "entity_id long, city string, fax string, code long, seen timestamp_ntz"
 
@@ -74,3 +82,37 @@ def test_an_undo_keeps_later_edits_and_stops_at_conflicting_ones(spark, tables,
     assert stored("forced/table") == [(1, "Azul", "2", 7, None), *BACKUP[1:], later[-1]]
     assert run(f"{undo} --table @gone --out @missing") == 1
     assert (1, "entity_id") in stored("missing/conflicts")
+
+
+def test_composed_logs_equal_the_log_from_the_first_state_to_the_last(shuffling):
+    rng = random.Random(1)
+    texts = [None, "null", "", "1", 'é"\\\n']
+    choices = [texts, texts[:2], [None, 0, 100, 2**63 - 1], [None, SKIPPED]]
+    states = [
+        frame(shuffling, COLUMNS, [(key, *map(rng.choice, choices)) for key in present])
+        for present in (rng.sample(range(600), size) for size in (400, 300, 0, 500, 400))
+    ]
+    logs = [make_patches(after, before) for before, after in pairwise(states)]
+    composed, first, last = compose_patches(logs), states[0], states[-1]
+    assert chain_breaks(logs).isEmpty()
+    assert bag(patched_cells(composed)) == bag(patched_cells(make_patches(last, first)))
+    assert bag(apply_patches(first, composed)) == bag(last)
+    assert bag(apply_patches(last, composed, backwards=True)) == bag(first)
+    assert compose_patches([composed, make_patches(first, last)]).isEmpty()
+
+
+def test_logs_that_do_not_follow_on_are_not_squashed(spark, tables, tmp_path, capsys):
+    live, backup = tables
+    there, back = f"{tmp_path}/there", f"{tmp_path}/back"
+    make_patches(live, backup).write.parquet(there)
+    make_patches(backup, live).write.parquet(back)
+
+    assert main(f"squash --logs {there} {there} --out {tmp_path}/twice".split(), spark) == 1
+    assert f"{tmp_path}/twice/breaks" in capsys.readouterr().err
+    assert (1, "city", 1) in rows(spark.read.parquet(f"{tmp_path}/twice/breaks"))
+    assert not (tmp_path / "twice" / "log").exists()
+
+    assert main(f"squash --logs {there} {back} {there} --out {tmp_path}/all".split(), spark) == 0
+    logs = [spark.read.parquet(path) for path in (f"{tmp_path}/all/log", there)]
+    assert bag(patched_cells(logs[0])) == bag(patched_cells(logs[1]))
+    assert physical_plan(compose_patches(logs)).count("Exchange") == 1
