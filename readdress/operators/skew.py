@@ -33,6 +33,7 @@ def lookup_join(
     *,
     spread_by: str = "entity_id",
     drawn_from: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be very uneven, to a ``lookup`` with few rows per key.
 
@@ -43,20 +44,27 @@ def lookup_join(
 
     Where ``rows`` come out of earlier joins, name the table they are ``drawn_from``. The pass then
     reads that table instead of running those joins a second time.
+
+    Spark judges a stored table by its compressed size. Switch ``broadcast`` off for sides that may
+    be far larger in memory.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
-    if spread_by in keys or _fits_broadcast(lookup) or _fits_broadcast(rows):
-        return rows.join(lookup, keys, how)
+
+    def join(left: DataFrame, right: DataFrame, *salt: str) -> DataFrame:
+        return left.join(right if broadcast else right.hint("merge"), [*keys, *salt], how)
+
+    if spread_by in keys or broadcast and (_fits_broadcast(lookup) or _fits_broadcast(rows)):
+        return join(rows, lookup)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     slices = hot_key_slices(rows if drawn_from is None else drawn_from, key_hash)
     if slices is None:
-        return rows.join(lookup, keys, how)
+        return join(rows, lookup)
     spread = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), slices))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return join(spread, repeated, _SALT).drop(_SALT)
 
 
 def hot_key_slices(rows: DataFrame, key_hash: Column) -> Column | None:

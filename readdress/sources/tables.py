@@ -32,7 +32,7 @@ def rows_of(table: DataFrame | RangedTable) -> DataFrame:
 
 
 def rows_near(table: DataFrame | RangedTable, column: str, ids: DataFrame) -> DataFrame:
-    """At least the rows whose ``column`` is an ``entity_id`` of ``ids``; if ranged, their ranges."""
+    """The rows of ``table``, but for key ranges in which ``column`` is none of ``ids``."""
     if isinstance(table, RangedTable):
         return table.rows_in(table.ranges_with(column, ids))
     return table
