@@ -83,7 +83,7 @@ def as_bytes(docs: DataFrame) -> DataFrame:
 
 
 def fragments_of(strings: pa.Array, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, dict]:
-    """Each fragment's row in ``strings``, and its ``offset``, ``anchor``, ``bytes``, ``digest``."""
+    """The row of each fragment, and its ``offset``, ``anchor``, ``bytes`` and ``digest``."""
     owners, cuts = _cut(strings, min_bytes, anchor_bytes)
     return owners, _spell_out(strings, owners, **cuts)
 
@@ -116,7 +116,7 @@ def _shared_fragments(corpus: DataFrame, min_bytes: int, anchor_bytes: int) -> D
     cuts = stage(map_slices(corpus, cut, f"{key}, {_CUT}", sized_by="bytes"))
     shared = cuts.groupBy("anchor").count().where("count > 1").select("anchor")
     wanted = stage(
-        lookup_join(cuts, shared, "anchor", "left_semi", spread_by="doc_id")
+        lookup_join(cuts, shared, "anchor", "left_semi", spread_by="doc_id", broadcast=False)
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(F.struct("offset", "length", "anchor"))).alias("cuts"))
     )
@@ -167,9 +167,8 @@ def _matches(
     discard(distinct, crowded)
 
     places = fragments.drop("anchor", "bytes", "copies")
-    return lookup_join(places, found, "digest", spread_by=places.columns[0]).withColumns(
-        {end: F.col(end) + F.col("offset") for end in ("start", "end")}
-    )
+    placed = lookup_join(places, found, "digest", spread_by=places.columns[0], broadcast=False)
+    return placed.withColumns({end: F.col(end) + F.col("offset") for end in ("start", "end")})
 
 
 def _cut_again(fragments: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:

@@ -222,7 +222,7 @@ def _distinct(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     places = fragments.select(*KEY, "digest", F.col("offset").cast("long").alias("start"))
     copied = groups.where("copies > 1").select("digest", F.length("bytes").alias("length"))
-    equal = lookup_join(places, copied, "digest", spread_by="doc_id")
+    equal = lookup_join(places, copied, "digest", spread_by="doc_id", broadcast=False)
     end = (F.col("start") + F.col("length")).alias("end")
     return groups.select("first.*", "anchor", "bytes"), equal.select(*KEY, "start", end)
 

@@ -90,4 +90,4 @@ def test_no_list_per_document_is_broadcast_and_spent_steps_are_freed(spark, monk
         kept = [table.columns[-1] for table in stored if exists(spark, table.inputFiles()[0])]
     assert kept == ["end", "matches"]
     with_texts = [plan for plan in plans if "Join" in plan and "LocalTableScan" in plan]
-    assert len(with_texts) == 2 and not any("Broadcast" in plan for plan in with_texts)
+    assert len(with_texts) == 2 and not any("Broadcast" in plan for plan in plans)
