@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from readdress.functions import differs
-from readdress.operators.diff import pair_rows
+from readdress.operators.bitmaps import KeyBitmap
+from readdress.operators.diff import differing_pairs
 from readdress.operators.stacking import labelled
 
 _OLD, _NEW = "old", "new"
@@ -35,11 +36,8 @@ def make_patches(current: DataFrame, backup: DataFrame, key: str = "entity_id")
     action = (
         F.when(F.isnull("saved"), "insert").when(F.isnull("live"), "delete").otherwise("update")
     )
-    return (
-        pair_rows(current, backup, key)
-        .where(differs("live", "saved"))
-        .select(key, action.alias("action"), F.to_json(cells, _JSON_OPTIONS).alias("patch"))
-    )
+    patch = F.to_json(cells, _JSON_OPTIONS).alias("patch")
+    return differing_pairs(current, backup, key).select(key, action.alias("action"), patch)
 
 
 def apply_patches(
@@ -112,14 +110,34 @@ def chain_breaks(logs: Sequence[DataFrame], key: str = "entity_id") -> DataFrame
     return cells.where("is_break").select(key, "column_name", "step")
 
 
+def split_lone_patches(
+    logs: Sequence[DataFrame], key: str = "entity_id"
+) -> tuple[list[DataFrame], DataFrame]:
+    """What is left of each log to compose and check, and the patches that need neither.
+
+    A key's only patch is its own composition and cannot break a chain, so it need not be shuffled.
+    If the other keys make no bitmap, setting it aside would cost as much, and the logs stay whole.
+    """
+    patches = _steps(logs).select(key, "action", "patch")
+    repeated = KeyBitmap.of(patches.groupBy(key).count().where("count > 1"), key)
+    if not repeated:
+        return list(logs), patches.limit(0)
+    chained = [repeated.select(log).union(log.where(F.isnull(key))) for log in logs]
+    return chained, repeated.delete(patches.where(F.isnotnull(key)))
+
+
+def _steps(logs: Sequence[DataFrame]) -> DataFrame:
+    if not logs:
+        raise ValueError("at least one log is needed")
+    return labelled("step", dict(enumerate(logs)))
+
+
 def _history(logs: Sequence[DataFrame], key: str) -> DataFrame:
     """The cells of all logs, with their values as JSON. A key has one patch per ``step`` at most.
 
     Whole patches are shuffled, once, and every grouping of their cells by ``key`` reuses that.
     """
-    if not logs:
-        raise ValueError("at least one log is needed")
-    patches = labelled("step", dict(enumerate(logs))).repartition(key)
+    patches = _steps(logs).repartition(key)
     cells = F.explode(F.parse_json("patch").cast("map<string, variant>"))
     sides = (F.to_json(F.variant_get("cell", f"$.{s}", "variant")).alias(s) for s in (_OLD, _NEW))
     exploded = patches.select(key, "step", cells.alias("column_name", "cell"))

@@ -19,6 +19,7 @@ from readdress.operators.patches import (
     compose_patches,
     make_patches,
     patch_conflicts,
+    split_lone_patches,
 )
 from readdress.sources.tables import write_table
 
@@ -37,9 +38,10 @@ def squash_logs(logs: Sequence[DataFrame], folder: str) -> DataFrame:
     them stops the job. A missing log that shares no cell with the others cannot be noticed here.
     """
     listed = f"{folder}/breaks"
-    if breaks := write_table(chain_breaks(logs), listed).count():
+    chained, lone = split_lone_patches(logs)
+    if breaks := write_table(chain_breaks(chained), listed).count():
         raise BadInput(f"the logs do not follow on in {breaks} cells; they are listed in {listed}")
-    return write_table(compose_patches(logs), f"{folder}/{LOG}")
+    return write_table(compose_patches(chained).unionByName(lone), f"{folder}/{LOG}")
 
 
 def prove_log(log: DataFrame, live: DataFrame, backup: DataFrame, folder: str) -> None:

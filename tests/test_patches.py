@@ -17,8 +17,8 @@ from readdress.operators.patches import (
     make_patches,
     patched_cells,
 )
-from readdress.plans.change_log import prove_log
-from tests.support import bag, frame, physical_plan, rows
+from readdress.plans.change_log import prove_log, record_changes, squash_logs
+from tests.support import bag, frame, physical_plan, rows, wide_table, with_shuffled_bytes
 
 COLUMNS = "entity_id long, city string, fax string, code long, seen timestamp_ntz"
 
@@ -116,3 +116,31 @@ def test_logs_that_do_not_follow_on_are_not_squashed(spark, tables, tmp_path, ca
     logs = [spark.read.parquet(path) for path in (f"{tmp_path}/all/log", there)]
     assert bag(patched_cells(logs[0])) == bag(patched_cells(logs[1]))
     assert physical_plan(compose_patches(logs)).count("Exchange") == 1
+
+
+def test_large_tables_get_the_same_patches_even_for_null_and_repeated_keys(outgrown, shuffling):
+    both = [(None, "Azul", *[None] * 3), *[(5, "Azul", *[None] * 3)] * 2, (6, *[None] * 4)]
+    live = [*LIVE, *LIVE, *both, (6, "Azul", *[None] * 3), (7, "a", None, None, None)]
+    backup = [*BACKUP, *both, (7, None, "a", None, None)]
+    by_bitmap, by_join = (
+        bag(make_patches(frame(session, COLUMNS, live), frame(session, COLUMNS, backup)))
+        for session in (outgrown, shuffling)
+    )
+    assert by_bitmap == by_join
+
+
+def test_logging_and_squashing_shuffle_only_rows_that_have_a_partner(outgrown, tmp_path):
+    table = wide_table(outgrown, f"{tmp_path}/table", 1000)
+    first = table.where("entity_id < 800")
+    second = table.withColumn("note", F.expr("if(entity_id % 200 = 0, 'edited', note)"))
+    last = second.where("entity_id BETWEEN 300 AND 998")
+
+    def squashed():
+        steps = enumerate(pairwise([first, second, last]))
+        logs = [record_changes(after, before, f"{tmp_path}/{n}") for n, (before, after) in steps]
+        return squash_logs(logs, f"{tmp_path}/all")
+
+    log, shuffled = with_shuffled_bytes(outgrown, squashed)
+    assert bag(patched_cells(log)) == bag(patched_cells(make_patches(last, first)))
+    assert bag(apply_patches(first, log)) == bag(last)
+    assert shuffled < 300_000
