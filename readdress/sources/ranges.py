@@ -26,7 +26,7 @@ from readdress.functions import bucket_of, differs, total
 from readdress.operators.changes import delete_rows, select_rows
 from readdress.operators.checks import content_totals
 from readdress.operators.dedupe import distinct_keys
-from readdress.operators.diff import diff_rows
+from readdress.operators.diff import diff_rows, differing_keys, differing_pairs
 from readdress.operators.membership import Near, filter_scope
 from readdress.operators.stacking import labelled
 from readdress.sources.scratch import literal_path, materialize
@@ -131,7 +131,8 @@ class RangedTable:
         if keys.isEmpty():
             return self
         before = materialize(select_rows(self.rows_in(self._ranges_of(keys)), keys))
-        return self._edited(diff_rows(select_rows(change(before), keys), before), folder)
+        after = materialize(select_rows(change(before), keys))
+        return self._edited(differing_pairs(after, before), folder)
 
     def replaced(self, rows: DataFrame, folder: str) -> RangedTable:
         """The version that holds exactly ``rows``. It compares all rows, but writes no more."""
@@ -163,7 +164,7 @@ class RangedTable:
     def changes_since(self, earlier: RangedTable) -> DataFrame:
         """``compare`` with ``changed_rows``, counted in the stored ranges that are not shared."""
         compared = self.compare(earlier)
-        edits = diff_rows(self.rows_apart_from(earlier), earlier.rows_apart_from(self))
+        edits = differing_keys(self.rows_apart_from(earlier), earlier.rows_apart_from(self))
         counted = compared.join(edits.groupBy(_range(self.width)).count(), RANGE, "left")
         changed_rows = F.zeroifnull("count").alias("changed_rows")
         return counted.select(RANGE, "row_count", changed_rows, "reused")

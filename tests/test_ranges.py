@@ -16,7 +16,7 @@ from readdress.sources import ranges
 from readdress.sources.catalog import Database, drop_run_tables
 from readdress.sources.ranges import RangedTable
 from readdress.sources.tables import rows_near, scan_table, table_path
-from tests.support import bag, frame, ids, keys, rows
+from tests.support import bag, frame, ids, keys, rows, wide_table, with_shuffled_bytes
 
 
 @pytest.fixture
@@ -176,3 +176,20 @@ def test_a_change_opens_only_the_ranges_of_its_keys(spark, tmp_path):
 def test_a_row_without_a_key_is_refused(spark, tmp_path):
     with pytest.raises(BadInput):
         RangedTable.write(ids(spark, 1, None), 10, f"{tmp_path}/table")
+
+
+def test_a_deletion_and_its_report_shuffle_only_the_rows_that_are_rewritten(outgrown, tmp_path):
+    table = wide_table(outgrown, f"{tmp_path}/table", 1000)
+    before = RangedTable.write(table, 400, f"{tmp_path}/before")
+    doomed = ids(outgrown, *(key for key in range(800) if key % 20))
+
+    def change(old):
+        edited = F.expr("if(entity_id = 1, NULL, note)")
+        return delete_rows(old, doomed.where("entity_id > 2")).withColumn("note", edited)
+
+    def report():
+        return rows(before.changed(doomed, change, f"{tmp_path}/after").changes_since(before))
+
+    reported, shuffled = with_shuffled_bytes(outgrown, report)
+    assert reported == [(0, 22, 379, False), (1, 20, 380, False), (2, 200, 0, True)]
+    assert shuffled < 300_000
