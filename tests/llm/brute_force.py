@@ -16,8 +16,8 @@ def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
-def secrets(text: str) -> list[tuple[str, int, int]]:
-    """Kind, start and end of the secrets that patterns alone find, in order."""
+def secrets(text: str, whole: bool = False) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the values, or ``whole`` matches, that patterns find, in order."""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.finditer(assign, text, re.IGNORECASE | re.ASCII), 2, 6),
@@ -25,7 +25,7 @@ def secrets(text: str) -> list[tuple[str, int, int]]:
         ("hex", re.finditer("[0-9a-f]+", text), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, matches, group, least in kinds
         for match in matches
         if len(match[group]) >= least

@@ -63,7 +63,7 @@ def docs(folder):
 def test_secret_ownership(result, docs, folder):
     expected = Counter()
     for doc_id, text, _ in docs:
-        found = brute_force.secrets(text)
+        found = brute_force.secrets(text, whole=True)
         counts = [sum(kind == name for kind, _, _ in found) for name in ("assign", "access", "hex")]
         listed = ",".join(":".join(map(str, secret)) for secret in found)
         expected[doc_id, *counts, brute_force.sha256(listed.encode()), listed] += 1

@@ -4,9 +4,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from readdress.llm.queries import secret_ownership
 from readdress.llm.secret_scan import scan_secrets
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, documents
+from tests.llm.corpora import by_id, documents, write
 from tests.support import frame
 
 MANUAL, PRIVATE, FORKED = "q7Lm2xVb9Rt4", "Zk3p8Wn5Hc1y", "u6Jd4Fs8Ne2w"
@@ -51,3 +52,21 @@ def test_patterns_match_as_they_would_one_at_a_time(spark):
         assert {span for span in spans if span[0] != "opaque"} == set(brute_force.secrets(text))
         kinds |= {kind for kind, _, _ in spans}
     assert kinds == {"assign", "access", "hex", "opaque"}
+
+
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # Made-up credentials. The first two texts hold one value under two names and two owners.
+    cases = [
+        (f"🏠 Token = '{FORKED}'", "assign:2:23", ""),
+        (f"secret:{FORKED}", "assign:0:19", ""),
+        (f'"API_KEY": "{PRIVATE}"', "assign:1:24", "assign:1:24"),
+        (f"passwd={'a' * 24}", "assign:0:31,hex:7:31", ""),
+        (f"AKIA{'X' * 16}TOKEN=xxxxxx", "access:0:25,assign:20:32", ""),
+        ("password = short", "", ""),
+    ]
+    docs = [{"doc_id": n, "text": case[0], "source": f"o{n}"} for n, case in enumerate(cases)]
+    found = by_id(secret_ownership(spark, write(tmp_path, {"documents": docs})))
+    for doc_id, (_, spans, live_spans) in enumerate(cases):
+        assert found[doc_id]["spans"] == spans
+        assert found[doc_id]["base_sha256"] == brute_force.sha256(spans.encode())
+        assert found[doc_id]["live_spans"] == live_spans
